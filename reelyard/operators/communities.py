@@ -1,9 +1,11 @@
 """Communities by modularity: the Louvain method, with all nodes moving in parallel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import broadcast_if_small, lookup
+from reelyard.operators.joins import broadcast_if_small, flagged, lookup
 from reelyard.operators.lineage import materialize, measured
 
 LEVELS = 2
@@ -43,33 +45,36 @@ def find_communities(edges: DataFrame, levels: int = LEVELS, sweeps: int = SWEEP
 def _move_nodes(ties: DataFrame, sweeps: int) -> tuple[DataFrame, int]:
     """Let every node join the neighbouring community that raises modularity most. Returns the labels and their count.
 
-    Sweeps allow moves to smaller and to greater labels in turn, so that two nodes can't swap places for ever.
+    Two rules keep nodes that move at once from chasing each other: they only move to a community of greater volume,
+    and a lone node stays where it is if another has chosen to join it.
     """
     state, seen = measured(
         ties.groupBy("src").agg(F.col("src").alias("label"), F.sum("weight").alias("degree")),
         nodes=F.count("*"),
         degrees=F.sum("degree"),
     )
+    per_node = partial(broadcast_if_small, row_count=seen["nodes"])
     ties = ties.where("src != dst")
+    stays = F.col("label") == F.col("own")
+    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("pull") - F.col("degree") * (others_volume / (seen["degrees"] or 1))
     for sweep in range(1, sweeps + 1):
-        for_join = broadcast_if_small(state, seen["nodes"])
-        volumes = broadcast_if_small(state.groupBy("label").agg(F.sum("degree").alias("volume")), seen["nodes"])
-        pulls = (
-            ties.join(for_join.selectExpr("src AS dst", "label"), "dst")
-            .select("src", "label", "weight")
-            .unionByName(state.selectExpr("src", "label", "0L AS weight"))
-            .groupBy("src", "label")
+        volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
+        state = materialize(lookup(state, per_node(volumes), "label").select("src", "label", "degree", "volume"))
+        choices = materialize(
+            ties.join(per_node(state).toDF("dst", "label", "degree", "volume"), "dst")
+            .select("src", "label", "volume", "weight")
+            .unionByName(state.selectExpr("src", "label", "volume", "0L AS weight"))
+            .groupBy("src", "label", "volume")
             .agg(F.sum("weight").alias("pull"))
-        )
-        stays = F.col("label") == F.col("own")
-        others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("pull") - F.col("degree") * (others_volume / (seen["degrees"] or 1))
-        state = materialize(
-            lookup(pulls, volumes, "label")
-            .join(for_join.toDF("src", "own", "degree"), "src")
-            .where("label <= own" if sweep % 2 else "label >= own")
-            .groupBy("src")
-            .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"), F.max("degree").alias("degree")),
+            .join(per_node(state).toDF("src", "own", "degree", "own_volume"), "src")
+            .where("volume > own_volume OR (volume = own_volume AND label >= own)")
+            .groupBy("src", "own", "degree", F.expr("degree = own_volume AS alone"))
+            .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label")),
             sweep,
         )
-    return state.selectExpr("src AS node", "label"), seen["nodes"]
+        joined = choices.where(~stays).selectExpr("label AS own").distinct()
+        state = flagged(choices, per_node(joined), "chosen").selectExpr(
+            "src", "if(alone AND chosen, own, label) AS label", "degree"
+        )
+    return materialize(state.selectExpr("src AS node", "label")), seen["nodes"]

@@ -1,7 +1,7 @@
 """Connected and strongly connected components of edges (src, dst) between BIGINT nodes.
 
-Both methods rank nodes by a hash of their id, which keeps the number of steps logarithmic whatever order the ids
-are in. The hash of a single BIGINT is one to one, so no two nodes tie.
+Both methods rank nodes by a hash of their id, so that no order of the ids makes them peel off one node at a time.
+The hash of a single BIGINT is one to one, so no two nodes tie.
 """
 
 from collections.abc import Callable
@@ -102,26 +102,31 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
 def _first_ancestors(edges: DataFrame, priority: Priority) -> DataFrame:
     """Label each node with the first-ranked one among itself and those that reach it.
 
-    A node also takes over the label of its label, which lets labels cross a long chain in few steps.
+    Labels travel along the edges and along two shortcuts: from a node's label, and from a `far` ancestor whose
+    distance doubles with every step. That takes them down a long chain in few steps.
     """
-    offers = edges.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, label)").withColumn("old", F.col("node"))
+    offers = edges.selectExpr(
+        "stack(3, src, src, src, null, dst, dst, dst, null, dst, src, dst, src) AS (node, label, old, far)"
+    )
     for step in count(1):
-        labels, seen = measured(
-            offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"), F.max("old").alias("old")),
+        state, seen = measured(
+            offers.groupBy("node").agg(
+                F.min_by("label", priority("label")).alias("label"), F.max("old").alias("old"), F.max("far").alias("far")
+            ),
             step,
             nodes=F.count("*"),
             changed=F.count_if(F.col("label") != F.col("old")),
         )
-        labels = labels.drop("old")
-        for_join = broadcast_if_small(labels, seen["nodes"])
+        for_join = broadcast_if_small(state, seen["nodes"])
         if not seen["changed"]:
-            return for_join
+            return for_join.select("node", "label")
+        shortcuts = state.selectExpr("stack(2, label, false, far, true) AS (src, from_far)", "node AS dst")
         passed_on = (
-            edges.unionByName(labels.toDF("dst", "src"))
-            .join(for_join.toDF("src", "label"), "src")
-            .selectExpr("dst AS node", "label", "bigint(null) AS old")
+            shortcuts.unionByName(edges.withColumn("from_far", F.lit(False)))
+            .join(for_join.selectExpr("node AS src", "label", "far"), "src")
+            .selectExpr("dst AS node", "label", "bigint(null) AS old", "if(from_far, far, null) AS far")
         )
-        offers = passed_on.unionByName(labels.withColumn("old", F.col("label")))
+        offers = passed_on.unionByName(state.selectExpr("node", "label", "label AS old", "bigint(null) AS far"))
 
 
 def _shuffled(column: str, seed: int) -> Column:

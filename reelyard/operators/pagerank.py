@@ -1,38 +1,42 @@
 """PageRank by power iteration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import broadcast_if_small, lookup
-from reelyard.operators.lineage import materialize, measured
+from reelyard.operators.joins import broadcast_if_small
+from reelyard.operators.lineage import counted, materialize, measured
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The `rank` of each of the `nodes` (node) over distinct `edges` (src, dst); ranks sum to 1.
 
-    Nodes without outgoing edges share their rank among all. A rank is thus a `base` that is the same for everyone
-    plus what flows in along edges, and only the inflow needs a table. Both inputs are read more than once.
+    Dead ends, the nodes without outgoing edges, share their rank among all. A rank is thus a `base` that is the same
+    for everyone plus what flows in along edges, and only that inflow needs a table. Both inputs are read twice.
     """
     node_count = nodes.count() or 1
-    out_degrees = edges.groupBy("src").agg(F.count("*").alias("out_degree"))
+    out_degrees, senders = counted(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
+    out_degrees = broadcast_if_small(out_degrees, senders)
     links = materialize(
-        lookup(lookup(edges, out_degrees, "src"), out_degrees.toDF("dst", "onward"), "dst", "left").selectExpr(
-            "src", "dst", "out_degree", "onward IS NOT NULL AS passes_on"
-        )
+        edges.join(out_degrees, "src")
+        .join(out_degrees.toDF("dst", "onward"), "dst", "left")
+        .selectExpr("src AS node", "dst", "out_degree", "onward IS NULL AS to_dead_end")
     )
-    dead_ends = node_count - out_degrees.count()
-    base = 1 / node_count
-    carrying = links.withColumn("inflow", F.lit(0.0))
+    base, stranded = 1 / node_count, 0.0
     inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
     for step in range(1, iterations + 1):
-        share = damping * (base + F.coalesce("inflow", F.lit(0.0))) / F.col("out_degree")
         inflows, seen = measured(
-            carrying.groupBy("dst", "passes_on").agg(F.sum(share).alias("inflow")),
+            links.join(inflows, "node", "left")
+            .groupBy("dst", "to_dead_end")
+            .agg(F.sum(damping * _rank(base) / F.col("out_degree")).alias("inflow")),
             step,
             nodes=F.count("*"),
-            stranded=F.sum(F.when(~F.col("passes_on"), F.col("inflow"))),
+            stranded=F.sum(F.when(F.col("to_dead_end"), F.col("inflow"))),
         )
-        base = (1 - damping + damping * (dead_ends * base + (seen["stranded"] or 0))) / node_count
+        dead_end_rank = (node_count - senders) * base + stranded
+        base, stranded = (1 - damping + damping * dead_end_rank) / node_count, seen["stranded"] or 0.0
         inflows = broadcast_if_small(inflows.selectExpr("dst AS node", "inflow"), seen["nodes"])
-        carrying = links.join(inflows.toDF("src", "inflow"), "src", "left")
-    return nodes.join(inflows, "node", "left").select("node", (base + F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+    return nodes.join(inflows, "node", "left").select("node", _rank(base).alias("rank"))
+
+
+def _rank(base: float) -> Column:
+    return base + F.coalesce("inflow", F.lit(0.0))
