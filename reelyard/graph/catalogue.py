@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
-from reelyard.operators.joins import lookup
+from reelyard.operators.joins import CROWD, lookup
 from reelyard.operators.lineage import materialize, materialize_all, measured
-from reelyard.operators.overlap import CROWD
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.operators.sets import union_sizes
 

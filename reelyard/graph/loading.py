@@ -10,6 +10,7 @@ from reelyard.graph import stored, timeline
 from reelyard.graph.model import RecordGraph, characters_of, reference_routes
 from reelyard.graph.quality import unusable_records
 from reelyard.graph.stored import StoredGraph
+from reelyard.operators.concurrency import concurrently
 from reelyard.operators.joins import flagged, union_all
 from reelyard.operators.lineage import materialize, materialize_all
 from reelyard.sources.folders import Tables
@@ -87,22 +88,17 @@ class GraphLoad:
         return self._reading("episode_rows")
 
     def add_references(self) -> "GraphLoad":
-        """A mention and the event it refers to make a link even if they come in different deliveries."""
-        warehouse = self._warehouse
-        mentions, happened_in = materialize_all(
-            warehouse.unstored(stored.MENTIONS, self.graph.mentions),
-            warehouse.unstored(stored.HAPPENED_IN, self.graph.happened_in),
-        )
-        routes = [reference_routes(mentions, warehouse.with_stored(stored.HAPPENED_IN, happened_in))]
-        if stored.MENTIONS in warehouse:
-            routes.append(reference_routes(self._stored.mentions, happened_in))
+        mentions, happened_in = self._new_reference_edges
         self._changes["append"] |= {stored.MENTIONS: mentions, stored.HAPPENED_IN: happened_in}
-        self._changes["insert"] |= {
-            stored.REFERENCES: self.graph.references,
-            stored.REFERENCE_LINKS: union_all(routes).select("episode_id", "other_id").distinct(),
-        }
+        self._changes["insert"][stored.REFERENCES] = self.graph.references
         return self._reading("reference_rows")
 
+    def link_episodes(self) -> "GraphLoad":
+        """A mention and the event that it refers to make a link even if they come in different deliveries."""
+        sides = map(self._warehouse.with_stored, (stored.MENTIONS, stored.HAPPENED_IN), self._new_reference_edges)
+        self._changes["insert"][stored.REFERENCE_LINKS] = reference_routes(*sides).drop("reference_id").distinct()
+        return self
+
     def add_users(self) -> "GraphLoad":
         """Every record becomes a user row, once per delivery; an id's first row ever is its profile.
 
@@ -151,6 +147,13 @@ class GraphLoad:
         new = self._new_episodes
         return new.unionByName(self._stored.episodes) if stored.EPISODES in self._warehouse else new
 
+    @cached_property
+    def _new_reference_edges(self) -> list[DataFrame]:
+        return materialize_all(
+            self._warehouse.unstored(stored.MENTIONS, self.graph.mentions),
+            self._warehouse.unstored(stored.HAPPENED_IN, self.graph.happened_in),
+        )
+
     def _unknown(self, table: Table) -> DataFrame:
         """The delivery's nodes that are not stored, or only as stubs."""
         nodes = getattr(self.graph, table.name)
@@ -178,8 +181,13 @@ def rebuild_viewer_graph(records: Tables, warehouse: Warehouse, name: str) -> Da
     """Replace all that is stored by the graph of episodes, cast, topics and viewers, and count its tables."""
     warehouse.start_over()
     load = GraphLoad(records, warehouse, name)
-    load.add_episodes().add_seasons().chain_episodes().add_cast().add_topics().add_topic_links()
-    load.add_users().add_friendships().commit()
+    concurrently(
+        warehouse.spark,
+        lambda: load.add_episodes().add_seasons().chain_episodes(),
+        lambda: load.add_topics().add_topic_links().add_users().add_friendships(),
+        load.add_cast,
+    )
+    load.commit()
     return stored.census(stored.graph_tables(warehouse), {}).drop("added")
 
 
@@ -187,8 +195,14 @@ def merge_story_graph(records: Tables, warehouse: Warehouse, name: str) -> DataF
     """Merge episodes, seasons, references, topics, cast and credits, and count what is stored and what was added."""
     before = stored.graph_tables(warehouse)
     load = GraphLoad(records, warehouse, name)
-    load.add_episodes().add_seasons().chain_episodes().chain_seasons().add_references()
-    load.add_topics().add_topic_links().add_cast(recast=False).add_credits().commit()
+    concurrently(
+        warehouse.spark,
+        lambda: load.add_episodes().add_seasons().chain_episodes().chain_seasons(),
+        lambda: load.add_topics().add_topic_links().add_credits(),
+        lambda: load.add_cast(recast=False),
+        lambda: load.add_references().link_episodes(),
+    )
+    load.commit()
     return stored.census(stored.graph_tables(warehouse), before)
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.graph.friends import friend_edges, friend_top_topic
 from reelyard.graph.model import Graph
 from reelyard.graph.references import prerequisite_distances
-from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import lookup, spread
+from reelyard.operators.joins import lookup
 from reelyard.operators.lineage import materialize
 from reelyard.operators.ranking import numbered, top_k, top_k_per_group
 from reelyard.operators.trails import count_trails, within_hops
@@ -26,12 +25,11 @@ def recommend_episodes(graph: Graph, k: int = 5, depth: int = 3, user_ids: Seque
     topics = top_k_per_group(votes.dropna(), ["src"], [F.desc("trails"), "topic_id"], 1).drop("place")
     # Wherever a walk leads, a trail leads too, so the circle is found without regard to repeated edges.
     near = within_hops(edges, depth - 1, user_ids).toDF("src", "via")
+    linked = graph.topic_links.select("episode_id", "topic_id").distinct()
     candidates = (
-        spread(lookup(near, topics, "src"), "src", "via")
+        lookup(near, topics, "src")
         .join(edges.selectExpr("src AS via", "episode_id").distinct(), "via")
-        .transform(
-            lookup, graph.topic_links.select("episode_id", "topic_id").distinct(), ["episode_id", "topic_id"], "left_semi"
-        )
+        .transform(lookup, linked, linked.columns, "left_semi")
         .selectExpr("src AS user_id", "topic_id", "trails AS topic_trails", "episode_id")
         .distinct()
     )
@@ -42,11 +40,8 @@ def recommend_episodes(graph: Graph, k: int = 5, depth: int = 3, user_ids: Seque
 
 def catch_up_lists(graph: Graph, user_ids: Sequence[int] | None = None) -> DataFrame:
     """What each user must watch first for their recommended episodes to make sense, and how many of them need it."""
-    recommended, distances = concurrently(
-        graph.episodes.sparkSession,
-        lambda: materialize(recommend_episodes(graph, user_ids=user_ids).select("user_id", "episode_id")),
-        lambda: prerequisite_distances(graph),
-    )
+    recommended = materialize(recommend_episodes(graph, user_ids=user_ids).select("user_id", "episode_id"))
+    distances = prerequisite_distances(graph, recommended.select("episode_id").distinct())
     needed = (
         recommended.join(distances, "episode_id")
         .groupBy("user_id", F.col("prerequisite_id").alias("episode_id"))

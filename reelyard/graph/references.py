@@ -1,6 +1,11 @@
-"""How episodes depend on each other. An episode links to those in which the events it mentions happened."""
+"""How episodes depend on each other. An episode links to those in which the events it mentions happened.
+
+A text that many episodes mention and that happened in many, such as a placeholder, links all of the former to all of
+the latter. Analyses with one row per episode never write those pairs out; see `Edges`.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +15,11 @@ from reelyard.graph.model import Graph, reference_routes
 from reelyard.operators import reach
 from reelyard.operators.components import cyclic_components, named_groups
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import flagged, lookup, union_all
-from reelyard.operators.lineage import materialize, materialize_all, measured
+from reelyard.operators.edges import Edges, is_bundle
+from reelyard.operators.joins import CROWD, flagged, lookup, union_all
+from reelyard.operators.lineage import materialize, measured
 from reelyard.operators.pagerank import pagerank
-from reelyard.operators.ranking import top_k, top_k_per_group
+from reelyard.operators.ranking import top_k
 
 
 def reference_lists(graph: Graph) -> DataFrame:
@@ -62,92 +68,90 @@ def episodes_without_references(graph: Graph) -> DataFrame:
     )
 
 
-def prerequisite_distances(graph: Graph, episode_ids: Sequence[int] | None = None) -> DataFrame:
+def prerequisite_distances(graph: Graph, episode_ids: DataFrame | None = None) -> DataFrame:
     """(episode_id, prerequisite_id, hops) for all that can be reached along links, from all or the given episodes."""
-    return reach.shortest_distances(_links(graph), episode_ids).toDF("episode_id", "prerequisite_id", "hops")
+    links = graph.reference_links.selectExpr("episode_id AS src", "other_id AS dst")
+    starts = None if episode_ids is None else episode_ids.toDF("src")
+    return reach.shortest_distances(links, starts).toDF("episode_id", "prerequisite_id", "hops")
 
 
 def episode_prerequisites(graph: Graph, episode_ids: Sequence[int] | None = None) -> DataFrame:
     """All that one must have seen to understand an episode. It is its own prerequisite only on a cycle."""
-    return _describe(prerequisite_distances(graph, episode_ids), graph, "prerequisite_id")
+    starts = None if episode_ids is None else _episode_nodes(graph).where(F.col("node").isin(list(episode_ids)))
+    return _describe(prerequisite_distances(graph, starts), graph, "prerequisite_id")
 
 
-def shortest_reference_paths(graph: Graph, target_id: int) -> DataFrame:
+def shortest_reference_paths(graph: Graph, target_id: int, crowd: int = CROWD) -> DataFrame:
     """A shortest chain of links to the target from every other episode that has one."""
-    target = graph.episodes.where(F.col("episode_id") == target_id).selectExpr("episode_id AS node")
-    return reach.shortest_paths_to(_links(graph), target).where("hops > 0").toDF("episode_id", "hops", "path")
+    paths = reach.shortest_paths_to(_links(graph, crowd), _episode_nodes(graph).where(F.col("node") == target_id))
+    return paths.where("hops > 0").toDF("episode_id", "hops", "path")
 
 
-def shortest_connection_paths(graph: Graph, target_id: int) -> DataFrame:
+def shortest_connection_paths(graph: Graph, target_id: int, crowd: int = CROWD) -> DataFrame:
     """A shortest path to the target from every other connected episode, over all edges of the story, either way.
 
     Nodes are written as label and key, such as 'Episode:12' or 'Person:Ada'.
     """
     episodes = materialize(graph.episodes.select("episode_id", "season"))
-    next_episodes, next_seasons, mentions, happened_in = concurrently(
+    next_episodes, next_seasons, links = concurrently(
         episodes.sparkSession,
-        lambda: timeline.chain(episodes, "episode_id", "other_id"),
+        lambda: timeline.chain(episodes, "episode_id", "next_id"),
         lambda: timeline.chain(episodes.select("season").dropna().distinct(), "season", "next_season"),
-        lambda: materialize(graph.mentions),
-        lambda: materialize(graph.happened_in),
+        lambda: _links(graph, crowd).renamed(partial(_node, "Episode")),
     )
-    about = lookup(mentions.unionByName(happened_in), graph.references, "reference_id")
+    about = lookup(graph.mentions.unionByName(graph.happened_in), graph.references, "reference_id")
     around_episodes = [
-        (next_episodes, _node("Episode", "other_id")),
-        (reference_routes(mentions, happened_in), _node("Episode", "other_id")),
+        (next_episodes, _node("Episode", "next_id")),
         (episodes.dropna(), _node("Season", "season")),
         (graph.appearances, _node("Character", "character_name")),
         (graph.topic_links, _node("Topic", "topic_id")),
         (graph.directed.unionByName(graph.wrote), _node("Person", "person")),
         (about, _node("Reference", "reference_text")),
     ]
-    edges = [rows.select(_node("Episode", "episode_id"), other) for rows, other in around_episodes]
-    edges.append(next_seasons.select(_node("Season", "season"), _node("Season", "next_season")))
+    pairs = [rows.select(_node("Episode", "episode_id"), other) for rows, other in around_episodes]
+    pairs.append(next_seasons.select(_node("Season", "season"), _node("Season", "next_season")))
+    edges = links.plus(union_all(rows.toDF("src", "dst") for rows in pairs))
     target = episodes.where(F.col("episode_id") == target_id).select(_node("Episode", "episode_id").alias("node"))
     return (
-        reach.shortest_paths_to(union_all(rows.toDF("src", "dst") for rows in edges), target, directed=False)
+        reach.shortest_paths_to(edges, target, directed=False)
         .where((F.col("hops") > 0) & F.col("node").startswith("Episode:"))
         .select(F.substring_index("node", ":", -1).try_cast("bigint").alias("episode_id"), "hops", "path")
     )
 
 
-def longest_prerequisite_chains(graph: Graph) -> DataFrame:
+def longest_prerequisite_chains(graph: Graph, crowd: int = CROWD) -> DataFrame:
     """The length and first step of the longest chain of links to ever smaller ids behind every episode."""
-    backward = materialize(_links(graph).where("dst < src"))
-    lengths = reach.longest_chains(backward).toDF("dst", "length")
-    options = backward.join(lengths, "dst", "left").selectExpr(
-        "src AS episode_id", "coalesce(length, 0) + 1 AS chain_length", "dst AS next_id"
-    )
-    chains, seen = measured(
-        top_k_per_group(options, ["episode_id"], [F.desc("chain_length"), "next_id"], 1).drop("place"),
-        longest=F.max("chain_length"),
-    )
+    nodes = _episode_nodes(graph)
+    chains, seen = measured(reach.longest_descents(nodes, _links(graph, crowd)), longest=F.max("length"))
     return (
-        graph.episodes.select("episode_id")
-        .join(chains, "episode_id", "left")
-        .fillna({"chain_length": 0})
+        nodes.join(chains, "node", "left")
+        .selectExpr("node AS episode_id", "coalesce(length, 0) AS chain_length", "first_step AS next_id")
         .withColumn("is_longest", F.col("chain_length") == (seen["longest"] or 0))
     )
 
 
-def reference_cycles(graph: Graph) -> DataFrame:
+def reference_cycles(graph: Graph, crowd: int = CROWD) -> DataFrame:
     """The groups of episodes that are each other's prerequisites, which no viewing order can satisfy."""
-    return named_groups(cyclic_components(_links(graph))).toDF("episode_id", "group_id", "group_size")
+    on_cycles = cyclic_components(_links(graph, crowd).with_bundles_as_nodes()).where(~is_bundle("node"))
+    return named_groups(on_cycles).toDF("episode_id", "group_id", "group_size")
 
 
-def episode_influence(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def episode_influence(graph: Graph, iterations: int = 20, damping: float = 0.85, crowd: int = CROWD) -> DataFrame:
     """Each episode's PageRank over the links between different episodes, with its number of incoming links."""
-    nodes, links = materialize_all(graph.episodes.selectExpr("episode_id AS node"), _links(graph).where("src != dst"))
-    in_links = links.groupBy(F.col("dst").alias("node")).count()
-    return (
-        pagerank(nodes, links, iterations, damping)
-        .join(in_links, "node", "left")
-        .selectExpr("node AS episode_id", "coalesce(count, 0) AS in_links", "rank AS influence")
-    )
+    ranks = pagerank(_episode_nodes(graph), _links(graph, crowd), iterations, damping)
+    return ranks.toDF("episode_id", "in_links", "influence")
+
 
+def _episode_nodes(graph: Graph) -> DataFrame:
+    return graph.episodes.selectExpr("episode_id AS node")
 
-def _links(graph: Graph) -> DataFrame:
-    return graph.reference_links.selectExpr("episode_id AS src", "other_id AS dst")
+
+def _links(graph: Graph, crowd: int) -> Edges:
+    return Edges.through(
+        graph.mentions.selectExpr("episode_id AS src", "reference_id AS via"),
+        graph.happened_in.selectExpr("reference_id AS via", "episode_id AS dst"),
+        crowd,
+    )
 
 
 def _routes_with_text(graph: Graph) -> DataFrame:

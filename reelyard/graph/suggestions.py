@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelyard.graph.friends import friend_edges
 from reelyard.graph.model import Graph
-from reelyard.operators.joins import lookup, spread, union_all
+from reelyard.operators.joins import lookup, union_all
 from reelyard.operators.lineage import materialize_all
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.operators.trails import leaving
@@ -106,5 +106,4 @@ def _network(graph: Graph) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def _heads(edges: DataFrame, user_ids: Sequence[int] | None) -> DataFrame:
     """The walks user_id > second > mid."""
-    first = spread(leaving(edges, user_ids), "src", "dst")
-    return first.toDF("user_id", "second").join(edges.toDF("second", "mid"), "second")
+    return leaving(edges, user_ids).toDF("user_id", "second").join(edges.toDF("second", "mid"), "second")

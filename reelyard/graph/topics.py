@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import lookup
+from reelyard.operators.joins import CROWD, lookup
 from reelyard.operators.lineage import counted, materialize, materialize_all
-from reelyard.operators.overlap import CROWD, top_overlaps
+from reelyard.operators.overlap import top_overlaps
 from reelyard.operators.ranking import numbered
 from reelyard.operators.sets import similar_sets
 

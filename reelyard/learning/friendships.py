@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.learning.linear import fit_probability
-from reelyard.operators.joins import flagged, lookup, spread, union_all
+from reelyard.operators.joins import flagged, lookup, union_all
 from reelyard.operators.lineage import materialize, materialize_all
 from reelyard.operators.ranking import top_k_per_group
 
@@ -51,7 +51,7 @@ def _candidates(users: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     )
     profiles = materialize(users.join(degrees, "user_id", "left").fillna({"friends": 0, "followers": 0}))
     most_named = [row.user_id for row in profiles.orderBy(F.desc("followers"), "user_id").take(k)]
-    two_steps = spread(edges, "src", "dst").toDF("start", "via").join(edges.toDF("via", "end"), "via")
+    two_steps = edges.toDF("start", "via").join(edges.toDF("via", "end"), "via")
     evidence = [
         two_steps.selectExpr("stack(2, start, end, 'onward', end, start, 'backward')"),
         edges.selectExpr("stack(2, src, dst, 'acquainted', dst, src, 'acquainted')"),

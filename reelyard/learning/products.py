@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import lookup, spread, union_all
+from reelyard.operators.joins import union_all
 from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.ranking import numbered, top_k_per_group
 
@@ -45,7 +45,7 @@ def recommend_products(
     # Whoever owns n products lacks k of the n + k most popular ones, so every list can be filled.
     ranks = F.when(F.col("nth") == 1, F.sequence(F.col("nth"), F.col("nth") + k)).otherwise(F.array(F.col("nth") + k))
     offers = [
-        spread(owned, "customerid", F.shiftright("nth", 10)).join(related, "prod_id").select("customerid", "other", "score"),
+        owned.join(related, "prod_id").select("customerid", "other", "score"),
         owned.select("customerid", F.explode(ranks).alias("rank")).join(popular, "rank").drop("rank"),
         owned.selectExpr("customerid", "prod_id AS other", "bigint(null) AS score"),
     ]
@@ -86,7 +86,7 @@ def related_products(owned: DataFrame) -> DataFrame:
 
 def _popularity(owned: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
     """All products (rank, other, score) by their number of buyers, scored by their share of all purchases."""
-    buyers = lookup(products.select("prod_id"), owned.groupBy("prod_id").count(), "prod_id", "left").fillna(0)
+    buyers = products.select("prod_id").join(owned.groupBy("prod_id").count(), "prod_id", "left").fillna(0)
     return numbered(buyers, [F.desc("count"), "prod_id"], "rank").selectExpr(
         "rank", "prod_id AS other", f"bigint(count / {purchases or 1} * {SCORE_UNIT}) AS score"
     )

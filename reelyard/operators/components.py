@@ -68,9 +68,8 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
 
     Nodes on one cycle agree on the first-ranked node that reaches them, so that label cuts the graph into parts.
     A small part is solved by its transitive closure. In a large one, those who can reach the label's node in turn
-    form a component, and the rest is cut again. Edges must be distinct.
+    form a component, and the rest is cut again. Edges must be distinct and should be materialized.
     """
-    edges = materialize(edges.select("src", "dst"))
     loops = edges.where("src = dst").selectExpr("src AS node", "src AS label")
     edges = edges.where("src != dst")
     small_parts, components = [], []

@@ -3,12 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 FIELD_BYTES = 16
 
+# A key with more rows than this on both sides of a join is never paired out.
+CROWD = 500
+
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts that may have a hot key to a table that was just aggregated by that key.
@@ -27,13 +30,19 @@ def flagged(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
+def crowded_keys(left: DataFrame, right: DataFrame, key: str, crowd: int) -> DataFrame:
+    """The values of a key that have more than `crowd` rows in both tables, and so would make a join quadratic."""
+    frequent = [rows.groupBy(key).count().where(F.col("count") > crowd).select(key) for rows in (left, right)]
+    return frequent[0].join(frequent[1], key, "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
     """Broadcast rows whose measured size is small; larger ones are left to a shuffle join."""
     size = row_count * len(rows.columns) * FIELD_BYTES + text_bytes
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows over all cores ahead of a step that multiplies them, however few they still are."""
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

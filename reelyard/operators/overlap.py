@@ -10,12 +10,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import flagged, lookup, spread, union_all
+from reelyard.operators.joins import CROWD, crowded_keys, flagged, lookup, spread, union_all
 from reelyard.operators.lineage import counted, materialize_all, measured
 from reelyard.operators.ranking import top_k_per_group
 
-CROWD = 500
-
 
 def top_overlaps(probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """For each probe the `k` best targets that share a feature with it, as (probe, target, score, place).
@@ -102,8 +100,7 @@ def _best_by_profile(probes: DataFrame, targets: DataFrame, k: int, crowd: int)
     meetings = []
     for step in count(1):
         probes, targets = materialize_all(_one_more_feature(probes, "wants"), _one_more_feature(targets, "has"))
-        sizes = [rows.groupBy("shared").count().where(F.col("count") > crowd) for rows in (probes, targets)]
-        crowded, crowded_groups = counted(sizes[0].join(sizes[1], "shared").select("shared"), step)
+        crowded, crowded_groups = counted(crowded_keys(probes, targets, "shared", crowd), step)
         if not crowded_groups:
             meetings.append(probes.join(targets, "shared"))
             break

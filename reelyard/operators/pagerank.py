@@ -1,42 +1,57 @@
 """PageRank by power iteration."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import broadcast_if_small
+from reelyard.operators.edges import Edges
+from reelyard.operators.joins import broadcast_if_small, union_all
 from reelyard.operators.lineage import counted, materialize, measured
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `rank` of each of the `nodes` (node) over distinct `edges` (src, dst); ranks sum to 1.
+def pagerank(nodes: DataFrame, edges: Edges, iterations: int, damping: float) -> DataFrame:
+    """The `in_degree` and `rank` of each of the `nodes` (node) over distinct edges; ranks sum to 1. Loops don't count.
 
     Dead ends, the nodes without outgoing edges, share their rank among all. A rank is thus a `base` that is the same
-    for everyone plus what flows in along edges, and only that inflow needs a table. Both inputs are read twice.
+    for everyone plus what flows in along edges, and each step's one pass also adds up the next base.
     """
-    node_count = nodes.count() or 1
-    out_degrees, senders = counted(edges.groupBy("src").agg(F.count("*").alias("out_degree")))
-    out_degrees = broadcast_if_small(out_degrees, senders)
-    links = materialize(
-        edges.join(out_degrees, "src")
-        .join(out_degrees.toDF("dst", "onward"), "dst", "left")
-        .selectExpr("src AS node", "dst", "out_degree", "onward IS NULL AS to_dead_end")
+    nodes, node_count = counted(nodes)
+    send, send_back = _sender(edges), _sender(edges.reversed())
+    ones = broadcast_if_small(nodes.withColumn("value", F.lit(1)), node_count)
+    state, seen = measured(
+        nodes.join(send(ones).groupBy("node").agg(F.sum("value").alias("in_degree")), "node", "left")
+        .join(send_back(ones).groupBy("node").agg(F.sum("value").alias("out_degree")), "node", "left")
+        .fillna(0)
+        .withColumn("value", F.lit(0.0)),
+        dead_ends=F.count_if(F.col("out_degree") == 0),
     )
-    base, stranded = 1 / node_count, 0.0
-    inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
+    dead_ends, even_share = seen["dead_ends"], 1 / max(node_count, 1)
+    base, stranded = even_share, 0.0
     for step in range(1, iterations + 1):
-        inflows, seen = measured(
-            links.join(inflows, "node", "left")
-            .groupBy("dst", "to_dead_end")
-            .agg(F.sum(damping * _rank(base) / F.col("out_degree")).alias("inflow")),
+        shares = state.where("out_degree > 0").select("node", damping * (base + F.col("value")) / F.col("out_degree"))
+        base = (1 - damping + damping * (dead_ends * base + stranded)) * even_share
+        state, seen = measured(
+            state.withColumn("value", F.lit(0.0))
+            .unionByName(send(broadcast_if_small(shares, node_count)), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.sum(name).alias(name) for name in ("in_degree", "out_degree", "value"))),
             step,
-            nodes=F.count("*"),
-            stranded=F.sum(F.when(F.col("to_dead_end"), F.col("inflow"))),
+            stranded=F.sum(F.when(F.col("out_degree") == 0, F.col("value"))),
         )
-        dead_end_rank = (node_count - senders) * base + stranded
-        base, stranded = (1 - damping + damping * dead_end_rank) / node_count, seen["stranded"] or 0.0
-        inflows = broadcast_if_small(inflows.selectExpr("dst AS node", "inflow"), seen["nodes"])
-    return nodes.join(inflows, "node", "left").select("node", _rank(base).alias("rank"))
+        stranded = seen["stranded"] or 0.0
+    return state.select("node", "in_degree", (base + F.col("value")).alias("rank"))
+
+
+def _sender(edges: Edges) -> Callable[[DataFrame], DataFrame]:
+    """Sends amounts along all edges but loops. What a bundle hands back to its sender is subtracted again."""
+    without_loops = replace(edges, direct=edges.direct.where("src != dst"))
+    bundled_loops = [materialize(bundles.loops().toDF("node")) for bundles in edges.bundles]
 
+    def send(amounts: DataFrame) -> DataFrame:
+        amounts = amounts.toDF("node", "value")
+        returned = (loops.join(amounts, "node").selectExpr("node", "-value AS value") for loops in bundled_loops)
+        return union_all([without_loops.carry(amounts, F.sum), *returned])
 
-def _rank(base: float) -> Column:
-    return base + F.coalesce("inflow", F.lit(0.0))
+    return send

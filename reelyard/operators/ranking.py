@@ -1,6 +1,6 @@
 """Top lists, ranks and running totals that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,26 +60,30 @@ class Ordered:
 
     def running(self, **amounts: Column) -> DataFrame:
         """Add the running total of each amount within its key, up to and including the row."""
+        return self.accumulated(amounts, F.sum, lambda here, carried: here + F.coalesce(carried, F.lit(0)))
+
+    def accumulated(
+        self, values: dict[str, Column], aggregate: Callable[..., Column], combine: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add a running aggregate of each value: that within the slice, combined with that of the slices before."""
         so_far = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        totals = self.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        rows = self.rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
         if self.slices == 1:
-            return totals
-        return (
-            totals.join(broadcast_if_small(self._carried(amounts), self.slices), [*self.keys, SLICE], "left")
-            .withColumns({name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in amounts})
-            .drop("_carried")
-        )
-
-    def _carried(self, amounts: dict[str, Column]) -> DataFrame:
-        """What a key brings into a slice from earlier ones. Only a slice's first key can: one row per slice."""
+            return rows
         before = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(F.sum(name).over(before).alias(name) for name in amounts))
-        return (
+        earlier = F.struct(*(aggregate(name).over(before).alias(name) for name in values))
+        # Only a slice's first key can have begun in an earlier slice, so this has at most one row per slice.
+        carried = (
             self.rows.groupBy(*self.keys, SLICE)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(*self.keys, SLICE, F.when(F.count("*").over(before) > 0, carried).alias("_carried"))
+            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+            .select(*self.keys, SLICE, F.when(F.count("*").over(before) > 0, earlier).alias("_carried"))
             .where(F.col("_carried").isNotNull())
         )
+        return (
+            rows.join(broadcast_if_small(carried, self.slices), [*self.keys, SLICE], "left")
+            .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
+            .drop("_carried")
+        )
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
@@ -87,6 +91,11 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, **amounts
     return Ordered.of(rows, keys, order).running(**amounts).drop(SLICE)
 
 
+def running_maximum(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add the greatest of each value within its key, up to and including the row."""
+    return Ordered.of(rows, keys, order).accumulated(values, F.max, F.greatest).drop(SLICE)
+
+
 def numbered(rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number all rows, or those of each key, from 1 without gaps."""
     return running_totals(rows, keys, order, **{name: F.lit(1)})

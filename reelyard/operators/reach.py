@@ -7,26 +7,34 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import broadcast_if_small, lookup, spread, union_all
+from reelyard.operators.edges import Edges
+from reelyard.operators.joins import broadcast_if_small, lookup, union_all
 from reelyard.operators.lineage import counted, materialize, measured
-from reelyard.operators.trails import leaving
 
+# A frontier is thin if it has at most this many pairs per edge.
 THIN_FRONTIER = 2
+
+# From starts that own at least this share of the edges, it pays to search from all nodes.
+MANY_STARTS = 0.1
+
 LEVELS_PER_MERGE = 16
 
 # 2^12 registers: a standard error of 1.6% in at most 4 KB per node. Small sets are held exactly.
 SKETCH_BITS = 12
 
 
-def shortest_distances(edges: DataFrame, starts: Sequence[int] | None = None) -> DataFrame:
-    """The fewest `hops`, at least one, for every pair (src, dst) that a path connects. Edges must be distinct.
+def shortest_distances(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """The fewest `hops`, at least one, for every pair (src, dst) that a path connects, from all or some `starts` (src).
 
     Each step extends the farthest pairs known so far. While those are few they are extended by all known pairs,
     which doubles the depth, so a long chain takes a logarithmic number of steps. A wide frontier, on which that
-    join would blow up, advances by single edges, as does a search from given `starts`.
+    join would blow up, advances by single edges, as does a search from few starts. Edges must be distinct.
     """
     links, link_count = counted(edges.selectExpr("src", "dst", "1 AS hops"))
-    known, depth, frontier_size = leaving(links, starts), 1, link_count
+    known, frontier_size = (links, link_count) if starts is None else counted(lookup(links, starts, "src", "left_semi"))
+    if starts is not None and frontier_size >= MANY_STARTS * link_count:
+        return lookup(shortest_distances(links), starts, "src", "left_semi")
+    depth = 1
     for step in count(1):
         if not frontier_size:
             return known
@@ -46,14 +54,12 @@ def shortest_distances(edges: DataFrame, starts: Sequence[int] | None = None) ->
         frontier_size = seen["frontier"]
 
 
-def shortest_paths_to(edges: DataFrame, targets: DataFrame, directed: bool = True) -> DataFrame:
+def shortest_paths_to(edges: Edges, targets: DataFrame, directed: bool = True) -> DataFrame:
     """For each `node` that can reach one of the `targets` (node), the fewest `hops` and the least such `path`.
 
     A breadth-first search outward from the targets, so that one search serves all nodes.
     """
-    edges = materialize(edges.select("src", "dst"))
-    if not directed:
-        edges = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    backward = edges.reversed() if directed else edges.both_ways()
     levels = [_Level.of(targets.selectExpr("node", "array(node) AS path"))]
     for step in count(1):
         frontier = levels[-1]
@@ -64,11 +70,10 @@ def shortest_paths_to(edges: DataFrame, targets: DataFrame, directed: bool = Tru
         # Where edges go both ways, a level's neighbours that were met before lie in it or in the level before it.
         visited = _Level.merged(levels if directed else levels[-2:])
         reached = (
-            edges.join(frontier.for_join().toDF("dst", "path"), "dst")
-            .selectExpr("src AS node", "path")
+            backward.carry(frontier.for_join(), F.min)
             .join(visited.for_join().select("node"), "node", "left_anti")
             .groupBy("node")
-            .agg(F.array_prepend(F.min("path"), F.col("node")).alias("path"))
+            .agg(F.array_prepend(F.min("value"), F.col("node")).alias("path"))
         )
         levels.append(_Level.of(reached, step))
 
@@ -96,30 +101,33 @@ class _Level:
         return broadcast_if_small(self.rows, self.nodes, self.text_bytes)
 
 
-def longest_chains(edges: DataFrame) -> DataFrame:
-    """For each `node` with an edge out of it in an acyclic graph, the `length` of the longest path from it.
+def longest_descents(nodes: DataFrame, edges: Edges) -> DataFrame:
+    """The `length` and smallest `first_step` of the longest path through ever smaller nodes, for each that has one.
 
     A node also follows a shortcut to the end of the longest path it knows, which lets lengths double along a chain.
-    Edges are read many times and should be materialized.
     """
-    steps = edges.selectExpr("src", "dst", "1 AS gain")
-    offers = edges.selectExpr("src", "dst AS end", "1 AS length")
-    total = None
+    upward = edges.reversed()
+    offers, total = nodes.selectExpr("node", "0 AS length", "node AS end"), None
     for step in count(1):
         chains, seen = measured(
-            offers.groupBy("src").agg(F.max_by("end", "length").alias("end"), F.max("length").alias("length")),
+            offers.groupBy("node").agg(F.max("length").alias("length"), F.max_by("end", "length").alias("end")),
             step,
             nodes=F.count("*"),
             total=F.sum("length"),
         )
+        known = broadcast_if_small(chains, seen["nodes"])
         if seen["total"] == total:
-            return chains.selectExpr("src AS node", "length")
+            break
         total = seen["total"]
-        offers = (
-            steps.unionByName(chains.toDF("src", "dst", "gain"))
-            .join(broadcast_if_small(chains.toDF("dst", "end", "length"), seen["nodes"]), "dst", "left")
-            .selectExpr("src", "coalesce(end, dst) AS end", "gain + coalesce(length, 0) AS length")
-        )
+        by_edge = upward.carry_upward(known.selectExpr("node", "struct(length + 1 AS length, end)"))
+        by_shortcut = chains.toDF("node", "so_far", "via").join(known.toDF("via", "length", "end"), "via")
+        offers = by_edge.select("node", "value.*").union(by_shortcut.selectExpr("node", "so_far + length", "end"))
+    return (
+        upward.carry_upward(known.selectExpr("node", "struct(length + 1 AS length, -node AS negated)"))
+        .groupBy("node")
+        .agg(F.max("value").alias("best"))
+        .selectExpr("node", "best.length", "-best.negated AS first_step")
+    )
 
 
 def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
@@ -129,8 +137,7 @@ def estimate_reach(edges: DataFrame, hops: int) -> DataFrame:
     so the work is linear in the edges however many pairs are connected.
     """
     # Each node gets a loop, so that it keeps what it has found; it is subtracted again at the end.
-    with_loops = edges.select("src", F.explode(F.array("src", "dst")).alias("dst"))
-    steps = materialize(spread(with_loops.distinct(), "src", "dst"))
+    steps = materialize(edges.select("src", F.explode(F.array("src", "dst")).alias("dst")).distinct())
     sketches = steps.groupBy("src").agg(F.hll_sketch_agg("dst", SKETCH_BITS).alias("sketch"))
     for _ in range(hops - 1):
         merged = lookup(steps, sketches.toDF("dst", "sketch"), "dst")

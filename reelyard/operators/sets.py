@@ -5,9 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import lookup, spread, union_all
+from reelyard.operators.joins import CROWD, crowded_keys, lookup, union_all
 from reelyard.operators.lineage import counted, materialize, materialize_all
-from reelyard.operators.overlap import CROWD
 from reelyard.operators.ranking import numbered
 
 
@@ -40,7 +39,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     surely_unshared = F.bit_count(F.col("digest").bitwiseXOR(F.col("other_digest")))
     most_shared = F.least("rest", "other_rest", F.shiftright(size + other_size - surely_unshared, 1))
     candidates = (
-        spread(rarest.where(suffices(F.col("rest"), size, size)), "element", "id")
+        rarest.where(suffices(F.col("rest"), size, size))
         .join(rarest.toDF("element", "other", "other_size", "other_digest", "other_rest"), "element")
         .where("size < other_size OR (size = other_size AND id < other)")
         .where(suffices(most_shared, size, other_size))
@@ -68,11 +67,10 @@ def union_sizes(choices: DataFrame, members: DataFrame, crowd: int = CROWD) -> D
     A set with many elements and many choosers is never paired out. Choosers and elements are classed by which of
     these crowded sets they belong to, and whole classes are counted at once. Both inputs should be materialized.
     """
-    sizes = [rows.groupBy("id").count().where(F.col("count") > crowd) for rows in (choices, members)]
-    crowded, crowded_sets = counted(sizes[0].join(sizes[1], "id").select("id"))
+    crowded, crowded_sets = counted(crowded_keys(choices, members, "id", crowd))
 
     def met_directly(choices: DataFrame, members: DataFrame, condition: str = "true") -> DataFrame:
-        pairs = spread(choices, "id", "chooser").join(members, "id").where(condition)
+        pairs = choices.join(members, "id").where(condition)
         return pairs.groupBy("chooser").agg(F.count_distinct("element").alias("size"))
 
     if not crowded_sets:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import spread, union_all
+from reelyard.operators.joins import union_all
 
 LONGEST_COUNTED = 3
 
@@ -27,7 +27,8 @@ def list_trails(edges: DataFrame, shortest: int, longest: int, starts: Sequence[
     for hops in range(2, longest + 1):
         unused = " AND ".join(f"(path[{step}] != via OR path[{step + 1}] != dst)" for step in range(hops - 1))
         by_length.append(
-            spread(by_length[-1].withColumnRenamed("dst", "via"), "path")
+            by_length[-1]
+            .withColumnRenamed("dst", "via")
             .join(steps, "via")
             .where(unused)
             .selectExpr("src", f"{hops} AS hops", "dst", "array_append(path, dst) AS path")
@@ -59,7 +60,7 @@ def count_trails(
             return listed.join(ends, "end").select("src", by, F.lit(1).alias("trails"))
         shorter = first.withColumn("trails", F.lit(1)) if hops == 2 else count_trails(edges, [2], starts=starts)
         walks = (
-            spread(shorter.selectExpr("src", "dst AS via", "trails"), "src", "via")
+            shorter.selectExpr("src", "dst AS via", "trails")
             .join(last, "via")
             .select("src", by, (F.col("trails") * F.col("ways")).alias("trails"))
         )

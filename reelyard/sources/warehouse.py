@@ -38,6 +38,9 @@ class Table:
 
 Changes = Mapping[Table, DataFrame]
 
+# What a manifest says about a table: its schema, key, commits and number of upserts.
+Entry = dict[str, Any]
+
 
 class Warehouse:
     """The tables under one folder, as of the newest commit when it was opened or the last one made through it."""
@@ -48,7 +51,7 @@ class Warehouse:
         self._manifests = Folder(spark, f"{self.path}/{MANIFESTS}")
         self.version = self._newest_version()
         manifest = json.loads(self._manifests.read_text(_manifest_name(self.version))) if self.version else {}
-        self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self._tables: dict[str, Entry] = manifest.get("tables", {})
         self.marks: dict[str, Any] = manifest.get("marks", {})
 
     def __contains__(self, table: Table) -> bool:
@@ -58,8 +61,11 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The current rows of a stored table."""
+    def read(self, table: Table | str, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows of a stored table, or just those with a key that occurs in `keys_of`.
+
+        Looking up the keys of a small batch scans the table but doesn't shuffle it.
+        """
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
             raise LookupError(f"{self.path} has no table {name!r}; it has {self.table_names}")
@@ -68,6 +74,8 @@ class Warehouse:
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", f"{self.path}/{name}")
         rows = reader.parquet(*(f"{self.path}/{name}/commit={commit}" for commit in entry["commits"]))
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*entry["key"]).distinct(), entry["key"], "left_semi")
         if entry["upserts"]:
             rows = top_k_per_group(rows, entry["key"], [F.desc("commit")], 1, "_age")
         return rows.select(*columns)
@@ -102,14 +110,11 @@ class Warehouse:
         rerun what it has already done.
         """
         commit = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        new_rows = {table: self.unstored(table, rows) for table, rows in (insert or {}).items()}
-        writes = {table: partial(self._write, table, rows, commit) for table, rows in (replace or {}).items()}
-        for table, rows in {**(append or {}), **new_rows}.items():
-            writes[table] = partial(self._append, table, rows, commit, self._tables.get(table.name))
-        for table, rows in (upsert or {}).items():
-            writes[table] = partial(self._upsert, table, rows, commit, self._tables.get(table.name))
+        kinds = ((self._append, append), (self._insert, insert), (self._upsert, upsert), (self._write, replace))
+        writes = {
+            table: partial(write, table, rows, commit) for write, changes in kinds for table, rows in (changes or {}).items()
+        }
         entries = concurrently(self.spark, *writes.values())
-
         manifest = {
             "tables": self._tables | {table.name: entry for table, entry in zip(writes, entries)},
             "marks": self.marks | dict(marks or {}),
@@ -117,21 +122,26 @@ class Warehouse:
         self._manifests.publish_text(_manifest_name(self.version + 1), json.dumps(manifest))
         self.version, self._tables, self.marks = self.version + 1, manifest["tables"], manifest["marks"]
 
-    def _write(self, table: Table, rows: DataFrame, commit: str) -> dict[str, Any]:
+    def _write(self, table: Table, rows: DataFrame, commit: str) -> Entry:
         rows.write.partitionBy(list(table.partition_by)).parquet(f"{self.path}/{table.name}/commit={commit}")
         return {"schema": rows.schema.jsonValue(), "key": list(table.key), "commits": [commit], "upserts": 0}
 
-    def _append(self, table: Table, rows: DataFrame, commit: str, stored: dict[str, Any] | None) -> dict[str, Any]:
-        if stored is None:
+    def _append(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+        if table not in self:
             return self._write(table, rows, commit)
+        stored = self._tables[table.name]
         self._write(table, _in_stored_shape(table, rows, stored), commit)
         return stored | {"commits": [*stored["commits"], commit]}
 
-    def _upsert(self, table: Table, rows: DataFrame, commit: str, stored: dict[str, Any] | None) -> dict[str, Any]:
-        if stored is None:
+    def _insert(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+        return self._append(table, self.unstored(table, rows), commit)
+
+    def _upsert(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+        if table not in self:
             return self._write(table, rows, commit)
+        stored = self._tables[table.name]
         if stored["upserts"] < MAX_UPSERTS:
-            return self._append(table, rows, commit, stored) | {"upserts": stored["upserts"] + 1}
+            return self._append(table, rows, commit) | {"upserts": stored["upserts"] + 1}
         untouched = self.read(table).join(rows, list(table.key), "left_anti")
         return self._write(table, _in_stored_shape(table, rows.unionByName(untouched), stored), commit)
 
@@ -147,7 +157,7 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _in_stored_shape(table: Table, rows: DataFrame, stored: dict[str, Any]) -> DataFrame:
+def _in_stored_shape(table: Table, rows: DataFrame, stored: Entry) -> DataFrame:
     schema = StructType.fromJson(stored["schema"]).toNullable()
     if set(rows.columns) != set(schema.fieldNames()):
         raise ValueError(f"{table.name} has the columns {schema.fieldNames()}, not {rows.columns}")

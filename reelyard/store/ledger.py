@@ -62,9 +62,8 @@ class Ledger:
         """
         if REQUEST_OUTCOMES not in self.warehouse:
             return self._commit(price(requests, self.store()), run_day, rules)
-        given = requests.select("request_seq").distinct()
-        earlier = self.warehouse.read(REQUEST_OUTCOMES).join(given, "request_seq", "left_semi")
-        fresh, fresh_count = counted(self.warehouse.unstored(REQUEST_OUTCOMES, requests))
+        earlier = materialize(self.warehouse.read(REQUEST_OUTCOMES, keys_of=requests))
+        fresh, fresh_count = counted(requests.join(earlier, "request_seq", "left_anti"))
         return earlier.unionByName(self._commit(price(fresh, self.store()), run_day, rules)) if fresh_count else earlier
 
     def replenish(self, run_day: date) -> DataFrame:

@@ -41,11 +41,12 @@ def track_friends_of_friends(
     user_ids = materialize(RecordGraph(tables).user_ids)
 
     def changes_of(records: DataFrame) -> dict:
-        arrived = friendships_among(records, user_ids).select(*LIVE_FRIENDSHIPS.key)
-        new = materialize(warehouse.unstored(LIVE_FRIENDSHIPS, arrived))
-        steps = [(new, warehouse.with_stored(LIVE_FRIENDSHIPS, new))]
+        new = materialize(friendships_among(records, user_ids).select(*LIVE_FRIENDSHIPS.key))
+        steps = [(new, new)]
         if LIVE_FRIENDSHIPS in warehouse:
-            steps.append((warehouse.read(LIVE_FRIENDSHIPS), new))
+            new = materialize(new.join(warehouse.read(LIVE_FRIENDSHIPS, keys_of=new), new.columns, "left_anti"))
+            old = warehouse.read(LIVE_FRIENDSHIPS)
+            steps = [(new, old.unionByName(new)), (old, new)]
         added = (
             union_all(first.toDF("user_id", "via").join(then.toDF("via", "reached_id"), "via") for first, then in steps)
             .where("user_id != via OR via != reached_id")

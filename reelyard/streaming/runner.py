@@ -57,7 +57,7 @@ def added_to_stored(warehouse: Warehouse, table: Table, increments: DataFrame) -
     increments = materialize(increments)
     amounts = [field for field in increments.schema if field.name not in table.key]
     return (
-        increments.unionByName(warehouse.read(table).join(increments, list(table.key), "left_semi"))
+        increments.unionByName(warehouse.read(table, keys_of=increments))
         .groupBy(*table.key)
         .agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in amounts))
     )

@@ -8,7 +8,7 @@ import pytest
 
 from reelyard.cli import jobs
 from reelyard.definitions import definitions, with_terms
-from reelyard.graph import catalogue, topics
+from reelyard.graph import catalogue, references, topics
 from reelyard.plans import episodes, viewers
 from reelyard.plans.folders import open_graph
 from tests.support.graphs import both_ways, distances_from, modularity, power_iteration, successors
@@ -61,6 +61,8 @@ def test_shortest_connection_paths(spark, folder):
     nodes = dict(fetch(folder, "SELECT episode_id, 'Episode:' || episode_id FROM episodes"))
     edges = both_ways(fetch(folder, STORY_EDGES))
     assert_shortest_paths(episodes.shortest_connection_path(spark, folder), edges, nodes, "Episode:1")
+    bundled = references.shortest_connection_paths(open_graph(spark, folder), 1, crowd=0)
+    assert_shortest_paths(bundled, edges, nodes, "Episode:1")
 
 
 def test_nothing_leads_to_a_target_that_is_no_episode(spark, odd_dir):
@@ -126,10 +128,13 @@ def test_suggestions_where_nearly_everyone_is_like_minded(spark, tmp_path, name,
         ("similar_episodes", topics.similar_titles),
         ("weighted_similar_episodes", topics.weighted_similar_episodes),
         ("costar_coverage", catalogue.costar_coverage),
+        ("reference_cycles", references.reference_cycles),
+        ("longest_prerequisite_chain", references.longest_prerequisite_chains),
     ],
 )
-def test_going_around_crowds_changes_nothing(spark, odd_dir, name, analysis):
-    assert_matches_sql(analysis(open_graph(spark, odd_dir), crowd=3), odd_dir, definitions()[name])
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_going_around_crowds_changes_nothing(spark, odd_dir, name, analysis, crowd):
+    assert_matches_sql(analysis(open_graph(spark, odd_dir), crowd=crowd), odd_dir, definitions()[name])
 
 
 @pytest.mark.parametrize(

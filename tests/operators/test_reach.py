@@ -1,35 +1,56 @@
+import random
+from collections import Counter
 from functools import cache
 from itertools import pairwise
 
 import pytest
 
+from reelyard.operators.edges import Edges
 from reelyard.operators.pagerank import pagerank
-from reelyard.operators.reach import estimate_reach, longest_chains, shortest_distances, shortest_paths_to
+from reelyard.operators.reach import estimate_reach, longest_descents, shortest_distances, shortest_paths_to
 from tests.support.graphs import all_distances, both_ways, distances_from, power_iteration, random_edges, successors
 from tests.support.tables import bag, edge_frame, frame
 
 RING = {(node, (node + 1) % 150) for node in range(150)}
 
 
+def node_frame(spark, nodes):
+    return frame(spark, [(node,) for node in nodes], "node BIGINT")
+
+
+@pytest.fixture(scope="module", params=[1000, 3], ids=["written out", "bundled"])
+def linked(spark, request):
+    """Nodes, edges and the same edges as `Edges`, through many small groups and three large ones that overlap."""
+    rng, nodes = random.Random(4), range(-10, 50)
+    sizes = [9, 7, 5, *[1, 1, 2] * 12]
+    tails, heads = ([(node, via) for via, size in enumerate(sizes) for node in rng.sample(nodes, size)] for _ in "th")
+    edges = Edges.through(
+        frame(spark, tails, "src BIGINT, via INT"), frame(spark, heads, "dst BIGINT, via INT"), crowd=request.param
+    )
+    assert bool(edges.bundles) == (request.param < 9)
+    return nodes, {(src, dst) for src, via in tails for dst, other in heads if via == other}, edges
+
+
 @pytest.mark.parametrize("edges", [random_edges(1, 40, 55), random_edges(2, 60, 400), RING], ids=["thin", "dense", "ring"])
 def test_distances_between_all_connected_pairs(spark, edges):
     assert bag(shortest_distances(edge_frame(spark, edges))) == bag((*k, n) for k, n in all_distances(edges).items())
 
 
-def test_distances_from_given_starts(spark):
+@pytest.mark.parametrize("how_many", [1, 12])
+def test_distances_from_given_starts(spark, how_many):
     edges = random_edges(3, 30, 60)
-    starts = sorted({src for src, _ in edges})[:2]
+    starts = sorted({src for src, _ in edges})[:how_many]
     expected = [(*pair, hops) for pair, hops in all_distances(edges).items() if pair[0] in starts]
-    assert bag(shortest_distances(edge_frame(spark, edges), starts)) == bag(expected)
+    assert bag(shortest_distances(edge_frame(spark, edges), node_frame(spark, starts).toDF("src"))) == bag(expected)
 
 
 @pytest.mark.parametrize("directed", [True, False])
-def test_paths_follow_edges_and_are_shortest(spark, directed):
-    edges = random_edges(4, 40, 70)
-    target = min(dst for _, dst in edges)
-    edges |= set(pairwise([*range(1000, 1020), target]))
-    usable = edges if directed else both_ways(edges)
-    found = shortest_paths_to(edge_frame(spark, edges), frame(spark, [(target,)], "node BIGINT"), directed).collect()
+def test_paths_follow_edges_and_are_shortest(spark, linked, directed):
+    _, pairs, edges = linked
+    target = Counter(dst for _, dst in sorted(pairs)).most_common(1)[0][0]
+    long_way = set(pairwise([*range(1000, 1020), target]))
+    usable = pairs | long_way if directed else both_ways(pairs | long_way)
+    found = shortest_paths_to(edges.plus(edge_frame(spark, long_way)), node_frame(spark, [target]), directed).collect()
     expected = distances_from(successors((dst, src) for src, dst in usable), target) | {target: 0}
     assert bag((row.node, row.hops) for row in found) == bag(expected.items())
     for node, hops, path in found:
@@ -37,12 +58,17 @@ def test_paths_follow_edges_and_are_shortest(spark, directed):
         assert set(pairwise(path)) <= usable
 
 
-@pytest.mark.parametrize("edges", [random_edges(5, 50, 300), both_ways(RING)], ids=["random", "long"])
-def test_longest_chains(spark, edges):
-    edges = {(src, dst) for src, dst in edges if dst < src}
-    onward = successors(edges)
+def test_longest_descents(spark, linked):
+    nodes, pairs, edges = linked
+    onward = successors((src, dst) for src, dst in pairs if dst < src)
     length = cache(lambda node: max((length(dst) + 1 for dst in onward.get(node, ())), default=0))
-    assert dict(longest_chains(edge_frame(spark, edges)).collect()) == {node: length(node) for node in sorted(onward)}
+    expected = [(node, length(node), max(sorted(onward[node]), key=length)) for node in onward]
+    assert bag(longest_descents(node_frame(spark, nodes), edges)) == bag(expected)
+
+
+def test_a_long_descent_is_not_misled_by_shortcuts(spark):
+    edges = Edges(edge_frame(spark, both_ways(RING) | {(node, node // 2) for node in range(0, 150, 30)}))
+    assert bag(longest_descents(node_frame(spark, range(150)), edges)) == bag((n, n, n - 1) for n in range(1, 150))
 
 
 def test_small_neighbourhoods_are_counted_exactly(spark):
@@ -53,8 +79,10 @@ def test_small_neighbourhoods_are_counted_exactly(spark):
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_pagerank_with_dead_ends_and_isolated_nodes(spark, iterations):
-    edges = random_edges(7, 30, 45)
-    nodes = {node for edge in edges for node in edge} | {5000}
-    ranks = pagerank(frame(spark, [(node,) for node in nodes], "node BIGINT"), edge_frame(spark, edges), iterations, 0.85)
-    assert dict(ranks.collect()) == pytest.approx(power_iteration(nodes, edges, iterations), rel=1e-12)
+def test_pagerank_with_loops_dead_ends_and_isolated_nodes(spark, linked, iterations):
+    nodes, pairs, edges = linked
+    counting = {(src, dst) for src, dst in pairs if src != dst}
+    rows = pagerank(node_frame(spark, nodes), edges, iterations, 0.85).collect()
+    assert counting != pairs
+    assert {row.node: row.rank for row in rows} == pytest.approx(power_iteration(nodes, counting, iterations), rel=1e-12)
+    assert Counter({row.node: row.in_degree for row in rows}) == Counter(dst for _, dst in counting)
