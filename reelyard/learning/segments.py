@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
-from reelyard.operators.joins import lookup, spread
+from reelyard.operators.joins import lookup
 from reelyard.operators.lineage import counted, materialize
 from reelyard.operators.ranking import top_k, top_k_per_group
 
@@ -17,6 +17,8 @@ MEASURES = ("age", "season", "viewers")
 
 # Categories are hashed, so no list of their values has to be gathered.
 HASHED_FEATURES = 512
+
+USERS_PER_TASK = 50_000
 SEED = 7
 
 
@@ -57,8 +59,9 @@ def viewer_segments(graph: Graph, segments: int = 8, k: int = 5) -> DataFrame:
 
 def _clustered(users: DataFrame, segments: int) -> DataFrame:
     """Measures are centred on their median, scaled by their quartiles and clipped, since the records hold wild values."""
-    # The starting centres are drawn by position, so a fixed layout makes reruns agree.
-    users, user_count = counted(spread(users, "user_id").sortWithinPartitions("user_id"))
+    users, user_count = counted(users)
+    # The starting centres are drawn by position, so a layout that depends on the users alone makes reruns agree.
+    users = materialize(users.repartition(user_count // USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id"))
     kept = ["user_id", "ep_fav", "topico_fav", "can_be_watched"]
     if min(user_count, segments) < 2:
         return users.select(*kept, F.lit(0).alias("cluster"))

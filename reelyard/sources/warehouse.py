@@ -123,6 +123,8 @@ class Warehouse:
         self.version, self._tables, self.marks = self.version + 1, manifest["tables"], manifest["marks"]
 
     def _write(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(list(table.partition_by)).parquet(f"{self.path}/{table.name}/commit={commit}")
         return {"schema": rows.schema.jsonValue(), "key": list(table.key), "commits": [commit], "upserts": 0}
 

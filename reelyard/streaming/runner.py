@@ -29,9 +29,10 @@ def run_stream(
     nothing = warehouse.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema))
 
     def handle(batch: DataFrame, number: int) -> None:
-        # The union moves the batch from the stream's own session, which turns adaptive execution off, to the job's.
-        # It is computed even if it is a replay, since that is what brings the stream's state up to date.
-        rows = materialize(nothing.unionByName(batch))
+        # The union moves the batch from the stream's own session, which turns adaptive execution off, to the job's,
+        # where it is cut by its size and not by the number of state stores. It is computed even if it is a replay,
+        # since that is what brings the stream's state up to date.
+        rows = materialize(nothing.unionByName(batch).hint("rebalance"))
         if number > warehouse.marks.get(mark, -1):
             warehouse.commit(**changes_of(rows), marks={mark: number})
 
