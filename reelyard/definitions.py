@@ -6,29 +6,34 @@ the obvious over the fast. Each input table must be a view under its own name.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-PACKAGES = ("store", "graph")
-SHARED_TERMS = "terms"
+# For each package with definitions, the packages whose ``terms.sql`` they build on.
+TERMS_USED = {"store": ("store",), "graph": ("graph",), "streaming": ("store", "graph")}
 
 _NUMBER = r"CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]{{1,18}}(\.[0-9]+)? *') THEN try_cast({1}) END"
 _CONVERSIONS = {"INT": "split_part({0}, '.', 1) AS BIGINT", "FLOAT": "{0} AS DOUBLE"}
 
 
-def definitions() -> dict[str, str]:
-    """The query for each job that has one, by the job's name."""
+def definitions(*packages: str) -> dict[str, str]:
+    """The query for each job that has one, by the job's name, from the given packages or from all."""
     return {
-        name: with_terms(package, path.read_text())
-        for package in PACKAGES
-        for path in (files(f"reelyard.{package}") / "sql").iterdir()
-        if (name := path.name.removesuffix(".sql")) != SHARED_TERMS
+        name: with_terms(path.read_text(), *TERMS_USED[package])
+        for package in packages or TERMS_USED
+        for path in _sql_folder(package).iterdir()
+        if (name := path.name.removesuffix(".sql")) != "terms"
     }
 
 
-def with_terms(package: str, query: str) -> str:
-    """Make a query that uses the shared terms of the store or the graph stand on its own."""
-    terms = (files(f"reelyard.{package}") / "sql" / f"{SHARED_TERMS}.sql").read_text()
+def with_terms(query: str, *packages: str) -> str:
+    """Make a query that uses the shared terms of the given packages stand on its own."""
+    terms = ",\n".join((_sql_folder(package) / "terms.sql").read_text() for package in packages)
     return re.sub(
         r"\b(INT|FLOAT)\((\w+)\)",
         lambda call: _NUMBER.format(call[2], _CONVERSIONS[call[1]].format(call[2])),
         f"WITH RECURSIVE\n{terms}SELECT * FROM (\n{query})",
     )
+
+
+def _sql_folder(package: str) -> Traversable:
+    return files(f"reelyard.{package}") / "sql"

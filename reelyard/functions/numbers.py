@@ -1,6 +1,6 @@
 """Numbers from source text, and whole-number division."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The only text that counts as a number: a sign, up to 18 digits and a fraction, padded with plain spaces.
@@ -14,7 +14,10 @@ def is_number(column: str) -> Column:
 
 def to_int(column: str) -> Column:
     """The text as a BIGINT without its fraction, so that " 12", "+12" and "12.9" are all 12; else null."""
-    return F.when(is_number(column), F.substring_index(column, ".", 1).try_cast("bigint"))
+    # Nearly all values are plain digits, which reading and writing back confirms in half the time of the pattern.
+    plain = F.col(column).try_cast("bigint")
+    is_plain = (plain.cast("string") == F.col(column)) & (F.octet_length(column) <= 18)
+    return F.when(is_plain, plain).when(is_number(column), F.substring_index(column, ".", 1).try_cast("bigint"))
 
 
 def to_float(column: str) -> Column:
@@ -22,6 +25,16 @@ def to_float(column: str) -> Column:
     return F.when(is_number(column), F.col(column).try_cast("double") + 0.0)
 
 
+def with_keys(records: DataFrame, **keys: Column) -> DataFrame:
+    """The records for which none of the keys is null, with the keys as columns.
+
+    Spark would copy a key's conversion into every filter that it derives from later joins, and so convert each
+    value several times. It doesn't look behind a generator, so the keys are computed in one.
+    """
+    computed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in keys.items()))))
+    return records.select(computed, *(name for name in records.columns if name not in keys)).dropna(subset=list(keys))
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact whole-number division toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))

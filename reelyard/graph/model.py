@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.numbers import to_float, to_int
+from reelyard.functions.numbers import to_float, to_int, with_keys
 from reelyard.operators.joins import lookup
 from reelyard.sources.folders import Tables
 from reelyard.sources.schemas import RECORD_COLUMNS
@@ -51,9 +51,9 @@ class RecordGraph:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        firsts = _first_records(
-            self.records["episode_rows"],
-            to_int("number_overall").alias("episode_id"),
+        return _first_records(
+            self._episode_records,
+            "episode_id",
             title=F.col("title"),
             viewers=to_float("viewers"),
             date_aired=F.col("date_aired"),
@@ -62,37 +62,28 @@ class RecordGraph:
             season=to_int("season"),
             ranking=to_int("rating"),
         )
-        return firsts.where(F.col("episode_id").isNotNull())
 
     @cached_property
     def episode_ids(self) -> DataFrame:
         """The episodes that an edge may end at."""
-        return _ids(self.records["episode_rows"], to_int("number_overall"), "episode_id", self._earlier_episodes)
+        return _distinct(self._episode_records.select("episode_id"), self._earlier_episodes)
 
     @cached_property
     def topics(self) -> DataFrame:
-        firsts = _first_records(self.records["topic_rows"], to_int("topic_id").alias("topic_id"), label=F.col("topic"))
-        return firsts.where(F.col("topic_id").isNotNull()).select("topic_id", "label")
+        records = with_keys(self.records["topic_rows"], topic_id=to_int("topic_id"))
+        return _first_records(records, "topic_id", label=F.col("topic")).drop("source_rows")
 
     @cached_property
     def topic_links(self) -> DataFrame:
         """An episode and topic with two scores have two links."""
-        links = (
-            self.records["topic_rows"]
-            .groupBy(
-                to_int("episode_id").alias("episode_id"),
-                to_int("topic_id").alias("topic_id"),
-                to_float("score").alias("score"),
-            )
-            .agg(F.count("*").alias("source_rows"))
-            .where("topic_id IS NOT NULL AND score IS NOT NULL")
-        )
-        return self.at_known_episodes(links)
+        keys = {"episode_id": to_int("episode_id"), "topic_id": to_int("topic_id"), "score": to_float("score")}
+        links = with_keys(self.records["topic_rows"], **keys).groupBy(*keys).agg(F.count("*").alias("source_rows"))
+        return self._at_known_episodes(links)
 
     @cached_property
     def appearances(self) -> DataFrame:
         """Each appearance with the `row_no` and `actor` of its first record."""
-        return self.at_known_episodes(first_cast_records(self.records["character_rows"]))
+        return self._at_known_episodes(first_cast_records(self.records["character_rows"]))
 
     @cached_property
     def characters(self) -> DataFrame:
@@ -130,48 +121,51 @@ class RecordGraph:
 
     @cached_property
     def users(self) -> DataFrame:
-        profile = {name: F.col(name) for name in RECORD_COLUMNS["user_rows"] if name != "user_id"}
-        firsts = _first_records(self.user_records, F.col("user_id"), **profile)
-        return firsts.where(F.col("user_id").isNotNull()).drop("source_rows")
+        columns = (name for name in RECORD_COLUMNS["user_rows"] if name != "user_id")
+        profile = {name: to_int(name) if name in USER_NUMBERS else F.col(name) for name in columns}
+        return _first_records(self._keyed_user_records, "user_id", **profile).drop("source_rows")
 
     @cached_property
     def user_ids(self) -> DataFrame:
         """The users that an edge may end at."""
-        return _ids(self.records["user_rows"], to_int("user_id"), "user_id", self._earlier_users)
+        return _distinct(self._keyed_user_records.select("user_id"), self._earlier_users)
 
     @cached_property
     def friendships(self) -> DataFrame:
         return friendships_among(self.records["friendship_rows"], self.user_ids)
 
-    def at_known_episodes(self, edges: DataFrame) -> DataFrame:
-        """The edges whose `episode_id` names an episode."""
+    @cached_property
+    def _episode_records(self) -> DataFrame:
+        return with_keys(self.records["episode_rows"], episode_id=to_int("number_overall"))
+
+    @cached_property
+    def _keyed_user_records(self) -> DataFrame:
+        return with_keys(self.records["user_rows"], user_id=to_int("user_id"))
+
+    def _at_known_episodes(self, edges: DataFrame) -> DataFrame:
         return lookup(edges, self.episode_ids, "episode_id", "left_semi").select(*edges.columns)
 
     def _credits(self, person: Column) -> DataFrame:
         """Credits come from all records of an episode, not only from its first."""
-        credits = self.records["episode_rows"].select(person.alias("person"), to_int("number_overall").alias("episode_id"))
-        return credits.dropna().distinct()
+        return self._episode_records.select(person.alias("person"), "episode_id").dropna().distinct()
 
     def _reference_edges(self, episode_column: str) -> DataFrame:
-        with_text = self.records["reference_rows"].where("reference_text IS NOT NULL")
-        edges = with_text.select(_reference_id(), to_int(episode_column).alias("episode_id"))
-        return self.at_known_episodes(edges.distinct())
+        keys = {"reference_id": _reference_id(), "episode_id": to_int(episode_column)}
+        return self._at_known_episodes(with_keys(self.records["reference_rows"], **keys).select(*keys).distinct())
 
 
 def friendships_among(friendship_rows: DataFrame, user_ids: DataFrame) -> DataFrame:
     """The distinct directed pairs of the given users (user_id) that the records name, each with its first record."""
-    pairs = friendship_rows.groupBy(to_int("id1").alias("user_id"), to_int("id2").alias("friend_id")).agg(
-        F.min("row_no").alias("first_row_no")
-    )
-    to_users = lookup(pairs, user_ids.toDF("friend_id"), "friend_id", "left_semi")
-    return lookup(to_users, user_ids, "user_id", "left_semi")
+    keys = {"user_id": to_int("id1"), "friend_id": to_int("id2")}
+    pairs = with_keys(friendship_rows, **keys).groupBy(*keys).agg(F.min("row_no").alias("first_row_no"))
+    from_users = lookup(pairs, user_ids, "user_id", "left_semi")
+    return lookup(from_users, user_ids.toDF("friend_id"), "friend_id", "left_semi").select(*pairs.columns)
 
 
 def first_cast_records(character_rows: DataFrame) -> DataFrame:
     """The first record (row_no, actor) of each character name and episode id, of a table or a stream."""
     return (
-        character_rows.withColumn("episode_id", to_int("episode_id"))
-        .where("character_name IS NOT NULL AND episode_id IS NOT NULL")
+        with_keys(character_rows.where("character_name IS NOT NULL"), episode_id=to_int("episode_id"))
         .groupBy("character_name", "episode_id")
         .agg(F.min("row_no").alias("row_no"), F.min_by("actor", "row_no").alias("actor"))
     )
@@ -196,12 +190,11 @@ def _reference_id() -> Column:
     return F.unhex(F.sha2("reference_text", 256)).alias("reference_id")
 
 
-def _first_records(records: DataFrame, key: Column, **properties: Column) -> DataFrame:
+def _first_records(records: DataFrame, key: str, **properties: Column) -> DataFrame:
     """One aggregate per property, so that Spark neither reads nor converts those that a job doesn't use."""
     firsts = (F.min_by(value, "row_no").alias(name) for name, value in properties.items())
     return records.groupBy(key).agg(*firsts, F.count("*").alias("source_rows"))
 
 
-def _ids(records: DataFrame, value: Column, name: str, earlier: DataFrame | None) -> DataFrame:
-    ids = records.select(value.alias(name)).where(F.col(name).isNotNull())
+def _distinct(ids: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return (ids if earlier is None else ids.unionByName(earlier)).distinct()

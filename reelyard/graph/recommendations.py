@@ -11,7 +11,7 @@ from reelyard.graph.references import prerequisite_distances
 from reelyard.operators.joins import lookup
 from reelyard.operators.lineage import materialize
 from reelyard.operators.ranking import numbered, top_k, top_k_per_group
-from reelyard.operators.trails import count_trails, within_hops
+from reelyard.operators.trails import circles, count_trails
 
 
 def recommend_episodes(graph: Graph, k: int = 5, depth: int = 3, user_ids: Sequence[int] | None = None) -> DataFrame:
@@ -21,11 +21,10 @@ def recommend_episodes(graph: Graph, k: int = 5, depth: int = 3, user_ids: Seque
     topic at its end. The candidates are the circle's favourite episodes that have the winning topic.
     """
     edges = materialize(friend_edges(graph, topic_id="topico_fav", episode_id="ep_fav"))
-    votes = count_trails(edges, range(1, depth + 1), "topic_id", per_length=False, starts=user_ids)
+    near, votes = circles(edges, depth, "topic_id", user_ids)
     topics = top_k_per_group(votes.dropna(), ["src"], [F.desc("trails"), "topic_id"], 1).drop("place")
-    # Wherever a walk leads, a trail leads too, so the circle is found without regard to repeated edges.
-    near = within_hops(edges, depth - 1, user_ids).toDF("src", "via")
     linked = graph.topic_links.select("episode_id", "topic_id").distinct()
+    # Wherever a walk leads, a trail leads too, so the last step needn't care whether it repeats an edge.
     candidates = (
         lookup(near, topics, "src")
         .join(edges.selectExpr("src AS via", "episode_id").distinct(), "via")
@@ -58,7 +57,7 @@ def favourite_episode_scores(
     edges = materialize(friend_edges(graph, episode_id="ep_fav"))
     liked = count_trails(edges, depths, "episode_id", starts=user_ids).dropna()
     scored = lookup(liked, _scores(graph).drop("title"), "episode_id", "left")
-    return numbered(materialize(scored), _best_first(), "place", keys=["src", "hops"]).selectExpr(
+    return numbered(scored, _best_first(), "place", keys=["src", "hops"]).selectExpr(
         "src AS user_id", "hops", "episode_id", "trails", "score", "int(place) AS place"
     )
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import union_all
+from reelyard.operators.joins import lookup, union_all
+from reelyard.operators.lineage import materialize
 
 LONGEST_COUNTED = 3
 
@@ -37,51 +38,60 @@ def list_trails(edges: DataFrame, shortest: int, longest: int, starts: Sequence[
 
 
 def count_trails(
-    edges: DataFrame,
-    lengths: Sequence[int],
-    by: str = "dst",
-    per_length: bool = True,
-    starts: Sequence[int] | None = None,
+    edges: DataFrame, lengths: Sequence[int], by: str = "dst", starts: Sequence[int] | None = None
 ) -> DataFrame:
-    """The number of `trails` from each `src`, per length (`hops`) if wanted, by a property of the node they end at.
+    """The number of `trails` from each `src` of each length (`hops`), by a property of the node that they end at.
 
     `by` is a column of `edges` that describes `dst`. Up to three hops no trail is listed: counts are multiplied hop
     by hop, and the few shapes of walk that repeat an edge are subtracted again.
     """
     first = leaving(edges, starts)
-    last = edges.groupBy(F.col("src").alias("via"), by).agg(F.count("*").alias("ways"))
-
-    def terms(hops: int) -> DataFrame:
-        if hops == 1:
-            return first.select("src", by, F.lit(1).alias("trails"))
-        if hops > LONGEST_COUNTED:
-            ends = edges.select(F.col("dst").alias("end"), by).distinct()
-            listed = list_trails(edges, hops, hops, starts).selectExpr("src", "dst AS end")
-            return listed.join(ends, "end").select("src", by, F.lit(1).alias("trails"))
-        shorter = first.withColumn("trails", F.lit(1)) if hops == 2 else count_trails(edges, [2], starts=starts)
-        walks = (
-            shorter.selectExpr("src", "dst AS via", "trails")
-            .join(last, "via")
-            .select("src", by, (F.col("trails") * F.col("ways")).alias("trails"))
-        )
-        return walks.unionByName(_repeating(first, edges, hops).select("src", by, F.lit(-1).alias("trails")))
-
-    return (
-        union_all(terms(hops).withColumn("hops", F.lit(hops)) for hops in lengths)
-        .groupBy("src", *(["hops"] if per_length else []), by)
-        .agg(F.sum("trails").alias("trails"))
-        .where(F.col("trails") > 0)
-    )
-
-
-def within_hops(edges: DataFrame, hops: int, starts: Sequence[int] | None = None) -> DataFrame:
-    """The distinct pairs (src, dst) that lie 0 to `hops` edges apart, for every `src` that has an edge."""
-    first = leaving(edges, starts).select("src", "dst")
-    levels = [first.selectExpr("src", "src AS dst"), first][: hops + 1]
-    while len(levels) <= hops:
-        reached = levels[-1] if len(levels) == 2 else levels[-1].distinct()
-        levels.append(reached.toDF("src", "via").join(edges.selectExpr("src AS via", "dst"), "via").drop("via"))
-    return union_all(levels).distinct()
+    terms = [_single(first, 1, by)] if 1 in lengths else []
+    if multiplied := [hops for hops in lengths if 1 < hops <= LONGEST_COUNTED]:
+        shorter = count_trails(edges, [hops - 1 for hops in multiplied], starts=starts)
+        terms.append(_one_hop_further(shorter.withColumn("hops", F.col("hops") + 1), edges, by))
+        terms += [_single(_repeating(first, edges, hops), hops, by, -1) for hops in multiplied]
+    for hops in (hops for hops in lengths if hops > LONGEST_COUNTED):
+        ends = edges.select(F.col("dst").alias("end"), by).distinct()
+        listed = list_trails(edges, hops, hops, starts).selectExpr("src", "dst AS end")
+        terms.append(_single(lookup(listed, ends, "end"), hops, by))
+    return terms[0] if max(lengths) == 1 else _total(union_all(terms))
+
+
+def circles(edges: DataFrame, radius: int, by: str, starts: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two views of each `src`'s trails of 1 to `radius` edges, both from one expansion.
+
+    The first holds the nodes (`via`) that such a trail takes its last edge from. The second counts the `trails` of
+    all lengths together, like `count_trails`.
+    """
+    first = leaving(edges, starts)
+    inner = [first.selectExpr("src", "src AS dst", "1 AS trails").distinct()]
+    if radius > 1:
+        inner.append(count_trails(edges, range(1, radius), starts=starts).drop("hops"))
+    near = materialize(union_all(inner))
+    if radius > LONGEST_COUNTED:
+        terms = [count_trails(edges, range(1, radius + 1), by, starts)]
+    else:
+        terms = [_one_hop_further(near, edges, by)]
+        terms += [_single(_repeating(first, edges, hops), hops, by, -1) for hops in range(2, radius + 1)]
+    return near.selectExpr("src", "dst AS via"), _total(union_all(rows.drop("hops") for rows in terms))
+
+
+def _single(rows: DataFrame, hops: int, by: str, sign: int = 1) -> DataFrame:
+    return rows.selectExpr("src", f"{hops} AS hops", by, f"{sign}L AS trails")
+
+
+def _one_hop_further(counts: DataFrame, edges: DataFrame, by: str) -> DataFrame:
+    """The walks that add any edge to counted trails. Edges to nodes that are alike are taken together."""
+    last = edges.selectExpr("src AS via", by)
+    last = last.withColumn("count", F.lit(1)) if by == "dst" else last.groupBy("via", by).count()
+    walks = counts.withColumnRenamed("dst", "via").join(last, "via")
+    return walks.withColumn("trails", F.col("trails") * F.col("count")).drop("via", "count")
+
+
+def _total(terms: DataFrame) -> DataFrame:
+    keys = terms.drop("trails").columns
+    return terms.groupBy(*keys).agg(F.sum("trails").alias("trails")).where(F.col("trails") > 0)
 
 
 def _repeating(first: DataFrame, edges: DataFrame, hops: int) -> DataFrame:

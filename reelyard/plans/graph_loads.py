@@ -1,7 +1,7 @@
 """Jobs that inspect the graph's source files and load them into a stored graph.
 
 A load commits all its tables at once, quarantines the records that it can't use, and can be repeated without
-effect. Each input folder counts as one delivery.
+effect. Records in another folder, or changed files in the same one, count as a new delivery.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from reelyard.graph.stored import StoredGraph
 from reelyard.operators.joins import flagged
 from reelyard.operators.lineage import materialize
 from reelyard.plans.folders import open_csv, open_output, open_tables
+from reelyard.sources.folders import delivery_name
 from reelyard.sources.schemas import RECORD_COLUMNS
 from reelyard.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def load_viewer_graph(
 ) -> DataFrame:
     """Rebuild the episode and viewer graph from its five CSV files, and count its nodes and edges."""
     records = open_csv(spark, input_dir, separator)
-    return loading.rebuild_viewer_graph(records, open_output(spark, output_dir), input_dir)
+    return loading.rebuild_viewer_graph(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
 
 
 def load_story_graph(
@@ -30,12 +31,13 @@ def load_story_graph(
 ) -> DataFrame:
     """Merge the story's four CSV files into the stored graph, and count what is there and what was added."""
     records = open_csv(spark, input_dir, separator)
-    return loading.merge_story_graph(records, open_output(spark, output_dir), input_dir)
+    return loading.merge_story_graph(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
 
 
 def merge_graph_delivery(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a further delivery of episodes and topics without changing what is stored, and report on each episode."""
-    return loading.merge_topic_delivery(open_tables(spark, input_dir), open_output(spark, output_dir), input_dir)
+    records = open_tables(spark, input_dir)
+    return loading.merge_topic_delivery(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
 
 
 def load_episodes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,4 +131,4 @@ def preview_source_files(spark: SparkSession, input_dir: str, rows: int = 1) ->
 
 def _begin(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[GraphLoad, Warehouse]:
     warehouse = open_output(spark, output_dir)
-    return GraphLoad(open_tables(spark, input_dir), warehouse, input_dir), warehouse
+    return GraphLoad(open_tables(spark, input_dir), warehouse, delivery_name(spark, input_dir)), warehouse

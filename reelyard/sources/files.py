@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach."""
+"""File details and small text files, on any file system that Spark can reach."""
 
 import uuid
 
@@ -13,12 +13,15 @@ class Folder:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
     def holds(self, name: str) -> bool:
         return self._system.exists(self._as_path(self._path, name))
 
+    def stamp(self, name: str) -> str:
+        """The size and time of last change of a file or folder, which tell new content under an old name."""
+        path = self._as_path(self._path, name)
+        changed = self._system.getFileStatus(path).getModificationTime()
+        return f"{name} {self._system.getContentSummary(path).getLength()} {changed}"
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._as_path(self._path, name))
         try:

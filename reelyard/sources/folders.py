@@ -1,11 +1,13 @@
 """Input tables in a folder, read with their declared schemas. A table may be one file or a folder of files."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.sources.schemas import SCHEMAS
+from reelyard.sources.files import Folder
+from reelyard.sources.schemas import RECORD_COLUMNS, SCHEMAS
 
 # RFC 4180 quoting, with spaces kept as they are.
 CSV_DIALECT = {
@@ -73,6 +75,14 @@ class Inbox:
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}")
 
 
+def delivery_name(spark: SparkSession, path: str) -> str:
+    """A name for the graph's source files in a folder, which stays the same for as long as they do."""
+    folder = Folder(spark, str(path))
+    names = (f"{table}.{suffix}" for table in RECORD_COLUMNS for suffix in ("parquet", "csv"))
+    stamps = "\n".join(folder.stamp(name) for name in names if folder.holds(name))
+    return f"{path} {sha256(stamps.encode()).hexdigest()[:16]}"
+
+
 def write_csv(records: DataFrame, path: str, separator: str = ",") -> None:
     """Write records to a new folder in the dialect that `CsvFolder` reads."""
     records.write.csv(path, sep=separator, **CSV_DIALECT)

@@ -100,14 +100,14 @@ def book(
         lambda: accept(requests, store, rules),
         lambda: offers or Offers.of(store, run_day, policy),
     )
-    listed = _id_array(offers.discount_products)
+    listed = F.lit(offers.discount_products).cast("array<bigint>")
 
     def on_discount_list(line: Column) -> Column:
         if rules.discounts_by_position:
             return F.get(listed, line["line"] - 1) == line["prod_id"]
         return F.array_contains(listed, line["prod_id"])
 
-    tier = tier_of(F.array_contains(_id_array(offers.best_customers), F.col("customerid")))
+    tier = tier_of(_is_among("customerid", offers.best_customers))
     lines = pricing.discounted(
         F.col("tier"), on_discount_list, lambda line: line["category"] == F.lit(offers.slow_category), policy
     )
@@ -196,6 +196,6 @@ def discount_cost(booked: DataFrame) -> DataFrame:
     )
 
 
-def _id_array(ids: list[int]) -> Column:
-    """An array literal, parsed in one call where `F.lit` would make one per id."""
-    return F.expr(f"array({', '.join(f'{value:d}L' for value in ids)})").cast("array<bigint>")
+def _is_among(column: str, ids: list[int]) -> Column:
+    """Like `Column.isin`, parsed in one call to the JVM where that would make several per id."""
+    return F.expr(f"{column} IN ({', '.join(f'{value:d}L' for value in ids) or 'NULL'})")

@@ -110,17 +110,21 @@ def _best_turns(spend: DataFrame, charges: DataFrame, policy: Policy) -> DataFra
     A tier depends only on earlier charges. So every pass puts at least the earliest wrong charge right, and the
     pass that changes no charge has found the outcome of handling the requests one by one.
     """
-    charged = F.when(F.col("is_best"), F.col("if_best")).otherwise(F.col("if_not"))
-    state = materialize(charges.withColumn("delta", F.col("if_not")))
+    first_guess = spend.orderBy(F.desc("score"), "member").limit(policy.top_spenders).select("member")
+    state = materialize(_recharged(charges.withColumn("delta", F.col("if_not")), first_guess))
     for step in count(1):
         leaders = leaders_before_change(spend, state.select("moment", "member", "delta"), policy.top_spenders)
-        state, seen = measured(
-            flagged(state, leaders, "leads")
-            .withColumn("is_best", F.col("leads") & F.col("eligible"))
-            .withColumns({"delta": charged, "changed": charged != F.col("delta")})
-            .drop("leads"),
-            step,
-            changed=F.count_if("changed"),
-        )
+        state, seen = measured(_recharged(state, leaders), step, changed=F.count_if("changed"))
         if not seen["changed"]:
             return state.where("is_best").select(F.col("moment").alias("turn"))
+
+
+def _recharged(charges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Set each order's `delta`, what it adds to the buyer's spend, by whether the buyer is among the leaders."""
+    charged = F.when(F.col("is_best"), F.col("if_best")).otherwise(F.col("if_not"))
+    return (
+        flagged(charges, leaders, "leads")
+        .withColumn("is_best", F.col("leads") & F.col("eligible"))
+        .withColumns({"delta": charged, "changed": charged != F.col("delta")})
+        .drop("leads")
+    )

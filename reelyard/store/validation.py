@@ -54,7 +54,8 @@ def check_requests(requests: DataFrame, customers: DataFrame, products: DataFram
 
 def lines_of(requests: DataFrame, status: str, *columns: Column | str) -> DataFrame:
     """One row per line of the checked requests with the given status, with `request_seq` and further columns."""
-    return requests.where(F.col("status") == status).select("request_seq", *columns, F.inline("lines"))
+    # These requests all have lines. The outer form spares Spark computing `lines` again just to test that.
+    return requests.where(F.col("status") == status).select("request_seq", *columns, F.inline_outer("lines"))
 
 
 def _well_formed() -> Column:

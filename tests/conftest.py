@@ -7,7 +7,7 @@ import pytest
 
 from reelyard.session import build_session
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import settings, write_tables
+from tests.support.tables import CLUSTER_LIKE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            # Few rows pass through very many plans, so the optimising compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,10 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep even a few rows spread over many tasks and out of automatic broadcasts."""
-    with settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

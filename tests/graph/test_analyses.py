@@ -34,7 +34,7 @@ def folder(request):
 
 
 def fetch(folder, query):
-    return set(database(folder).sql(with_terms("graph", query)).fetchall())
+    return set(database(folder).sql(with_terms(query, "graph")).fetchall())
 
 
 def network(folder):

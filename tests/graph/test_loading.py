@@ -118,10 +118,11 @@ def test_only_a_new_appearance_changes_the_actor(spark, tmp_path):
 
 def test_users_are_appended_once_per_delivery_and_a_later_episode_fills_in_its_stub(spark, tmp_path):
     fan_of_8 = [(1, "4", *[None] * 8, "8", None)]
-    first, second = (write_tables(tmp_path / name, user_rows=fan_of_8) for name in "ab")
     graph = tmp_path / "graph"
-    for folder in (first, first, second):
-        graph_loads.load_users(spark, folder, graph)
+    for _ in range(2):
+        same_folder = write_tables(tmp_path / "users", user_rows=fan_of_8)
+        graph_loads.load_users(spark, same_folder, graph)
+        graph_loads.load_users(spark, same_folder, graph)
     assert stored(spark, graph, "users", "user_id", "delivery", "is_profile") == bag([(4, 1, True), (4, 2, False)])
     assert stored(spark, graph, "episodes", "episode_id", "title", "is_stub") == bag([(8, None, True)])
     report = graph_loads.merge_graph_delivery(spark, write_tables(tmp_path / "c", episode_rows=[(1, "8", "t")]), graph)

@@ -100,7 +100,7 @@ def test_later_sales_do_not_affect_a_model(spark, odd_rows, odd_dir, tmp_path, j
 
 def test_audience_estimates_beat_the_mean(spark, sample_dir):
     rows = predictions.estimate_missing_viewers(spark, sample_dir).toPandas()
-    episodes = database(sample_dir).sql(with_terms("graph", "FROM episodes")).df()
+    episodes = database(sample_dir).sql(with_terms("FROM episodes", "graph")).df()
     training = episodes.viewers.notna() & (episodes.episode_id % 5 != 0)
     assert sorted(rows.episode_id) == sorted(episodes.episode_id[~training])
     assert (rows.estimate >= 0).all() and ((rows.split == "missing") == rows.viewers.isna()).all()
@@ -128,7 +128,7 @@ def test_without_known_audiences_there_is_no_estimate(spark, tmp_path):
 
 
 def test_hidden_friendships_are_found_again(spark, sample_dir):
-    pairs = database(sample_dir).sql(with_terms("graph", "SELECT src, dst FROM friendships WHERE src <> dst")).fetchall()
+    pairs = database(sample_dir).sql(with_terms("SELECT src, dst FROM friendships WHERE src <> dst", "graph")).fetchall()
     hidden = {pair for pair in pairs if sum(pair) % 5 == 0}
     lists = lists_by_first_column(predictions.predict_friendships(spark, sample_dir))
     suggested = {(user, other) for user, others in lists.items() for other in others}
@@ -139,7 +139,7 @@ def test_hidden_friendships_are_found_again(spark, sample_dir):
 
 def test_hidden_friendships_do_not_affect_the_suggestions(spark, odd_rows, odd_dir, tmp_path):
     known = "SELECT edge, src::VARCHAR, dst::VARCHAR FROM friendships WHERE (src + dst) % 5 <> 0"
-    rows = database(odd_dir).sql(with_terms("graph", known)).fetchall()
+    rows = database(odd_dir).sql(with_terms(known, "graph")).fetchall()
     without_them = write_tables(tmp_path, user_rows=odd_rows["user_rows"], friendship_rows=rows)
     assert bag(predictions.predict_friendships(spark, odd_dir)) == bag(predictions.predict_friendships(spark, without_them))
 
@@ -163,5 +163,5 @@ def test_two_kinds_of_viewer_make_two_segments_with_their_own_episodes(spark, tm
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_every_user_gets_one_segment(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    users = database(folder).sql(with_terms("graph", "SELECT user_id FROM users")).fetchall()
+    users = database(folder).sql(with_terms("SELECT user_id FROM users", "graph")).fetchall()
     assert bag(predictions.viewer_segments(spark, folder).select("user_id")) == bag(users)

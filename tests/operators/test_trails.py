@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.operators.trails import count_trails, list_trails, within_hops
+from reelyard.operators.trails import circles, count_trails, list_trails
 from tests.support.graphs import all_distances, all_trails, random_edges
 from tests.support.tables import bag, edge_frame
 
@@ -20,17 +20,14 @@ def test_counts_equal_those_of_the_listed_trails(spark, seed):
     assert bag(count_trails(edge_frame(spark, edges), [1, 2, 3, 4])) == bag((*key, n) for key, n in expected.items())
 
 
-def test_counts_by_a_property_of_the_end_from_given_starts(spark):
-    edges = random_edges(3, nodes=7, edges=28)
-    starts = sorted({src for src, _ in edges})[:3]
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_circles_by_a_property_of_the_end_from_given_starts(spark, radius):
+    edges = random_edges(3, nodes=9, edges=28)
+    starts = sorted({src for src, _ in edges})[:5]
     labelled = edge_frame(spark, edges).withColumn("kind", F.expr("nullif(pmod(dst, 3), 0)"))
-    trails = [trail for hops in (1, 2, 3, 4) for trail in all_trails(edges, hops) if trail[0] in starts]
-    expected = Counter((trail[0], trail[-1] % 3 or None) for trail in trails)
-    result = count_trails(labelled, [1, 2, 3, 4], "kind", per_length=False, starts=starts)
-    assert bag(result) == bag((*key, n) for key, n in expected.items())
-
-
-def test_pairs_within_three_hops(spark):
-    edges = random_edges(4, nodes=20, edges=30)
-    expected = {pair for pair, hops in all_distances(edges).items() if hops <= 3} | {(src, src) for src, _ in edges}
-    assert bag(within_hops(edge_frame(spark, edges), 3)) == bag(expected)
+    trails = [trail for hops in range(1, radius + 1) for trail in all_trails(edges, hops) if trail[0] in starts]
+    counts = Counter((trail[0], trail[-1] % 3 or None) for trail in trails)
+    inner = {pair for pair, hops in all_distances(edges).items() if hops < radius and pair[0] in starts}
+    near, votes = circles(labelled, radius, "kind", starts)
+    assert bag(votes) == bag((*key, n) for key, n in counts.items())
+    assert set(bag(near)) == inner | {(start, start) for start in starts}

@@ -6,50 +6,21 @@ from functools import partial
 
 import pytest
 
-from reelyard.definitions import with_terms
+from reelyard.definitions import definitions, with_terms
 from reelyard.plans import streams
 from reelyard.sources.warehouse import Warehouse
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import assert_matches_sql, write_table
 
-ALERTS = """
-    SELECT prod_id, alert, min(request_seq) AS request_seq, arg_min(stock, request_seq) AS stock_left
-    FROM (
-        SELECT *, quan_in_stock - sum(quantity) OVER (PARTITION BY prod_id ORDER BY request_seq) AS stock,
-               nullif(quan_in_stock + sales, 0) AS base, unnest(['low', 'oversold']) AS alert
-        FROM valid_lines JOIN store_inventory USING (prod_id)
-    )
-    WHERE if(alert = 'low', stock / base < 0.2 AND quan_in_stock / base >= 0.2, stock < 0 AND quan_in_stock >= 0)
-    GROUP BY ALL
-"""
-HOURLY_DEMAND = """
-    SELECT requested_at::DATE AS request_date, hour(requested_at) AS request_hour, category,
-           count(DISTINCT request_seq) AS requests, sum(quantity) AS units,
-           sum(price::DECIMAL(24, 2) * quantity) AS list_value
-    FROM valid_lines GROUP BY ALL
-"""
-MONTHLY_SALES = """
-    SELECT date_trunc('month', orderdate)::DATE AS month_start, prod_id, count(*) AS line_count,
-           sum(quantity) AS units, max(orderdate) AS last_sold
-    FROM store_orderlines GROUP BY ALL
-"""
-COMPLETION = """
-    SELECT orderid, if(totalamount IS NULL, 'no_order', if(count(quantity) = 0, 'no_lines', 'matched')) AS status,
-           totalamount, count(quantity) AS line_count, coalesce(sum(quantity), 0) AS units
-    FROM store_orders FULL JOIN store_orderlines USING (orderid) GROUP BY orderid, totalamount
-"""
-BOOKED = "SELECT * EXCLUDE (flat, orderid) FROM booked WHERE NOT flat"
-TWO_STEPS = "SELECT user_id, reached_id, count(*) AS trails FROM walked WHERE hops = 2 GROUP BY ALL"
-
-# For each job: the tables that it follows, whether their rows must first arrive in order, and its final result.
+# For each job: the tables that it follows, and whether their rows must first arrive in order.
 CASES = {
-    "stream_purchases": (["purchase_requests"], True, with_terms("store", BOOKED)),
-    "stream_stock_alerts": (["purchase_requests"], True, with_terms("store", ALERTS)),
-    "stream_hourly_demand": (["purchase_requests"], False, with_terms("store", HOURLY_DEMAND)),
-    "stream_monthly_sales": (["store_orderlines"], False, MONTHLY_SALES),
-    "stream_order_completion": (["store_orders", "store_orderlines"], False, COMPLETION),
-    "stream_character_upserts": (["character_rows"], False, with_terms("graph", "FROM characters")),
-    "stream_friends_of_friends": (["friendship_rows"], False, with_terms("graph", TWO_STEPS)),
+    "stream_purchases": (["purchase_requests"], True),
+    "stream_stock_alerts": (["purchase_requests"], True),
+    "stream_hourly_demand": (["purchase_requests"], False),
+    "stream_monthly_sales": (["store_orderlines"], False),
+    "stream_order_completion": (["store_orders", "store_orderlines"], False),
+    "stream_character_upserts": (["character_rows"], False),
+    "stream_friends_of_friends": (["friendship_rows"], False),
 }
 
 
@@ -69,7 +40,7 @@ def three_deliveries(rows, in_order):
 
 @pytest.mark.parametrize("name", CASES)
 def test_cuts_and_stops_do_not_change_the_result(spark, odd_rows, odd_dir, tmp_path, name):
-    tables, in_order, expected = CASES[name]
+    tables, in_order = CASES[name]
     run = job_on(spark, name, odd_dir, tmp_path)
     for number in range(3):
         for table in tables:
@@ -80,9 +51,9 @@ def test_cuts_and_stops_do_not_change_the_result(spark, odd_rows, odd_dir, tmp_p
                 run()
         result = run()
     assert not result.isEmpty()
-    assert_matches_sql(result, odd_dir, expected)
+    assert_matches_sql(result, odd_dir, definitions("streaming")[name])
     if name == "stream_purchases":
-        inventory = with_terms("store", "SELECT * EXCLUDE (units_taken) FROM inventory_after")
+        inventory = with_terms("SELECT * EXCLUDE (units_taken) FROM inventory_after", "store")
         assert_matches_sql(Warehouse(spark, tmp_path / "out").read("inventory"), odd_dir, inventory)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from reelyard.sources.schemas import SCHEMAS
 
+# These keep even a few rows spread over many tasks and out of automatic broadcasts.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def arrow_table(rows, ddl):
     schema = to_arrow_schema(StructType.fromDDL(ddl))

@@ -1,19 +1,35 @@
-"""Every job that SQL can state gives exactly what its SQL definition gives."""
+"""Every batch job that SQL can state gives exactly what its SQL definition gives."""
 
 import pytest
 
 from reelyard.cli import jobs
 from reelyard.definitions import definitions
-from tests.support.tables import assert_matches_sql
+from tests.support.side_by_side import run_selected
+from tests.support.tables import CLUSTER_LIKE, assert_matches_sql, settings
 
-DEFINITIONS = definitions()
+DEFINITIONS = definitions("store", "graph")
+
+
+def comparison_on(spark, folder):
+    return lambda name: assert_matches_sql(jobs()[name](spark, folder), folder, DEFINITIONS[name])
+
+
+@pytest.fixture(scope="module")
+def on_realistic_tables(request, spark, sample_dir):
+    return run_selected(request, comparison_on(spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with settings(spark, CLUSTER_LIKE):
+        return run_selected(request, comparison_on(spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_matches_sql(jobs()[name](spark, sample_dir), sample_dir, DEFINITIONS[name])
+def test_on_realistic_tables(on_realistic_tables, name):
+    on_realistic_tables[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_on_odd_rows_spread_over_many_tasks(spark, odd_dir, as_on_a_cluster, name):
-    assert_matches_sql(jobs()[name](spark, odd_dir), odd_dir, DEFINITIONS[name])
+def test_on_odd_rows_spread_over_many_tasks(on_odd_rows, name):
+    on_odd_rows[name].result()

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from reelyard.cli import jobs
+from tests.support.side_by_side import run_selected
 
 PARQUET_JOBS = [
     name for name, job in jobs().items() if not {"inbox_dir", "separator"} & set(inspect.signature(job).parameters)
@@ -12,6 +13,11 @@ PARQUET_JOBS = [
 ROWS_ABOUT_NOTHING = {"catalogue_size": 1, "profile_source_files": 33}
 
 
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_dir):
+    return run_selected(request, lambda name: jobs()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", PARQUET_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(jobs()[name](spark, empty_dir).collect()) == ROWS_ABOUT_NOTHING.get(name, 0)
+def test_empty_tables(rows_from_nothing, name):
+    assert len(rows_from_nothing[name].result()) == ROWS_ABOUT_NOTHING.get(name, 0)
