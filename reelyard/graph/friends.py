@@ -30,7 +30,9 @@ def with_mutual(friendships: DataFrame) -> DataFrame:
 
 def friend_degrees(graph: Graph) -> DataFrame:
     """Each user's friendships outward, inward and at either end, and the other users that they join them to."""
-    ends = friend_edges(graph).selectExpr("stack(2, src, dst, 1, 0, dst, src, 0, 1) AS (user_id, other, outward, inward)")
+    ends = friend_edges(graph).selectExpr(
+        "stack(2, src, dst, 1, 0, dst, src, 0, 1) AS (user_id, other, outward, inward)"
+    )
     degrees = ends.groupBy("user_id").agg(
         F.sum("outward").alias("out_degree"),
         F.sum("inward").alias("in_degree"),
@@ -90,7 +92,9 @@ def topic_weights_by_depth(
     )
 
 
-def friends_of_friends(graph: Graph, depths: Sequence[int] = (2, 3), user_ids: Sequence[int] | None = None) -> DataFrame:
+def friends_of_friends(
+    graph: Graph, depths: Sequence[int] = (2, 3), user_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Whom each user reaches by trails of exactly each length, and by how many."""
     reached = count_trails(materialize(friend_edges(graph)), depths, starts=user_ids)
     return reached.toDF("user_id", "hops", "reached_id", "trails")

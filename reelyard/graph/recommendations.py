@@ -8,31 +8,44 @@ from pyspark.sql import functions as F
 from reelyard.graph.friends import friend_edges, friend_top_topic
 from reelyard.graph.model import Graph
 from reelyard.graph.references import prerequisite_distances
-from reelyard.operators.joins import lookup
+from reelyard.operators.hubs import Hubs
+from reelyard.operators.joins import CROWD, lookup, union_all
 from reelyard.operators.lineage import materialize
 from reelyard.operators.ranking import numbered, top_k, top_k_per_group
-from reelyard.operators.trails import circles, count_trails
+from reelyard.operators.trails import circles, count_trails, leaving
 
 
-def recommend_episodes(graph: Graph, k: int = 5, depth: int = 3, user_ids: Sequence[int] | None = None) -> DataFrame:
+def recommend_episodes(
+    graph: Graph, k: int = 5, depth: int = 3, user_ids: Sequence[int] | None = None, crowd: int = CROWD
+) -> DataFrame:
     """For all or the given users, the `k` best episodes on the topic that their circle likes most.
 
-    A user's circle is the ends of their trails of up to `depth` friendships, and every trail votes for the favourite
-    topic at its end. The candidates are the circle's favourite episodes that have the winning topic.
+    A user's circle is the ends of their trails of up to `depth` friendships, three at most, and every trail votes for
+    the favourite topic at its end. The candidates are the circle's favourite episodes that have the winning topic.
+    What lies beyond a user with more than `crowd` friends is worked out once for all who reach them.
     """
-    edges = materialize(friend_edges(graph, topic_id="topico_fav", episode_id="ep_fav"))
-    near, votes = circles(edges, depth, "topic_id", user_ids)
+    hubs = Hubs.of(materialize(friend_edges(graph, topic_id="topico_fav", episode_id="ep_fav")), crowd)
+    linked, scores = graph.topic_links.select("episode_id", "topic_id").distinct(), _scores(graph)
+    near, votes = circles(hubs.ordinary, depth, "topic_id", user_ids)
+    # Wherever a walk leads, a trail leads too, so the step to the favourites needn't care about repeated edges.
+    routes = [(near, hubs.ordinary.selectExpr("src AS via", "episode_id").distinct())]
+    if hubs.count:
+        arrivals = materialize(leaving(hubs.arrivals(depth - 1), user_ids))
+        votes = hubs.with_front_runners(votes, arrivals, depth, "topic_id")
+        liked = lookup(hubs.surroundings(depth, "episode_id"), scores, "episode_id").join(linked, "episode_id")
+        keys = ["hub", "radius", "topic_id"]
+        best_liked = top_k_per_group(liked, keys, _best_first(), k).select(*keys, "episode_id")
+        routes.append((arrivals.withColumn("radius", depth - F.col("hops")), best_liked))
+
     topics = top_k_per_group(votes.dropna(), ["src"], [F.desc("trails"), "topic_id"], 1).drop("place")
-    linked = graph.topic_links.select("episode_id", "topic_id").distinct()
-    # Wherever a walk leads, a trail leads too, so the last step needn't care whether it repeats an edge.
-    candidates = (
-        lookup(near, topics, "src")
-        .join(edges.selectExpr("src AS via", "episode_id").distinct(), "via")
-        .transform(lookup, linked, linked.columns, "left_semi")
-        .selectExpr("src AS user_id", "topic_id", "trails AS topic_trails", "episode_id")
-        .distinct()
+    favourites = union_all(
+        lookup(lookup(reached, topics, "src"), offers, offers.drop("episode_id").columns).selectExpr(
+            "src AS user_id", "topic_id", "trails AS topic_trails", "episode_id"
+        )
+        for reached, offers in routes
     )
-    return top_k_per_group(lookup(candidates, _scores(graph), "episode_id"), ["user_id"], _best_first(), k).select(
+    candidates = lookup(favourites, linked, linked.columns, "left_semi").distinct()
+    return top_k_per_group(lookup(candidates, scores, "episode_id"), ["user_id"], _best_first(), k).select(
         "user_id", "place", "topic_id", "topic_trails", "episode_id", "title", "score"
     )
 

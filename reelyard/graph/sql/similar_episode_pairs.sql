@@ -1,5 +1,6 @@
 WITH sets AS (
-    SELECT *, count(*) OVER (PARTITION BY episode_id) AS size FROM (SELECT DISTINCT episode_id, topic_id FROM topic_links)
+    SELECT *, count(*) OVER (PARTITION BY episode_id) AS size
+    FROM (SELECT DISTINCT episode_id, topic_id FROM topic_links)
 )
 SELECT a.episode_id, b.episode_id AS other_id, count(*) AS shared_topics,
        count(*) / (a.size + b.size - count(*)) AS similarity

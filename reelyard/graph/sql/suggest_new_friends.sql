@@ -9,8 +9,9 @@ WITH compared AS (
     WHERE hops >= 2 AND me.user_id <> reached_id
 )
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY hops, (same_background AND same_taste) DESC, suggested_id))::INT
-           AS place,
+       (row_number() OVER (
+           PARTITION BY user_id ORDER BY hops, (same_background AND same_taste) DESC, suggested_id
+       ))::INT AS place,
        suggested_id, hops, same_background, same_taste
 FROM compared
 WHERE same_background OR same_taste

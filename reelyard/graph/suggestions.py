@@ -2,8 +2,8 @@
 
 Someone is like-minded if they share the user's background (the same nationality, and the same age or exactly three
 years more) or taste (the same favourite topic, episode and character). Both are equalities, so they can be join keys.
-Trails are therefore met in the middle: a two-step head that carries what its user wants joins a tail of up to two
-steps that carries what its end offers. Trails of three and four steps that don't qualify are never built.
+Trails are therefore met in the middle: a head that carries what its user wants joins a tail that carries what its end
+offers, and long trails that don't qualify are never built. The middle is the second step, or the first hub on the way.
 """
 
 from collections.abc import Sequence
@@ -13,74 +13,66 @@ from pyspark.sql import functions as F
 
 from reelyard.graph.friends import friend_edges
 from reelyard.graph.model import Graph
-from reelyard.operators.joins import lookup, union_all
-from reelyard.operators.lineage import materialize_all
-from reelyard.operators.ranking import top_k_per_group
+from reelyard.operators.hubs import Hubs
+from reelyard.operators.joins import CROWD, lookup, union_all
+from reelyard.operators.lineage import materialize, materialize_all
+from reelyard.operators.ranking import numbered, top_k_per_group
 from reelyard.operators.trails import leaving
 
 YEARS_OLDER = 3
+FARTHEST = 4
 
 
-def suggest_friends(graph: Graph, k: int = 4, user_ids: Sequence[int] | None = None) -> DataFrame:
+def suggest_friends(graph: Graph, k: int = 4, user_ids: Sequence[int] | None = None, crowd: int = CROWD) -> DataFrame:
     """The ends of each user's first `k` qualifying trails, by length and then by id.
 
     Rows stand for trails, so a person may come up several times, be a friend already, or be the user.
     """
-    edges, wanted, offered = _network(graph)
-    heads = _heads(edges, user_ids).where("user_id != second OR second != mid").join(wanted, "user_id")
-
-    # A head rules out the tails that reuse one of its edges: all behind one first edge, and two more. A loop rules
-    # out one more behind itself. Keeping that many spare tails leaves the best k for every head.
-    order = ["steps", "end", "third"]
-    no_step = offered.selectExpr("end AS mid", "trait", "0 AS steps", "end AS third", "end")
-    one_step = edges.toDF("mid", "end").join(offered, "end").selectExpr("*", "1 AS steps", "end AS third")
-    one_step = top_k_per_group(one_step, ["mid", "trait"], order, k + 3).drop("place")
-    two_steps = (
-        edges.toDF("mid", "third")
-        .join(one_step.selectExpr("mid AS third", "trait", "2 AS steps", "end"), "third")
-        .where("mid != third OR third != end")
-    )
-    tails = top_k_per_group(union_all([no_step, one_step, two_steps]), ["mid", "trait"], order, 2 * (k + 3))
-
-    def in_head(src: str, dst: str) -> Column:
-        return F.expr(f"({src} = user_id AND {dst} = second) OR ({src} = second AND {dst} = mid)")
-
-    reuses_edge = ((F.col("steps") > 0) & in_head("mid", "third")) | ((F.col("steps") > 1) & in_head("third", "end"))
+    hubs, traits = _network(graph, crowd)
+    wanted, offered = _wanted(traits, user_ids), _offered(traits)
+    trails = [_trails_by_second_step(leaving(hubs.ordinary, user_ids), hubs.ordinary, wanted, offered, k)]
+    if hubs.count:
+        # The hubs' own trails may use any edge; that stays cheap because they want only a few traits between them.
+        by_hubs = materialize(wanted.join(hubs.nodes.toDF("user_id"), "user_id"))
+        for_hubs = offered.join(by_hubs, "trait", "left_semi")
+        trails.append(_trails_by_second_step(leaving(hubs.edges, hubs.nodes), hubs.edges, by_hubs, for_hubs, k))
+        trails.append(_trails_by_first_hub(hubs, wanted, offered, k))
     # A trail that qualifies by both background and taste comes up twice, and takes one place.
-    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy("steps", "end", "second", "mid", "third"))
+    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy("hops", "end", "path"))
     return (
-        lookup(heads, tails.drop("place"), ["mid", "trait"])
-        .where(~reuses_edge)
-        .select("user_id", place.alias("place"), F.col("end").alias("suggested_id"), F.expr("steps + 2 AS hops"))
+        union_all(trails)
+        .select("user_id", place.alias("place"), F.col("end").alias("suggested_id"), "hops")
         .where(F.col("place") <= k)
         .distinct()
     )
 
 
-def suggest_new_friends(graph: Graph, k: int = 4, user_ids: Sequence[int] | None = None) -> DataFrame:
+def suggest_new_friends(
+    graph: Graph, k: int = 4, user_ids: Sequence[int] | None = None, crowd: int = CROWD
+) -> DataFrame:
     """The `k` nearest like-minded people who aren't the user or a friend, those alike in both ways first."""
-    edges, wanted, offered = _network(graph)
-    edges = edges.where("src != dst")
-    heads = _heads(edges, user_ids).where("user_id != mid").select("user_id", "mid").distinct().join(wanted, "user_id")
-    routes = union_all(
-        [
-            edges.selectExpr("dst AS mid", "dst AS end", "2 AS hops"),
-            edges.selectExpr("src AS mid", "dst AS end", "3 AS hops"),
-            _heads(edges, None).selectExpr("user_id AS mid", "mid AS end", "4 AS hops"),
-        ]
-    )
-    tails = routes.groupBy("mid", "end").agg(F.min("hops").alias("hops")).join(offered, "end")
-    by_taste = F.col("trait").startswith("t")
+    hubs, traits = _network(graph, crowd)
+    edges = hubs.ordinary
+    heads = _two_steps(leaving(edges, user_ids), edges).drop("second").distinct()
+    routes = [
+        edges.selectExpr("dst AS mid", "dst AS end", "2 AS hops"),
+        edges.selectExpr("src AS mid", "dst AS end", "3 AS hops"),
+        _two_steps(edges, edges).selectExpr("user_id AS mid", "mid AS end", "4 AS hops"),
+    ]
+    tails = union_all(routes).groupBy("mid", "end").agg(F.min("hops").alias("hops")).join(_offered(traits), "end")
+    matches = [heads.join(_wanted(traits, user_ids), "user_id").join(tails, ["mid", "trait"]).drop("mid")]
+    if hubs.count:
+        matches.append(_nearest_beyond_hubs(hubs, traits, user_ids, k))
     candidates = (
-        heads.join(tails, ["mid", "trait"])
+        union_all(matches)
         .where("user_id != end")
         .groupBy("user_id", F.col("end").alias("suggested_id"))
         .agg(
             F.min("hops").alias("hops"),
-            F.bool_or(~by_taste).alias("same_background"),
-            F.bool_or(by_taste).alias("same_taste"),
+            F.bool_or(~F.col("trait").startswith("t")).alias("same_background"),
+            F.bool_or(~F.col("trait").startswith("b")).alias("same_taste"),
         )
-        .join(edges.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+        .join(hubs.edges.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
     )
     order = ["hops", (F.col("same_background") & F.col("same_taste")).desc(), "suggested_id"]
     return top_k_per_group(candidates, ["user_id"], order, k).select(
@@ -88,22 +80,108 @@ def suggest_new_friends(graph: Graph, k: int = 4, user_ids: Sequence[int] | None
     )
 
 
-def _network(graph: Graph) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The edges, the traits that each user wants (user_id, trait) and those that each offers (end, trait)."""
+def _network(graph: Graph, crowd: int) -> tuple[Hubs, DataFrame]:
+    """The friendships, and each user's traits as text that starts with its kind; null if a part of it is."""
     edges, traits = materialize_all(
         friend_edges(graph),
         graph.users.selectExpr(
-            "user_id",
+            "user_id AS src",
             "concat('b', age, ':', nationality) AS background",
             f"concat('b', age + {YEARS_OLDER}, ':', nationality) AS older_background",
             "concat('t', topico_fav, ':', ep_fav, ':', personagem_fav) AS taste",
         ),
     )
-    wanted = traits.selectExpr("user_id", "explode(array(background, older_background, taste)) AS trait")
-    offered = traits.selectExpr("user_id AS end", "explode(array(background, taste)) AS trait")
-    return edges, wanted.dropna(), offered.dropna()
+    return Hubs.of(edges, crowd), traits
+
+
+def _wanted(traits: DataFrame, user_ids: Sequence[int] | None, combined: bool = False) -> DataFrame:
+    return leaving(traits, user_ids).transform(_listed, "user_id", ["background", "older_background"], combined)
+
+
+def _offered(traits: DataFrame, combined: bool = False) -> DataFrame:
+    return _listed(traits, "end", ["background"], combined)
 
 
-def _heads(edges: DataFrame, user_ids: Sequence[int] | None) -> DataFrame:
+def _listed(traits: DataFrame, owner: str, backgrounds: list[str], combined: bool) -> DataFrame:
+    """One row (`owner`, trait) per trait. With `combined`, having both a background and the taste is one too."""
+    both = [f"concat('+', taste, {background})" for background in backgrounds] if combined else []
+    every_trait = ", ".join([*backgrounds, "taste", *both])
+    return traits.selectExpr(f"src AS {owner}", f"explode(array({every_trait})) AS trait").dropna()
+
+
+def _two_steps(first: DataFrame, edges: DataFrame) -> DataFrame:
     """The walks user_id > second > mid."""
-    return leaving(edges, user_ids).toDF("user_id", "second").join(edges.toDF("second", "mid"), "second")
+    return first.toDF("user_id", "second").join(edges.toDF("second", "mid"), "second")
+
+
+def _trails_by_second_step(
+    first: DataFrame, edges: DataFrame, wanted: DataFrame, offered: DataFrame, k: int
+) -> DataFrame:
+    """Qualifying trails user_id > second > mid > third > end, the last two steps optional, with each user's best `k`.
+
+    A head rules out the tails that reuse one of its edges: all behind one first edge, and two more. A loop rules out
+    one more behind itself. Keeping that many spare tails leaves the best `k` for every head.
+    """
+    heads = _two_steps(first, edges).where("user_id != second OR second != mid").join(wanted, "user_id")
+    order = ["steps", "end", "third"]
+    no_step = offered.selectExpr("end AS mid", "trait", "0 AS steps", "end AS third", "end")
+    one_step = edges.toDF("mid", "end").join(offered, "end").selectExpr("*", "1 AS steps", "end AS third")
+    one_step = top_k_per_group(one_step, ["mid", "trait"], order, k + 3).drop("place")
+    two_steps = (
+        edges.toDF("mid", "third")
+        .join(one_step.selectExpr("mid AS third", "trait", "2 AS steps", "end"), "third")
+        .where("mid != third OR third != end")
+    )
+    tails = top_k_per_group(union_all([no_step, one_step, two_steps]), ["mid", "trait"], order, 2 * (k + 3))
+
+    def in_head(src: str, dst: str) -> Column:
+        return F.expr(f"({src} = user_id AND {dst} = second) OR ({src} = second AND {dst} = mid)")
+
+    reuses_edge = ((F.col("steps") > 0) & in_head("mid", "third")) | ((F.col("steps") > 1) & in_head("third", "end"))
+    return (
+        lookup(heads, tails.drop("place"), ["mid", "trait"])
+        .where(~reuses_edge)
+        .withColumn("path", F.expr("slice(array(second, mid, third, end), 1, steps + 2)"))
+        .selectExpr("user_id", "steps + 2 AS hops", "end", "path")
+    )
+
+
+def _trails_by_first_hub(hubs: Hubs, wanted: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Qualifying trails from ordinary users on past a hub, with each user's best `k`.
+
+    An approach rules out the tails that come back to the hub by the same edge, and at most one more.
+    """
+    order = ["steps", "end", "tail"]
+    tails = hubs.departures(alike=k + 1).join(offered, "end")
+    back_by = F.expr("filter(tail, (node, i) -> node != hub AND get(tail, i + 1) = hub)")
+    tails = top_k_per_group(tails.withColumn("back_by", back_by), ["hub", "trait", "back_by"], order, k + 1)
+    tails = top_k_per_group(tails.drop("place"), ["hub", "trait"], order, 2 * (k + 1))
+    heads = hubs.approaches(FARTHEST - 1).withColumnRenamed("src", "user_id").join(wanted, "user_id")
+
+    def edges_of(nodes: str) -> str:
+        return f"transform(slice({nodes}, 2, {FARTHEST}), (node, i) -> array({nodes}[i], node))"
+
+    return (
+        lookup(heads, tails, ["hub", "trait"])
+        .where(f"hops + steps <= {FARTHEST} AND NOT arrays_overlap({edges_of('path')}, {edges_of('tail')})")
+        .withColumn("path", F.expr("slice(path, 2, hops) || slice(tail, 2, steps)"))
+        .selectExpr("user_id", "hops + steps AS hops", "end", "path")
+    )
+
+
+def _nearest_beyond_hubs(hubs: Hubs, traits: DataFrame, user_ids: Sequence[int] | None, k: int) -> DataFrame:
+    """Matches (user_id, trait, end, hops) past a hub: enough to leave `k` once the user and their friends are out."""
+    around = hubs.nodes.selectExpr("src AS hub", "src AS end", "0 AS steps")
+    for _ in range(FARTHEST):
+        further = around.toDF("hub", "src", "steps").join(hubs.edges, "src").selectExpr("hub", "dst", "steps + 1")
+        around = materialize(around.union(further).groupBy("hub", "end").agg(F.min("steps").alias("steps")))
+    nearest = numbered(around.join(_offered(traits, combined=True), "end"), ["steps", "end"], "nth", ["hub", "trait"])
+    return (
+        lookup(hubs.arrivals(FARTHEST - 1), hubs.edges.groupBy("src").count(), "src")
+        .withColumnRenamed("src", "user_id")
+        .join(_wanted(traits, user_ids, combined=True), "user_id")
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("count") + k + 1)))
+        .join(nearest, ["hub", "trait", "nth"])
+        .selectExpr("user_id", "trait", "end", "hops + steps AS hops")
+        .where(F.col("hops") <= FARTHEST)
+    )

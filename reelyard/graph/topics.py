@@ -23,7 +23,8 @@ def topic_weights(graph: Graph) -> DataFrame:
 
 def topic_companions(graph: Graph, label: str) -> DataFrame:
     """The episodes that have a topic with exactly this label, each with its other topics by ascending id."""
-    topics = materialize(lookup(graph.topic_links.select("episode_id", "topic_id").distinct(), graph.topics, "topic_id"))
+    linked = graph.topic_links.select("episode_id", "topic_id").distinct()
+    topics = materialize(lookup(linked, graph.topics, "topic_id"))
     wanted = F.col("label").eqNullSafe(label)
     others = F.sort_array(F.collect_list(F.when(~wanted, F.struct("topic_id", "label"))))
     return (
@@ -74,7 +75,9 @@ def weighted_similar_episodes(
     )
 
 
-def similar_titles(graph: Graph, k: int = 10, episode_ids: Sequence[int] | None = None, crowd: int = CROWD) -> DataFrame:
+def similar_titles(
+    graph: Graph, k: int = 10, episode_ids: Sequence[int] | None = None, crowd: int = CROWD
+) -> DataFrame:
     """For all or the given episodes, the `k` titles with the most matches. Episodes of one title count together."""
     episodes, links, labels = materialize_all(
         graph.episodes.selectExpr("episode_id AS probe", "struct(title) AS name"),

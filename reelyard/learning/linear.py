@@ -35,6 +35,6 @@ def _fit(training: DataFrame, features: Sequence[Column], label: Column, weight:
         return F.lit(labels["least"]).cast("double")
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE, tol=1e-3)
     model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
-    score = sum((feature * float(slope) for feature, slope in zip(features, model.coefficients)), F.lit(model.intercept))
+    score = model.intercept + sum(feature * float(slope) for feature, slope in zip(features, model.coefficients))
     # The last digits of a fit depend on the order in which tasks finish; rounding makes reruns agree.
     return F.round(1 / (1 + F.exp(-score)) if family == "binomial" else score, 6)

@@ -40,7 +40,9 @@ def recommend_products(
     order = ["orderid", F.xxhash64("orderid", "prod_id")]
     owned, purchases = counted(numbered(first_purchases, order, "nth", keys=["customerid"]).drop("orderid"))
     related, popular = concurrently(
-        owned.sparkSession, lambda: materialize(related_products(owned)), lambda: _popularity(owned, products, purchases)
+        owned.sparkSession,
+        lambda: materialize(related_products(owned)),
+        lambda: _popularity(owned, products, purchases),
     )
     # Whoever owns n products lacks k of the n + k most popular ones, so every list can be filled.
     ranks = F.when(F.col("nth") == 1, F.sequence(F.col("nth"), F.col("nth") + k)).otherwise(F.array(F.col("nth") + k))

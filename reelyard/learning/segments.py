@@ -58,7 +58,7 @@ def viewer_segments(graph: Graph, segments: int = 8, k: int = 5) -> DataFrame:
 
 
 def _clustered(users: DataFrame, segments: int) -> DataFrame:
-    """Measures are centred on their median, scaled by their quartiles and clipped, since the records hold wild values."""
+    """The records hold wild values, so measures are centred on their median, scaled by quartiles and clipped."""
     users, user_count = counted(users)
     # The starting centres are drawn by position, so a layout that depends on the users alone makes reruns agree.
     users = materialize(users.repartition(user_count // USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id"))

@@ -110,7 +110,9 @@ def _first_ancestors(edges: DataFrame, priority: Priority) -> DataFrame:
     for step in count(1):
         state, seen = measured(
             offers.groupBy("node").agg(
-                F.min_by("label", priority("label")).alias("label"), F.max("old").alias("old"), F.max("far").alias("far")
+                F.min_by("label", priority("label")).alias("label"),
+                F.max("old").alias("old"),
+                F.max("far").alias("far"),
             ),
             step,
             nodes=F.count("*"),

@@ -22,12 +22,27 @@ class Bundles:
     leaving: DataFrame
 
     def reversed(self) -> "Bundles":
-        return Bundles(self.leaving.selectExpr("dst AS src", "bundle"), self.entering.selectExpr("bundle", "src AS dst"))
+        return Bundles(
+            entering=self.leaving.selectExpr("dst AS src", "bundle"),
+            leaving=self.entering.selectExpr("bundle", "src AS dst"),
+        )
 
     def loops(self) -> DataFrame:
         """The nodes (src) that a bundle leads back to themselves."""
         return self.entering.join(self.reversed().entering, ["src", "bundle"], "left_semi").select("src")
 
+    def carry(self, values: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
+        """Merge the values (src, value) that enter each bundle, and hand the result to all who leave it."""
+        merged = self.entering.join(values, "src").groupBy("bundle").agg(merge("value").alias("value"))
+        return lookup(self.leaving, merged, "bundle")
+
+    def carry_upward(self, values: DataFrame) -> DataFrame:
+        """Hand each node that leaves a bundle the greatest value among the smaller nodes that enter it."""
+        senders = self.entering.join(values, "src").selectExpr("bundle", "src AS node", "true AS sends", "value")
+        receivers = self.leaving.selectExpr("bundle", "dst AS node", "false AS sends", "null AS value")
+        so_far = running_maximum(senders.unionByName(receivers), ["bundle"], ["node", "sends"], best=F.col("value"))
+        return so_far.where("NOT sends AND best IS NOT NULL").selectExpr("node AS dst", "best AS value")
+
 
 @dataclass(frozen=True)
 class Edges:
@@ -48,7 +63,8 @@ class Edges:
         if not crowded_count:
             return cls(materialize(tails.join(heads, "via").select("src", "dst").distinct()))
 
-        kinds = materialize(tails.join(crowded, "via").groupBy("src").agg(F.sort_array(F.collect_list("via")).alias("vias")))
+        vias = F.sort_array(F.collect_list("via")).alias("vias")
+        kinds = materialize(tails.join(crowded, "via").groupBy("src").agg(vias))
         names = kinds.groupBy("vias").agg((F.min("src") + BUNDLE_OFFSET).alias("bundle"))
         entering, leaving = materialize_all(
             lookup(kinds, names, "vias").select("src", "bundle"),
@@ -89,22 +105,14 @@ class Edges:
     def carry(self, values: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
         """Send `values` (node, value) along the edges, as rows (node, value) for the caller to `merge` per node."""
         values = values.toDF("src", "value")
-        bundled = (
-            lookup(b.leaving, b.entering.join(values, "src").groupBy("bundle").agg(merge("value").alias("value")), "bundle")
-            for b in self.bundles
-        )
-        return union_all(rows.selectExpr("dst AS node", "value") for rows in (self.direct.join(values, "src"), *bundled))
+        arrivals = [self.direct.join(values, "src"), *(b.carry(values, merge) for b in self.bundles)]
+        return union_all(rows.selectExpr("dst AS node", "value") for rows in arrivals)
 
     def carry_upward(self, values: DataFrame) -> DataFrame:
         """Like `carry` with `F.max`, along only the edges that lead to a greater node."""
         values = values.toDF("src", "value")
-        arrivals = [self.direct.where("src < dst").join(values, "src").selectExpr("dst AS node", "value")]
-        for b in self.bundles:
-            senders = b.entering.join(values, "src").selectExpr("bundle", "src AS node", "true AS sends", "value")
-            members = senders.unionByName(b.leaving.selectExpr("bundle", "dst AS node", "false AS sends", "null AS value"))
-            so_far = running_maximum(members, ["bundle"], ["node", "sends"], best=F.col("value"))
-            arrivals.append(so_far.where("NOT sends AND best IS NOT NULL").selectExpr("node", "best AS value"))
-        return union_all(arrivals)
+        arrivals = [self.direct.where("src < dst").join(values, "src"), *(b.carry_upward(values) for b in self.bundles)]
+        return union_all(rows.selectExpr("dst AS node", "value") for rows in arrivals)
 
 
 def is_bundle(column: str) -> Column:

@@ -104,24 +104,33 @@ class _Level:
 def longest_descents(nodes: DataFrame, edges: Edges) -> DataFrame:
     """The `length` and smallest `first_step` of the longest path through ever smaller nodes, for each that has one.
 
-    A node also follows a shortcut to the end of the longest path it knows, which lets lengths double along a chain.
+    Lengths grow along the edges until nothing changes. On its own that would take a step per edge of the longest path.
+    So every node also learns from a node `ahead` of it on its best path, a shortcut that doubles with each step and is
+    laid anew once all shortcuts have run out.
     """
     upward = edges.reversed()
-    offers, total = nodes.selectExpr("node", "0 AS length", "node AS end"), None
+    state, node_count = counted(nodes.selectExpr("node", "0 AS length", "node AS ahead", "0 AS gap"))
+    totals, lay_anew = {"length": 0, "gap": 0}, True
     for step in count(1):
-        chains, seen = measured(
-            offers.groupBy("node").agg(F.max("length").alias("length"), F.max_by("end", "length").alias("end")),
+        known, before = broadcast_if_small(state, node_count), totals
+        by_edge = upward.carry_upward(known.selectExpr("node", "struct(length + 1 AS length, node)"))
+        by_shortcut = (
+            state.toDF("node", "own_length", "via", "own_gap")
+            .join(known.withColumnRenamed("node", "via"), "via")
+            .selectExpr("node", "greatest(own_length, own_gap + length) AS length", "ahead", "own_gap + gap AS gap")
+        )
+        shortcut = ("nvl(value.node, node) AS ahead", "nvl2(value, 1, 0) AS gap") if lay_anew else ("ahead", "gap")
+        state, totals = measured(
+            by_shortcut.unionByName(by_edge, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*(F.max(name).alias(name) for name in ("length", "ahead", "gap", "value")))
+            .selectExpr("node", "greatest(length, value.length) AS length", *shortcut),
             step,
-            nodes=F.count("*"),
-            total=F.sum("length"),
+            **{name: F.coalesce(F.sum(name), F.lit(0)) for name in totals},
         )
-        known = broadcast_if_small(chains, seen["nodes"])
-        if seen["total"] == total:
+        if totals["length"] == before["length"]:
             break
-        total = seen["total"]
-        by_edge = upward.carry_upward(known.selectExpr("node", "struct(length + 1 AS length, end)"))
-        by_shortcut = chains.toDF("node", "so_far", "via").join(known.toDF("via", "length", "end"), "via")
-        offers = by_edge.select("node", "value.*").union(by_shortcut.selectExpr("node", "so_far + length", "end"))
+        lay_anew = totals["gap"] == before["gap"]
     return (
         upward.carry_upward(known.selectExpr("node", "struct(length + 1 AS length, -node AS negated)"))
         .groupBy("node")

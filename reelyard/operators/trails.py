@@ -13,33 +13,39 @@ from reelyard.operators.lineage import materialize
 
 LONGEST_COUNTED = 3
 
+# The nodes to start from: some ids, a table of them (src), or None for all.
+Starts = Sequence[int] | DataFrame | None
 
-def leaving(edges: DataFrame, starts: Sequence[int] | None) -> DataFrame:
-    """The edges out of the given nodes; all of them if none are given."""
-    return edges if starts is None else edges.where(F.col("src").isin(list(starts)))
 
+def leaving(rows: DataFrame, starts: Starts) -> DataFrame:
+    """The rows whose `src` is one of the starts."""
+    if isinstance(starts, DataFrame):
+        return rows.join(starts, "src", "left_semi")
+    return rows if starts is None else rows.where(F.col("src").isin(list(starts)))
 
-def list_trails(edges: DataFrame, shortest: int, longest: int, starts: Sequence[int] | None = None) -> DataFrame:
+
+def list_trails(edges: DataFrame, shortest: int, longest: int, starts: Starts = None) -> DataFrame:
     """One row (src, hops, dst, path) per trail, where `path` holds its hops + 1 nodes."""
     if not 1 <= shortest <= longest:
         raise ValueError(f"no trail has a length from {shortest} to {longest}")
-    steps = edges.selectExpr("src AS via", "dst")
     by_length = [leaving(edges, starts).selectExpr("src", "1 AS hops", "dst", "array(src, dst) AS path")]
     for hops in range(2, longest + 1):
-        unused = " AND ".join(f"(path[{step}] != via OR path[{step + 1}] != dst)" for step in range(hops - 1))
-        by_length.append(
-            by_length[-1]
-            .withColumnRenamed("dst", "via")
-            .join(steps, "via")
-            .where(unused)
-            .selectExpr("src", f"{hops} AS hops", "dst", "array_append(path, dst) AS path")
-        )
+        by_length.append(extended(by_length[-1], edges, hops))
     return union_all(by_length[shortest - 1 :])
 
 
-def count_trails(
-    edges: DataFrame, lengths: Sequence[int], by: str = "dst", starts: Sequence[int] | None = None
-) -> DataFrame:
+def extended(trails: DataFrame, edges: DataFrame, hops: int) -> DataFrame:
+    """The trails of length `hops` that add an unused edge to one of the given trails, which are one shorter."""
+    unused = " AND ".join(f"(path[{step}] != via OR path[{step + 1}] != dst)" for step in range(hops - 1))
+    return (
+        trails.withColumnRenamed("dst", "via")
+        .join(edges.selectExpr("src AS via", "dst"), "via")
+        .where(unused)
+        .selectExpr("src", f"{hops} AS hops", "dst", "array_append(path, dst) AS path")
+    )
+
+
+def count_trails(edges: DataFrame, lengths: Sequence[int], by: str = "dst", starts: Starts = None) -> DataFrame:
     """The number of `trails` from each `src` of each length (`hops`), by a property of the node that they end at.
 
     `by` is a column of `edges` that describes `dst`. Up to three hops no trail is listed: counts are multiplied hop
@@ -58,23 +64,21 @@ def count_trails(
     return terms[0] if max(lengths) == 1 else _total(union_all(terms))
 
 
-def circles(edges: DataFrame, radius: int, by: str, starts: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+def circles(edges: DataFrame, radius: int, by: str, starts: Starts = None) -> tuple[DataFrame, DataFrame]:
     """Two views of each `src`'s trails of 1 to `radius` edges, both from one expansion.
 
     The first holds the nodes (`via`) that such a trail takes its last edge from. The second counts the `trails` of
     all lengths together, like `count_trails`.
     """
+    if not 1 <= radius <= LONGEST_COUNTED:
+        raise ValueError(f"the radius must be from 1 to {LONGEST_COUNTED}, not {radius}")
     first = leaving(edges, starts)
     inner = [first.selectExpr("src", "src AS dst", "1 AS trails").distinct()]
     if radius > 1:
         inner.append(count_trails(edges, range(1, radius), starts=starts).drop("hops"))
     near = materialize(union_all(inner))
-    if radius > LONGEST_COUNTED:
-        terms = [count_trails(edges, range(1, radius + 1), by, starts)]
-    else:
-        terms = [_one_hop_further(near, edges, by)]
-        terms += [_single(_repeating(first, edges, hops), hops, by, -1) for hops in range(2, radius + 1)]
-    return near.selectExpr("src", "dst AS via"), _total(union_all(rows.drop("hops") for rows in terms))
+    repeats = (_single(_repeating(first, edges, hops), hops, by, -1).drop("hops") for hops in range(2, radius + 1))
+    return near.selectExpr("src", "dst AS via"), _total(union_all([_one_hop_further(near, edges, by), *repeats]))
 
 
 def _single(rows: DataFrame, hops: int, by: str, sign: int = 1) -> DataFrame:

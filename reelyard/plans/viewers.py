@@ -50,7 +50,9 @@ def favourite_episode_scores(
     return recommendations.favourite_episode_scores(open_graph(spark, input_dir), depths, user_ids)
 
 
-def suggest_friends(spark: SparkSession, input_dir: str, k: int = 4, user_ids: Sequence[int] | None = None) -> DataFrame:
+def suggest_friends(
+    spark: SparkSession, input_dir: str, k: int = 4, user_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Suggest like-minded people to every user, one for each of their first four trails of two to four steps."""
     return suggestions.suggest_friends(open_graph(spark, input_dir), k, user_ids)
 

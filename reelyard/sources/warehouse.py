@@ -112,7 +112,9 @@ class Warehouse:
         commit = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         kinds = ((self._append, append), (self._insert, insert), (self._upsert, upsert), (self._write, replace))
         writes = {
-            table: partial(write, table, rows, commit) for write, changes in kinds for table, rows in (changes or {}).items()
+            table: partial(write, table, rows, commit)
+            for write, changes in kinds
+            for table, rows in (changes or {}).items()
         }
         entries = concurrently(self.spark, *writes.values())
         manifest = {

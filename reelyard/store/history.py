@@ -107,12 +107,10 @@ def audit_orders(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 def reconcile_sales_counters(inventory: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """The products missing from the catalogue or the inventory, or whose sales counter disagrees with the lines."""
-    evidence = union_all(
-        [
-            products.selectExpr("prod_id", "true AS listed", "bigint(null) AS counter", "0L AS units"),
-            inventory.selectExpr("prod_id", "false AS listed", "bigint(sales) AS counter", "0L AS units"),
-            order_lines.selectExpr("prod_id", "false AS listed", "bigint(null) AS counter", "bigint(quantity) AS units"),
-        ]
+    evidence = (
+        products.selectExpr("prod_id", "true AS listed", "null AS counter", "0L AS units")
+        .union(inventory.selectExpr("prod_id", "false", "bigint(sales)", "0L"))
+        .union(order_lines.selectExpr("prod_id", "false", "null", "quantity"))
     )
     finding = (
         F.when(~F.col("listed"), "unknown_product")

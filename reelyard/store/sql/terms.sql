@@ -32,7 +32,8 @@ scarce AS (
 ),
 queue AS MATERIALIZED (
     SELECT request_seq, row_number() OVER (ORDER BY request_seq) AS turn,
-           list({'line': line, 'prod_id': prod_id, 'slot': slot, 'quantity': quantity, 'own': own} ORDER BY line) AS asks
+           list({'line': line, 'prod_id': prod_id, 'slot': slot, 'quantity': quantity, 'own': own} ORDER BY line)
+               AS asks
     FROM (
         SELECT *, (sum(quantity) OVER (PARTITION BY request_seq, prod_id ORDER BY line))::BIGINT AS own
         FROM valid_lines JOIN scarce USING (prod_id)
@@ -137,7 +138,8 @@ booked AS (
            tier, netamount, tax, (netamount + tax)::DECIMAL(12, 2) AS totalamount
     FROM tiered
     LEFT JOIN (
-        SELECT flat, request_seq, arg_max_null(net, line) AS netamount, round(netamount * 0.1212, 2)::DECIMAL(12, 2) AS tax
+        SELECT flat, request_seq, arg_max_null(net, line) AS netamount,
+               round(netamount * 0.1212, 2)::DECIMAL(12, 2) AS tax
         FROM running GROUP BY flat, request_seq HAVING abs(netamount + tax) < 10000000000
     ) USING (flat, request_seq)
 )

@@ -37,7 +37,7 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic tables, large enough to judge a model by."""
+    """Realistic tables, large enough to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,5 @@
 """The graph jobs that have no single right answer, and the ways of running the others that their defaults skip."""
 
-import random
 from collections import Counter
 from itertools import pairwise
 
@@ -8,10 +7,11 @@ import pytest
 
 from reelyard.cli import jobs
 from reelyard.definitions import definitions, with_terms
-from reelyard.graph import catalogue, references, topics
+from reelyard.graph import catalogue, recommendations, references, suggestions, topics
 from reelyard.plans import episodes, viewers
 from reelyard.plans.folders import open_graph
 from tests.support.graphs import both_ways, distances_from, modularity, power_iteration, successors
+from tests.support.odd_tables import network_around_hubs
 from tests.support.tables import assert_matches_sql, bag, database, write_tables
 
 STORY_EDGES = """
@@ -38,7 +38,8 @@ def fetch(folder, query):
 
 
 def network(folder):
-    return {user for (user,) in fetch(folder, "SELECT user_id FROM users")}, fetch(folder, "SELECT src, dst FROM friendships")
+    users = {user for (user,) in fetch(folder, "SELECT user_id FROM users")}
+    return users, fetch(folder, "SELECT src, dst FROM friendships")
 
 
 def assert_shortest_paths(result, edges, nodes, target):
@@ -73,7 +74,8 @@ def test_episode_influence(spark, folder):
     nodes = [episode for (episode,) in fetch(folder, "SELECT episode_id FROM episodes")]
     links = fetch(folder, "SELECT src, dst FROM links WHERE src <> dst")
     rows = episodes.episode_influence(spark, folder).collect()
-    assert {row.episode_id: row.influence for row in rows} == pytest.approx(power_iteration(nodes, links, 20), rel=1e-10)
+    expected = power_iteration(nodes, links, 20)
+    assert {row.episode_id: row.influence for row in rows} == pytest.approx(expected, rel=1e-10)
     assert Counter({row.episode_id: row.in_links for row in rows}) == Counter(dst for _, dst in links)
 
 
@@ -110,16 +112,14 @@ def test_friend_reach_is_close(spark, folder):
         assert reach == pytest.approx(len(distances_from(onward, user, limit=4).keys() - {user}), rel=0.06)
 
 
-@pytest.mark.parametrize("name", ["suggest_friends", "suggest_new_friends"])
-@pytest.mark.parametrize(("users", "friendships"), [(5, 14), (40, 130)])
-def test_suggestions_where_nearly_everyone_is_like_minded(spark, tmp_path, name, users, friendships):
-    rng = random.Random(users)
-    ids = [str(user) for user in range(users)]
-    hubs = ids + ids[-2:] * (users // 3)
-    profiles = [(n, ids[n], "N", "", "", "", rng.choice(["20", "23"]), "", "", "1", "1", rng.choice("12")) for n in range(users)]
-    pairs = [(n, rng.choice(hubs), rng.choice(hubs)) for n in range(friendships)]
-    folder = write_tables(tmp_path, user_rows=profiles, friendship_rows=pairs)
-    assert_matches_sql(jobs()[name](spark, folder), folder, definitions()[name])
+@pytest.mark.parametrize(
+    "analysis", [suggestions.suggest_friends, suggestions.suggest_new_friends, recommendations.recommend_episodes]
+)
+@pytest.mark.parametrize(("users", "friendships", "crowd"), [(5, 14, 2), (40, 130, 1000), (40, 130, 6)])
+def test_a_network_of_hubs_and_like_minds(spark, odd_rows, tmp_path, analysis, users, friendships, crowd):
+    folder = write_tables(tmp_path, **odd_rows | network_around_hubs(users, friendships, seed=users))
+    result = analysis(open_graph(spark, folder), crowd=crowd)
+    assert_matches_sql(result, folder, definitions()[analysis.__name__])
 
 
 @pytest.mark.parametrize(

@@ -132,4 +132,5 @@ def test_users_are_appended_once_per_delivery_and_a_later_episode_fills_in_its_s
 
 def test_the_preview_shows_the_first_record_of_each_file(spark, tmp_path):
     folder = write_tables(tmp_path, friendship_rows=[(9, "1", "2"), (4, " 3", None)])
-    assert bag(graph_loads.preview_source_files(spark, folder)) == bag([("friendship_rows", 4, '{"id1":" 3","id2":null}')])
+    preview = graph_loads.preview_source_files(spark, folder)
+    assert bag(preview) == bag([("friendship_rows", 4, '{"id1":" 3","id2":null}')])

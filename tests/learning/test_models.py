@@ -105,8 +105,8 @@ def test_audience_estimates_beat_the_mean(spark, sample_dir):
     assert sorted(rows.episode_id) == sorted(episodes.episode_id[~training])
     assert (rows.estimate >= 0).all() and ((rows.split == "missing") == rows.viewers.isna()).all()
     test = rows[rows.split == "test"]
-    model, mean = (numpy.linalg.norm(test.viewers - guess) for guess in (test.estimate, episodes.viewers[training].mean()))
-    assert model <= 0.5 * mean
+    mean = episodes.viewers[training].mean()
+    assert numpy.linalg.norm(test.viewers - test.estimate) <= 0.5 * numpy.linalg.norm(test.viewers - mean)
 
 
 def test_held_out_audiences_do_not_affect_the_estimates(spark, tmp_path):
@@ -128,7 +128,8 @@ def test_without_known_audiences_there_is_no_estimate(spark, tmp_path):
 
 
 def test_hidden_friendships_are_found_again(spark, sample_dir):
-    pairs = database(sample_dir).sql(with_terms("SELECT src, dst FROM friendships WHERE src <> dst", "graph")).fetchall()
+    query = with_terms("SELECT src, dst FROM friendships WHERE src <> dst", "graph")
+    pairs = database(sample_dir).sql(query).fetchall()
     hidden = {pair for pair in pairs if sum(pair) % 5 == 0}
     lists = lists_by_first_column(predictions.predict_friendships(spark, sample_dir))
     suggested = {(user, other) for user, others in lists.items() for other in others}
@@ -141,7 +142,8 @@ def test_hidden_friendships_do_not_affect_the_suggestions(spark, odd_rows, odd_d
     known = "SELECT edge, src::VARCHAR, dst::VARCHAR FROM friendships WHERE (src + dst) % 5 <> 0"
     rows = database(odd_dir).sql(with_terms(known, "graph")).fetchall()
     without_them = write_tables(tmp_path, user_rows=odd_rows["user_rows"], friendship_rows=rows)
-    assert bag(predictions.predict_friendships(spark, odd_dir)) == bag(predictions.predict_friendships(spark, without_them))
+    suggestions = bag(predictions.predict_friendships(spark, odd_dir))
+    assert bag(predictions.predict_friendships(spark, without_them)) == suggestions
 
 
 def test_two_kinds_of_viewer_make_two_segments_with_their_own_episodes(spark, tmp_path):

@@ -12,9 +12,11 @@ pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 def refused(spark, claims, stock, **options):
     contested = contested_claims(
-        frame(spark, claims, "request BIGINT, item BIGINT, units INT"), frame(spark, stock.items(), "item BIGINT, stock INT")
+        frame(spark, claims, "request BIGINT, item BIGINT, units INT"),
+        frame(spark, stock.items(), "item BIGINT, stock INT"),
     )
-    return sorted(row.request for row in refused_requests(Ordered.of(contested, ["item"], ["request"]), **options).collect())
+    queue = Ordered.of(contested, ["item"], ["request"])
+    return sorted(row.request for row in refused_requests(queue, **options).collect())
 
 
 def refused_one_by_one(claims, stock):

@@ -31,7 +31,9 @@ def linked(spark, request):
     return nodes, {(src, dst) for src, via in tails for dst, other in heads if via == other}, edges
 
 
-@pytest.mark.parametrize("edges", [random_edges(1, 40, 55), random_edges(2, 60, 400), RING], ids=["thin", "dense", "ring"])
+@pytest.mark.parametrize(
+    "edges", [random_edges(1, 40, 55), random_edges(2, 60, 400), RING], ids=["thin", "dense", "ring"]
+)
 def test_distances_between_all_connected_pairs(spark, edges):
     assert bag(shortest_distances(edge_frame(spark, edges))) == bag((*k, n) for k, n in all_distances(edges).items())
 
@@ -84,5 +86,6 @@ def test_pagerank_with_loops_dead_ends_and_isolated_nodes(spark, linked, iterati
     counting = {(src, dst) for src, dst in pairs if src != dst}
     rows = pagerank(node_frame(spark, nodes), edges, iterations, 0.85).collect()
     assert counting != pairs
-    assert {row.node: row.rank for row in rows} == pytest.approx(power_iteration(nodes, counting, iterations), rel=1e-12)
+    expected = power_iteration(nodes, counting, iterations)
+    assert {row.node: row.rank for row in rows} == pytest.approx(expected, rel=1e-12)
     assert Counter({row.node: row.in_degree for row in rows}) == Counter(dst for _, dst in counting)

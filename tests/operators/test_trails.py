@@ -20,7 +20,7 @@ def test_counts_equal_those_of_the_listed_trails(spark, seed):
     assert bag(count_trails(edge_frame(spark, edges), [1, 2, 3, 4])) == bag((*key, n) for key, n in expected.items())
 
 
-@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+@pytest.mark.parametrize("radius", [1, 2, 3])
 def test_circles_by_a_property_of_the_end_from_given_starts(spark, radius):
     edges = random_edges(3, nodes=9, edges=28)
     starts = sorted({src for src, _ in edges})[:5]
@@ -31,3 +31,8 @@ def test_circles_by_a_property_of_the_end_from_given_starts(spark, radius):
     near, votes = circles(labelled, radius, "kind", starts)
     assert bag(votes) == bag((*key, n) for key, n in counts.items())
     assert set(bag(near)) == inner | {(start, start) for start in starts}
+
+
+def test_circles_too_wide_to_count_are_refused(spark):
+    with pytest.raises(ValueError, match="radius"):
+        circles(edge_frame(spark, []), 4, "dst")

@@ -6,7 +6,8 @@ from tests.support.odd_tables import TEXTS
 from tests.support.tables import bag, frame
 
 # Made up for the test: text that CSV readers tend to garble.
-AWKWARD = [*TEXTS, '"', '""', '"a"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "#x", "null", "\\N", "a;b", "\t", "x" * 30_000]
+AWKWARD = [*TEXTS, '"', '""', '"a"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "#x", "null", "\\N", "a;b"]
+AWKWARD += ["\t", "a\0b", "x" * 30_000]
 
 
 @pytest.mark.parametrize("separator", [",", ";"])

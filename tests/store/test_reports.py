@@ -40,7 +40,8 @@ def test_buyer_estimates_are_close(spark, request, tables):
     exact = database(folder).sql(
         """
         WITH lines AS (
-            SELECT *, date_trunc('month', orderdate)::DATE AS month FROM store_orderlines JOIN store_products USING (prod_id)
+            SELECT *, date_trunc('month', orderdate)::DATE AS month
+            FROM store_orderlines JOIN store_products USING (prod_id)
         )
         SELECT category, m.month, sum(quantity) FILTER (l.month = m.month),
                count(DISTINCT customerid) FILTER (l.month = m.month), count(DISTINCT customerid)
@@ -59,7 +60,8 @@ def test_spend_percentiles_are_real_spends_near_the_right_rank(spark, request, t
     folder = request.getfixturevalue(tables)
     exact = database(folder).sql(
         """
-        SELECT CASE WHEN age > 50 THEN 'over_50' WHEN age <= 50 THEN 'up_to_50' ELSE 'unknown' END, list(spend ORDER BY spend)
+        SELECT CASE WHEN age > 50 THEN 'over_50' WHEN age <= 50 THEN 'up_to_50' ELSE 'unknown' END,
+               list(spend ORDER BY spend)
         FROM (SELECT customerid, sum(totalamount) AS spend FROM store_orders GROUP BY ALL)
         JOIN store_customers USING (customerid) GROUP BY ALL
         """

@@ -15,6 +15,16 @@ def odd_tables(seed):
     return _store(rng) | {name: _with_row_numbers(rng, rows) for name, rows in _graph(rng).items()}
 
 
+def network_around_hubs(users, friendships, seed, ages=("20", "23"), favourites="123"):
+    """User and friendship rows in which two users name, and are named by, a good part of the others."""
+    rng = random.Random(seed)
+    ids = [str(user) for user in range(users)]
+    ends = ids + rng.sample(ids, 2) * (users // 3)
+    profiles = [(user, "N", "", "", "", rng.choice(ages), "", "", "1", *rng.choices(favourites, k=2)) for user in ids]
+    pairs = [rng.choices(ends, k=2) for _ in range(friendships)]
+    return {"user_rows": _with_row_numbers(rng, profiles), "friendship_rows": _with_row_numbers(rng, pairs)}
+
+
 def _store(rng):
     customers, products = [*range(1, 41), BIG_ID], [*range(1, 71), BIG_ID]
     prices = ["0.05", "7.00", "9.99", "9.99", "14.99", "14.99", "-3.10", "0.00", "12.35", "15.00", "20.45"]
@@ -53,7 +63,8 @@ def _store(rng):
         requests += [(seq, sent, rng.choice([*customers, None, 999]), *lists)] * rng.choice([1, 1, 1, 3])
     rng.shuffle(requests)
 
-    stock_and_sales = [(0, 0), (-5, 2), (-3, 3), (2, -9), (1, 4), (2, 201), (-1, 30), (3, 30), (9, 30), (20, 5), (25, 7)]
+    stock_and_sales = [(0, 0), (-5, 2), (-3, 3), (2, -9), (1, 4)]
+    stock_and_sales += [(2, 201), (-1, 30), (3, 30), (9, 30), (20, 5), (25, 7)]
     return {
         "store_customers": [(customer, rng.choice([None, 20, 50, 51, 60, 70])) for customer in customers],
         "store_products": [
@@ -107,7 +118,8 @@ def _graph(rng):
             (number([*episodes, 99]), name(*cast), name("Semund Musepassen", "B", "C")) for _ in range(110)
         ],
         "topic_rows": [
-            (number([*topics, 1, 1, 1]), name(*["Divorce"] * 4), number([*episodes, 99]), fraction()) for _ in range(190)
+            (number([*topics, 1, 1, 1]), name(*["Divorce"] * 4), number([*episodes, 99]), fraction())
+            for _ in range(190)
         ],
         "reference_rows": [
             (name(*(f"event {n}" for n in range(30))), number([*episodes, 1, 1, 99]), number([*episodes, 99]))

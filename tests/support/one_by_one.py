@@ -49,7 +49,8 @@ def book_one_by_one(tables, policy):
         seniors = {who: total for who, total in spend.items() if (ages.get(who) or 0) > policy.older_than}
         if customer not in history:
             cheap = {p: units for p, units in stock.items() if p in price and price[p] < policy.cheap_below}
-            tier, factor, discounted = "first", policy.first_purchase_factor, leaders(cheap, policy.discount_list_length)
+            tier, factor = "first", policy.first_purchase_factor
+            discounted = leaders(cheap, policy.discount_list_length)
         elif history[customer] & best_sellers and customer in leaders(seniors, policy.top_spenders):
             slowest = min(sold, key=lambda group: (sold[group], group), default=None)
             tier, factor, discounted = "best", policy.best_customer_factor, [p for p in prods if category[p] == slowest]

@@ -21,5 +21,6 @@ def stopped_at_commit(number=1, after_publishing=False):
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -1,7 +1,8 @@
 """Making small input tables, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -72,6 +73,14 @@ def assert_matches_sql(result, folder, sql):
     assert bag(result) == bag(expected.fetchall())
 
 
+def executed_plan(result):
+    """Run the query and return its plan as adaptive execution left it."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {key: spark.conf.get(key, None) for key in values}

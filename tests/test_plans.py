@@ -1,0 +1,26 @@
+"""Properties of the physical plans that the jobs' cost at scale depends on."""
+
+import re
+
+from reelyard.graph.recommendations import recommend_episodes
+from reelyard.plans import store_reports
+from reelyard.plans.folders import open_graph
+from tests.support.tables import executed_plan
+
+
+def test_the_month_and_the_age_are_tested_in_the_file_scan(spark, odd_dir):
+    pushed = " ".join(re.findall(r"PushedFilters: .*", executed_plan(store_reports.best_customers(spark, odd_dir))))
+    assert "GreaterThanOrEqual(orderdate,2024-06-01), LessThan(orderdate,2024-07-01)" in pushed
+    assert "GreaterThan(age,50)" in pushed
+
+
+def test_unused_properties_are_not_read_and_a_key_is_converted_once(spark, odd_dir):
+    plan = executed_plan(open_graph(spark, odd_dir).episodes.where("episode_id > 3").select("title"))
+    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<row_no:bigint,number_overall:string,title:string>"}
+    assert "RLIKE" in plan and not re.search(r"Condition : .*RLIKE", plan)
+
+
+def test_recommendations_are_cut_short_ahead_of_the_shuffle(spark, odd_dir, as_on_a_cluster):
+    plan = executed_plan(recommend_episodes(open_graph(spark, odd_dir)))
+    assert "row_number(), 5, Partial" in plan and "row_number(), 1, Partial" in plan
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
