@@ -12,8 +12,12 @@ WITH cells AS (
     UNION ALL SELECT 'friendship_rows', *
     FROM friendship_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_no))))
 )
-SELECT source_table, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT source_table, column_name, count(row_no) AS row_count, count(row_no) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, count(FLOAT(cell)) AS numeric_count,
        max(length(cell))::INT AS max_length, arg_min_null(cell, row_no) AS first_text
-FROM cells
+FROM (
+    SELECT table_name AS source_table, column_name FROM information_schema.columns
+    WHERE ends_with(table_name, '_rows') AND column_name <> 'row_no'
+)
+LEFT JOIN cells USING (source_table, column_name)
 GROUP BY ALL

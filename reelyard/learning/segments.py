@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
 from reelyard.operators.joins import lookup
-from reelyard.operators.lineage import counted, materialize
+from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.ranking import top_k, top_k_per_group
 
 CATEGORIES = ("nationality", "social", "relationship", "kids", "personality", "activity", "topico_fav")
@@ -58,19 +58,30 @@ def viewer_segments(graph: Graph, segments: int = 8, k: int = 5) -> DataFrame:
 
 
 def _clustered(users: DataFrame, segments: int) -> DataFrame:
-    """The records hold wild values, so measures are centred on their median, scaled by quartiles and clipped."""
     users, user_count = counted(users)
-    # The starting centres are drawn by position, so a layout that depends on the users alone makes reruns agree.
-    users = materialize(users.repartition(user_count // USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id"))
     kept = ["user_id", "ep_fav", "topico_fav", "can_be_watched"]
-    if min(user_count, segments) < 2:
-        return users.select(*kept, F.lit(0).alias("cluster"))
+    # The starting centres are drawn by position, so a layout that depends on the users alone makes reruns agree.
+    points, seen = measured(
+        _with_features(users)
+        .select(*kept, "features")
+        .repartition(user_count // USERS_PER_TASK + 1, "user_id")
+        .sortWithinPartitions("user_id"),
+        kinds=F.approx_count_distinct(F.xxhash64("features"), 0.01),
+    )
+    # k-means can't place more centres than there are different points.
+    centres = min(segments, seen["kinds"])
+    if centres < 2:
+        return points.select(*kept, F.lit(0).alias("cluster"))
+    model = KMeans(k=centres, seed=SEED, maxIter=15, predictionCol="cluster").fit(points)
+    return model.transform(points).select(*kept, "cluster")
+
+
+def _with_features(users: DataFrame) -> DataFrame:
+    """The records hold wild values, so measures are centred on their median, scaled by quartiles and clipped."""
     inputs = {f"in_{name}": F.lower(F.trim(F.col(name).cast("string"))) for name in CATEGORIES}
     for name, quartiles in zip(MEASURES, users.approxQuantile(list(MEASURES), [0.25, 0.5, 0.75], 1e-4)):
         low, median, high = quartiles or (0, 0, 0)
         scaled = (F.coalesce(name, F.lit(median)) - median) / (high - low or 1)
         inputs[f"in_{name}"] = F.greatest(F.least(scaled, F.lit(2.0)), F.lit(-2.0))
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-    points = hasher.transform(users.withColumns(inputs))
-    model = KMeans(k=segments, seed=SEED, maxIter=15, predictionCol="cluster").fit(points)
-    return model.transform(points).select(*kept, "cluster")
+    return hasher.transform(users.withColumns(inputs))

@@ -1,10 +1,10 @@
 """Who stood among the top k of a changing ranking, worked out for all moments at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import lookup
-from reelyard.operators.lineage import measured
+from reelyard.operators.concurrency import concurrently
+from reelyard.operators.lineage import materialize, measured
 from reelyard.operators.ranking import running_totals
 
 
@@ -14,36 +14,53 @@ def leaders_before_change(opening: DataFrame, changes: DataFrame, k: int) -> Dat
     `opening` is (member, score). `changes` is (moment, member, delta), with one row per moment and member and
     moments from 1. Higher scores lead, then smaller members. A member without an opening score joins the ranking
     with their first change.
+
+    Most members are settled by the range that their score stays in: they are never among the top `k`, or always.
+    Only the others' changes are followed through time.
     """
     steps, span = measured(
         opening.selectExpr("0L AS moment", "member", "score AS delta").unionByName(changes),
         last_moment=F.max("moment"),
     )
-    history = running_totals(
-        lookup(steps, _contenders(steps, k), "member"), ["member"], ["moment"], after=F.col("delta"), nth=F.lit(1)
+    ranges = materialize(_score_ranges(steps))
+    last_safe, by_highest = concurrently(
+        steps.sparkSession,
+        ranges.where("opens").orderBy(F.desc("lowest"), "member").offset(k - 1).first,
+        lambda: ranges.orderBy(F.desc("highest"), "member").take(k + 1),
     )
+    # Whoever, at their lowest, is ahead of the best outsider at its highest can be passed by fewer than k others.
+    outsiders = [(-row.highest, row.member) for row in by_highest[k:]]
+    sure = [row for row in by_highest[:k] if row.opens and all((-row.lowest, row.member) < key for key in outsiders)]
+    last_sure = max(sure, key=lambda row: (-row.lowest, row.member), default=None)
+    always = F.col("opens") & _not_behind("lowest", last_sure) if last_sure else F.lit(False)
+    ever = _not_behind("highest", last_safe) if last_safe else F.lit(True)
+
+    leaders = steps.where("moment > 0").join(ranges.where(always), "member", "left_semi").select("moment", "member")
+    if len(sure) == min(k, len(by_highest)):
+        return leaders
+    contested = steps.join(ranges.where(ever & ~always), "member", "left_semi")
+    history = running_totals(contested, ["member"], ["moment"], after=F.col("delta"), nth=F.lit(1))
     # A change takes the member off their old score and puts them on the new one.
     moves = history.selectExpr(
         "moment", "member", "explode(if(nth = 1, map(1, after), map(1, after, -1, after - delta))) AS (sign, score)"
     )
     ahead = _members_ahead(moves, (span["last_moment"] or 1).bit_length())
-    return ahead.where(F.col("ahead") < k).select("moment", "member")
+    return leaders.unionByName(ahead.where(F.col("ahead") < k - len(sure)).drop("ahead"))
 
 
-def _contenders(steps: DataFrame, k: int) -> DataFrame:
-    """Leave out the members who, at their highest, are behind `k` others at their lowest."""
+def _score_ranges(steps: DataFrame) -> DataFrame:
+    """For each member, whether they have an opening score, and bounds that their score never leaves."""
     opens = F.col("moment") == 0
-    ranges = steps.groupBy("member").agg(
+    return steps.groupBy("member").agg(
         F.bool_or(opens).alias("opens"),
         F.sum(F.when(opens | (F.col("delta") < 0), F.col("delta")).otherwise(0)).alias("lowest"),
         F.sum(F.when(opens | (F.col("delta") > 0), F.col("delta")).otherwise(0)).alias("highest"),
     )
-    bar = ranges.where("opens").orderBy(F.desc("lowest"), "member").offset(k - 1).first()
-    if bar is not None:
-        ranges = ranges.where(
-            (F.col("highest") > bar.lowest) | ((F.col("highest") == bar.lowest) & (F.col("member") <= bar.member))
-        )
-    return ranges.select("member")
+
+
+def _not_behind(bound: str, other: Row) -> Column:
+    """Whether a member at the given bound ranks no worse than the other one at their lowest."""
+    return (F.col(bound) > other.lowest) | ((F.col(bound) == other.lowest) & (F.col("member") <= other.member))
 
 
 def _members_ahead(moves: DataFrame, moment_bits: int) -> DataFrame:

@@ -167,3 +167,10 @@ def test_every_user_gets_one_segment(spark, request, tables):
     folder = request.getfixturevalue(tables)
     users = database(folder).sql(with_terms("SELECT user_id FROM users", "graph")).fetchall()
     assert bag(predictions.viewer_segments(spark, folder).select("user_id")) == bag(users)
+
+
+@pytest.mark.parametrize("nationalities", ["A", "AAAA", "AABBBC"])
+def test_there_are_no_more_segments_than_kinds_of_viewer(spark, tmp_path, nationalities):
+    folder = write_tables(tmp_path, user_rows=[(n, str(n), name) for n, name in enumerate(nationalities)])
+    segments = [row.segment for row in predictions.viewer_segments(spark, folder).collect()]
+    assert sorted(Counter(segments).values()) == sorted(Counter(nationalities).values())

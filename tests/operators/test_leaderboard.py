@@ -7,10 +7,12 @@ from tests.support.one_by_one import leaders
 from tests.support.tables import bag, frame
 
 
-@pytest.mark.parametrize(("seed", "k"), [(1, 1), (2, 4), (3, 9), (4, 30)])
-def test_against_ranking_anew_at_every_moment(spark, as_on_a_cluster, seed, k):
+@pytest.mark.parametrize(
+    ("seed", "k", "far_ahead"), [(1, 1, 0), (2, 4, 0), (3, 9, 0), (4, 30, 0), (5, 3, 3), (6, 5, 3)]
+)
+def test_against_ranking_anew_at_every_moment(spark, as_on_a_cluster, seed, k, far_ahead):
     rng = random.Random(seed)
-    opening = {member: rng.randrange(8) - 300 * (member > 9) for member in range(12)}
+    opening = {member: rng.randrange(8) - 300 * (member > 9) + 300 * (member < far_ahead) for member in range(12)}
     scores, changes, expected = dict(opening), [], []
     for moment in sorted(rng.sample(range(1, 5000), 70)):
         movers = rng.sample(range(15), rng.randint(1, 3))
