@@ -25,7 +25,8 @@ class GraphLoad:
     """Stages the wanted parts of one delivery and commits them together.
 
     Only nodes and edges that aren't stored yet are added, so loading a delivery again changes nothing. Deliveries
-    are numbered from 1 in the order in which their names first come up.
+    are numbered from 1 in the order in which their names first come up. Steps that stage different tables may run side
+    by side.
     """
 
     def __init__(self, records: Tables, warehouse: Warehouse, name: str):

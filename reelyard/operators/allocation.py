@@ -18,6 +18,7 @@ from reelyard.operators.joins import lookup, union_all
 from reelyard.operators.lineage import counted, materialize
 from reelyard.operators.ranking import Ordered, numbered
 
+# The most claims that one task replays in a pass, give or take those of a single request.
 REPLAY_CLAIMS = 250_000
 
 

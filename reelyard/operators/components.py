@@ -15,6 +15,7 @@ from reelyard.operators.joins import broadcast_if_small, lookup, union_all
 from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.reach import shortest_distances
 
+# A part with at most this many edges has a closure of a few million pairs at worst.
 SMALL_PART_EDGES = 2000
 
 Priority = Callable[[str], Column]

@@ -38,7 +38,7 @@ def top_k_per_group(rows: DataFrame, keys: Order, order: Order, k: int, place: s
 class Ordered:
     """Rows cut into slices of similar size along (keys, order), so that a hot key spans many slices.
 
-    Keys must not be null, and `order` must tell the rows of one key apart.
+    Keys must not be null, and `order` must tell the rows of one key apart. `row_count` is as of the cut.
     """
 
     rows: DataFrame

@@ -17,6 +17,7 @@ THIN_FRONTIER = 2
 # From starts that own at least this share of the edges, it pays to search from all nodes.
 MANY_STARTS = 0.1
 
+# A search rewrites its older levels as one table when it has this many, which keeps its plans small.
 LEVELS_PER_MERGE = 16
 
 # 2^12 registers: a standard error of 1.6% in at most 4 KB per node. Small sets are held exactly.
