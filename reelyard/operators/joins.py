@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -42,11 +42,14 @@ def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) ->
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is greater."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows over all cores ahead of a step that multiplies them, however few they still are."""
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -39,6 +40,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new shared table and return that. It is compact, and readers pay only for their columns."""
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, step: int = 0) -> DataFrame:
     """Compute the rows now and return them without their lineage.
 
@@ -46,12 +54,9 @@ def materialize(rows: DataFrame, step: int = 0) -> DataFrame:
     that number grows until planning stalls on it. Every few steps the rows therefore go through a written table,
     whose size is the true one.
     """
-    spark = rows.sparkSession
     if step and step % STEPS_PER_TABLE == 0:
-        path = fresh_folder(spark, "step")
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-    shared_folder(spark)
+        return stored(rows)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -62,12 +67,23 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def measured(rows: DataFrame, step: int = 0, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute the named aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, step), observation.get
+    return _observed(rows, partial(materialize, step=step), aggregates)
+
+
+def stored_and_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows as a table and compute the named aggregates over them in the same pass."""
+    return _observed(rows, stored, aggregates)
 
 
 def counted(rows: DataFrame, step: int = 0) -> tuple[DataFrame, int]:
     """Materialize the rows and count them in the same pass."""
     rows, totals = measured(rows, step, rows_seen=F.count("*"))
     return rows, totals["rows_seen"]
+
+
+def _observed(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame], aggregates: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return keep(observed), observation.get

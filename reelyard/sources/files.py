@@ -1,4 +1,4 @@
-"""File details and small text files, on any file system that Spark can reach."""
+"""File details and small files, on any file system that Spark can reach."""
 
 import uuid
 
@@ -13,6 +13,11 @@ class Folder:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which is the same however its path was spelt."""
+        return self._system.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._as_path(self._path, name))
 
@@ -29,12 +34,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.holds(name) or not self._system.rename(draft, self._as_path(self._path, name)):

@@ -121,7 +121,7 @@ class Warehouse:
             "tables": self._tables | {table.name: entry for table, entry in zip(writes, entries)},
             "marks": self.marks | dict(marks or {}),
         }
-        self._manifests.publish_text(_manifest_name(self.version + 1), json.dumps(manifest))
+        self._manifests.publish(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         self.version, self._tables, self.marks = self.version + 1, manifest["tables"], manifest["marks"]
 
     def _write(self, table: Table, rows: DataFrame, commit: str) -> Entry:

@@ -12,7 +12,7 @@ from reelyard.sources.files import Folder
 @contextmanager
 def stopped_at_commit(number=1, after_publishing=False):
     """Expect the job run inside to be stopped at its commit with the given number."""
-    publish, commits = Folder.publish_text, count(1)
+    publish, commits = Folder.publish, count(1)
 
     def publish_or_stop(folder, name, text):
         stops = next(commits) == number
@@ -21,6 +21,6 @@ def stopped_at_commit(number=1, after_publishing=False):
         if stops:
             raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+    with mock.patch.object(Folder, "publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
