@@ -42,6 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile("[0-9]{3,}")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 
 
@@ -186,14 +187,14 @@ class _Reader:
 
 
 def _name_and_mark(tag: str, attributes: str, in_content: bool) -> tuple[str, bool]:
-    """The words of an element's first class or its id, and whether it is marked as an aside."""
+    """An element's name, from its first class and its id, and whether it is marked as an aside."""
     name, words, hidden = "", set(), False
     if attributes and tag not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         # The id of a heading repeats its text, which may be about anything.
         keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
         names = _STATE_CLASS.sub("", " ".join(values.get(key, "") for key in keys)).split()
-        name = " ".join(_WORD.findall(f"{names[0]} {values.get('id', '') if tag == 'div' else ''}")) if names else ""
+        name = _SERIAL_NUMBER.sub("", " ".join([*names[:1], values.get("id", "") if tag == "div" else ""])).strip()
         words = {word.lower() for word in _WORD.findall(" ".join(names))}
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     page_header = (tag == "header" or "header" in words) and not in_content and not words & ARTICLE_WORDS
