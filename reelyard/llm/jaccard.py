@@ -20,7 +20,7 @@ from reelyard.llm.shingles import ordered_sets
 from reelyard.llm.tasks import Columns, map_batches
 from reelyard.operators.components import connected_components
 from reelyard.operators.joins import broadcast_if_small, lookup
-from reelyard.operators.lineage import counted, stored, stored_and_measured
+from reelyard.operators.lineage import counted, measured, stored, stored_and_measured
 
 BLOCK_SETS = 1000
 SUFFIX_DEPTH = 2
@@ -48,13 +48,24 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8)
 
     Of rows that agree in id and text only one stays, even if they have no words.
     """
-    members = _members(docs, size, threshold).select("label", F.struct("doc_id", "text_hash").alias("key"))
-    first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    kept = members.where("label IS NOT NULL").groupBy("label").agg(first.alias("key"))
-    kept = kept.unionByName(members.where("label IS NULL"))
+    keys = _members(docs, size, threshold).groupBy("label", F.struct("doc_id", "text_hash").alias("key")).count()
+    linked = keys.where("label IS NOT NULL")
+    firsts = linked.groupBy("label").agg(F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key")).alias("first"))
+    surplus, seen = measured(
+        lookup(linked, firsts, "label")
+        .unionByName(keys.where("label IS NULL").withColumn("first", F.col("key")))
+        .where("key != first OR count > 1")
+        .selectExpr("key", "key = first AS stays_once"),
+        keys=F.count("*"),
+        repeated=F.count_if("stays_once"),
+    )
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.dropDuplicates(["key"]).join(kept.select("key").distinct(), "key").select("row.*")
+    surplus = broadcast_if_small(surplus, seen["keys"])
+    kept = rows.join(surplus, "key", "left_anti")
+    if seen["repeated"]:
+        kept = kept.unionByName(rows.join(surplus.where("stays_once"), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def least_difference(x: np.ndarray, y: np.ndarray, depth: int = SUFFIX_DEPTH) -> int:
