@@ -1,26 +1,32 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelyard.llm.tasks import bounds_of
 from reelyard.llm.words import Words
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 LONGEST_CACHED_WORD = 64
 
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+TRAILING_MARKS = '.,;:!?")#$%&*'
+
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer that can be sent to executors. It adds no special token but `end_id`, after each text.
 
     With `by_word`, each distinct word is encoded once and remembered, which is many times faster. That gives the same
-    ids for any tokenizer that cuts at white space and drops it.
+    ids for a tokenizer that ignores case, drops white space, and cuts there and between letters and punctuation.
     """
 
     definition: str
@@ -29,11 +35,11 @@ class Encoder:
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Encoder":
-        definition = Path(path).read_text(encoding="utf-8")
-        loaded, probe = _load(definition), " It's 1,  2\n\tor more. "
-        if by_word and loaded.ids(probe) != b"".join(map(loaded.ids, probe.split())):
-            raise ValueError(f"{path} encodes white space, so it can't be applied word by word")
-        return cls(definition, end_id, by_word)
+        encoder = cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        ids = _load(encoder.definition).of_text
+        if by_word and ids(" It's 1,\n\tMore!! ") != b"".join(map(ids, ["it's", "1,", "more", "!!"])):
+            raise ValueError(f"{path} can't be applied word by word")
+        return encoder
 
     @property
     def id_bits(self) -> int:
@@ -42,30 +48,65 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds between texts. A null text counts as empty."""
-        loaded, end = _load(self.definition), np.array(self.end_id, "<u4").tobytes()
+        loaded, end = _load(self.definition), _packed([self.end_id])
         if not self.by_word:
-            return _joined([loaded.ids(text or "") + end for text in texts.to_pylist()])
+            parts = [loaded.of_text(text or "") + end for text in texts.to_pylist()]
+            return np.frombuffer(b"".join(parts), "<u4"), bounds_of(list(map(len, parts))) // 4
         words = Words.of(texts)
-        ids, bounds = _joined([*loaded.word_ids(words.spellings()), end])
-        codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        encoded = pa.LargeListArray.from_arrays(bounds, ids).take(codes)
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds + np.arange(len(words.bounds))]
+        vocabulary = pa.concat_arrays([loaded.of_words(words.vocabulary), pa.array([end])])
+        encoded = vocabulary.take(np.insert(words.codes, words.bounds[1:], len(words.vocabulary)))
+        bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds + np.arange(len(texts) + 1)] // 4
+        return np.frombuffer(encoded.buffers()[2], "<u4", bounds[-1]), bounds
+
+
+class _Remembered(dict):
+    """The results of a function, of which those for short texts are kept."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._encode(text)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if len(text) <= LONGEST_CACHED_WORD:
+            self[text] = ids
+        return ids
+
+    def of_all(self, texts: pa.Array) -> pa.BinaryArray:
+        coded = texts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
 
 
 class _Loaded:
-    """A tokenizer and the words that this process has recently encoded with it."""
+    """A tokenizer in this process. Ids are handled as runs of little-endian 32-bit integers."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._remembered = lru_cache(CACHED_WORDS)(self.ids)
+        self._model = self.tokenizer.model
+        self._stems, self._others = _Remembered(self._of_stem), _Remembered(self.of_text)
+
+    def of_text(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def of_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Most words are a stem of Latin letters with some marks after it, and far fewer stems than words differ."""
+        stems, marks = pc.ascii_rtrim(words, TRAILING_MARKS), pc.utf8_ltrim(words, LATIN_LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(words))
+        stems, others = pc.if_else(is_plain, pc.ascii_lower(stems), ""), pc.if_else(is_plain, marks, words)
+        return pc.binary_join_element_wise(self._stems.of_all(stems), self._others.of_all(others), b"")
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _of_stem(self, stem: str) -> bytes:
+        """A stem is not cut further, so it goes straight to the model, which is the lesser part of encoding it."""
+        return _packed([token.id for token in self._model.tokenize(stem.translate(self._letter_forms))] if stem else [])
 
-    def word_ids(self, words: list[str]) -> list[bytes]:
-        return [self._remembered(word) if len(word) <= LONGEST_CACHED_WORD else self.ids(word) for word in words]
+    @cached_property
+    def _letter_forms(self) -> dict[int, str]:
+        normalize, cut = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): cut(normalize(letter))[0][0] for letter in LATIN_LETTERS}
 
 
 @lru_cache(maxsize=2)
@@ -73,6 +114,5 @@ def _load(definition: str) -> _Loaded:
     return _Loaded(definition)
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), "<u4"), bounds_of(sizes // 4)
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

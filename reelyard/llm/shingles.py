@@ -54,7 +54,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     A text with fewer words has them all as one shingle, and one without words has none.
     """
     words = Words.of(pc.ascii_lower(texts))
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words.spellings())), np.uint64)
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
     # The zeros after each text keep shingles from spanning two texts and complete that of a short one.
     padded = np.insert(word_hashes[words.codes], np.repeat(words.bounds[1:], size), 0)
     hashes = np.zeros(len(padded) - size, np.uint64)

@@ -37,6 +37,3 @@ class Words:
         # White space at either end of a text leaves an empty piece.
         is_word = codes != coded.dictionary.index("").as_py()
         return cls(coded.dictionary, codes[is_word], bounds_of(is_word)[pieces.offsets.to_numpy()])
-
-    def spellings(self) -> list[str]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
