@@ -58,10 +58,10 @@ def nearest_by_cosine(
     gaps = _gaps_to_true_neighbours(points, k, curves, sample_rows)
     window = max(2 * (k + 1), gaps[ceil(recall * len(gaps)) - 1] if gaps else 0)
     achieved = sum(gap <= window for gap in gaps) / len(gaps) if gaps else 1.0
-    merged = _window_hits(points, k, window).groupBy("row", "query_id", "found", "vec_id").agg(F.max("score").alias("score"))
-    return ranked(merged, k).select(
-        "query_id", "rank", "vec_id", "score", F.lit(window).cast("bigint").alias("window"), F.lit(achieved).alias("sample_recall")
-    )
+    hits = _window_hits(points, k, window)
+    merged = hits.groupBy("row", "query_id", "found", "vec_id").agg(F.max("score").alias("score"))
+    effort = F.lit(window).cast("bigint").alias("window"), F.lit(achieved).alias("sample_recall")
+    return ranked(merged, k).select("query_id", "rank", "vec_id", "score", *effort)
 
 
 @dataclass(frozen=True)

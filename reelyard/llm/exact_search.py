@@ -25,7 +25,8 @@ EXACT_FLOAT_BITS = 53
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
     """The usable vectors, with each component `x` turned into the integer ``floor(scale * x)``."""
-    return usable(vectors).withColumn("embedding", F.transform("embedding", lambda x: F.floor(scale * x.cast("double"))))
+    integers = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
+    return usable(vectors).withColumn("embedding", integers)
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -47,7 +48,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
         counts = points.against_all(state, points.query_count, histograms, "row LONG, wanted LONG, bin LONG, n LONG")
         state, known = materialize(points.queries.join(_bin_of_kth(counts), "row")), shift
 
-    hits = points.against_all(state, points.query_count, scorer.hits, "row LONG, query_id LONG, vec_id LONG, score LONG")
+    columns = "row LONG, query_id LONG, vec_id LONG, score LONG"
+    hits = points.against_all(state, points.query_count, scorer.hits, columns)
     return ranked(hits, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -27,7 +27,7 @@ SUFFIX_DEPTH = 2
 
 
 def similar_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Link documents (`doc_id`, `text`) whose sets of `size`-word shingles have a Jaccard similarity of `threshold` or more.
+    """Link documents (`doc_id`, `text`) whose sets of `size`-word shingles reach a Jaccard similarity `threshold`.
 
     Returns for each row its `doc_id`, `n_shingles`, and as `component_id` the smallest id that links lead to, its own
     included. A text that is null or has no word is linked with nothing. Repeated rows are each returned. A row without
@@ -164,7 +164,8 @@ def _candidates(meetings: DataFrame, ratio: Fraction) -> DataFrame:
     similar_length = F.least(*sizes) * ratio.denominator >= F.greatest(*sizes) * ratio.numerator
     tokens_left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
     return (
-        meetings.where((F.col("a.node") != F.col("b.node")) & similar_length & _suffices(tokens_left, sum(sizes), ratio))
+        meetings.where("a.node != b.node")
+        .where(similar_length & _suffices(tokens_left, sum(sizes), ratio))
         .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
         .agg(F.min("token").alias("token"))
     )

@@ -47,7 +47,9 @@ def pack_documents(
     return pack(docs, encoder(SEQUENCE_END_ID, tokenizer_dir), capacity).drop("ids")
 
 
-def exact_neighbours(spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
+def exact_neighbours(
+    spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
     """Find the highest inner products of quantised embeddings, for each row whose id `query_every` divides."""
     vectors = quantised(read_table(spark, input_dir, "embeddings"), scale)
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)

@@ -23,13 +23,20 @@ FLOWING = HEADINGS | frozenset(
     "html body p pre blockquote ul ol li dl dt dd figure figcaption caption tbody thead tfoot tr th".split()
 )
 # Elements that end without an end tag when one of these begins.
-ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Tags, and words in a class, id or role, with which authors mark what is not the article.
 ASIDE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
@@ -121,7 +128,8 @@ class _Reader:
         if tag in INLINE:
             outer = self._open[-1]
             in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
-            element = outer._replace(tag=tag, kind=None, aside_from=None, in_link=in_link, muted=outer.muted or is_aside)
+            muted = outer.muted or is_aside
+            element = outer._replace(tag=tag, kind=None, aside_from=None, in_link=in_link, muted=muted)
         else:
             element = self._begin_block(tag, name, is_aside)
         self._depths[tag].append(len(self._open))
@@ -183,7 +191,8 @@ class _Reader:
             if 2 * linked > len(text) and block.tag != "p" and block.tag not in HEADINGS:
                 self._page.add(token, Kind.ASIDE)
             else:
-                self._page.add(token, Kind.HEADLINE if block.tag == "h1" else Kind.TEXT, max(len(text) - linked, 0), text)
+                kind = Kind.HEADLINE if block.tag == "h1" else Kind.TEXT
+                self._page.add(token, kind, max(len(text) - linked, 0), text)
 
 
 def _name_and_mark(tag: str, attributes: str, in_content: bool) -> tuple[str, bool]:

@@ -101,7 +101,8 @@ def _targets(drawn: DataFrame, recipe: Recipe) -> DataFrame:
     )
     left_to_share = recipe.budget * seen["words"] - (seen["ceilings"] - F.col("open_ceilings"))
     words_per_weight = open_sources.agg(F.max(left_to_share / F.col("open_weight"))).first()[0] or 0.0
-    return sources.select("source", "source_size", F.least("ceiling", F.col("weight") * words_per_weight).alias("target"))
+    target = F.least("ceiling", F.col("weight") * words_per_weight)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:

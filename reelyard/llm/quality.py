@@ -63,7 +63,8 @@ class FourierFeatures:
     @classmethod
     def draw(cls, bandwidths: np.ndarray, count: int, seed: int) -> "FourierFeatures":
         random = np.random.default_rng(seed)
-        return cls(random.normal(size=(len(bandwidths), count)) / bandwidths[:, None], random.uniform(0, 2 * np.pi, count))
+        frequencies = random.normal(size=(len(bandwidths), count)) / bandwidths[:, None]
+        return cls(frequencies, random.uniform(0, 2 * np.pi, count))
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         angles = matrix_of(statistics, len(self.frequencies)) @ self.frequencies + self.phases
@@ -164,7 +165,9 @@ def _calibration(
     return ridge_scores, isotonic_means(good, counts)
 
 
-def _leave_one_out(batch: pa.RecordBatch, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray) -> Columns:
+def _leave_one_out(
+    batch: pa.RecordBatch, features: FourierFeatures, weights: np.ndarray, inverse: np.ndarray
+) -> Columns:
     """The ridge score that each example would get had it been left out, so that calibration sees no overfitting."""
     mapped = features(batch["statistics"])
     leverage = np.einsum("ij,ij->i", mapped @ inverse, mapped)

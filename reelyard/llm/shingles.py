@@ -2,7 +2,7 @@
 
 A row per shingle would make the shuffles many times larger than the corpus. Texts are therefore dealt into chunks of a
 few megabytes. Each chunk counts its own shingles and sends them, packed, to the buckets that own them; each bucket adds
-up the counts and answers every chunk in the order in which it asked. However common a shingle is, a chunk sends it once.
+up the counts and answers every chunk in the order asked. However common a shingle is, a chunk sends it once.
 
 A shingle is known by a 57-bit hash. Its *token* has its rarity in the bits above that, so tokens sort rare first.
 """
@@ -41,7 +41,8 @@ def ordered_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     chunks = max(ceil((total_bytes or 0) / CHUNK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     shingler = _Shingler(size, threshold, ceil(chunks / CHUNKS_PER_BUCKET))
 
-    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "chunk": F.pmod(F.hash("doc_id", "text"), F.lit(chunks))})
+    chunk = F.pmod(F.hash("doc_id", "text"), F.lit(chunks))
+    texts = texts.withColumns({"text_hash": F.xxhash64("text"), "chunk": chunk})
     questions = map_groups(texts, "chunk", shingler.ask, "chunk INT, bucket INT, cells BINARY, counts BINARY")
     answers = map_groups(questions, "bucket", _answer, "chunk INT, bucket INT, rarities BINARY")
     columns = "doc_id LONG, text_hash LONG, n_shingles LONG, node LONG, shared BINARY, unique LONG, prefix ARRAY<LONG>"
@@ -79,9 +80,10 @@ class _Shingler:
         hashes = np.concatenate(shingle_sets(texts["text"].combine_chunks(), self.size))
         cells, counts = np.unique(self._cells(hashes), return_counts=True)
         cuts = np.flatnonzero(np.diff(cells >> 32, prepend=-1, append=-1))
-        chunk = texts["chunk"][0].as_py()
+        chunk, buckets = texts["chunk"][0].as_py(), cells >> 32
+        cells, counts = cells.astype("<u4"), counts.astype("<u4")
         return columns_of(
-            (chunk, cells[start] >> 32, cells[start:end].astype("<u4").tobytes(), counts[start:end].astype("<u4").tobytes())
+            (chunk, buckets[start], cells[start:end].tobytes(), counts[start:end].tobytes())
             for start, end in pairwise(cuts.tolist())
         )
 
@@ -95,7 +97,7 @@ class _Shingler:
         return texts["doc_id"], texts["text_hash"], sizes, *parts
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        """A bucket and 32 bits within it. The few shingles that share a cell just seem commoner, to all chunks alike."""
+        """A bucket and 32 bits within it. Shingles that share a cell just seem commoner, to all chunks alike."""
         return ((hashes >> 32) * self.buckets >> (HASH_BITS - 32)) << 32 | hashes & 0xFFFFFFFF
 
     def _parts(self, tokens: np.ndarray) -> tuple:

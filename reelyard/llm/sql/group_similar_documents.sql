@@ -5,12 +5,14 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest(list_transform(range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' '))) AS shingle
+        unnest(list_transform(range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' ')))
+            AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
-    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS (
     SELECT src, dst FROM common JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
     WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)

@@ -172,7 +172,8 @@ def _orderings(page: Page, template: Template) -> dict[int, int | None]:
     for role, token in classed:
         members[role].append(token)
     periods = {role: len(tokens) if role.steady else len(set(tokens)) for role, tokens in members.items()}
-    sound = {role for role, tokens in members.items() if tokens == tokens[: periods[role]] * (len(tokens) // periods[role])}
+    orders = {role: tokens[: periods[role]] for role, tokens in members.items()}
+    sound = {role for role, tokens in members.items() if tokens == orders[role] * (len(tokens) // periods[role])}
 
     unfinished, seen = [], Counter()
     for role, _ in classed:
@@ -184,9 +185,7 @@ def _orderings(page: Page, template: Template) -> dict[int, int | None]:
             seen[role] += 1
             if seen[role] % periods[role] == 0:
                 unfinished.pop()
-    return {
-        role.signature: hash(tuple(tokens[: periods[role]])) if role in sound else None for role, tokens in members.items()
-    }
+    return {role.signature: hash(tuple(order)) if role in sound else None for role, order in orders.items()}
 
 
 def _article(page: Page, template: Template, slot: int | None, copies: bool) -> str:
@@ -197,7 +196,8 @@ def _article(page: Page, template: Template, slot: int | None, copies: bool) ->
     boxes = [box for box in boxes if box.slot == slot]
 
     def content(start: int, end: int) -> list[int]:
-        return [at for at in range(start, end) if page.kinds[at] in (Kind.TEXT, Kind.HEADLINE) and page.tokens[at] not in fixed]
+        texts = (at for at in range(start, end) if page.kinds[at] in (Kind.TEXT, Kind.HEADLINE))
+        return [at for at in texts if page.tokens[at] not in fixed]
 
     places, first = [at for box in boxes for at in content(box.start, box.end)], boxes[0]
     headlines = [at for at in content(0, first.start) if page.kinds[at] == Kind.HEADLINE]

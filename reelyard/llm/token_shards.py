@@ -59,7 +59,8 @@ def write_token_shards(docs: DataFrame, path: str, encoder: Encoder, shard_ids:
     )
     write = partial(_write_range, uri=folder.uri, encoder=encoder, width=encoder.id_bits, shard_ids=shard_ids)
     columns = "task INT, part INT, file STRING, last_doc_id BIGINT, n_docs BIGINT, n_tokens BIGINT"
-    shards = running_totals(materialize(map_tasks(ordered, write, columns)), [], ["task", "part"], end=F.col("n_tokens"))
+    shards = materialize(map_tasks(ordered, write, columns))
+    shards = running_totals(shards, [], ["task", "part"], end=F.col("n_tokens"))
     manifest = shards.selectExpr("file", "end - n_tokens AS start", "n_tokens", "n_docs", "last_doc_id")
     manifest.write.parquet(f"{folder.uri}/manifest")
 
@@ -200,7 +201,7 @@ def _scan(spark: SparkSession, path: str, present: Callable[[np.ndarray, np.ndar
 
 
 def _lanes(packed: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.uint64]]:
-    """Eight ids fill `width` bytes. For each of the eight, a view of the 64 bits around it in every row, and its shift."""
+    """Eight ids fill `width` bytes. For each of them, a view of the 64 bits around it in every row, and its shift."""
     for lane in range(8):
         byte, shift = divmod(lane * width, 8)
         yield packed[:, byte : byte + 8].view("<u8")[:, 0], np.uint64(shift)

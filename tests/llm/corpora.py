@@ -24,7 +24,8 @@ SYLLABLES = {
     "es": "ción ñ que mente ado ll los on",
     "xx": "жи ст ов ник ая ще по ый",
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "42 !", "ÀB\u00a0c\u2003d\x1ce\x85f", "e \u0301 ΟΔΟΣ İ 😀", "a\0b", "it 's it's"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "42 !", "ÀB\u00a0c\u2003d\x1ce\x85f", "e \u0301 ΟΔΟΣ İ 😀"]
+ODD_TEXTS += ["a\0b", "it 's it's"]
 
 # Names that the operators use for their own columns.
 CLASHING = """
@@ -34,8 +35,8 @@ CLASHING = """
 
 
 def prose(rng, words, lang="en"):
-    syllables = SYLLABLES[lang].split()
-    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) + rng.choice([""] * 9 + ["."]) for _ in range(words))
+    syllables, ends = SYLLABLES[lang].split(), [""] * 9 + ["."]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) + rng.choice(ends) for _ in range(words))
 
 
 def junk(rng, words, lang="en"):

@@ -23,7 +23,8 @@ def brute_force(rows, size, percent):
 
     sets = [shingle_set(row[1]) for row in rows]
     pairs = combinations(enumerate(sets), 2)
-    onward = successors(both_ways([(m, n) for (m, a), (n, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]))
+    links = [(m, n) for (m, a), (n, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
+    onward = successors(both_ways(links))
     groups = ({rows[m][0] for m in (n, *distances_from(onward, n))} - {None} for n in range(len(rows)))
     return [(row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, groups)]
 
@@ -53,7 +54,8 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, size, p
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 7)
     monkeypatch.setattr(shingles, "CHUNK_BYTES", 10_000)
     rows = drifting_texts(size)
-    assert bag(similar_groups(table(spark, "documents", rows), size, percent / 100)) == bag(brute_force(rows, size, percent))
+    found = similar_groups(table(spark, "documents", rows), size, percent / 100)
+    assert bag(found) == bag(brute_force(rows, size, percent))
 
 
 def test_a_similarity_right_at_the_threshold_links(spark):
@@ -61,7 +63,8 @@ def test_a_similarity_right_at_the_threshold_links(spark):
         return " ".join(f"{name}{n}" for n in range(words + 3))
 
     rows = [(1, text("a", 20)), (2, text("a", 17)), (3, text("b", 100)), (4, text("b", 84))]
-    assert bag(similar_groups(table(spark, "documents", rows), 4, 0.85)) == bag([(1, 20, 1), (2, 17, 1), (3, 100, 3), (4, 84, 4)])
+    found = similar_groups(table(spark, "documents", rows), 4, 0.85)
+    assert bag(found) == bag([(1, 20, 1), (2, 17, 1), (3, 100, 3), (4, 84, 4)])
 
 
 def test_a_crowd_of_near_copies_costs_few_comparisons_and_none_twice(spark, as_on_a_cluster, monkeypatch):
@@ -81,7 +84,8 @@ def test_a_crowd_of_near_copies_costs_few_comparisons_and_none_twice(spark, as_o
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(0), 100)
     kept = [(3, text), (7, "twice"), (8, None), (9, None), (None, "alone"), (3, "a second text with this id")]
-    docs = table(spark, "documents", [*kept, (4, text.upper()), (5, f"{text} more"), (None, text), (7, "twice"), (8, None)])
+    copies = [(4, text.upper()), (5, f"{text} more"), (None, text), (7, "twice"), (8, None)]
+    docs = table(spark, "documents", kept + copies)
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns and bag(result) == bag(table(spark, "documents", kept))
 

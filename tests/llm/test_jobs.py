@@ -9,14 +9,16 @@ from tests.llm.corpora import write_corpus
 from tests.support.side_by_side import run_selected
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+HITS = "query_id bigint, rank int, vec_id bigint"
+VERDICTS = "page_id bigint, host string, path string, rule string, verdict string"
 COLUMNS = {
     "write_token_ids": "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
     "pack_documents": PIECES,
-    "exact_neighbours": "query_id bigint, rank int, vec_id bigint, score bigint",
-    "approximate_neighbours": "query_id bigint, rank int, vec_id bigint, score double, window bigint, sample_recall double",
+    "exact_neighbours": f"{HITS}, score bigint",
+    "approximate_neighbours": f"{HITS}, score double, window bigint, sample_recall double",
     "mix_sources": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, copies int",
     "identify_languages": "doc_id bigint, held_out boolean, lang_pred string, score double",
-    "filter_urls": "page_id bigint, host string, path string, rule string, verdict string, trust double, distrust double",
+    "filter_urls": f"{VERDICTS}, trust double, distrust double",
     "group_similar_documents": "doc_id bigint, n_shingles bigint, component_id bigint",
     "score_quality": "doc_id bigint, held_out boolean, score double, predicted int",
     "extract_articles": "page_id bigint, url string, text string, n_chars bigint",

@@ -23,7 +23,8 @@ def identify(spark, model, *texts):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = labelled(40)
-    odd = [rows[0], (None, rows[1][1], "de"), (900, None, "en"), (901, "123", "zz"), (902, "abc", None), (903, "a", "und")]
+    odd = [rows[0], (None, rows[1][1], "de"), (900, None, "en"), (901, "123", "zz")]
+    odd += [(902, "abc", None), (903, "a", "und")]
     return LanguageModel.fit(table(spark, "documents", rows + odd), per_language=30)
 
 

@@ -47,7 +47,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(rows, allotted):
     targets = share_out(sizes, weights, sum(sizes.values()), 3)
     assert targets[""] == 3 * sizes[""] and targets["big"] < sizes["big"]
     for source, found in by_source.items():
-        assert {(row.source_size, round(row.target, 6)) for row in found} == {(sizes[source], round(targets[source], 6))}
+        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in found)
         assert abs(sum(row.taken for row in found) - targets[source]) <= max(row.size for row in found) / 2
         epochs = targets[source] // (sizes[source] or 1)
         assert {row.copies for row in found} <= {epochs, min(epochs + 1, 3)}

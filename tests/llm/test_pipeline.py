@@ -16,7 +16,8 @@ def after(spark, tmp_path_factory):
     """What each stage leaves of a corpus that holds something for each to act on."""
     rng = random.Random(0)
     langs, sources = ["en", "de", "fr", "es"], ["a", "b", "c", None, "c", "c"]
-    rows = [(n, prose(rng, 4000 if n == 9 else rng.randint(60, 300), langs[n % 4]), langs[n % 4], sources[n % 6]) for n in CLEAN]
+    lengths = {n: rng.randint(60, 300) for n in CLEAN} | {9: 4000}
+    rows = [(n, prose(rng, lengths[n], langs[n % 4]), langs[n % 4], sources[n % 6]) for n in CLEAN]
     rows[5] = (*rows[5][:2], None, None)
     rows += [(n, junk(rng, rng.randint(60, 300)), "en", "a") for n in JUNK]
     rows += [(n, " ".join(str(rng.randrange(9999)) for _ in range(80)), None, "a") for n in NUMBERS]

@@ -54,7 +54,8 @@ def test_summed_equations_give_the_ridge_solution_of_all_usable_rows(spark, mode
 
 def test_unseen_junk_is_told_from_prose(spark, model):
     docs, labels = labelled(80)
-    assert [int(score >= 0.7) for score in scores(spark, model, *(row[1] for row in docs))] == [row[1] for row in labels]
+    found = scores(spark, model, *(text for _, text in docs))
+    assert [int(score >= 0.7) for score in found] == [good for _, good in labels]
 
 
 def test_odd_texts_get_a_score_and_a_long_one_is_judged_as_a_whole(spark, model):
@@ -78,14 +79,16 @@ def test_with_no_label_or_one(spark, labels, expected):
 
 
 def test_violators_are_pooled_by_weight():
-    assert isotonic_means(np.array([0.0, 3, 0, 1, 2]), np.array([1.0, 3, 1, 2, 2])) == pytest.approx([0, *[2 / 3] * 3, 1])
+    totals, counts = np.array([0.0, 3, 0, 1, 2]), np.array([1.0, 3, 1, 2, 2])
+    assert isotonic_means(totals, counts) == pytest.approx([0, *[2 / 3] * 3, 1])
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
     truth = dict(fetch(sample_dir, "SELECT doc_id, quality FROM labels"))
     rows = jobs.score_quality(spark, sample_dir).collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= 0.9
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) >= 0.9
 
 
 def test_held_out_labels_do_not_affect_a_score(spark, tmp_path_factory):

@@ -15,20 +15,39 @@ LONE_PAGES = [
     ("", ""),
     ("just &lt;text&gt; &amp;amp; 1 < 2", "just <text> &amp; 1 < 2"),
     ("<nav><a href=/>Home</a></nav><footer>Only a footer</footer>", ""),
-    ("<title>T</title><script>a = '</p>'</script><!-- <p>no --><P title='>'>One <b>bo</b>ld\n line<p>Two<br>&#51;", "One bold line\nTwo\n3"),
-    ("<header><h1>Site</h1></header><article><header><h1>Head</h1></header><p>Body<div class=ad-box>Buy</div><ul><li>a<li>b</ul></article>", "Head\nBody\na\nb"),
-    ("<article><p>Short.</p></article><div id=readerComments><article><p>A far longer comment than that.</article></div>", "Short."),
-    ("<form><div class='page has-sidebar'><h1>Head</h1><p>All is in a form.</p><aside>Aside</aside></div></form>", "Head\nAll is in a form."),
-    ("<div class=x><h1>Head</h1><div class=y>Lead</div><div class=z><p>The longer body.</div><div class=w>Rest</div></div>", "Head\nLead\nThe longer body."),
-    ("<main><p>See <a href=/x>this long link</a><span hidden>no</span><ul><li><a href=/y>More stories</a></ul></main>", "See this long link"),
+    (
+        "<title>T</title><script>a = '</p>'</script><!-- <p>no --><P title='>'>One <b>bo</b>ld\n line<p>Two<br>&#51;",
+        "One bold line\nTwo\n3",
+    ),
+    (
+        "<header><h1>Site</h1></header><article><header><h1>Head</h1></header>"
+        "<p>Body<div class=ad-box>Buy</div><ul><li>a<li>b</ul></article>",
+        "Head\nBody\na\nb",
+    ),
+    (
+        "<article><p>Short.</p></article><div id=readerComments><article><p>A far longer comment than that.</article></div>",
+        "Short.",
+    ),
+    (
+        "<form><div class='page has-sidebar'><h1>Head</h1><p>All is in a form.</p><aside>Aside</aside></div></form>",
+        "Head\nAll is in a form.",
+    ),
+    (
+        "<div class=x><h1>Head</h1><div class=y>Lead</div><div class=z><p>The longer body.</div><div class=w>Rest</div></div>",
+        "Head\nLead\nThe longer body.",
+    ),
+    (
+        "<main><p>See <a href=/x>this long link</a><span hidden>no</span><ul><li><a href=/y>More stories</a></ul></main>",
+        "See this long link",
+    ),
     ("<p>cut off <a href=\"/x", "cut off"),
     ("<div>" * 5000 + "deep", "deep"),
     ("<p>word</p>" * 30_000, "\n".join(["word"] * 30_000)),
 ]
 
 
-def paragraphs(texts, tag="p", attributes=""):
-    return "".join(f"<{tag}{attributes}>{text}</{tag}>" for text in texts)
+def paragraphs(texts, tag="p"):
+    return "".join(f"<{tag}>{text}</{tag}>" for text in texts)
 
 
 def unmarked_page(rng, n):
@@ -45,7 +64,7 @@ def unmarked_page(rng, n):
 
 def nameless_page(rng, n):
     article = [prose(rng, 40) for _ in range(1 + n % 3)]
-    return f"<div>Welcome<p>{prose(rng, 5)}</div><div>{paragraphs(article, 'div')}</div><div>{prose(rng, 5)}</div>", article
+    return paragraphs([f"Welcome<p>{prose(rng, 5)}", paragraphs(article, "div"), prose(rng, 5)], "div"), article
 
 
 def page_with_a_common_line(rng, n):
@@ -75,7 +94,7 @@ def extracted(spark):
         for n in range(12):
             markup, article = site(rng, n)
             pages[f"http://{site.__name__}.test/{n}"] = f"<html><body>{markup}", "\n".join(article)
-    pages["http://unmarked_page.test/other"] = "<html><body><div class=other><p>Another layout.</div>", "Another layout."
+    pages["http://unmarked_page.test/other"] = "<html><body><div id=other><p>Other layout.</div>", "Other layout."
     rows = extract_main_text(table(spark, "pages", [(1, url, page[0]) for url, page in pages.items()])).collect()
     assert len(rows) == len(pages) and all(row.n_chars == len(row.text) for row in rows)
     return {row.url: (row.text, pages[row.url][1]) for row in rows}

@@ -22,7 +22,8 @@ from reelyard.llm.token_shards import (
 from tests.llm.corpora import ODD_TEXTS, odd_documents, table
 from tests.support.tables import bag
 
-AWKWARD_CHARACTERS = strategies.sampled_from(" \t\n\x0b\x1c\x85\u00a0'sΣ\u0301aJÉµ1.!)") | strategies.characters(codec="utf-8")
+AWKWARD_CHARACTERS = strategies.sampled_from(" \t\n\x0b\x1c\x85\u00a0'sΣ\u0301aJÉµ1.!)")
+AWKWARD_CHARACTERS |= strategies.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")

@@ -70,4 +70,4 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark, as_on_a_clust
     for column, edges, seed in (("trust", linked, "good"), ("distrust", linked.T, "bad")):
         shares = 0.5 * edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         solved = np.linalg.solve(np.eye(len(hosts)) - shares.T, [float(host.endswith(seed)) for host in hosts])
-        assert [row[column] for row in judged] == pytest.approx([solved[hosts.index(row.host)] for row in judged], abs=0.002)
+        assert all(row[column] == pytest.approx(solved[hosts.index(row.host)], abs=0.002) for row in judged)

@@ -97,5 +97,5 @@ def test_approximate_neighbours_have_high_recall_and_true_scores(spark, sample_d
     found = sorted(jobs.approximate_neighbours(spark, sample_dir).collect())
     measured = recall(found, brute_force(rows.items(), lambda name: name % 50 == 0, 5, cosine))
     assert measured >= 0.95 and found[0].sample_recall == pytest.approx(measured)
-    assert [row.score for row in found] == pytest.approx([cosine(rows[row[0]], rows[row[2]]) for row in found], abs=1e-14)
+    assert all(row.score == pytest.approx(cosine(rows[row.query_id], rows[row.vec_id]), abs=1e-14) for row in found)
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
