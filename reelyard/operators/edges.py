@@ -32,8 +32,9 @@ class Bundles:
         return self.entering.join(self.reversed().entering, ["src", "bundle"], "left_semi").select("src")
 
     def carry(self, values: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
-        """Merge the values (src, value) that enter each bundle, and hand the result to all who leave it."""
-        merged = self.entering.join(values, "src").groupBy("bundle").agg(merge("value").alias("value"))
+        """Merge the values (src, value, any keys) that enter each bundle, and hand the result to all who leave it."""
+        keys = values.columns[2:]
+        merged = self.entering.join(values, "src").groupBy("bundle", *keys).agg(merge("value").alias("value"))
         return lookup(self.leaving, merged, "bundle")
 
     def carry_upward(self, values: DataFrame) -> DataFrame:
@@ -97,16 +98,25 @@ class Edges:
         """With further direct edges, which may repeat those already there."""
         return replace(self, direct=materialize(self.direct.unionByName(more)))
 
+    def written_out(self) -> DataFrame:
+        """All edges as plain pairs (src, dst)."""
+        bundled = (b.entering.join(b.leaving, "bundle").drop("bundle") for b in self.bundles)
+        return union_all([self.direct, *bundled])
+
     def with_bundles_as_nodes(self) -> DataFrame:
         """Plain edges (src, dst) with the same reachability, each bundle being a stop on the way."""
         halves = (rows.toDF("src", "dst") for b in self.bundles for rows in (b.entering, b.leaving))
         return union_all([self.direct, *halves])
 
     def carry(self, values: DataFrame, merge: Callable[[str], Column]) -> DataFrame:
-        """Send `values` (node, value) along the edges, as rows (node, value) for the caller to `merge` per node."""
-        values = values.toDF("src", "value")
+        """Send `values` (node, value) along the edges, as rows (node, value) for the caller to `merge` per node.
+
+        Any further columns are keys that travel with a value and keep it apart from those with other keys.
+        """
+        keys = values.columns[2:]
+        values = values.toDF("src", "value", *keys)
         arrivals = [self.direct.join(values, "src"), *(b.carry(values, merge) for b in self.bundles)]
-        return union_all(rows.selectExpr("dst AS node", "value") for rows in arrivals)
+        return union_all(rows.selectExpr("dst AS node", "value", *keys) for rows in arrivals)
 
     def carry_upward(self, values: DataFrame) -> DataFrame:
         """Like `carry` with `F.max`, along only the edges that lead to a greater node."""

@@ -30,6 +30,11 @@ def flagged(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
+def only(rows: DataFrame, column: str, ids: Sequence[int] | None) -> DataFrame:
+    """The rows with one of the ids in a column, or all if there is no list."""
+    return rows if ids is None else rows.where(F.col(column).isin(list(ids)))
+
+
 def crowded_keys(left: DataFrame, right: DataFrame, key: str, crowd: int) -> DataFrame:
     """The values of a key that have more than `crowd` rows in both tables, and so would make a join quadratic."""
     frequent = [rows.groupBy(key).count().where(F.col("count") > crowd).select(key) for rows in (left, right)]

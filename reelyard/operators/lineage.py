@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,9 +43,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to a new shared table and return that. It is compact, and readers pay only for their columns."""
-    path = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, fresh_folder(rows.sparkSession, "step"))
 
 
 def materialize(rows: DataFrame, step: int = 0) -> DataFrame:
@@ -81,6 +80,32 @@ def counted(rows: DataFrame, step: int = 0) -> tuple[DataFrame, int]:
     return rows, totals["rows_seen"]
 
 
+class GrowingTable:
+    """A shared table to which the steps of a loop add rows. Each row is written once, and reading all is one scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, fresh_folder(spark, "steps")
+        self._steps, self._schema = count(), None
+        self.row_count = 0
+
+    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Write the rows, and return them without their lineage, with their count."""
+        write = partial(_written, path=f"{self._path}/{next(self._steps)}")
+        rows, seen = _observed(rows, write, {"rows": F.count("*")})
+        self._schema = rows.schema
+        self.row_count += seen["rows"]
+        return rows, seen["rows"]
+
+    def read(self) -> DataFrame:
+        """All rows added so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _observed(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame], aggregates: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -38,6 +38,8 @@ def as_on_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough to measure a model on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

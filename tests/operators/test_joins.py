@@ -1,12 +1,7 @@
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import BROADCAST_BYTES, broadcast_if_small, crowded_keys, flagged, lookup
-from tests.support.tables import bag, executed_plan, frame, settings
-
-SMALL_PARTITIONS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support.tables import SMALL_PARTITIONS, bag, executed_plan, frame, settings
 
 
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, as_on_a_cluster):

@@ -15,6 +15,10 @@ from reelyard.sources.schemas import SCHEMAS
 
 # These keep even a few rows spread over many tasks and out of automatic broadcasts.
 CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def arrow_table(rows, ddl):
@@ -68,11 +72,26 @@ def bag(rows):
 
 
 def assert_matches_sql(result, folder, sql):
-    expected = database(folder).execute(sql)
-    assert result.columns == [column[0] for column in expected.description]
+    """The result has the columns, types and rows that the query gives."""
+    expected = database(folder).sql(sql)
+    assert result.columns == list(expected.columns)
+    assert [kind for _, kind in result.dtypes] == [spark_type(str(kind)) for kind in expected.types]
     assert bag(result) == bag(expected.fetchall())
 
 
+def spark_type(duckdb_type):
+    if duckdb_type.endswith("[]"):
+        return f"array<{spark_type(duckdb_type[:-2])}>"
+    name = duckdb_type.lower().replace("varchar", "string").replace("integer", "int").replace('"', "")
+    return f"struct<{name[7:-1].replace(', ', ',').replace(' ', ':')}>" if name.startswith("struct") else name
+
+
+def rows_written_last(folder, table):
+    """How many rows the newest commit of a warehouse's table wrote."""
+    newest = max(Path(folder, table).glob("commit=*"))
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in newest.rglob("*.parquet"))
+
+
 def executed_plan(result):
     """Run the query and return its plan as adaptive execution left it."""
     result.collect()
