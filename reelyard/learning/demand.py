@@ -1,6 +1,7 @@
-"""Forecasts for the coming month, learnt from how earlier months followed from those before them.
+"""Forecasts for the coming month, learnt from how every earlier month followed from all those before it.
 
 Nothing dated from the forecast month on reaches a model; that month's outcome is returned only for comparison.
+Months in which the store sold nothing at all are skipped.
 """
 
 from datetime import date
@@ -12,59 +13,63 @@ from reelyard.functions.days import month_of, month_start
 from reelyard.learning.linear import fit_amount, fit_probability
 from reelyard.operators.lineage import materialize
 
-# Features are totals over these spans of months before the one to predict.
-SPANS = ((1, 1), (2, 3), (4, 6), (7, 12))
-TRAINING_MONTHS = 3
-MONTHS_KEPT = 1 + TRAINING_MONTHS + SPANS[-1][1]
+# Features are the monthly means over this many of the latest months, and over all of them.
+WINDOWS = (1, 3, 6, 12, None)
 
 
 def forecast_product_demand(order_lines: DataFrame, products: DataFrame, month: date) -> DataFrame:
     """Each product's forecast units for the month, beside those of the month before and the actual ones."""
-    history = materialize(_monthly_totals(products.select("prod_id"), order_lines, F.col("quantity"), month))
+    history = materialize(_history(products.select("prod_id"), order_lines, F.col("quantity"), month))
     # Sales scatter more the greater they are; without this weight the fit would serve the few best sellers alone.
-    weight = 1 / (1 + F.abs(_total(1, 6)) / 6)
-    forecast = fit_amount(_earlier_months(history), [_total(*span) for span in SPANS], _total(0, 0), weight)
+    weight = 1 / (1 + F.abs(_mean(6)))
+    forecast = fit_amount(_earlier_months(history), list(map(_mean, WINDOWS)), _total(0), weight)
     return history.select(
         "prod_id",
-        _total(1, 1).alias("previous_units"),
+        _total(1).alias("previous_units"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
-        _total(0, 0).alias("actual_units"),
+        _total(0).alias("actual_units"),
     )
 
 
 def predict_repeat_purchase(customers: DataFrame, orders: DataFrame, month: date) -> DataFrame:
     """Each customer's probability of ordering in the month, beside whether they did."""
-    history = materialize(_monthly_totals(customers.select("customerid"), orders, F.lit(1), month))
-    features = [*(F.log1p(_total(*span)) for span in SPANS), _total(1, SPANS[-1][1]) > 0]
-    bought = _total(0, 0) > 0
+    history = materialize(_history(customers.select("customerid"), orders, F.lit(1), month))
+    features = [*(F.sqrt(F.log1p(_mean(window))) for window in WINDOWS), _mean(None) > 0]
+    bought = _total(0) > 0
     return history.select(
         "customerid",
-        F.col("past_total").alias("past_orders"),
+        F.col("so_far")[1].alias("past_orders"),
         fit_probability(_earlier_months(history), features, bought).alias("probability"),
         bought.alias("bought"),
     )
 
 
-def _monthly_totals(ids: DataFrame, rows: DataFrame, amount: Column, month: date) -> DataFrame:
-    """For each id its `past_total` before the month, and `months`: the totals of that month and those before it."""
+def _history(ids: DataFrame, rows: DataFrame, amount: Column, month: date) -> DataFrame:
+    """For each id `so_far`: its total up to and including the month, each earlier one, and none at all.
+
+    `back` is the place in that array of the month to predict.
+    """
     months_ago = F.months_between(F.lit(month_start(month)), month_of("orderdate")).cast("int")
-    slots = ", ".join(f"sum(if(ago = {ago}, amount, 0))" for ago in range(MONTHS_KEPT))
-    totals = (
-        rows.where(F.col("orderdate") < month_start(month, 1))
-        .select(*ids.columns, months_ago.alias("ago"), amount.alias("amount"))
-        .groupBy(*ids.columns)
-        .agg(F.expr(f"array({slots}) AS months"), F.expr("sum(if(ago > 0, amount, 0)) AS past_total"))
-    )
+    rows = rows.where(F.col("orderdate") < month_start(month, 1))
+    rows = rows.select(*ids.columns, months_ago.alias("ago"), amount.alias("amount"))
+    months = sorted({0, 1, *(row.ago for row in rows.select("ago").distinct().collect())})
+    sums = ", ".join(f"sum(if(ago >= {ago}, amount, 0))" for ago in months)
+    totals = rows.groupBy(*ids.columns).agg(F.expr(f"array({sums}, 0L) AS so_far"))
     return ids.join(totals, ids.columns, "left").selectExpr(
-        *ids.columns, f"coalesce(months, array_repeat(0L, {MONTHS_KEPT})) AS months", "nvl(past_total, 0) AS past_total"
+        *ids.columns, f"coalesce(so_far, array_repeat(0L, {len(months) + 1})) AS so_far", "0 AS back"
     )
 
 
 def _earlier_months(history: DataFrame) -> DataFrame:
-    """The history as it looked for each of the last complete months."""
-    shifted = (F.slice("months", back + 1, MONTHS_KEPT) for back in range(1, TRAINING_MONTHS + 1))
-    return history.select(F.explode(F.array(*shifted)).alias("months"))
+    """The history as it looked for each complete month but the very first."""
+    return history.withColumn("back", F.expr("explode(slice(sequence(1, size(so_far)), 1, size(so_far) - 3))"))
+
+
+def _total(months_before: int) -> Column:
+    return F.expr(f"so_far[back + {months_before}] - so_far[back + {months_before + 1}]")
 
 
-def _total(nearest: int, farthest: int) -> Column:
-    return F.expr(" + ".join(f"months[{ago}]" for ago in range(nearest, farthest + 1)))
+def _mean(window: int | None) -> Column:
+    known = "(size(so_far) - back - 2)"
+    months = f"least({window}, {known})" if window else known
+    return F.expr(f"(so_far[back + 1] - so_far[back + 1 + {months}]) / {months}")

@@ -1,68 +1,124 @@
-"""Link prediction: whom a user is likely to befriend among those they have no friendship with, either way."""
+"""Link prediction: whom a user is likely to befriend among those they don't name yet.
 
-from pyspark.sql import DataFrame
+Two users are *close* if the one is named by the other, or if they are two steps apart either way. Close pairs are
+judged by their ties and both profiles. A hub, who names and is named by a crowd, brings nobody closer. Those whom it
+names, and all users at large, are judged by their following alone. That order is the same for everyone, so it is worked
+out once, and each user reads only as far down as it takes to pass their own friends and fill their list.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.learning.linear import fit_probability
-from reelyard.operators.joins import flagged, lookup, union_all
-from reelyard.operators.lineage import materialize, materialize_all
-from reelyard.operators.ranking import top_k_per_group
+from reelyard.operators.concurrency import concurrently
+from reelyard.operators.joins import CROWD, flagged, lookup, union_all
+from reelyard.operators.lineage import counted, materialize
+from reelyard.operators.ranking import numbered, top_k_per_group
 
-# One pair of friends in this many is set aside for the model to learn from.
+# One friendship in this many is set aside for the model to learn from.
 LESSON_SHARE = 5
 
-FEATURES = (
+PAIR_FEATURES = (
     "ln(1 + onward)",
     "ln(1 + backward)",
-    "onward + backward = 0",
-    "ln(1 + them.followers)",
+    "names_me",
     "ln(1 + them.friends)",
-    "nvl(me.nationality = them.nationality, false)",
+    "int(nvl(me.nationality = them.nationality, false))",
     "least(nvl(abs(me.age - them.age), 10), 20)",
-    "nvl(me.topico_fav = them.topico_fav, false)",
+    "int(nvl(me.topico_fav = them.topico_fav, false))",
     "nvl(ln(1 + abs(me.ep_fav - them.ep_fav)), 5)",
 )
+FEATURES = ("close", "beyond_hub", "ln(1 + them.followers)", *(f"if(close, {feature}, 0)" for feature in PAIR_FEATURES))
 
 
-def predict_friendships(users: DataFrame, edges: DataFrame, k: int = 4) -> DataFrame:
+def predict_friendships(
+    users: DataFrame,
+    edges: DataFrame,
+    k: int = 4,
+    training_users: int = 200_000,
+    follow_backs: int = 1,
+    crowd: int = CROWD,
+) -> DataFrame:
     """Each user's `k` likeliest new friends, given the profiles and the friendships (src, dst).
 
     Some friendships are set aside, and a logistic regression learns to tell them from the other candidates by what
-    remains of the network and by the two profiles. It then scores the candidates of the whole network.
+    remains of the network. It learns from the candidates of about `training_users` users at most, and then scores
+    those of all. Users already know who names them, so only the best `follow_backs` of these go ahead of strangers.
     """
-    users, edges = materialize_all(
-        users.select("user_id", "nationality", "age", "topico_fav", "ep_fav"), edges.where("src != dst")
+    (users, user_count), edges = concurrently(
+        users.sparkSession,
+        lambda: counted(users.select("user_id", "nationality", "age", "topico_fav", "ep_fav")),
+        lambda: materialize(edges.where("src != dst")),
     )
-    is_lesson = F.pmod(F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")), F.lit(LESSON_SHARE)) == 0
-    training = flagged(_candidates(users, edges.where(~is_lesson), k), edges.where(is_lesson), "befriended")
-    chance = fit_probability(training, [F.expr(feature) for feature in FEATURES], F.col("befriended"))
-    scored = _candidates(users, edges, k).select("src", "dst", chance.alias("chance"), "onward")
-    return top_k_per_group(scored, ["src"], [F.desc("chance"), F.desc("onward"), "dst"], k).selectExpr(
+    is_lesson = F.pmod(F.xxhash64("src", "dst"), F.lit(LESSON_SHARE)) == 0
+    teaches = F.pmod(F.xxhash64("src"), F.lit(max(user_count, 1))) < training_users
+
+    def fit() -> Column:
+        training = flagged(_candidates(users, edges.where(~is_lesson), teaches, k, crowd), edges, "befriended")
+        return fit_probability(training, list(map(F.expr, FEATURES)), F.col("befriended"))
+
+    chance, candidates = concurrently(users.sparkSession, fit, lambda: _candidates(users, edges, F.lit(True), k, crowd))
+    scored = candidates.groupBy("src", "dst").agg(F.max(chance).alias("chance"), F.max("names_me").alias("names_me"))
+    best_first = [F.desc("chance"), "dst"]
+    scored = top_k_per_group(scored, ["src", "names_me"], best_first, k, "nth")
+    surplus = (F.col("names_me") > 0) & (F.col("nth") > follow_backs)
+    return top_k_per_group(scored, ["src"], [surplus, *best_first], k).selectExpr(
         "src AS user_id", "place", "dst AS suggested_id"
     )
 
 
-def _candidates(users: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Strangers (src, dst) with the profiles `me` and `them`: two steps apart either way, or among the most named."""
+def _candidates(users: DataFrame, edges: DataFrame, wanted: Column, k: int, crowd: int) -> DataFrame:
+    """Pairs (src, dst) of a `wanted` user and one they don't name, with the profiles `me` and `them`."""
     degrees = (
         edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (user_id, names, is_named)")
         .groupBy("user_id")
         .agg(F.sum("names").alias("friends"), F.sum("is_named").alias("followers"))
     )
     profiles = materialize(users.join(degrees, "user_id", "left").fillna({"friends": 0, "followers": 0}))
-    most_named = [row.user_id for row in profiles.orderBy(F.desc("followers"), "user_id").take(k)]
-    two_steps = edges.toDF("start", "via").join(edges.toDF("via", "end"), "via")
-    evidence = [
-        two_steps.selectExpr("stack(2, start, end, 'onward', end, start, 'backward')"),
-        edges.selectExpr("stack(2, src, dst, 'acquainted', dst, src, 'acquainted')"),
-        users.select("user_id", F.explode(F.lit(most_named).cast("array<bigint>")), F.lit("popular")),
-    ]
+    hubs = profiles.where(F.least("friends", "followers") > crowd).selectExpr("user_id AS via")
+    pairs = _close_pairs(edges, hubs, wanted).unionByName(_far_pairs(edges, hubs, profiles, wanted, k), True)
     profiles = profiles.select("user_id", F.struct(*profiles.drop("user_id").columns))
     return (
-        union_all(rows.toDF("src", "dst", "kind") for rows in evidence)
-        .groupBy("src", "dst")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("onward", "backward", "acquainted")))
-        .where("src != dst AND acquainted = 0")
+        pairs.fillna({"close": False, "beyond_hub": False, "names_me": 0})
+        .where("src != dst")
+        .join(edges, ["src", "dst"], "left_anti")
         .transform(lookup, profiles.toDF("src", "me"), "src")
         .transform(lookup, profiles.toDF("dst", "them"), "dst")
     )
+
+
+def _close_pairs(edges: DataFrame, hubs: DataFrame, wanted: Column) -> DataFrame:
+    def two_steps(first: DataFrame, second: DataFrame) -> DataFrame:
+        return first.where(wanted).join(hubs, "via", "left_anti").join(second, "via")
+
+    ties = {
+        "onward": two_steps(edges.toDF("src", "via"), edges.toDF("via", "dst")),
+        "backward": two_steps(edges.toDF("via", "src"), edges.toDF("dst", "via")),
+        "names_me": edges.toDF("dst", "src").where(wanted),
+    }
+    return (
+        union_all(rows.select("src", "dst", F.lit(kind).alias("kind")) for kind, rows in ties.items())
+        .groupBy("src", "dst")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ties), F.lit(True).alias("close"))
+    )
+
+
+def _far_pairs(edges: DataFrame, hubs: DataFrame, profiles: DataFrame, wanted: Column, k: int) -> DataFrame:
+    """The heads of the lists that a user reads: that of all users, and that of each hub whom they name."""
+    everyone = profiles.selectExpr("user_id", "false AS beyond_hub", "0L AS via")
+    lists = ["beyond_hub", "via"]
+
+    def with_hubs(*ends: str) -> DataFrame:
+        at_hubs = edges.toDF(*ends).join(hubs, "via", "left_semi").withColumn("beyond_hub", F.lit(True))
+        return lookup(everyone.unionByName(at_hubs), profiles.select("user_id", "friends", "followers"), "user_id")
+
+    listed = numbered(with_hubs("via", "user_id"), [F.desc("followers"), "user_id"], "rank", keys=lists)
+    ranks = F.explode(F.sequence(F.lit(1), F.col("friends") + 1 + k))
+    return (
+        with_hubs("user_id", "via")
+        .withColumnRenamed("user_id", "src")
+        .where(wanted)
+        .select("src", *lists, ranks.alias("rank"))
+        .join(listed, [*lists, "rank"])
+        .selectExpr("src", "user_id AS dst", "beyond_hub")
+    )

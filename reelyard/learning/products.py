@@ -1,8 +1,9 @@
-"""Product recommendations by item-to-item collaborative filtering.
+"""Product recommendations by item-to-item collaborative filtering, through MinHash groups.
 
-Two products are related if customers first buy them close together more often than their popularity explains.
-Closeness is measured along each customer's sequence of purchases, so the work is linear in the history, however much
-one customer has bought.
+In each of many bands, products are grouped by two MinHashes of all their buyers. Two products then share a band's group
+with the square of the Jaccard similarity of their buyers as the chance. A customer's purchases are counted per group,
+and each group passes its count on to all its members. So every purchase takes part, however far it lies from the
+others, and no customer's purchases are ever paired up.
 """
 
 from datetime import date
@@ -11,15 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import union_all
-from reelyard.operators.lineage import counted, materialize, measured
+from reelyard.operators.joins import lookup, spread, union_all
+from reelyard.operators.lineage import counted, materialize
 from reelyard.operators.ranking import numbered, top_k_per_group
 
-CLOSE_PURCHASES = 3
-RELATED_PRODUCTS = 10
-
-# Purchases added to a product's count, so that one with few of them doesn't give strong advice.
-SHRINKAGE = 20
+# The bands are computed in blocks, each narrow enough for Spark to compile.
+BLOCKS = 8
+BANDS_PER_BLOCK = 16
 
 # Scores are whole multiples of 1/SCORE_UNIT, so that their sums and ties don't depend on the order of adding.
 SCORE_UNIT = 10**9
@@ -29,31 +28,30 @@ def recommend_products(
     order_lines: DataFrame, customers: DataFrame, products: DataFrame, before: date, k: int = 5
 ) -> DataFrame:
     """For each known customer with a purchase before the day, the `k` best products that they hadn't bought."""
-    first_purchases = (
+    bought = (
         order_lines.where(F.col("orderdate") < before)
-        .groupBy("customerid", "prod_id")
-        .agg(F.min("orderid").alias("orderid"))
+        .select("customerid", "prod_id")
+        .distinct()
         .join(products, "prod_id", "left_semi")
         .join(customers, "customerid", "left_semi")
     )
-    # Within an order the sequence is shuffled, lest products with neighbouring ids look related.
-    order = ["orderid", F.xxhash64("orderid", "prod_id")]
-    owned, purchases = counted(numbered(first_purchases, order, "nth", keys=["customerid"]).drop("orderid"))
-    related, popular = concurrently(
+    owned, purchases = counted(numbered(bought, ["prod_id"], "nth", keys=["customerid"]))
+    members, popular = concurrently(
         owned.sparkSession,
-        lambda: materialize(related_products(owned)),
+        lambda: materialize(product_groups(owned)),
         lambda: _popularity(owned, products, purchases),
     )
+    interests = owned.join(members, "prod_id").groupBy("customerid", "group").agg(F.sum("weight").alias("score"))
     # Whoever owns n products lacks k of the n + k most popular ones, so every list can be filled.
     ranks = F.when(F.col("nth") == 1, F.sequence(F.col("nth"), F.col("nth") + k)).otherwise(F.array(F.col("nth") + k))
     offers = [
-        owned.join(related, "prod_id").select("customerid", "other", "score"),
-        owned.select("customerid", F.explode(ranks).alias("rank")).join(popular, "rank").drop("rank"),
-        owned.selectExpr("customerid", "prod_id AS other", "bigint(null) AS score"),
+        interests.join(members, "group"),
+        owned.select("customerid", F.explode(ranks).alias("rank")).join(popular, "rank"),
+        owned.withColumn("score", F.lit(None).cast("bigint")),
     ]
     scored = (
-        union_all(offers)
-        .groupBy("customerid", F.col("other").alias("prod_id"))
+        union_all(rows.select("customerid", "prod_id", "score") for rows in offers)
+        .groupBy("customerid", "prod_id")
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
         .where("NOT owned")
     )
@@ -62,33 +60,36 @@ def recommend_products(
     )
 
 
-def related_products(owned: DataFrame) -> DataFrame:
-    """The model: each product's most related others (prod_id, other, score), from (customerid, prod_id, nth)."""
-    later = F.explode(F.sequence(F.col("nth") + 1, F.col("nth") + CLOSE_PURCHASES))
-    together, seen = measured(
-        owned.select("customerid", "prod_id", later.alias("nth"))
-        .join(owned.withColumnRenamed("prod_id", "other"), ["customerid", "nth"])
-        .groupBy(F.least("prod_id", "other").alias("low"), F.greatest("prod_id", "other").alias("high"))
-        .agg(F.count("*").alias("times")),
-        total=F.sum("times") * 2,
+def product_groups(owned: DataFrame) -> DataFrame:
+    """The model: the members (group, prod_id, weight) of all groups, from distinct (customerid, prod_id).
+
+    A buyer weighs the less the more they own, so that one who buys everything doesn't make everything related.
+    Groups that come out alike in several bands are merged, and weigh as many times more.
+    """
+    sizes = owned.groupBy("customerid").agg(F.count("*").alias("size"))
+    draw = "min(-size * ln((shiftrightunsigned(xxhash64(customerid, block, {}), 12) + 0.5D) / pow(2, 52)))"
+    bands = [f"xxhash64({draw.format(2 * band)}, {draw.format(2 * band + 1)})" for band in range(BANDS_PER_BLOCK)]
+    members = materialize(
+        spread(lookup(owned, sizes, "customerid"), "prod_id", "nth")
+        .withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
+        .groupBy("prod_id", "block")
+        .agg(F.expr(f"array({', '.join(bands)}) AS groups"))
+        .select("prod_id", F.explode("groups").alias("group"))
     )
-    together = together.selectExpr("stack(2, low, high, high, low) AS (prod_id, other)", "times")
-    totals = materialize(together.groupBy("prod_id").agg(F.sum("times").alias("total")))
-    # One meeting is written off as chance, on top of those that popularity predicts.
-    surplus = F.col("times") - 1 - F.col("total") * (F.col("other_total") / (seen["total"] or 1))
-    scored = (
-        together.where("times > 1")
-        .join(totals, "prod_id")
-        .join(totals.toDF("other", "other_total"), "other")
-        .select("prod_id", "other", (surplus / (F.col("total") + SHRINKAGE) * SCORE_UNIT).cast("bigint").alias("score"))
-        .where("score > 0")
+    weights = (
+        members.groupBy("group")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("prod_id")).alias("content"))
+        .where("size > 1")
+        .groupBy("size", "content")
+        .agg(F.min("group").alias("group"), F.count("*").alias("bands"))
+        .selectExpr("group", f"bigint(bands / sqrt(size) * {SCORE_UNIT // (BLOCKS * BANDS_PER_BLOCK)}) AS weight")
     )
-    return top_k_per_group(scored, ["prod_id"], [F.desc("score"), "other"], RELATED_PRODUCTS).drop("place")
+    return members.join(weights, "group")
 
 
 def _popularity(owned: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
-    """All products (rank, other, score) by their number of buyers, scored by their share of all purchases."""
+    """All products (rank, prod_id, score) by their number of buyers, scored by their share of all purchases."""
     buyers = products.select("prod_id").join(owned.groupBy("prod_id").count(), "prod_id", "left").fillna(0)
     return numbered(buyers, [F.desc("count"), "prod_id"], "rank").selectExpr(
-        "rank", "prod_id AS other", f"bigint(count / {purchases or 1} * {SCORE_UNIT}) AS score"
+        "rank", "prod_id", f"bigint(count / {purchases or 1} * {SCORE_UNIT}) AS score"
     )

@@ -1,13 +1,13 @@
 """Segments of viewers with similar profiles and taste, as a source of recommendations that needs no friends."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
 from reelyard.operators.joins import lookup
-from reelyard.operators.lineage import counted, materialize, measured
+from reelyard.operators.lineage import counted, materialize
 from reelyard.operators.ranking import top_k, top_k_per_group
 
 CATEGORIES = ("nationality", "social", "relationship", "kids", "personality", "activity", "topico_fav")
@@ -15,9 +15,13 @@ CATEGORIES = ("nationality", "social", "relationship", "kids", "personality", "a
 # The user's age, and the season and audience of their favourite episode.
 MEASURES = ("age", "season", "viewers")
 
-# Categories are hashed, so no list of their values has to be gathered.
-HASHED_FEATURES = 512
+# A value that one user in this many has gets a slot of its own, which bounds the values that have to be gathered.
+OWN_SLOTS = 2000
+# Rarer values are hashed into further slots, apart for each category.
+RARE_SLOTS = 4096
 
+# k-means runs until no centre moves farther than this.
+TOLERANCE = 1e-2
 USERS_PER_TASK = 50_000
 SEED = 7
 
@@ -60,28 +64,54 @@ def viewer_segments(graph: Graph, segments: int = 8, k: int = 5) -> DataFrame:
 def _clustered(users: DataFrame, segments: int) -> DataFrame:
     users, user_count = counted(users)
     kept = ["user_id", "ep_fav", "topico_fav", "can_be_watched"]
+    if not user_count:
+        return users.select(*kept, F.lit(0).alias("cluster"))
     # The starting centres are drawn by position, so a layout that depends on the users alone makes reruns agree.
-    points, seen = measured(
-        _with_features(users)
+    points = materialize(
+        _with_features(users, user_count)
         .select(*kept, "features")
         .repartition(user_count // USERS_PER_TASK + 1, "user_id")
-        .sortWithinPartitions("user_id"),
-        kinds=F.approx_count_distinct(F.xxhash64("features"), 0.01),
+        .sortWithinPartitions("user_id")
     )
     # k-means can't place more centres than there are different points.
-    centres = min(segments, seen["kinds"])
+    centres = points.select("features").distinct().limit(segments).count()
     if centres < 2:
         return points.select(*kept, F.lit(0).alias("cluster"))
-    model = KMeans(k=centres, seed=SEED, maxIter=15, predictionCol="cluster").fit(points)
+    model = KMeans(k=centres, seed=SEED, tol=TOLERANCE, maxIter=2**31 - 1, predictionCol="cluster").fit(points)
     return model.transform(points).select(*kept, "cluster")
 
 
-def _with_features(users: DataFrame) -> DataFrame:
+def _with_features(users: DataFrame, user_count: int) -> DataFrame:
     """The records hold wild values, so measures are centred on their median, scaled by quartiles and clipped."""
-    inputs = {f"in_{name}": F.lower(F.trim(F.col(name).cast("string"))) for name in CATEGORIES}
+    measures = {}
     for name, quartiles in zip(MEASURES, users.approxQuantile(list(MEASURES), [0.25, 0.5, 0.75], 1e-4)):
         low, median, high = quartiles or (0, 0, 0)
         scaled = (F.coalesce(name, F.lit(median)) - median) / (high - low or 1)
-        inputs[f"in_{name}"] = F.greatest(F.least(scaled, F.lit(2.0)), F.lit(-2.0))
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(users.withColumns(inputs))
+        measures[f"scaled_{name}"] = F.greatest(F.least(scaled, F.lit(2.0)), F.lit(-2.0))
+    slots = {f"slot_{name}": slot for name, slot in _slots(users, user_count).items()}
+    indicators = [f"is_{name}" for name in CATEGORIES]
+    users = users.withColumns(measures | slots)
+    users = OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False).fit(users).transform(users)
+    assembler = VectorAssembler(inputCols=[*measures, *indicators], outputCol="features")
+    return assembler.transform(users).withMetadata("features", {})
+
+
+def _slots(users: DataFrame, user_count: int) -> dict[str, Column]:
+    """For each category the number of the user's value in it."""
+    values = {name: F.coalesce(F.lower(F.trim(F.col(name).cast("string"))), F.lit("")) for name in CATEGORIES}
+    common = dict(
+        users.select(*(value.alias(name) for name, value in values.items()))
+        .unpivot([], None, "category", "value")
+        .groupBy("category", "value")
+        .count()
+        .where(F.col("count") * OWN_SLOTS >= user_count)
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list(F.xxhash64("value"))))
+        .collect()
+    )
+    slots = {}
+    for name, value in values.items():
+        own, key = common.get(name, []), F.xxhash64(value)
+        place = F.array_position(F.from_json(F.lit(str(own)), "ARRAY<BIGINT>"), key)
+        slots[name] = F.coalesce(F.nullif(place, F.lit(0)), len(own) + 1 + F.pmod(key, F.lit(RARE_SLOTS)))
+    return slots

@@ -1,22 +1,24 @@
 """Communities by modularity: the Louvain method, with all nodes moving in parallel."""
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import broadcast_if_small, flagged, lookup
-from reelyard.operators.lineage import materialize, measured
+from reelyard.operators.lineage import materialize, measured, stored
 
-LEVELS = 2
-SWEEPS = 4
+# Modularity, which is at most 1, has stopped rising when a sweep adds less than this.
+TOLERANCE = 1e-3
 
 
-def find_communities(edges: DataFrame, levels: int = LEVELS, sweeps: int = SWEEPS) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """A community `label`, the id of a node, for each `node` with an edge (src, dst) to another, in either direction.
 
-    Each level moves nodes between communities for some sweeps, then shrinks every community to one node. Nodes only
-    ever join a neighbour's community, so none spans unconnected nodes. The outcome depends on the edges alone.
+    Each level moves nodes between communities for as long as modularity rises, then shrinks every community to one
+    node. The last level is the one that brings no rise. Nodes only ever join a neighbour's community, so none spans
+    unconnected nodes. The outcome depends on the edges alone.
     """
     ties = (
         edges.where("src != dst")
@@ -25,43 +27,47 @@ def find_communities(edges: DataFrame, levels: int = LEVELS, sweeps: int = SWEEP
         .selectExpr("src", "dst", "1L AS weight")
     )
     labels = None
-    for _ in range(levels):
-        ties = materialize(ties)
-        moved, nodes = _move_nodes(ties, sweeps)
+    while True:
+        ties = stored(ties)
+        moved, nodes, rise = _move_nodes(ties, tolerance)
         for_join = broadcast_if_small(moved, nodes)
         if labels is None:
             labels = moved
         else:
             labels = labels.join(for_join.toDF("label", "merged"), "label").selectExpr("node", "merged AS label")
+        if rise < tolerance:
+            return labels
         ties = (
             ties.join(for_join.toDF("src", "src_label"), "src")
             .join(for_join.toDF("dst", "dst_label"), "dst")
             .groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
-    return labels
 
 
-def _move_nodes(ties: DataFrame, sweeps: int) -> tuple[DataFrame, int]:
-    """Let every node join the neighbouring community that raises modularity most. Returns the labels and their count.
+def _move_nodes(ties: DataFrame, tolerance: float) -> tuple[DataFrame, int, float]:
+    """Let every node join the neighbouring community that raises modularity most, sweep after sweep.
 
-    Two rules keep nodes that move at once from chasing each other: they only move to a community of greater volume,
-    and a lone node stays where it is if another has chosen to join it.
+    Returns the best labels seen, their count, and how much they raise modularity. Two rules keep nodes that move at
+    once from chasing each other: they only move to a community of greater volume, and a lone node stays where it is if
+    another has chosen to join it.
     """
     state, seen = measured(
         ties.groupBy("src").agg(F.col("src").alias("label"), F.sum("weight").alias("degree")),
         nodes=F.count("*"),
         degrees=F.sum("degree"),
     )
-    per_node = partial(broadcast_if_small, row_count=seen["nodes"])
+    per_node, degrees = partial(broadcast_if_small, row_count=seen["nodes"]), seen["degrees"] or 1
     ties = ties.where("src != dst")
     stays = F.col("label") == F.col("own")
     others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others_volume / (seen["degrees"] or 1))
-    for sweep in range(1, sweeps + 1):
+    gain = F.col("pull") - F.col("degree") * (others_volume / degrees)
+    choice = F.max(F.struct(gain, stays, "label"))["label"]
+    modularities = []
+    for sweep in count(1):
         volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
         state = materialize(lookup(state, per_node(volumes), "label").select("src", "label", "degree", "volume"))
-        choices = materialize(
+        choices, totals = measured(
             ties.join(per_node(state).toDF("dst", "label", "degree", "volume"), "dst")
             .select("src", "label", "volume", "weight")
             .unionByName(state.selectExpr("src", "label", "volume", "0L AS weight"))
@@ -70,11 +76,19 @@ def _move_nodes(ties: DataFrame, sweeps: int) -> tuple[DataFrame, int]:
             .join(per_node(state).toDF("src", "own", "degree", "own_volume"), "src")
             .where("volume > own_volume OR (volume = own_volume AND label >= own)")
             .groupBy("src", "own", "degree", F.expr("degree = own_volume AS alone"))
-            .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label")),
+            .agg(choice.alias("label"), F.max(F.when(stays, gain)).alias("held")),
             sweep,
+            # Added as decimals, so that the order of adding can't decide when to stop.
+            held=F.sum(F.col("held").cast("decimal(28,6)")),
         )
+        # What the nodes gain by being where they are adds up to the modularity, but for a constant of this level.
+        modularity = float(totals["held"] or 0) / degrees
+        if not modularities or modularity > modularities[-1]:
+            best = state
+        modularities.append(modularity)
+        if sweep > 1 and modularity < modularities[-2] + tolerance:
+            return best.selectExpr("src AS node", "label"), seen["nodes"], max(modularities) - modularities[0]
         joined = choices.where(~stays).selectExpr("label AS own").distinct()
         state = flagged(choices, per_node(joined), "chosen").selectExpr(
             "src", "if(alone AND chosen, own, label) AS label", "degree"
         )
-    return materialize(state.selectExpr("src AS node", "label")), seen["nodes"]

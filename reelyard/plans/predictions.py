@@ -46,14 +46,17 @@ def estimate_missing_viewers(spark: SparkSession, input_dir: str, hold_out_every
     return audience.estimate_viewers(open_graph(spark, input_dir).episodes, held_out)
 
 
-def predict_friendships(spark: SparkSession, input_dir: str, k: int = 4, hold_out_every: int = 5) -> DataFrame:
+def predict_friendships(
+    spark: SparkSession, input_dir: str, k: int = 4, hold_out_every: int = 5, training_users: int = 200_000
+) -> DataFrame:
     """Learn from profiles and friendships whom each user is likely to befriend.
 
     Friendships whose two ids add up to a multiple of `hold_out_every` are hidden, as a test; 0 hides none.
+    The classifier is fitted on the candidates of about `training_users` users at most, and applied to all.
     """
     graph = open_graph(spark, input_dir)
     known = friend_edges(graph).where(~_is_multiple(F.col("src") + F.col("dst"), hold_out_every))
-    return friendships.predict_friendships(graph.users, known, k)
+    return friendships.predict_friendships(graph.users, known, k, training_users)
 
 
 def viewer_segments(spark: SparkSession, input_dir: str, segment_count: int = 8) -> DataFrame:

@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import islice
 
 import numpy
 import pytest
 
 from reelyard.definitions import with_terms
+from reelyard.learning.friendships import predict_friendships
 from reelyard.plans import predictions
 from tests.support.tables import bag, database, write_tables
 
@@ -74,6 +76,30 @@ def test_recommended_products_beat_the_most_popular_ones(spark, sample_dir):
     assert hits(lists) >= 1.5 * hits(baseline)
 
 
+def test_a_co_purchase_counts_however_far_apart_the_two_were(spark, odd_rows, tmp_path):
+    histories = {1: [1], **{who: [1, *range(10, 30), 2] for who in range(2, 22)}}
+    histories |= {who: range(10, 30) for who in range(22, 40)}
+    lines = [
+        (1, 100 * nth + who, product, 1, date(2022 + nth // 12, 1 + nth % 12, 1), who)
+        for who, products in histories.items()
+        for nth, product in enumerate(products)
+    ]
+    folder = write_tables(tmp_path, **odd_rows | {"store_orderlines": lines})
+    assert lists_by_first_column(predictions.recommend_products(spark, folder))[1][0] == 2
+
+
+def test_a_sale_of_twenty_months_ago_affects_both_forecasts(spark, odd_rows, tmp_path):
+    def forecasts(key):
+        day, nothing = date(2022, 10, 1), Decimal("0.00")
+        old = {"store_orderlines": (1, 1, key, 9, day, key), "store_orders": (1, day, key, nothing, nothing, nothing)}
+        folder = write_tables(tmp_path / str(key), **odd_rows | {name: [*odd_rows[name], old[name]] for name in old})
+        demand = predictions.forecast_product_demand(spark, folder).where("prod_id = 1").first()
+        repeat = predictions.predict_repeat_purchase(spark, folder).where("customerid = 1").first()
+        return demand.forecast_units, repeat.probability
+
+    assert all(own != of_another for own, of_another in zip(forecasts(1), forecasts(2)))
+
+
 def test_a_customer_who_owns_nearly_everything_is_offered_all_the_rest(spark, odd_rows, tmp_path):
     products = odd_rows["store_products"]
     lines = [(n, 1, product[0], 1, date(2024, 1, 1), 1) for n, product in enumerate(products[:-3])]
@@ -136,6 +162,15 @@ def test_hidden_friendships_are_found_again(spark, sample_dir):
     assert all(len(others) <= 4 and user not in others for user, others in lists.items())
     assert suggested.isdisjoint(set(pairs) - hidden)
     assert len(suggested & hidden) >= 0.07 * len(hidden)
+    assert suggested & {(other, user) for user, other in set(pairs) - hidden}
+
+
+def test_a_user_who_names_and_is_named_by_everyone_does_not_pair_them_all(spark):
+    profile = ("'N' AS nationality", "30 AS age", "1 AS topico_fav", "1 AS ep_fav")
+    users = spark.range(30_000).selectExpr("id AS user_id", *profile)
+    edges = spark.range(2, 30_000).selectExpr("stack(3, id, 0L, 0L, id, id, id - 1) AS (src, dst)")
+    lists = lists_by_first_column(predict_friendships(users, edges, training_users=2000))
+    assert {len(others) for user, others in lists.items() if user} == {4} and lists[0] == [1]
 
 
 def test_hidden_friendships_do_not_affect_the_suggestions(spark, odd_rows, odd_dir, tmp_path):
@@ -174,3 +209,9 @@ def test_there_are_no_more_segments_than_kinds_of_viewer(spark, tmp_path, nation
     folder = write_tables(tmp_path, user_rows=[(n, str(n), name) for n, name in enumerate(nationalities)])
     segments = [row.segment for row in predictions.viewer_segments(spark, folder).collect()]
     assert sorted(Counter(segments).values()) == sorted(Counter(nationalities).values())
+
+
+def test_viewers_who_differ_only_in_their_topic_are_told_apart(spark, tmp_path):
+    users = [(n, str(n), *[None] * 9, str(n % 100)) for n in range(200)]
+    rows = predictions.viewer_segments(spark, write_tables(tmp_path, user_rows=users), segment_count=200).collect()
+    assert {row.segment_size for row in rows} == {2}
