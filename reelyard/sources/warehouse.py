@@ -3,6 +3,9 @@
 A job writes its rows to new folders, ``<table>/commit=<id>``, and then publishes one small manifest that lists the
 folders that make up each table. Readers follow the newest manifest, so a job that stops early leaves no trace in
 what they see. Nothing is ever overwritten or deleted. One job at a time may write to a warehouse.
+
+A change writes only its own rows. Once a table has many folders, a change also merges the newest ones, as far back as
+they are of a size with it. So a table has few folders, and each row is rewritten a logarithmic number of times.
 """
 
 import json
@@ -13,18 +16,20 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.operators.concurrency import concurrently
+from reelyard.operators.joins import lookup
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.sources.files import Folder
 
 MANIFESTS = "_manifests"
 
-# A table that has taken this many upserts is rewritten whole, which bounds the superseded rows that a read skips.
-MAX_UPSERTS = 16
+# From this many folders on, a change merges those that have at most MERGE_RATIO times the rows of all newer ones.
+MERGE_FROM = 16
+MERGE_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Table:
 
 Changes = Mapping[Table, DataFrame]
 
-# What a manifest says about a table: its schema, key, commits and number of upserts.
+# What a manifest says about a table: its schema, its key, and its commits, each with an id, a number of rows and
+# whether it supersedes rows of earlier ones.
 Entry = dict[str, Any]
 
 
@@ -62,23 +68,14 @@ class Warehouse:
         return sorted(self._tables)
 
     def read(self, table: Table | str, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows of a stored table, or just those with a key that occurs in `keys_of`.
+        """The current rows of a stored table, or just those whose key, or the part of it in `keys_of`, occurs there.
 
         Looking up the keys of a small batch scans the table but doesn't shuffle it.
         """
         name = table if isinstance(table, str) else table.name
         if name not in self._tables:
             raise LookupError(f"{self.path} has no table {name!r}; it has {self.table_names}")
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add("commit", "string")).option("basePath", f"{self.path}/{name}")
-        rows = reader.parquet(*(f"{self.path}/{name}/commit={commit}" for commit in entry["commits"]))
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*entry["key"]).distinct(), entry["key"], "left_semi")
-        if entry["upserts"]:
-            rows = top_k_per_group(rows, entry["key"], [F.desc("commit")], 1, "_age")
-        return rows.select(*columns)
+        return self._current(name, self._tables[name]["commits"], keys_of)
 
     def with_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows together with the same columns of the stored table, if there is one."""
@@ -110,7 +107,8 @@ class Warehouse:
         rerun what it has already done.
         """
         commit = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        kinds = ((self._append, append), (self._insert, insert), (self._upsert, upsert), (self._write, replace))
+        superseding = partial(self._add, supersedes=True)
+        kinds = ((self._add, append), (self._insert, insert), (superseding, upsert), (self._write, replace))
         writes = {
             table: partial(write, table, rows, commit)
             for write, changes in kinds
@@ -124,30 +122,56 @@ class Warehouse:
         self._manifests.publish(_manifest_name(self.version + 1), json.dumps(manifest).encode())
         self.version, self._tables, self.marks = self.version + 1, manifest["tables"], manifest["marks"]
 
-    def _write(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+    def _current(self, name: str, commits: list[dict], keys_of: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key in these commits. Only those from the first that supersedes any are sorted."""
+        entry = self._tables[name]
+        key, columns = entry["key"], StructType.fromJson(entry["schema"]).fieldNames()
+
+        def scan(some: list[dict]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("commit", "string"))
+            folders = (f"{self.path}/{name}/commit={commit['id']}" for commit in some)
+            rows = reader.option("basePath", f"{self.path}/{name}").parquet(*folders)
+            if keys_of is None:
+                return rows
+            wanted = [column for column in key if column in keys_of.columns]
+            return lookup(rows, keys_of.select(*wanted).distinct(), wanted, "left_semi")
+
+        settled = next((at for at, commit in enumerate(commits) if at and commit["supersedes"]), None)
+        rows = scan(commits[:settled]).select(*columns)
+        if settled:
+            changes = scan(commits[settled:])
+            newest = top_k_per_group(changes, key, [F.desc("commit")], 1, "_age").select(*columns)
+            rows = newest.unionByName(rows.join(changes, key, "left_anti"))
+        return rows
+
+    def _write(self, table: Table, rows: DataFrame, commit: str, supersedes: bool = False) -> Entry:
         if table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(list(table.partition_by)).parquet(f"{self.path}/{table.name}/commit={commit}")
-        return {"schema": rows.schema.jsonValue(), "key": list(table.key), "commits": [commit], "upserts": 0}
+        seen = Observation()
+        writer = rows.observe(seen, F.count("*").alias("rows")).write.partitionBy(list(table.partition_by))
+        writer.parquet(f"{self.path}/{table.name}/commit={commit}")
+        written = {"id": commit, "rows": seen.get["rows"], "supersedes": supersedes}
+        return {"schema": rows.schema.jsonValue(), "key": list(table.key), "commits": [written]}
 
-    def _append(self, table: Table, rows: DataFrame, commit: str) -> Entry:
+    def _add(self, table: Table, rows: DataFrame, commit: str, supersedes: bool = False) -> Entry:
         if table not in self:
             return self._write(table, rows, commit)
         stored = self._tables[table.name]
-        self._write(table, _in_stored_shape(table, rows, stored), commit)
-        return stored | {"commits": [*stored["commits"], commit]}
+        (written,) = self._write(table, _in_stored_shape(table, rows, stored), commit, supersedes)["commits"]
+        return stored | {"commits": self._merged(table, [*stored["commits"], written])} if written["rows"] else stored
 
     def _insert(self, table: Table, rows: DataFrame, commit: str) -> Entry:
-        return self._append(table, self.unstored(table, rows), commit)
-
-    def _upsert(self, table: Table, rows: DataFrame, commit: str) -> Entry:
-        if table not in self:
-            return self._write(table, rows, commit)
-        stored = self._tables[table.name]
-        if stored["upserts"] < MAX_UPSERTS:
-            return self._append(table, rows, commit) | {"upserts": stored["upserts"] + 1}
-        untouched = self.read(table).join(rows, list(table.key), "left_anti")
-        return self._write(table, _in_stored_shape(table, rows.unionByName(untouched), stored), commit)
+        return self._add(table, self.unstored(table, rows), commit)
+
+    def _merged(self, table: Table, commits: list[dict]) -> list[dict]:
+        older, newer = commits[:-1], commits[-1:]
+        while older and older[-1]["rows"] <= MERGE_RATIO * sum(commit["rows"] for commit in newer):
+            newer.insert(0, older.pop())
+        if len(commits) < MERGE_FROM or len(newer) == 1:
+            return commits
+        rows = self._current(table.name, newer).hint("rebalance")
+        supersedes = any(commit["supersedes"] for commit in newer)
+        return older + self._write(table, rows, f"{newer[-1]['id']}-merged", supersedes)["commits"]
 
     def _newest_version(self) -> int:
         """Versions count up from 1 without gaps, so the newest is found without listing them all."""

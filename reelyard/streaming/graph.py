@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.graph.model import RecordGraph, characters_of, first_cast_records, friendships_among
-from reelyard.operators.joins import lookup, union_all
-from reelyard.operators.lineage import materialize
+from reelyard.operators.joins import broadcast_if_small, flagged, union_all
+from reelyard.operators.lineage import counted, materialize
 from reelyard.sources.folders import Tables
 from reelyard.sources.warehouse import Table, Warehouse
 from reelyard.streaming.runner import added_to_stored, run_stream
@@ -25,8 +25,7 @@ def track_characters(
     def changes_of(first_records: DataFrame) -> dict:
         changed = current = materialize(first_records.join(episode_ids, "episode_id", "left_semi"))
         if LIVE_APPEARANCES in warehouse:
-            names = changed.select("character_name").distinct()
-            of_same_characters = lookup(warehouse.read(LIVE_APPEARANCES), names, "character_name", "left_semi")
+            of_same_characters = warehouse.read(LIVE_APPEARANCES, keys_of=changed.select("character_name"))
             current = changed.unionByName(of_same_characters.join(changed, list(LIVE_APPEARANCES.key), "left_anti"))
         return {"upsert": {LIVE_APPEARANCES: changed, LIVE_CHARACTERS: characters_of(current)}}
 
@@ -41,11 +40,11 @@ def track_friends_of_friends(
     user_ids = materialize(RecordGraph(tables).user_ids)
 
     def changes_of(records: DataFrame) -> dict:
-        new = materialize(friendships_among(records, user_ids).select(*LIVE_FRIENDSHIPS.key))
+        new, new_count = counted(friendships_among(records, user_ids).select(*LIVE_FRIENDSHIPS.key))
         steps = [(new, new)]
         if LIVE_FRIENDSHIPS in warehouse:
-            new = materialize(new.join(warehouse.read(LIVE_FRIENDSHIPS, keys_of=new), new.columns, "left_anti"))
-            old = warehouse.read(LIVE_FRIENDSHIPS)
+            old = materialize(_touching(warehouse.read(LIVE_FRIENDSHIPS), new, new_count))
+            new = materialize(new.join(old, new.columns, "left_anti"))
             steps = [(new, old.unionByName(new)), (old, new)]
         added = (
             union_all(first.toDF("user_id", "via").join(then.toDF("via", "reached_id"), "via") for first, then in steps)
@@ -60,3 +59,15 @@ def track_friends_of_friends(
 
     run_stream(friendship_rows, warehouse, TWO_STEP_TRAILS.name, changes_of, every=every)
     return warehouse.read(TWO_STEP_TRAILS)
+
+
+def _touching(stored: DataFrame, batch: DataFrame, batch_count: int) -> DataFrame:
+    """In one scan, the stored friendships that repeat, lead into or lead on from one of the batch."""
+    wanted = {
+        "repeats": batch,
+        "leads_in": batch.selectExpr("user_id AS friend_id").distinct(),
+        "leads_on": batch.selectExpr("friend_id AS user_id").distinct(),
+    }
+    for name, keys in wanted.items():
+        stored = flagged(stored, broadcast_if_small(keys, batch_count), name)
+    return stored.where(" OR ".join(wanted)).select(*batch.columns)

@@ -89,16 +89,20 @@ def raise_stock_alerts(
 ) -> DataFrame:
     """Alert on the request that first makes a product 'low', and on the one that first makes it 'oversold'.
 
-    Every valid request takes its stock unchecked. Batches must ascend in `request_seq`.
+    Every valid request takes its stock unchecked, and only the stock of products that were asked for is stored.
+    Batches must ascend in `request_seq`.
     """
 
     def changes_of(batch: DataFrame) -> dict:
         lines = materialize(lines_of(_checked(batch, tables), VALID).select("request_seq", "prod_id", "quantity"))
-        before = warehouse.read(STOCK_UNDER_DEMAND) if STOCK_UNDER_DEMAND in warehouse else tables["store_inventory"]
-        after = materialize(take_stock(before, lines))
+        before = tables["store_inventory"]
+        if STOCK_UNDER_DEMAND in warehouse:
+            changed = materialize(warehouse.read(STOCK_UNDER_DEMAND, keys_of=lines))
+            before = before.join(changed, "prod_id", "left_anti").unionByName(changed)
+        after = materialize(take_stock(before, lines, only_sold=True))
         return {
             "append": {STOCK_ALERTS: _alerts(lines, after)},
-            "replace": {STOCK_UNDER_DEMAND: after.drop("units_taken")},
+            "upsert": {STOCK_UNDER_DEMAND: after.drop("units_taken")},
         }
 
     run_stream(requests.dropDuplicates(["request_seq"]), warehouse, STOCK_ALERTS.name, changes_of, every=every)

@@ -3,7 +3,7 @@ import pytest
 from reelyard.sources import warehouse as warehouse_module
 from reelyard.sources.warehouse import Table, Warehouse
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import bag, frame
+from tests.support.tables import bag, frame, rows_written_last
 
 PRICES = Table("prices", key=("shelf", "item"), partition_by=("shelf",))
 NOTES = Table("notes")
@@ -29,7 +29,7 @@ def test_each_kind_of_change(spark, tmp_path, prices):
 
 
 def test_a_table_is_compacted_after_many_upserts(spark, tmp_path, prices, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MERGE_FROM", 4)
     warehouse = Warehouse(spark, tmp_path)
     for n in range(4):
         warehouse.commit(upsert={PRICES: prices((1, "a", n), (n, "b", n))})
@@ -37,6 +37,21 @@ def test_a_table_is_compacted_after_many_upserts(spark, tmp_path, prices, monkey
     assert len({path.split("/shelf=")[0] for path in warehouse.read(PRICES).inputFiles()}) == 1
 
 
+def test_small_changes_leave_a_large_table_where_it_is(spark, tmp_path, prices, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MERGE_FROM", 3)
+    warehouse, untouched = Warehouse(spark, tmp_path), [(2, str(n), n) for n in range(100)]
+    warehouse.commit(append={PRICES: prices((1, "a", 0), *untouched)})
+    first_files = set(warehouse.read(PRICES).inputFiles())
+    for n in range(1, 5):
+        warehouse.commit(upsert={PRICES: prices((1, "a", n))})
+        assert rows_written_last(tmp_path, "prices") == 1
+    warehouse.commit(append={PRICES: prices()})
+    files = set(warehouse.read(PRICES).inputFiles())
+    assert first_files < files and len(files - first_files) == 1
+    assert bag(warehouse.read(PRICES)) == bag([(1, "a", 4), *untouched])
+    assert bag(warehouse.read(PRICES, keys_of=prices((1,)).select("shelf"))) == bag([(1, "a", 4)])
+
+
 def test_a_stopped_commit_changes_no_table_and_sets_no_mark(spark, tmp_path, prices):
     Warehouse(spark, tmp_path).commit(append={PRICES: prices((1, "a", 10))})
     with stopped_at_commit():

@@ -2,6 +2,8 @@
 
 import inspect
 import random
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -10,7 +12,7 @@ from reelyard.definitions import definitions, with_terms
 from reelyard.plans import streams
 from reelyard.sources.warehouse import Warehouse
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import assert_matches_sql, write_table
+from tests.support.tables import assert_matches_sql, rows_written_last, write_table, write_tables
 
 # For each job: the tables that it follows, and whether their rows must first arrive in order.
 CASES = {
@@ -57,6 +59,34 @@ def test_cuts_and_stops_do_not_change_the_result(spark, odd_rows, odd_dir, tmp_p
         assert_matches_sql(Warehouse(spark, tmp_path / "out").read("inventory"), odd_dir, inventory)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "row_of"),
+    [
+        ("stream_purchases", "inventory", lambda n: (n, datetime(2024, 7, 15), 1, [n], [1])),
+        ("stream_stock_alerts", "stock_under_demand", lambda n: (n, datetime(2024, 7, 15), 1, [n], [1])),
+        ("stream_monthly_sales", "monthly_sales", lambda n: (1, n, n, 1, date(2024, n, 1), 1)),
+        ("stream_order_completion", "order_completion", lambda n: (1, n, n, 1, date(2024, n, 1), 1)),
+        ("stream_character_upserts", "live_characters", lambda n: (n, "1", f"role {n}", "actor")),
+        ("stream_friends_of_friends", "two_step_trails", lambda n: (n, str(n - 1), str(n))),
+    ],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, tmp_path, name, table, row_of):
+    standing = write_tables(
+        tmp_path / "in",
+        store_customers=[(1, 30)],
+        store_products=[(n, 1, "t", "a", Decimal("1.00")) for n in range(10)],
+        store_inventory=[(n, 50, 0) for n in range(10)],
+        episode_rows=[(1, "1")],
+        user_rows=[(n, str(n)) for n in range(10)],
+    )
+    for source in CASES[name][0]:
+        (tmp_path / "inbox" / source).mkdir(parents=True)
+    for number, delivery in enumerate([range(1, 9), [9]]):
+        write_table(tmp_path / "inbox" / source / f"{number}.parquet", source, list(map(row_of, delivery)))
+        job_on(spark, name, standing, tmp_path)()
+    assert rows_written_last(tmp_path / "out", table) == 1
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_a_stream_on_which_nothing_has_arrived(spark, odd_dir, tmp_path, name):
     for table in CASES[name][0]:
