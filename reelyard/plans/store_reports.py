@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.plans.folders import open_tables
+from reelyard.plans.folders import open_output, open_tables
 from reelyard.plans.purchases import DEFAULT_RUN_DAY
-from reelyard.store import audiences, cohorts, history
+from reelyard.sources.warehouse import Table
+from reelyard.store import audiences, backtest, baskets, cohorts, history
+
+BACKTEST_REORDERS = Table("backtest_reorders", key=("date_reordered", "prod_id"))
 
 
 def discount_products(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,6 +81,23 @@ def approx_spend_thresholds(spark: SparkSession, input_dir: str) -> DataFrame:
     return audiences.spend_thresholds(tables["store_customers"], tables["store_orders"])
 
 
+def products_bought_together(spark: SparkSession, input_dir: str, k: int = 5, least_orders: int = 2) -> DataFrame:
+    """Find for every product the five most closely tied to it by shared orders, as candidates for its related one."""
+    tables = open_tables(spark, input_dir)
+    return baskets.bought_together(tables["store_orderlines"], tables["store_products"], k, least_orders)
+
+
+def backtest_reorder_rule(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the order history against the inventory with monthly reorders, to see what sales the rule would lose.
+
+    The replay's reorders get a table of their own; the store's inventory and reorders stay as they are.
+    """
+    tables = open_tables(spark, input_dir)
+    months, reorders = backtest.replay(tables["store_orderlines"], tables["store_inventory"])
+    open_output(spark, output_dir).commit(replace={BACKTEST_REORDERS: reorders})
+    return months
+
+
 def _customer_history(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     tables = open_tables(spark, input_dir)
     return tables["store_customers"], tables["store_orders"], tables["store_orderlines"]

@@ -7,6 +7,7 @@ from reelyard.plans import purchases, store_reports
 from reelyard.sources.folders import ParquetFolder
 from reelyard.sources.schemas import SCHEMAS
 from reelyard.sources.warehouse import Warehouse
+from reelyard.store.baskets import bought_together
 from reelyard.store.history import reprice_orders
 from reelyard.store.replenishment import reorder_plan
 from tests.support.tables import assert_matches_sql, bag, database, frame, write_tables
@@ -73,3 +74,16 @@ def test_spend_percentiles_are_real_spends_near_the_right_rank(spark, request, t
         assert size == len(spends[group])
         positions = [position for position, value in enumerate(spends[group], 1) if value == spend]
         assert min(abs(position - size * percentile / 100) for position in positions) <= 1 + size / 1000
+
+
+@pytest.mark.parametrize("crowd", [0, 4])
+def test_going_around_large_baskets_changes_nothing(spark, odd_dir, crowd):
+    tables = ParquetFolder(spark, odd_dir)
+    result = bought_together(tables["store_orderlines"], tables["store_products"], crowd=crowd)
+    assert_matches_sql(result, odd_dir, definitions()["products_bought_together"])
+
+
+def test_two_orders_of_everything_are_not_paired_out(spark):
+    products = spark.range(50_000).toDF("prod_id")
+    result = bought_together(products.selectExpr("prod_id", "explode(array(1L, 2L)) AS orderid"), products, k=1)
+    assert bag(result.groupBy("other_id", "shared_orders").count()) == bag([(0, 2, 49_999), (1, 2, 1)])
