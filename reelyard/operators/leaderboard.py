@@ -1,4 +1,10 @@
-"""Who stood among the top k of a changing ranking, worked out for all moments at once."""
+"""Who stood among the top k of a changing ranking, worked out for all moments at once.
+
+An `opening` is (member, score). `changes` are (moment, member, delta), with one row per moment and member and moments
+from 1. Higher scores lead, then smaller members. A member without an opening score joins with their first change.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,54 +14,75 @@ from reelyard.operators.lineage import materialize, measured
 from reelyard.operators.ranking import running_totals
 
 
-def leaders_before_change(opening: DataFrame, changes: DataFrame, k: int) -> DataFrame:
-    """The (moment, member) of the changes whose member was among the top `k` just before that moment.
-
-    `opening` is (member, score). `changes` is (moment, member, delta), with one row per moment and member and
-    moments from 1. Higher scores lead, then smaller members. A member without an opening score joins the ranking
-    with their first change.
+@dataclass(frozen=True)
+class Standings:
+    """What the ranges of the scores settle: some members are `always` among the top k, and most never.
 
-    Most members are settled by the range that their score stays in: they are never among the top `k`, or always.
-    Only the others' changes are followed through time.
+    Only the `contested` members, who compete for the other `places`, have to be followed through time. If there are
+    none, that is None.
     """
-    steps, span = measured(
-        opening.selectExpr("0L AS moment", "member", "score AS delta").unionByName(changes),
-        last_moment=F.max("moment"),
-    )
-    ranges = materialize(_score_ranges(steps))
-    last_safe, by_highest = concurrently(
-        steps.sparkSession,
-        ranges.where("opens").orderBy(F.desc("lowest"), "member").offset(k - 1).first,
-        lambda: ranges.orderBy(F.desc("highest"), "member").take(k + 1),
-    )
-    # Whoever, at their lowest, is ahead of the best outsider at its highest can be passed by fewer than k others.
-    outsiders = [(-row.highest, row.member) for row in by_highest[k:]]
-    sure = [row for row in by_highest[:k] if row.opens and all((-row.lowest, row.member) < key for key in outsiders)]
-    last_sure = max(sure, key=lambda row: (-row.lowest, row.member), default=None)
-    always = F.col("opens") & _not_behind("lowest", last_sure) if last_sure else F.lit(False)
-    ever = _not_behind("highest", last_safe) if last_safe else F.lit(True)
-
-    leaders = steps.where("moment > 0").join(ranges.where(always), "member", "left_semi").select("moment", "member")
-    if len(sure) == min(k, len(by_highest)):
-        return leaders
-    contested = steps.join(ranges.where(ever & ~always), "member", "left_semi")
-    history = running_totals(contested, ["member"], ["moment"], after=F.col("delta"), nth=F.lit(1))
-    # A change takes the member off their old score and puts them on the new one.
-    moves = history.selectExpr(
-        "moment", "member", "explode(if(nth = 1, map(1, after), map(1, after, -1, after - delta))) AS (sign, score)"
-    )
-    ahead = _members_ahead(moves, (span["last_moment"] or 1).bit_length())
-    return leaders.unionByName(ahead.where(F.col("ahead") < k - len(sure)).drop("ahead"))
 
+    always: DataFrame
+    contested: DataFrame | None
+    places: int
+    last_moment: int
 
-def _score_ranges(steps: DataFrame) -> DataFrame:
-    """For each member, whether they have an opening score, and bounds that their score never leaves."""
-    opens = F.col("moment") == 0
-    return steps.groupBy("member").agg(
-        F.bool_or(opens).alias("opens"),
-        F.sum(F.when(opens | (F.col("delta") < 0), F.col("delta")).otherwise(0)).alias("lowest"),
-        F.sum(F.when(opens | (F.col("delta") > 0), F.col("delta")).otherwise(0)).alias("highest"),
-    )
+    @classmethod
+    def of(cls, opening: DataFrame, bounds: DataFrame, k: int) -> "Standings":
+        """Settle the members for any changes within the `bounds` (moment, member, least, greatest)."""
+        steps = bounds.selectExpr("moment", "member", "least(least, 0) AS down", "greatest(greatest, 0) AS up")
+        ranges, seen = measured(
+            steps.union(opening.selectExpr("0L", "member", "score", "score"))
+            .groupBy("member")
+            .agg(
+                (F.min("moment") == 0).alias("opens"),
+                F.max("moment").alias("last_moment"),
+                F.sum("down").alias("lowest"),
+                F.sum("up").alias("highest"),
+            ),
+            last_moment=F.max("last_moment"),
+        )
+        last_safe, by_highest = concurrently(
+            ranges.sparkSession,
+            ranges.where("opens").orderBy(F.desc("lowest"), "member").offset(k - 1).first,
+            lambda: ranges.orderBy(F.desc("highest"), "member").take(k + 1),
+        )
+        # Whoever, at their lowest, is ahead of the best outsider at its highest can be passed by fewer than k others.
+        outsiders = [(-row.highest, row.member) for row in by_highest[k:]]
+        sure = [row for row in by_highest[:k] if row.opens and all(_at_worst(row) < key for key in outsiders)]
+        always = F.col("opens") & _not_behind("lowest", max(sure, key=_at_worst)) if sure else F.lit(False)
+        ever = _not_behind("highest", last_safe) if last_safe else F.lit(True)
+        contested = ranges.where(ever & ~always).select("member") if len(sure) < min(k, len(by_highest)) else None
+        return cls(ranges.where(always).select("member"), contested, k - len(sure), seen["last_moment"] or 0)
+
+    def contested_leaders(self, opening: DataFrame, changes: DataFrame, after: int = 0) -> DataFrame:
+        """The (moment, member) of the changes later than `after` whose contested member held a place just before."""
+        steps = (
+            opening.selectExpr("0L AS moment", "member", "score AS delta")
+            .unionByName(changes)
+            .join(self.contested, "member", "left_semi")
+        )
+        if after:
+            since = F.greatest(F.col("moment") - after, F.lit(0)).alias("moment")
+            steps = steps.groupBy(since, "member").agg(F.sum("delta").alias("delta"))
+        history = running_totals(steps, ["member"], ["moment"], after=F.col("delta"), nth=F.lit(1))
+        # A change takes the member off their old score and puts them on the new one.
+        on_and_off = "explode(if(nth = 1, map(1, after), map(1, after, -1, after - delta))) AS (sign, score)"
+        moves = history.selectExpr("moment", "member", on_and_off)
+        ahead = _members_ahead(moves, max(self.last_moment - after, 1).bit_length())
+        return ahead.where(F.col("ahead") < self.places).select((F.col("moment") + after).alias("moment"), "member")
+
+
+def leaders_before_change(opening: DataFrame, changes: DataFrame, k: int) -> DataFrame:
+    """The (moment, member) of the changes whose member was among the top `k` just before that moment."""
+    changes = materialize(changes)
+    standings = Standings.of(opening, changes.selectExpr("*", "delta AS least", "delta AS greatest"), k)
+    leaders = changes.join(standings.always, "member", "left_semi").select("moment", "member")
+    return leaders if standings.contested is None else leaders.union(standings.contested_leaders(opening, changes))
+
+
+def _at_worst(row: Row) -> tuple:
+    return -row.lowest, row.member
 
 
 def _not_behind(bound: str, other: Row) -> Column:

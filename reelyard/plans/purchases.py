@@ -72,11 +72,14 @@ def replenish_inventory(
 def close_store_day(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_day: date = DEFAULT_RUN_DAY
 ) -> DataFrame:
-    """Book the day's purchases, replenish from the stock they leave, and sum up each product's day."""
+    """Book the day's purchases, replenish from the stock they leave, and sum up each product's day.
+
+    A day is closed once: a rerun returns the same summary, and requests that come later belong to another run day.
+    """
     ledger = _open_ledger(spark, input_dir, output_dir)
     _book(ledger, run_day)
-    plan = ledger.replenish(run_day)
-    return replenishment.day_summary(ledger.inventory(), ledger.lines_sold_on(run_day), plan)
+    ledger.replenish(run_day)
+    return ledger.summary_of(run_day)
 
 
 def validate_purchase_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -72,11 +72,11 @@ class Admission:
         )
 
 
-def take_stock(inventory: DataFrame, lines: DataFrame) -> DataFrame:
-    """The whole inventory after the lines were sold, with the `units_taken` of each product."""
+def take_stock(inventory: DataFrame, lines: DataFrame, only_sold: bool = False) -> DataFrame:
+    """The whole inventory after the lines were sold, or `only_sold` products, with the `units_taken` of each."""
     taken = lines.groupBy("prod_id").agg(F.sum("quantity").alias("units_taken"))
     return (
-        inventory.join(taken, "prod_id", "left")
+        inventory.join(taken, "prod_id", "inner" if only_sold else "left")
         .fillna({"units_taken": 0})
         .selectExpr(
             "prod_id", "units_taken", "quan_in_stock - units_taken AS quan_in_stock", "sales + units_taken AS sales"

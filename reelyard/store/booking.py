@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reelyard.functions.money import total_list_value
 from reelyard.operators.concurrency import concurrently
 from reelyard.operators.joins import flagged
-from reelyard.operators.lineage import materialize, measured
-from reelyard.operators.ranking import numbered
+from reelyard.operators.lineage import materialize
+from reelyard.operators.ranking import running_totals
 from reelyard.sources.folders import Tables
 from reelyard.store import cohorts, pricing
 from reelyard.store.admission import ACCEPTED, Admission
@@ -18,20 +18,24 @@ from reelyard.store.cohorts import BEST, FIRST, REGULAR, Policy
 from reelyard.store.validation import UNKNOWN_PRODUCT, VALID, check_requests, lines_of
 
 IGNORED = "ignored"
-LARGEST_ID = 2**63 - 1
 
 OUTCOME_COLUMNS = ("request_seq", "customerid", "status", "orderid", "tier", "netamount", "tax", "totalamount")
 
 
 @dataclass(frozen=True)
 class Store:
-    """The store's tables at one moment. The order lines are also the customers' purchase history."""
+    """The store's tables at one moment. The order lines are also the customers' purchase history.
+
+    Of that long history, accepting a request needs only the `buyers` and the greatest of the `order_ids`.
+    """
 
     customers: DataFrame
     products: DataFrame
     inventory: DataFrame
     orders: DataFrame
     order_lines: DataFrame
+    buyers: DataFrame
+    order_ids: DataFrame
 
     @classmethod
     def of(cls, tables: Tables) -> "Store":
@@ -41,6 +45,8 @@ class Store:
             tables["store_inventory"],
             tables["store_orders"],
             tables["store_orderlines"],
+            tables["store_orderlines"].select("customerid"),
+            tables["store_orders"].select("orderid"),
         )
 
 
@@ -115,33 +121,28 @@ def book(
 
 
 def accept(requests: DataFrame, store: Store, rules: Rules) -> DataFrame:
-    """Give each request its final status. Accepted ones get an `orderid`, keep their lines and may be `is_first`."""
-    (checked, batch), last_order = concurrently(
+    """Give each request its final status. Accepted ones keep their lines and may be `is_first`.
+
+    `turn` counts the accepted requests so far, so that their `orderid`s follow the last one without a gap.
+    """
+    checked, last_order = concurrently(
         requests.sparkSession,
-        lambda: measured(
-            check_requests(requests, store.customers, store.products),
-            first_seq=F.coalesce(F.min("request_seq"), F.lit(0)),
-            last_seq=F.coalesce(F.max("request_seq"), F.lit(0)),
-        ),
-        lambda: store.orders.agg(F.max("orderid")).first()[0] or 0,
+        lambda: materialize(check_requests(requests, store.customers, store.products)),
+        lambda: store.order_ids.agg(F.max("orderid")).first()[0] or 0,
     )
     decided = Admission(checked, store.inventory).requests() if rules.checks_stock else checked
     renamed = {VALID: ACCEPTED} | ({UNKNOWN_PRODUCT: IGNORED} if rules.ignores_unknown_products else {})
     decided = decided.replace(renamed, subset="status")
     is_accepted = F.col("status") == ACCEPTED
+    decided = running_totals(decided, [], ["request_seq"], turn=is_accepted.cast("int"))
 
     first_purchases = (
         decided.where(is_accepted)
         .groupBy("customerid")
         .agg(F.min("request_seq").alias("request_seq"))
-        .join(store.order_lines.select("customerid").distinct(), "customerid", "left_anti")
+        .join(store.buyers.distinct(), "customerid", "left_anti")
         .select("request_seq")
     )
-    # Order ids may have gaps, so they can follow request_seq without a sort, as long as they fit in 64 bits.
-    if max(last_order, 0) + batch["last_seq"] - batch["first_seq"] < LARGEST_ID:
-        decided = decided.withColumn("turn", F.col("request_seq") - batch["first_seq"] + 1)
-    else:
-        decided = numbered(decided, ["request_seq"], "turn")
     return flagged(decided, first_purchases, "is_first").withColumns(
         {"orderid": F.when(is_accepted, F.col("turn") + last_order), "lines": F.when(is_accepted, F.col("lines"))}
     )

@@ -12,6 +12,7 @@ from reelyard.sources.warehouse import Table, Warehouse
 from reelyard.store import booking, replenishment
 from reelyard.store.admission import ACCEPTED, take_stock
 from reelyard.store.booking import CURRENT_RULES, IGNORED, OUTCOME_COLUMNS, Rules, Store
+from reelyard.store.cohorts import FIRST
 from reelyard.store.validation import REQUEST_COLUMNS, lines_of
 
 REQUEST_OUTCOMES = Table("request_outcomes", key=("request_seq",))
@@ -20,9 +21,16 @@ ORDERS = Table("orders", key=("orderid",))
 OVERFLOWED_ORDERS = Table("overflowed_orders", key=("orderid",))
 ORDER_LINES = Table("order_lines", key=("orderid", "orderlineid"))
 CUSTOMER_HISTORY = Table("customer_history")
+BUYERS = Table("new_buyers", key=("customerid",))
+LAST_ORDERS = Table("last_order_of_each_batch", key=("orderid",))
 INVENTORY = Table("inventory", key=("prod_id",))
 REORDERS = Table("reorders", key=("date_reordered", "prod_id"))
 INVENTORY_WITHOUT_RATIO = Table("inventory_without_ratio", key=("prod_id",))
+DAY_SUMMARIES = Table("day_summaries", key=("run_day", "prod_id"))
+
+
+class DayClosedError(ValueError):
+    """New requests came for a run day whose stock has been replenished, which must not serve that same day."""
 
 
 class Ledger:
@@ -32,9 +40,10 @@ class Ledger:
         self.opening = opening
         self.warehouse = warehouse
 
-    def inventory(self) -> DataFrame:
+    def inventory(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current inventory, or at least its rows for the products in `keys_of`."""
         if INVENTORY in self.warehouse:
-            return self.warehouse.read(INVENTORY)
+            return self.warehouse.read(INVENTORY, keys_of)
         return self.opening["store_inventory"].selectExpr(
             "prod_id", "bigint(quan_in_stock) AS quan_in_stock", "bigint(sales) AS sales"
         )
@@ -46,6 +55,8 @@ class Ledger:
             inventory=self.inventory(),
             orders=self.warehouse.with_stored(ORDERS, self.opening["store_orders"]),
             order_lines=self.warehouse.with_stored(ORDER_LINES, self.opening["store_orderlines"]),
+            buyers=self.warehouse.with_stored(BUYERS, self.opening["store_orderlines"].select("customerid")),
+            order_ids=self.warehouse.with_stored(LAST_ORDERS, self.opening["store_orders"].select("orderid")),
         )
 
     def book(
@@ -58,8 +69,12 @@ class Ledger:
         """Book the requests that have no stored outcome yet, and return the outcomes of all that were given.
 
         `price` is `booking.book` or one of its kind. Orders, lines, history, stock and outcomes go into one commit,
-        so a request takes effect everywhere or nowhere, and never twice.
+        so a request takes effect everywhere or nowhere, and never twice. New requests for a day that was replenished
+        raise `DayClosedError`.
         """
+        closed = _closing_mark(run_day) in self.warehouse.marks
+        if closed and not self.warehouse.unstored(REQUEST_OUTCOMES, requests).isEmpty():
+            raise DayClosedError(f"{run_day} is closed; book the new requests on a later run day")
         if REQUEST_OUTCOMES not in self.warehouse:
             return self._commit(price(requests, self.store()), run_day, rules)
         earlier = materialize(self.warehouse.read(REQUEST_OUTCOMES, keys_of=requests))
@@ -67,21 +82,25 @@ class Ledger:
         return earlier.unionByName(self._commit(price(fresh, self.store()), run_day, rules)) if fresh_count else earlier
 
     def replenish(self, run_day: date) -> DataFrame:
-        """Reorder from the current stock, at most once per run day, and return that day's plan."""
-        mark = f"replenished {run_day}"
-        if mark not in self.warehouse.marks:
+        """Reorder from the current stock, at most once per run day, and return that day's plan. This closes the day."""
+        if _closing_mark(run_day) not in self.warehouse.marks:
             inventory = self.inventory()
             plan = materialize(replenishment.reorder_plan(inventory, run_day))
+            restocked = replenishment.restock(inventory, plan)
+            nothing = inventory.limit(0).selectExpr("prod_id", "0 AS quantity")
+            sold = self.lines_sold_on(run_day) if ORDER_LINES in self.warehouse else nothing
+            summary = replenishment.day_summary(restocked, sold, plan)
             self.warehouse.commit(
-                append={REORDERS: plan},
-                replace={
-                    INVENTORY: replenishment.restock(inventory, plan),
-                    INVENTORY_WITHOUT_RATIO: replenishment.without_ratio(inventory),
-                },
-                marks={mark: True},
+                append={REORDERS: plan, DAY_SUMMARIES: summary.withColumn("run_day", F.lit(run_day))},
+                replace={INVENTORY: restocked, INVENTORY_WITHOUT_RATIO: replenishment.without_ratio(inventory)},
+                marks={_closing_mark(run_day): True},
             )
         return self.warehouse.read(REORDERS).where(F.col("date_reordered") == run_day)
 
+    def summary_of(self, day: date) -> DataFrame:
+        """Each product's stock, sales and reorder on a closed day, as they stood when it was closed."""
+        return self.warehouse.read(DAY_SUMMARIES).where(F.col("run_day") == day).drop("run_day")
+
     def lines_sold_on(self, day: date) -> DataFrame:
         """The order lines that were booked for a run day."""
         return self.warehouse.read(ORDER_LINES).where(F.col("orderdate") == day)
@@ -90,6 +109,8 @@ class Ledger:
         orders = booking.orders_of(booked, run_day)
         sold = lines_of(booked, ACCEPTED, "orderid", "customerid")
         handled = booked.where(F.col("status") != IGNORED)
+        # The first commit stores the whole inventory, later ones only the products that they touch.
+        stock = take_stock(self.inventory(keys_of=sold), sold, only_sold=INVENTORY in self.warehouse)
         self.warehouse.commit(
             append={
                 REQUEST_OUTCOMES: handled.select(*OUTCOME_COLUMNS),
@@ -97,8 +118,14 @@ class Ledger:
                 OVERFLOWED_ORDERS: orders.where(F.col("totalamount").isNull()).drop("netamount", "tax", "totalamount"),
                 ORDER_LINES: booking.order_lines_of(booked, run_day, rules),
                 CUSTOMER_HISTORY: sold.select("customerid", "orderid", "prod_id"),
+                BUYERS: booked.where(F.col("tier") == FIRST).select("customerid"),
+                LAST_ORDERS: orders.select("orderid").orderBy(F.desc("orderid")).limit(1),
             },
             insert={REFUSED_REQUESTS: handled.where(F.col("status") != ACCEPTED).select(*REQUEST_COLUMNS, "status")},
-            replace={INVENTORY: take_stock(self.inventory(), sold).drop("units_taken")},
+            upsert={INVENTORY: stock.drop("units_taken")},
         )
         return booked.select(*OUTCOME_COLUMNS)
+
+
+def _closing_mark(run_day: date) -> str:
+    return f"replenished {run_day}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.concurrency import concurrently
 from reelyard.operators.joins import flagged, lookup
-from reelyard.operators.leaderboard import leaders_before_change
+from reelyard.operators.leaderboard import Standings, leaders_before_change
 from reelyard.operators.lineage import materialize, measured
 from reelyard.store import cohorts, pricing
 from reelyard.store.admission import ACCEPTED
@@ -107,24 +107,36 @@ def _best_seller_buyers(lines: DataFrame, store: Store, run_day: date, policy: P
 def _best_turns(spend: DataFrame, charges: DataFrame, policy: Policy) -> DataFrame:
     """The turns at which the buyer is a best customer.
 
-    A tier depends only on earlier charges. So every pass puts at least the earliest wrong charge right, and the
-    pass that changes no charge has found the outcome of handling the requests one by one.
+    Most buyers are top spenders always or never, whichever of its two charges each order gets. For the others, a tier
+    depends only on earlier charges. So every pass puts at least the earliest wrong charge right, the next takes up from
+    there, and the pass that changes no charge has found the outcome of handling the requests one by one.
     """
+    charges = materialize(charges)
+    bounds = charges.selectExpr("*", "least(if_best, if_not) AS least", "greatest(if_best, if_not) AS greatest")
+    standings = Standings.of(spend, bounds, policy.top_spenders)
+    sure = charges.where("eligible").join(standings.always, "member", "left_semi").selectExpr("moment AS turn")
+    if standings.contested is None:
+        return sure
+
     first_guess = spend.orderBy(F.desc("score"), "member").limit(policy.top_spenders).select("member")
-    state = materialize(_recharged(charges.withColumn("delta", F.col("if_not")), first_guess))
+    contested = charges.join(standings.contested, "member", "left_semi").withColumn("delta", F.col("if_not"))
+    state, right_until = materialize(_recharged(contested.withColumn("is_best", F.lit(False)), first_guess, 0)), 0
     for step in count(1):
-        leaders = leaders_before_change(spend, state.select("moment", "member", "delta"), policy.top_spenders)
-        state, seen = measured(_recharged(state, leaders), step, changed=F.count_if("changed"))
-        if not seen["changed"]:
-            return state.where("is_best").select(F.col("moment").alias("turn"))
+        leaders = standings.contested_leaders(spend, state.select("moment", "member", "delta"), right_until)
+        first_changed = F.min(F.when(F.col("changed"), F.col("moment")))
+        state, seen = measured(_recharged(state, leaders, right_until), step, first_changed=first_changed)
+        right_until = seen["first_changed"]
+        if right_until is None:
+            return sure.union(state.where("is_best").select("moment"))
 
 
-def _recharged(charges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Set each order's `delta`, what it adds to the buyer's spend, by whether the buyer is among the leaders."""
+def _recharged(charges: DataFrame, leaders: DataFrame, after: int) -> DataFrame:
+    """Set each later order's `delta`, what it adds to the buyer's spend, by whether the buyer is among the leaders."""
+    is_best = F.when(F.col("moment") > after, F.col("leads") & F.col("eligible")).otherwise(F.col("is_best"))
     charged = F.when(F.col("is_best"), F.col("if_best")).otherwise(F.col("if_not"))
     return (
         flagged(charges, leaders, "leads")
-        .withColumn("is_best", F.col("leads") & F.col("eligible"))
+        .withColumn("is_best", is_best)
         .withColumns({"delta": charged, "changed": charged != F.col("delta")})
         .drop("leads")
     )

@@ -133,7 +133,7 @@ running(flat, request_seq, line, net) AS (
 ),
 booked AS (
     SELECT flat, request_seq, customerid, status,
-           CASE WHEN status = 'accepted' THEN request_seq - (SELECT min(request_seq) FROM requests) + 1
+           CASE WHEN status = 'accepted' THEN row_number() OVER (PARTITION BY flat, status ORDER BY request_seq)
                 + (SELECT coalesce(max(orderid), 0) FROM store_orders) END AS orderid,
            tier, netamount, tax, (netamount + tax)::DECIMAL(12, 2) AS totalamount
     FROM tiered

@@ -12,11 +12,12 @@ from reelyard.sources.schemas import STORE_SCHEMAS
 from reelyard.sources.warehouse import Warehouse
 from reelyard.store.booking import Store, book
 from reelyard.store.cohorts import Policy
+from reelyard.store.ledger import DayClosedError
 from reelyard.store.serial import book_serially
 from tests.support.odd_tables import odd_tables
 from tests.support.one_by_one import book_one_by_one
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import bag, write_tables
+from tests.support.tables import bag, rows_written_last, write_tables
 
 RUN_DAY = date(2024, 7, 15)
 NEWCOMER, SENIOR, REGULAR = 1, 2, 3
@@ -71,8 +72,8 @@ def test_a_batch_under_the_current_rules(spark, tmp_path):
     ]
     stored = books(spark, tmp_path / "out")
     assert stored["inventory"] == bag([(CHEAP, 6, 104), (SLOW, 4, 2)])
-    assert {row[:2] for row in stored["orders"]} == {(orderid, RUN_DAY) for orderid in (103, 104, 105, 106)}
-    assert [row[0] for row in stored["overflowed_orders"]] == [106]
+    assert {row[:2] for row in stored["orders"]} == {(orderid, RUN_DAY) for orderid in (102, 103, 104, 105)}
+    assert [row[0] for row in stored["overflowed_orders"]] == [105]
     assert {(row[0], row[-1]) for row in stored["refused_requests"]} == {(1, "out_of_stock"), (6, "unknown_product")}
     assert stored["order_lines"].total() == stored["customer_history"].total() == 6
 
@@ -99,7 +100,33 @@ def test_a_later_batch_goes_on_from_the_earlier_one(spark, tmp_path):
     purchases.purchase_batch(spark, small_store(tmp_path / "a", first), tmp_path / "out")
     later = small_store(tmp_path / "b", first, (2, NEWCOMER, [CHEAP], [6]), (3, NEWCOMER, [CHEAP], [4]))
     outcomes = purchases.purchase_batch(spark, later, tmp_path / "out").select("request_seq", "orderid", "tier")
-    assert bag(outcomes) == bag([(1, 102, "first"), (2, None, None), (3, 104, "regular")])
+    assert bag(outcomes) == bag([(1, 102, "first"), (2, None, None), (3, 103, "regular")])
+    assert rows_written_last(tmp_path / "out", "inventory") == 1
+
+
+def test_a_closed_day_takes_no_late_request_and_keeps_its_summary(spark, tmp_path):
+    on_time, late = (1, REGULAR, [CHEAP], [2]), (2, REGULAR, [CHEAP], [3])
+    first, second = small_store(tmp_path / "a", on_time), small_store(tmp_path / "b", on_time, late)
+    summary = bag([(CHEAP, 10, 2, 0, 8, 102), (SLOW, 5, 0, 0, 5, 1)])
+    assert bag(purchases.close_store_day(spark, first, tmp_path / "out")) == summary
+    with pytest.raises(DayClosedError):
+        purchases.close_store_day(spark, second, tmp_path / "out")
+    next_day = purchases.close_store_day(spark, second, tmp_path / "out", date(2024, 7, 16))
+    assert (CHEAP, 8, 3, 0, 5, 105) in bag(next_day)
+    assert bag(purchases.close_store_day(spark, first, tmp_path / "out")) == summary
+
+
+def test_validation_stores_the_faulty_requests_whole(spark, tmp_path):
+    folder = small_store(tmp_path / "in", (1, REGULAR, [CHEAP], [1]), (2, REGULAR, [CHEAP, 404], [1, 2]))
+    purchases.validate_purchase_requests(spark, folder, tmp_path / "out")
+    refused = (2, datetime(2024, 7, 15), REGULAR, [CHEAP, 404], [1, 2], "unknown_product")
+    assert books(spark, tmp_path / "out") == {"refused_requests": bag([refused])}
+
+
+def test_ranking_low_stock_stores_the_rows_without_a_ratio(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", store_inventory=[(1, 1, 99), (2, -3, 3)])
+    purchases.low_stock_ranked(spark, folder, tmp_path / "out")
+    assert books(spark, tmp_path / "out") == {"inventory_without_ratio": bag([(2, -3, 3)])}
 
 
 @pytest.mark.parametrize(
