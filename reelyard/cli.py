@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType, NoneType, UnionType
@@ -9,6 +10,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from reelyard.operators.lineage import fresh_folder
 from reelyard.plans import episodes, graph_loads, predictions, purchases, store_reports, streams, viewers
 from reelyard.session import build_session
 
@@ -40,7 +42,11 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
 def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     arguments = vars(build_parser(modules).parse_args(argv))
     name, save_to = arguments.pop("job"), arguments.pop("save_to")
-    result = jobs(modules)[name](build_session(f"reelyard {name}"), **arguments)
+    spark = build_session(f"reelyard {name}")
+    if "output_dir" in arguments and not arguments["output_dir"]:
+        arguments["output_dir"] = fresh_folder(spark, "trial")
+        print(f"No --output-dir was given: this is a trial run into {arguments['output_dir']}", file=sys.stderr)
+    result = jobs(modules)[name](spark, **arguments)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -53,6 +59,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         (kind,) = set(get_args(kind)) - {NoneType}
     if get_origin(kind) is Sequence:
         option = {"nargs": "+", "type": get_args(kind)[0]}
+    elif kind is bool:
+        option = {"action": argparse.BooleanOptionalAction}
     else:
         option = {"type": date.fromisoformat if kind is date else kind}
     if parameter.default is parameter.empty:

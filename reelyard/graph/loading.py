@@ -16,6 +16,9 @@ from reelyard.operators.lineage import materialize, materialize_all
 from reelyard.sources.folders import Tables
 from reelyard.sources.warehouse import Table, Warehouse
 
+VIEWER_FILES = ("episode_rows", "character_rows", "topic_rows", "user_rows", "friendship_rows")
+STORY_FILES = ("episode_rows", "character_rows", "topic_rows", "reference_rows")
+
 DELIVERIES = "graph deliveries"
 USER_DELIVERIES = "user deliveries"
 HAS_STUBS = "graph has stubs"

@@ -3,24 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.numbers import is_number, to_int
+from reelyard.functions.numbers import is_number, to_float, to_int
 from reelyard.graph.model import RecordGraph
-from reelyard.operators.joins import flagged, union_all
+from reelyard.operators.joins import flagged, lookup, union_all
 from reelyard.operators.lineage import materialize_all
 from reelyard.operators.ranking import top_k
-from reelyard.sources.folders import Tables
+from reelyard.sources.folders import CsvFolder, Tables
 from reelyard.sources.schemas import RECORD_COLUMNS
 
-BAD_KEY = "bad_key"
-DANGLING = "dangling"
+MALFORMED, BAD_KEY, DANGLING = "malformed", "bad_key", "dangling"
+FIRST, COPY, CONFLICT = "first", "copy", "conflict"
 
-TEXT, NUMBER, EPISODE, USER = "text", "number", "episode", "user"
+# Stands in for the `row_no` of a malformed record that has none.
+UNNUMBERED = -1
+
+TEXT, NUMBER, FRACTION, EPISODE, USER = "text", "number", "fraction", "episode", "user"
 
 # What a record must have: some text, a number, or the id of an episode or user.
 NEEDED = {
     "episode_rows": {"number_overall": NUMBER},
     "character_rows": {"character_name": TEXT, "episode_id": EPISODE},
-    "topic_rows": {"topic_id": NUMBER, "episode_id": EPISODE, "score": NUMBER},
+    "topic_rows": {"topic_id": NUMBER, "episode_id": EPISODE, "score": FRACTION},
     "reference_rows": {"reference_text": TEXT, "referenced_episode_id": EPISODE, "referencing_episode_id": EPISODE},
     "user_rows": {"user_id": NUMBER},
     "friendship_rows": {"id1": USER, "id2": USER},
@@ -28,23 +31,49 @@ NEEDED = {
 
 
 def unusable_records(records: Tables, table: str) -> DataFrame:
-    """The table's records that lack a needed value, as (source_table, row_no, reason, record)."""
-    return _as_faults(records[table].where(_lacks_a_value(table)), table, F.lit(BAD_KEY))
+    """The table's records that are malformed or lack a needed value, as (source_table, row_no, reason, record)."""
+    return _as_faults(records, table, records[table].where(_lacks_a_value(table)).withColumn("reason", F.lit(BAD_KEY)))
 
 
 def faulty_records(graph: RecordGraph) -> DataFrame:
-    """The records of all source files that lack a needed value or name an episode or user that doesn't exist."""
-    known = dict(zip((EPISODE, USER), materialize_all(graph.episode_ids, graph.user_ids)))
+    """The unusable records of all source files, and those that name an episode or user that doesn't exist."""
+    return union_all(
+        _as_faults(graph.records, table, rows.where("reason IS NOT NULL")) for table, rows in _judged(graph).items()
+    )
 
-    def faults(table: str) -> DataFrame:
-        rows, reason = graph.records[table], F.when(_lacks_a_value(table), BAD_KEY)
-        for column, kind in NEEDED[table].items():
-            if kind in known:
-                rows = flagged(rows.withColumn("_id", to_int(column)), known[kind].toDF("_id"), f"known_{column}")
-                reason = reason.when(~F.col(f"known_{column}"), DANGLING)
-        return _as_faults(rows, table, reason).where(F.col("reason").isNotNull())
 
-    return union_all(map(faults, NEEDED))
+def record_outcomes(graph: RecordGraph) -> DataFrame:
+    """Every source record as (source_table, row_no, outcome, record, raw), where `record` lists its values.
+
+    The outcome is the record's fault if it has one. Otherwise its needed values are its key, and it is the 'first'
+    with that key, a 'copy' of that one in all other columns, or in 'conflict' with it. Only a malformed record has its
+    `raw` text.
+    """
+    judged, parts = _judged(graph), []
+    keyed = materialize_all(*(rows.withColumn("key", _key(table)) for table, rows in judged.items()))
+    for table, rows in zip(judged, keyed):
+        rest = F.array(*(name for name in RECORD_COLUMNS[table] if name not in NEEDED[table])).cast("array<string>")
+        sound = rows.where("reason IS NULL").withColumn("rest", rest)
+        firsts = sound.groupBy("key").agg(F.min("row_no").alias("first"), F.min_by("rest", "row_no").alias("original"))
+        outcome = F.when(F.col("row_no") == F.col("first"), FIRST).when(F.col("rest") == F.col("original"), COPY)
+        found = [
+            lookup(sound, firsts, "key").withColumn("reason", outcome.otherwise(CONFLICT)),
+            rows.where("reason IS NOT NULL"),
+        ]
+        described = F.lit(table), "row_no", "reason", F.array(*RECORD_COLUMNS[table])
+        parts += [part.select(*described, F.lit(None).cast("string")) for part in found]
+        parts += [part.select(*described, "raw") for part in _malformed(graph.records, table)]
+    return union_all(part.toDF("source_table", "row_no", "outcome", "record", "raw") for part in parts)
+
+
+def outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """For each source table and outcome of `record_outcomes`, its records' count and length, and the first of them."""
+    return outcomes.groupBy("source_table", "outcome").agg(
+        F.count("*").alias("record_count"),
+        F.sum(F.length(F.array_join("record", ""))).alias("text_length"),
+        F.min("row_no").alias("first_row_no"),
+        F.min_by("record", "row_no").alias("first_record"),
+    )
 
 
 def preview(records: Tables, rows: int = 1) -> DataFrame:
@@ -86,6 +115,33 @@ def profile(records: Tables) -> DataFrame:
     )
 
 
+def _judged(graph: RecordGraph) -> dict[str, DataFrame]:
+    """Each source table with the `reason` why a record is faulty, or null."""
+    known = dict(zip((EPISODE, USER), materialize_all(graph.episode_ids, graph.user_ids)))
+
+    def with_reason(table: str) -> DataFrame:
+        rows, reason = graph.records[table], F.when(_lacks_a_value(table), BAD_KEY)
+        for column, kind in NEEDED[table].items():
+            if kind in known:
+                rows = flagged(rows.withColumn("_id", to_int(column)), known[kind].toDF("_id"), f"known_{column}")
+                reason = reason.when(~F.col(f"known_{column}"), DANGLING)
+        return rows.select("row_no", *RECORD_COLUMNS[table], reason.alias("reason"))
+
+    return {table: with_reason(table) for table in NEEDED}
+
+
+def _key(table: str) -> Column:
+    def value(column: str, kind: str) -> Column:
+        return F.col(column) if kind == TEXT else to_float(column) if kind == FRACTION else to_int(column)
+
+    return F.struct(*(value(column, kind).alias(column) for column, kind in NEEDED[table].items()))
+
+
+def _malformed(records: Tables, table: str) -> list[DataFrame]:
+    rows = records.malformed(table) if isinstance(records, CsvFolder) else None
+    return [] if rows is None else [rows.fillna({"row_no": UNNUMBERED}).withColumn("reason", F.lit(MALFORMED))]
+
+
 def _lacks_a_value(table: str) -> Column:
     present = F.lit(True)
     for column, kind in NEEDED[table].items():
@@ -97,5 +153,8 @@ def _as_json(table: str) -> Column:
     return F.to_json(F.struct(*RECORD_COLUMNS[table]), {"ignoreNullFields": "false"}).alias("record")
 
 
-def _as_faults(rows: DataFrame, table: str, reason: Column) -> DataFrame:
-    return rows.select(F.lit(table).alias("source_table"), "row_no", reason.alias("reason"), _as_json(table))
+def _as_faults(records: Tables, table: str, rows: DataFrame) -> DataFrame:
+    """The rows, which have a `reason`, and the table's malformed records."""
+    faults = [rows.select("row_no", "reason", _as_json(table))]
+    faults += [part.selectExpr("row_no", "reason", "raw AS record") for part in _malformed(records, table)]
+    return union_all(faults).select(F.lit(table).alias("source_table"), "*")

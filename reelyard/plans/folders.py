@@ -6,7 +6,7 @@ from reelyard.graph.model import Graph, RecordGraph
 from reelyard.graph.stored import StoredGraph
 from reelyard.operators.lineage import fresh_folder
 from reelyard.session import split_skewed_joins
-from reelyard.sources.folders import CsvFolder, Inbox, ParquetFolder
+from reelyard.sources.folders import CsvFolder, Inbox, ParquetFolder, Tables
 from reelyard.sources.warehouse import Warehouse
 
 
@@ -16,10 +16,15 @@ def open_tables(spark: SparkSession, input_dir: str) -> ParquetFolder:
     return ParquetFolder(spark, input_dir)
 
 
-def open_csv(spark: SparkSession, csv_dir: str, separator: str) -> CsvFolder:
+def open_csv(spark: SparkSession, csv_dir: str, separator: str = ",", line_breaks: bool = True) -> CsvFolder:
     """The graph's CSV source files in a folder."""
     split_skewed_joins(spark)
-    return CsvFolder(spark, csv_dir, separator)
+    return CsvFolder(spark, csv_dir, separator, line_breaks)
+
+
+def open_records(spark: SparkSession, input_dir: str, separator: str = ",") -> Tables:
+    """The graph's source records in a folder: its CSV files if it has any, else its Parquet tables."""
+    return open_csv(spark, input_dir, separator) if CsvFolder.is_at(spark, input_dir) else open_tables(spark, input_dir)
 
 
 def open_inbox(spark: SparkSession, inbox_dir: str) -> Inbox:
@@ -30,7 +35,7 @@ def open_inbox(spark: SparkSession, inbox_dir: str) -> Inbox:
 
 def open_graph(spark: SparkSession, input_dir: str) -> Graph:
     """The graph in a folder, which holds either a graph that the load jobs stored or the source records."""
-    tables, warehouse = open_tables(spark, input_dir), Warehouse(spark, input_dir)
+    tables, warehouse = open_records(spark, input_dir), Warehouse(spark, input_dir)
     return StoredGraph(warehouse) if StoredGraph.is_in(warehouse) else RecordGraph(tables)
 
 

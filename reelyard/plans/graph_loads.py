@@ -1,7 +1,10 @@
 """Jobs that inspect the graph's source files and load them into a stored graph.
 
+The two whole-graph loads and the dry run take CSV files. The other jobs take those too, or else Parquet tables.
+
 A load commits all its tables at once, quarantines the records that it can't use, and can be repeated without
-effect. Records in another folder, or changed files in the same one, count as a new delivery.
+effect. Records in another folder, or changed files in the same one, count as a new delivery, unless the job is given
+the name of an earlier `delivery`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,55 +12,114 @@ from pyspark.sql import functions as F
 
 from reelyard.graph import friends, loading, quality, references, stored
 from reelyard.graph.loading import GraphLoad
+from reelyard.graph.model import RecordGraph
 from reelyard.graph.stored import StoredGraph
 from reelyard.operators.joins import flagged
 from reelyard.operators.lineage import materialize
-from reelyard.plans.folders import open_csv, open_output, open_tables
+from reelyard.plans.folders import open_csv, open_output, open_records
 from reelyard.sources.folders import delivery_name
 from reelyard.sources.schemas import RECORD_COLUMNS
-from reelyard.sources.warehouse import Warehouse
+from reelyard.sources.warehouse import Table, Warehouse
+
+DELIVERY_FAULTS = Table("delivery_faults")
 
 
 def load_viewer_graph(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ","
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Rebuild the episode and viewer graph from its five CSV files, and count its nodes and edges."""
-    records = open_csv(spark, input_dir, separator)
-    return loading.rebuild_viewer_graph(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
+    """Rebuild the episode and viewer graph from its five CSV files, and count its nodes and edges.
+
+    Files that are declared to have no `line_breaks` in their values are split between tasks.
+    """
+    records = open_csv(spark, input_dir, separator, line_breaks).parsed(*loading.VIEWER_FILES)
+    name = delivery or delivery_name(spark, input_dir)
+    return loading.rebuild_viewer_graph(records, open_output(spark, output_dir), name)
 
 
 def load_story_graph(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ","
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Merge the story's four CSV files into the stored graph, and count what is there and what was added."""
-    records = open_csv(spark, input_dir, separator)
-    return loading.merge_story_graph(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
+    """Merge the story's four CSV files into the stored graph, and count what is there and what was added.
 
+    Files that are declared to have no `line_breaks` in their values are split between tasks.
+    """
+    records = open_csv(spark, input_dir, separator, line_breaks).parsed(*loading.STORY_FILES)
+    name = delivery or delivery_name(spark, input_dir)
+    return loading.merge_story_graph(records, open_output(spark, output_dir), name)
 
-def merge_graph_delivery(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def inspect_csv_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ",", line_breaks: bool = True
+) -> DataFrame:
+    """Dry-run six CSV files: count the new, repeated, contradictory and faulty records, with an example of each.
+
+    The contradictory and faulty ones are written to the output folder as a report. No stored graph is touched.
+    """
+    records = open_csv(spark, input_dir, separator, line_breaks).parsed(*RECORD_COLUMNS)
+    outcomes = materialize(quality.record_outcomes(RecordGraph(records)))
+    faults = outcomes.where(~F.col("outcome").isin(quality.FIRST, quality.COPY))
+    open_output(spark, output_dir).commit(replace={DELIVERY_FAULTS: faults})
+    return quality.outcome_summary(outcomes)
+
+
+def merge_graph_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Merge a further delivery of episodes and topics without changing what is stored, and report on each episode."""
-    records = open_tables(spark, input_dir)
-    return loading.merge_topic_delivery(records, open_output(spark, output_dir), delivery_name(spark, input_dir))
+    records, name = open_records(spark, input_dir, separator), delivery or delivery_name(spark, input_dir)
+    return loading.merge_topic_delivery(records, open_output(spark, output_dir), name)
 
 
-def load_episodes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_episodes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store one typed row per new episode, from its first record."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_episodes().commit()
     return StoredGraph(warehouse).episodes
 
 
-def load_characters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_characters(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store characters and their appearances; the last record that adds an appearance names the actor."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_cast().commit()
     counts = warehouse.read(stored.APPEARANCES).groupBy("character_name").agg(F.count("*").alias("appearances"))
     return warehouse.read(stored.CHARACTERS).join(counts, "character_name")
 
 
-def load_topics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_topics(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store the topics, with stubs for those that only users name, and count the user records that name each."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_topics().add_topic_stubs().commit()
     fans = load.graph.user_records.groupBy(F.col("topico_fav").alias("topic_id")).count()
     return (
@@ -67,16 +129,28 @@ def load_topics(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )
 
 
-def load_topic_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_topic_links(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store the scored edges from episodes to topics; different scores make parallel edges."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_topic_links().commit()
     return StoredGraph(warehouse).topic_links
 
 
-def load_users(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_users(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Append every viewer record as a user linked to their favourites, with stubs for those that don't exist."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_users().commit()
     stub_episodes = warehouse.read(stored.EPISODES).where("is_stub").selectExpr("episode_id AS ep_fav")
     stub_topics = warehouse.read(stored.TOPICS).where("is_stub").selectExpr("topic_id AS topico_fav")
@@ -89,46 +163,67 @@ def load_users(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     )
 
 
-def load_friendships(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_friendships(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store each directed friendship between known users once, and mark the mutual ones."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_friendships().commit()
     return friends.with_mutual(warehouse.read(stored.FRIENDSHIPS))
 
 
-def load_references(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_references(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store the referenced events with the episodes that they happened in and that mention them."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_references().commit()
     return references.reference_lists(StoredGraph(warehouse))
 
 
-def load_credits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_credits(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    separator: str = ",",
+    delivery: str | None = None,
+) -> DataFrame:
     """Store the people who directed and wrote each episode, cutting the writer lists at every comma."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
+    load, warehouse = _begin(spark, input_dir, output_dir, separator, delivery)
     load.add_credits().commit()
     directors = warehouse.read(stored.DIRECTED).selectExpr("episode_id", "'director' AS credit", "person")
     return directors.unionByName(warehouse.read(stored.WROTE).withColumn("credit", F.lit("writer")))
 
 
-def rejected_source_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_source_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, separator: str = ","
+) -> DataFrame:
     """Quarantine and list every source record that a load must drop in whole or in part, with the reason."""
-    load, warehouse = _begin(spark, input_dir, output_dir)
-    faults = materialize(quality.faulty_records(load.graph))
-    warehouse.commit(insert={stored.QUARANTINE: faults})
+    faults = materialize(quality.faulty_records(RecordGraph(open_records(spark, input_dir, separator))))
+    open_output(spark, output_dir).commit(insert={stored.QUARANTINE: faults})
     return faults.drop("record")
 
 
-def profile_source_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def profile_source_files(spark: SparkSession, input_dir: str, separator: str = ",") -> DataFrame:
     """Profile every column of the six source files before they are loaded."""
-    return quality.profile(open_tables(spark, input_dir))
+    return quality.profile(open_records(spark, input_dir, separator))
 
 
-def preview_source_files(spark: SparkSession, input_dir: str, rows: int = 1) -> DataFrame:
+def preview_source_files(spark: SparkSession, input_dir: str, rows: int = 1, separator: str = ",") -> DataFrame:
     """Show the first records of each source file."""
-    return quality.preview(open_tables(spark, input_dir), rows)
+    return quality.preview(open_records(spark, input_dir, separator), rows)
 
 
-def _begin(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[GraphLoad, Warehouse]:
-    warehouse = open_output(spark, output_dir)
-    return GraphLoad(open_tables(spark, input_dir), warehouse, delivery_name(spark, input_dir)), warehouse
+def _begin(
+    spark: SparkSession, input_dir: str, output_dir: str | None, separator: str, delivery: str | None
+) -> tuple[GraphLoad, Warehouse]:
+    records, warehouse = open_records(spark, input_dir, separator), open_output(spark, output_dir)
+    return GraphLoad(records, warehouse, delivery or delivery_name(spark, input_dir)), warehouse

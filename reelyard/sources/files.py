@@ -27,13 +27,17 @@ class Folder:
         changed = self._system.getFileStatus(path).getModificationTime()
         return f"{name} {self._system.getContentSummary(path).getLength()} {changed}"
 
-    def read_text(self, name: str) -> str:
+    def read_head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, or all if it has fewer."""
         stream = self._system.open(self._as_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_head(name, 2**31 - 1).decode()
+
     def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")

@@ -1,11 +1,20 @@
 """Input tables in a folder, read with their declared schemas. A table may be one file or a folder of files."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
+from threading import Lock
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelyard.operators.concurrency import concurrently
+from reelyard.operators.joins import union_all
+from reelyard.operators.lineage import stored_and_measured
 from reelyard.sources.files import Folder
 from reelyard.sources.schemas import RECORD_COLUMNS, SCHEMAS
 
@@ -22,6 +31,9 @@ CSV_DIALECT = {
 # Unicode noncharacters, which are reserved for such use, keeps "" as empty text.
 NULL_MARKER = "\ufdd0\ufdd1"
 
+HEADER_BYTES = 1024
+HEADERS_AT_ONCE = 32
+
 
 class Tables(Protocol):
     """Anything that gives input tables by name; a dict of DataFrames will do."""
@@ -40,29 +52,68 @@ class ParquetFolder:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class CsvFolder:
     """The graph's source records stored as ``<path>/<name>.csv``, with a header that must match the schema.
 
-    Values may hold line breaks, so a file can't be split between tasks: deliver a large table as many files.
+    A table is parsed once, into Parquet on shared storage, when it is first asked for. A record with too few or too
+    many fields or without a `row_no` is left out of the table and found under `malformed`.
+
+    A file whose values may hold line breaks is parsed by one task, so deliver a large table as many files, or set
+    `line_breaks` to False to have each file split.
     """
 
-    spark: SparkSession
-    path: str
-    separator: str = ","
+    def __init__(self, spark: SparkSession, path: str, separator: str = ",", line_breaks: bool = True):
+        self.spark, self.path = spark, str(path)
+        self._options = {"sep": separator, "multiLine": line_breaks, "nullValue": NULL_MARKER, **CSV_DIALECT}
+        self._parsed: dict[str, tuple[DataFrame, int]] = {}
+        self._locks = {name: Lock() for name in RECORD_COLUMNS}
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        folder = Folder(spark, str(path))
+        return any(folder.holds(f"{name}.csv") for name in RECORD_COLUMNS)
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._parse(name)[0].where("raw IS NULL").drop("raw")
+
+    def malformed(self, name: str) -> DataFrame | None:
+        """The table's malformed records as far as they could be read, each with its `raw` text; None if it has none."""
+        records, malformed_count = self._parse(name)
+        return records.where("raw IS NOT NULL") if malformed_count else None
+
+    def parsed(self, *names: str) -> "CsvFolder":
+        """Parse these tables now, side by side."""
+        concurrently(self.spark, *(partial(self._parse, name) for name in names))
+        return self
+
+    def _parse(self, name: str) -> tuple[DataFrame, int]:
+        with self._locks[name]:
+            if name not in self._parsed:
+                records = union_all(self._read(name, *group) for group in self._files_by_record_end(name).items())
+                unnumbered = F.when(F.col("row_no").isNull(), F.to_csv(F.struct("row_no", *RECORD_COLUMNS[name])))
+                records = records.withColumn("raw", F.coalesce("raw", unnumbered))
+                records, seen = stored_and_measured(records, malformed=F.count("raw"))
+                self._parsed[name] = records, seen["malformed"]
+        return self._parsed[name]
+
+    def _read(self, name: str, record_end: str | None, paths: list[str]) -> DataFrame:
+        schema = f"{SCHEMAS[name]}, raw STRING"
         return self.spark.read.csv(
-            f"{self.path}/{name}.csv",
-            schema=SCHEMAS[name],
-            sep=self.separator,
-            multiLine=True,
-            nullValue=NULL_MARKER,
-            enforceSchema=False,
-            mode="FAILFAST",
-            **CSV_DIALECT,
+            paths, schema, lineSep=record_end, enforceSchema=False, columnNameOfCorruptRecord="raw", **self._options
         )
 
+    def _files_by_record_end(self, name: str) -> dict[str | None, list[str]]:
+        """Spark leaves the line breaks in values alone only if it is told how records end, which each header shows."""
+        path = f"{self.path}/{name}.csv"
+        if not self._options["multiLine"]:
+            return {None: [path]}
+        folder, groups = Folder(self.spark, self.path), defaultdict(list)
+        files = list(map(unquote, self.spark.read.text(path).inputFiles()))
+        with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+            for file, head in zip(files, pool.map(partial(folder.read_head, size=HEADER_BYTES), files)):
+                groups[_record_end(head)].append(file)
+        return groups if len(groups) > 1 else {next(iter(groups), None): [path]}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -80,9 +131,14 @@ def delivery_name(spark: SparkSession, path: str) -> str:
     folder = Folder(spark, str(path))
     names = (f"{table}.{suffix}" for table in RECORD_COLUMNS for suffix in ("parquet", "csv"))
     stamps = "\n".join(folder.stamp(name) for name in names if folder.holds(name))
-    return f"{path} {sha256(stamps.encode()).hexdigest()[:16]}"
+    return f"{folder.uri} {sha256(stamps.encode()).hexdigest()[:16]}"
 
 
 def write_csv(records: DataFrame, path: str, separator: str = ",") -> None:
     """Write records to a new folder in the dialect that `CsvFolder` reads."""
     records.write.csv(path, sep=separator, **CSV_DIALECT)
+
+
+def _record_end(head: bytes) -> str:
+    header = b"".join(head.splitlines(keepends=True)[:1])
+    return header[len(header.rstrip(b"\r\n")) :].decode() or "\n"

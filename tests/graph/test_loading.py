@@ -2,7 +2,7 @@ import pytest
 
 from reelyard.cli import jobs
 from reelyard.definitions import definitions
-from reelyard.plans import graph_loads
+from reelyard.plans import episodes, graph_loads
 from reelyard.sources.folders import ParquetFolder, write_csv
 from reelyard.sources.schemas import RECORD_COLUMNS
 from reelyard.sources.warehouse import Warehouse
@@ -107,12 +107,12 @@ def test_a_second_delivery_links_up_with_the_first(spark, tmp_path):
 
 
 def test_only_a_new_appearance_changes_the_actor(spark, tmp_path):
-    episodes = [(1, "1"), (2, "2"), (3, "3")]
+    known = [(1, "1"), (2, "2"), (3, "3")]
     first = [(1, "1", "Ann", "X"), (2, "1", "Ann", "Y"), (3, "1", "Bo", "X"), (4, "2", "Bo", "Y")]
     second = [(1, "1", "Ann", "Z"), (2, "3", "Bo", None)]
     expected = [[("Ann", "X", 1), ("Bo", "Y", 2)], [("Ann", "X", 1), ("Bo", None, 3)]]
     for number, rows in enumerate([first, second]):
-        folder = write_tables(tmp_path / str(number), episode_rows=episodes, character_rows=rows)
+        folder = write_tables(tmp_path / str(number), episode_rows=known, character_rows=rows)
         assert bag(graph_loads.load_characters(spark, folder, tmp_path / "graph")) == bag(expected[number])
 
 
@@ -122,7 +122,7 @@ def test_users_are_appended_once_per_delivery_and_a_later_episode_fills_in_its_s
     for _ in range(2):
         same_folder = write_tables(tmp_path / "users", user_rows=fan_of_8)
         graph_loads.load_users(spark, same_folder, graph)
-        graph_loads.load_users(spark, same_folder, graph)
+        graph_loads.load_users(spark, f"{same_folder}/", graph)
     assert stored(spark, graph, "users", "user_id", "delivery", "is_profile") == bag([(4, 1, True), (4, 2, False)])
     assert stored(spark, graph, "episodes", "episode_id", "title", "is_stub") == bag([(8, None, True)])
     report = graph_loads.merge_graph_delivery(spark, write_tables(tmp_path / "c", episode_rows=[(1, "8", "t")]), graph)
@@ -134,3 +134,43 @@ def test_the_preview_shows_the_first_record_of_each_file(spark, tmp_path):
     folder = write_tables(tmp_path, friendship_rows=[(9, "1", "2"), (4, " 3", None)])
     preview = graph_loads.preview_source_files(spark, folder)
     assert bag(preview) == bag([("friendship_rows", 4, '{"id1":" 3","id2":null}')])
+
+
+def test_a_named_delivery_is_loaded_once_wherever_its_files_lie(spark, tmp_path):
+    for place in ("here", "there"):
+        folder = write_tables(tmp_path / place, user_rows=[(1, "4")])
+        graph_loads.load_users(spark, folder, tmp_path / "graph", delivery="July")
+    assert stored(spark, tmp_path / "graph", "users", "user_id") == bag([(4,)])
+
+
+@pytest.mark.parametrize("name", ["profile_source_files", "rejected_source_rows", "load_characters"])
+def test_other_jobs_read_csv_files_too(spark, odd_dir, odd_csv, name):
+    assert_matches_sql(jobs()[name](spark, odd_csv, separator=";"), odd_dir, definitions()[name])
+
+
+def test_a_short_record_is_reported_and_quarantined_while_the_others_load(spark, empty_dir, tmp_path):
+    folder = as_csv(spark, empty_dir, tmp_path / "csv")
+    # Made up for the test: a topic that is sent again, changed, without a score and cut short.
+    topics = ["1,7,a,1,0.5", "2,07,a,1.0,0.50", "3,7,b,1,0.5", "4,7,a,1,", "5,8", "6,7,,2,1"]
+    for name, lines in (("topic_rows", topics), ("episode_rows", ["1,1" + "," * 9])):
+        header = ",".join(["row_no", *RECORD_COLUMNS[name]])
+        (tmp_path / f"csv/{name}.csv/late.csv").write_text("\n".join([header, *lines]))
+    summary = graph_loads.inspect_csv_delivery(spark, folder, tmp_path / "report").where("source_table = 'topic_rows'")
+    outcomes = [(1, "first"), (2, "copy"), (3, "conflict"), (4, "bad_key"), (5, "malformed"), (6, "dangling")]
+    assert bag(summary.select("first_row_no", "outcome")) == bag(outcomes)
+    assert stored(spark, tmp_path / "report", "delivery_faults", "row_no", "outcome") == bag(outcomes[2:])
+    assert bag(graph_loads.load_topics(spark, folder, tmp_path / "graph").select("topic_id")) == bag([(7,)])
+    assert (5, "malformed", "5,8") in stored(spark, tmp_path / "graph", "quarantine", "row_no", "reason", "record")
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (episodes.episode_waits, ["next_episode"]),
+        (episodes.season_chain, ["in_season", "next_season", "seasons"]),
+        (episodes.derive_reference_links, ["reference_links"]),
+    ],
+)
+def test_deriving_edges_stores_the_same_as_a_load(spark, odd_dir, whole_graph, tmp_path, job, tables):
+    job(spark, odd_dir, tmp_path)
+    assert everything(spark, tmp_path) == {table: stored(spark, whole_graph, table) for table in tables}

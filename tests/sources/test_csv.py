@@ -19,12 +19,31 @@ def test_text_survives_writing_and_reading(spark, tmp_path, separator):
     assert bag(read.select("actor")) == bag((text,) for text in AWKWARD)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_from_another_tool(spark, tmp_path, line_end):
-    lines = ["row_no,id1,id2", '1,,""', '2," a, ""b""",c\\ ', '3,"x\ny",', ""]
-    (tmp_path / "friendship_rows.csv").write_bytes(line_end.join(lines).encode())
-    expected = [(1, None, ""), (2, ' a, "b"', "c\\ "), (3, "x\ny", None)]
-    assert bag(CsvFolder(spark, tmp_path)["friendship_rows"]) == bag(expected)
+def test_files_from_other_tools_with_any_record_end(spark, tmp_path):
+    lines = ["row_no,id1,id2", '1,,""', '2," a, ""b""",c\\ ', '3,"x\ny",', '4,"a\r\nb","c\r"', ""]
+    (tmp_path / "friendship_rows.csv").mkdir()
+    for number, record_end in enumerate(["\n", "\r\n", "\r"]):
+        (tmp_path / "friendship_rows.csv" / f"part {number}").write_bytes(record_end.join(lines).encode())
+    expected = [(1, None, ""), (2, ' a, "b"', "c\\ "), (3, "x\ny", None), (4, "a\r\nb", "c\r")]
+    assert bag(CsvFolder(spark, tmp_path)["friendship_rows"]) == bag(expected * 3)
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_malformed_records_are_set_aside(spark, tmp_path, line_breaks):
+    # Made up for the test: records that are too short, too long or unnumbered.
+    lines = ["row_no,id1,id2", "1,2,", "2,3", "3,4,5,6", "x,1,1", ",1,1", "6,7,8"]
+    (tmp_path / "friendship_rows.csv").write_bytes("\r\n".join(lines).encode())
+    records = CsvFolder(spark, tmp_path, line_breaks=line_breaks)
+    assert bag(records["friendship_rows"]) == bag([(1, "2", None), (6, "7", "8")])
+    raw = {row.raw.strip() for row in records.malformed("friendship_rows").collect()}
+    assert raw == {"2,3", "3,4,5,6", "x,1,1", ",1,1"}
+
+
+def test_a_file_is_parsed_only_once(spark, tmp_path):
+    (tmp_path / "friendship_rows.csv").write_text("row_no,id1,id2\n1,2,3\n")
+    records = CsvFolder(spark, tmp_path).parsed("friendship_rows")
+    (tmp_path / "friendship_rows.csv").write_text("no longer readable")
+    assert bag(records["friendship_rows"]) == bag([(1, "2", "3")])
 
 
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):

@@ -13,6 +13,8 @@ from reelyard.sources.warehouse import Warehouse
         ("purchase_batch --run-day 2024-08-01", "run_day", date(2024, 8, 1)),
         ("recommend_episodes --user-ids 50 138", "user_ids", [50, 138]),
         ("recommend_episodes", "user_ids", None),
+        ("load_story_graph --no-line-breaks", "line_breaks", False),
+        ("episode_pair_paths --routes any", "routes", ["any"]),
         ("similar_episode_pairs --threshold 0.75", "threshold", Fraction(3, 4)),
     ],
 )
@@ -26,3 +28,9 @@ def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path):
     plan = spark.read.parquet(f"{tmp_path}/plan").collect()
     assert {row.date_expected for row in plan} == {date(2025, 1, 6)}
     assert Warehouse(spark, f"{tmp_path}/books").read("reorders").count() == len(plan)
+
+
+def test_a_run_without_an_output_folder_says_where_it_writes(spark, odd_dir, capsys):
+    main(["low_stock_ranked", "--input-dir", odd_dir])
+    folder = capsys.readouterr().err.partition("trial run into ")[2].strip()
+    assert Warehouse(spark, folder).table_names == ["inventory_without_ratio"]
