@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.graph.model import Graph
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import CROWD, lookup
+from reelyard.operators.joins import CROWD, lookup, only
 from reelyard.operators.lineage import counted, materialize, materialize_all
 from reelyard.operators.overlap import top_overlaps
 from reelyard.operators.ranking import numbered
@@ -52,7 +52,7 @@ def weighted_similar_episodes(
     )
     times = links.groupBy("feature").agg(F.sum("links").alias("times"))
     probes = materialize(
-        lookup(_only(links, episode_ids), times, "feature").withColumns(
+        lookup(only(links, "probe", episode_ids), times, "feature").withColumns(
             {"weight": F.col("links") * (episode_count - F.col("times")), "own": F.col("probe")}
         )
     )
@@ -87,7 +87,7 @@ def similar_titles(
     # Titles compete as their place in alphabetical order, which is far lighter to shuffle than their text.
     names = numbered(episodes.select("name").distinct(), [F.asc_nulls_last("name.title")], "own")
     titled = materialize(links.join(lookup(episodes, names, "name").drop("name"), "probe"))
-    probes = _only(titled, episode_ids).withColumn("weight", F.col("links"))
+    probes = only(titled, "probe", episode_ids).withColumn("weight", F.col("links"))
     targets = materialize(titled.groupBy(F.col("own").alias("target"), "feature").agg(F.sum("links").alias("count")))
     per_topic = F.when(F.col("label").isNotNull(), F.array_repeat("label", F.col("matches")))
     return (
@@ -113,10 +113,6 @@ def _link_counts(graph: Graph) -> DataFrame:
     return graph.topic_links.groupBy("episode_id", "topic_id").count().toDF("probe", "feature", "links")
 
 
-def _only(links: DataFrame, episode_ids: Sequence[int] | None) -> DataFrame:
-    return links if episode_ids is None else links.where(F.col("probe").isin(list(episode_ids)))
-
-
 def _shared_topics(winners: DataFrame, probes: DataFrame, targets: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per winning pair and topic on which it has `matches`. Only the winners get their topics spelled out."""
     return (

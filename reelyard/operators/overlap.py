@@ -5,15 +5,16 @@ only the profile matters, that is, which of them one has and how often. Targets
 score, ties go to the smaller id, and so only the first few of each kind can ever make a top list.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import CROWD, crowded_keys, flagged, lookup, spread, union_all
-from reelyard.operators.lineage import counted, materialize_all, measured
+from reelyard.operators.joins import CROWD, broadcast_if_small, lookup, spread, union_all
+from reelyard.operators.lineage import materialize, materialize_all, measured
 from reelyard.operators.ranking import top_k_per_group
 
+# A profile with up to this many features has few enough subsets to list them all.
+SHORT_PROFILE = 6
+
 
 def top_overlaps(probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """For each probe the `k` best targets that share a feature with it, as (probe, target, score, place).
@@ -80,50 +81,71 @@ def _parts_around_crowds(probes: DataFrame, targets: DataFrame, special: DataFra
         targets.join(special, "feature", "left_anti").join(has, "target", "left"),
         F.coalesce(_profile_score(), F.lit(0)),
     )
+    kinds = materialize(wants.groupBy("wants").agg(F.min("probe").alias("profile")))
     # One more than k, since the probe's own target may be among them.
-    best = _best_by_profile(wants.select("wants").distinct(), has, k + 1, crowd)
-    by_profile = lookup(wants, best, "wants").where("target != own")
+    best = _best_by_profile(kinds, has, k + 1)
+    by_profile = lookup(wants.join(kinds, "wants"), best, "profile").where("target != own")
     return direct.unionByName(by_profile.selectExpr("probe", "target", "0L AS part", "crowded_part"))
 
 
-def _best_by_profile(probes: DataFrame, targets: DataFrame, k: int, crowd: int) -> DataFrame:
-    """For each probe profile the `k` best targets.
+def _best_by_profile(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """For each probe `profile` the `k` best targets.
+
+    Short profiles find each other through their subsets, at a cost that is linear in their number. A pair with a long
+    profile is scored by a join on features, which is the plain way but for taking equal profiles together.
+    """
+    targets, seen = measured(
+        top_k_per_group(targets, ["has"], ["target"], k).select("target", "has"), entries=F.sum(F.size("has"))
+    )
+    short_probe, short_target = (F.size(profile) <= SHORT_PROFILE for profile in ("wants", "has"))
+
+    def by_feature(some_probes: DataFrame, some_targets: DataFrame) -> DataFrame:
+        entries = broadcast_if_small(some_targets.select("target", F.inline("has")), seen["entries"] or 0)
+        return (
+            spread(some_probes, "profile")
+            .select("profile", F.inline("wants"))
+            .join(entries, "feature")
+            .groupBy("profile", "target")
+            .agg(F.sum(F.col("weight") * F.col("count")).alias("crowded_part"))
+        )
+
+    scored = [
+        _by_subset(probes.where(short_probe), targets.where(short_target), k),
+        by_feature(probes.where(~short_probe), targets),
+        by_feature(probes.where(short_probe), targets.where(~short_target)),
+    ]
+    return top_k_per_group(union_all(scored), ["profile"], [F.desc("crowded_part"), "target"], k).drop("place")
+
+
+def _by_subset(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Let probes meet, for each subset of their features, the first `k` of the targets that look alike within it.
 
-    Profiles meet in groups that share a set of features. In a group that is crowded on both sides, probes meet only
-    the first `k` targets of each kind, and the group is split by one more shared feature. A target that a probe
-    never meets is beaten by those `k` in the group of all the features that the two share.
+    A target that a probe doesn't meet in the subset of all that the two share is beaten by those `k`. In a smaller
+    subset, which still shows every harmful feature, a target scores no more than it really does.
     """
-    nothing = F.array().cast("array<bigint>")
-    probes = probes.withColumn("shared", nothing)
-    targets = top_k_per_group(targets, ["has"], ["target"], k).select("target", "has", nothing.alias("shared"))
-    kind = F.filter("has", lambda entry: entry["harmful"] | F.array_contains("shared", entry["feature"]))
-    meetings = []
-    for step in count(1):
-        probes, targets = materialize_all(_one_more_feature(probes, "wants"), _one_more_feature(targets, "has"))
-        crowded, crowded_groups = counted(crowded_keys(probes, targets, "shared", crowd), step)
-        if not crowded_groups:
-            meetings.append(probes.join(targets, "shared"))
-            break
-        targets = flagged(targets, crowded, "crowded")
-        few, targets = (targets.where(test).drop("crowded") for test in ("NOT crowded", "crowded"))
-        leaders = top_k_per_group(targets.withColumn("kind", kind), ["shared", "kind"], ["target"], k)
-        meetings.append(probes.join(few.unionByName(leaders.drop("kind", "place")), "shared"))
-        probes = probes.join(crowded, "shared", "left_semi")
-    scored = union_all(meetings).select("wants", "target", _profile_score().alias("crowded_part")).distinct()
-    return top_k_per_group(scored, ["wants"], [F.desc("crowded_part"), "target"], k).drop("place")
-
-
-def _one_more_feature(rows: DataFrame, profile: str) -> DataFrame:
-    """Extend `shared` by each greater feature of the profile, so that every set of features comes up once."""
-    last = F.try_element_at("shared", F.lit(-1))
-    later = F.filter(F.col(profile)["feature"], lambda feature: last.isNull() | (feature > last))
+    visible = F.filter("has", lambda entry: entry["harmful"] | F.array_contains("shared", entry["feature"]))
+    leaders = (
+        top_k_per_group(_with_subsets(targets, "has").withColumn("has", visible), ["shared", "has"], ["target"], k)
+        .groupBy("shared", "has")
+        .agg(F.collect_list("target").alias("targets"))
+    )
     return (
-        rows.withColumn("added", F.explode(later))
-        .withColumn("shared", F.array_append("shared", F.col("added")))
-        .drop("added")
+        spread(_with_subsets(probes, "wants"), "shared")
+        .join(leaders, "shared")
+        .select("profile", "targets", _profile_score().alias("crowded_part"))
+        .withColumn("target", F.explode("targets"))
+        .groupBy("profile", "target")
+        .agg(F.max("crowded_part").alias("crowded_part"))
     )
 
 
+def _with_subsets(rows: DataFrame, profile: str) -> DataFrame:
+    """A row for each non-empty subset, `shared`, of the profile's features."""
+    masks = F.expr(f"explode(sequence(1, shiftleft(1, size({profile})) - 1))")
+    shared = F.expr(f"filter({profile}.feature, (feature, place) -> getbit(mask, place) = 1)")
+    return rows.withColumn("mask", masks).withColumn("shared", shared).drop("mask")
+
+
 def _profile_score() -> Column:
     """The part of a score that comes from the profiles `wants` and `has`; null if either is."""
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from reelyard.operators import overlap
 from reelyard.operators.overlap import top_overlaps
 from reelyard.operators.sets import similar_sets, union_sizes
 from tests.support.one_by_one import leaders
@@ -17,8 +18,9 @@ def random_sets(rng, count, elements, largest):
     return dict(enumerate(sets + sets[:1] * 12))
 
 
-@pytest.mark.parametrize(("seed", "crowd"), [(1, 1000), (2, 25), (3, 4), (4, 0)])
-def test_top_overlaps_equal_scoring_all_pairs(spark, seed, crowd):
+@pytest.mark.parametrize(("seed", "crowd", "short"), [(1, 1000, 6), (2, 25, 6), (3, 4, 6), (4, 0, 6), (5, 4, 2)])
+def test_top_overlaps_equal_scoring_all_pairs(spark, monkeypatch, seed, crowd, short):
+    monkeypatch.setattr(overlap, "SHORT_PROFILE", short)
     rng, k = random.Random(seed), 3
     worth = [rng.choice([-7, 4]), 5, 0, -2, *(rng.randint(1, 9) for _ in range(26))]
     holdings = {who: {f: rng.choice([1, 1, 1, 2]) for f in held} for who, held in random_sets(rng, 140, 30, 5).items()}
@@ -41,6 +43,13 @@ def test_top_overlaps_equal_scoring_all_pairs(spark, seed, crowd):
     assert bag(result) == bag(expected)
 
 
+def test_a_feature_that_everyone_has_is_not_paired_out(spark):
+    everyone = spark.range(100_000).selectExpr("id", "0L AS feature", "1L AS amount")
+    probes = everyone.selectExpr("*", "id").toDF("probe", "feature", "weight", "own")
+    winners = top_overlaps(probes, everyone.toDF("target", "feature", "count"), 1)
+    assert bag(winners.groupBy("target").count()) == bag([(0, 99_999), (1, 1)])
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_equal_comparing_all_pairs(spark, as_on_a_cluster, threshold):
     sets = random_sets(random.Random(5), 150, 200, 14)
