@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.graph.model import Graph
 from reelyard.operators.communities import find_communities
 from reelyard.operators.components import connected_components, named_groups
-from reelyard.operators.joins import flagged, lookup
+from reelyard.operators.joins import flagged, lookup, only
 from reelyard.operators.lineage import materialize
 from reelyard.operators.reach import estimate_reach
 from reelyard.operators.trails import count_trails, list_trails
@@ -50,14 +50,21 @@ def friend_topic_pairs(graph: Graph) -> DataFrame:
     )
 
 
-def friend_topic_lists(graph: Graph) -> DataFrame:
+def favourite_pairs(graph: Graph) -> DataFrame:
+    """For each friendship, the user's favourite episode (`from_id`) and the friend's (`to_id`)."""
+    own = graph.users.selectExpr("user_id AS src", "ep_fav AS from_id")
+    return lookup(friend_edges(graph, to_id="ep_fav"), own, "src").select("from_id", "to_id")
+
+
+def friend_topic_lists(graph: Graph, user_ids: Sequence[int] | None = None) -> DataFrame:
     """Each user with the ascending list of their friends and, in the same order, those friends' favourite topics."""
     lists = (
-        friend_edges(graph, topic_id="topico_fav")
+        only(friend_edges(graph, topic_id="topico_fav"), "src", user_ids)
         .groupBy(F.col("src").alias("user_id"))
         .agg(F.sort_array(F.collect_list(F.struct("dst", "topic_id"))).alias("friends"))
     )
-    return graph.users.join(lists, "user_id", "left").selectExpr(
+    users = only(graph.users, "user_id", user_ids)
+    return users.join(lists, "user_id", "left").selectExpr(
         "user_id",
         "topico_fav AS own_topic",
         "coalesce(friends.dst, array()) AS friend_ids",
@@ -65,11 +72,11 @@ def friend_topic_lists(graph: Graph) -> DataFrame:
     )
 
 
-def friend_top_topic(graph: Graph) -> DataFrame:
+def friend_top_topic(graph: Graph, user_ids: Sequence[int] | None = None) -> DataFrame:
     """For each user with friends, the favourite topic that most of them have; null if none of them has one."""
     best = F.max(F.struct("times", (-F.col("topic_id")).alias("negated_id")))
     return (
-        friend_edges(graph, topic_id="topico_fav")
+        only(friend_edges(graph, topic_id="topico_fav"), "src", user_ids)
         .groupBy(F.col("src").alias("user_id"), "topic_id")
         .agg(F.count("*").alias("friends"), F.count("topic_id").alias("times"))
         .groupBy("user_id")

@@ -182,7 +182,7 @@ def characters_of(appearances: DataFrame) -> DataFrame:
 
 def reference_routes(mentions: DataFrame, happened_in: DataFrame) -> DataFrame:
     """One row per reference, episode that mentions it (`episode_id`) and episode that it happened in (`other_id`)."""
-    return mentions.join(happened_in.withColumnRenamed("episode_id", "other_id"), "reference_id")
+    return lookup(mentions, happened_in.withColumnRenamed("episode_id", "other_id"), "reference_id")
 
 
 def _reference_id() -> Column:

@@ -1,6 +1,7 @@
 """Recommending episodes from what a user's friends like."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from reelyard.graph.friends import friend_edges, friend_top_topic
 from reelyard.graph.model import Graph
 from reelyard.graph.references import prerequisite_distances
+from reelyard.operators.concurrency import concurrently
 from reelyard.operators.hubs import Hubs
-from reelyard.operators.joins import CROWD, lookup, union_all
-from reelyard.operators.lineage import materialize
+from reelyard.operators.joins import CROWD, flagged, lookup, union_all
+from reelyard.operators.lineage import counted, materialize, materialize_all
 from reelyard.operators.ranking import numbered, top_k, top_k_per_group
-from reelyard.operators.trails import circles, count_trails, leaving
+from reelyard.operators.trails import circles, closed_trails, count_trails, leaving
 
 
 def recommend_episodes(
@@ -24,29 +26,41 @@ def recommend_episodes(
     the favourite topic at its end. The candidates are the circle's favourite episodes that have the winning topic.
     What lies beyond a user with more than `crowd` friends is worked out once for all who reach them.
     """
-    hubs = Hubs.of(materialize(friend_edges(graph, topic_id="topico_fav", episode_id="ep_fav")), crowd)
-    linked, scores = graph.topic_links.select("episode_id", "topic_id").distinct(), _scores(graph)
-    near, votes = circles(hubs.ordinary, depth, "topic_id", user_ids)
-    # Wherever a walk leads, a trail leads too, so the step to the favourites needn't care about repeated edges.
-    routes = [(near, hubs.ordinary.selectExpr("src AS via", "episode_id").distinct())]
-    if hubs.count:
-        arrivals = materialize(leaving(hubs.arrivals(depth - 1), user_ids))
-        votes = hubs.with_front_runners(votes, arrivals, depth, "topic_id")
-        liked = lookup(hubs.surroundings(depth, "episode_id"), scores, "episode_id").join(linked, "episode_id")
-        keys = ["hub", "radius", "topic_id"]
-        best_liked = top_k_per_group(liked, keys, _best_first(), k).select(*keys, "episode_id")
-        routes.append((arrivals.withColumn("radius", depth - F.col("hops")), best_liked))
+    return _recommend(_network(graph, crowd), _linked(graph), _scores(graph), k, depth, user_ids)
 
-    topics = top_k_per_group(votes.dropna(), ["src"], [F.desc("trails"), "topic_id"], 1).drop("place")
-    favourites = union_all(
-        lookup(lookup(reached, topics, "src"), offers, offers.drop("episode_id").columns).selectExpr(
-            "src AS user_id", "topic_id", "trails AS topic_trails", "episode_id"
+
+def blind_recommendations(graph: Graph, depths: Sequence[int], k: int = 5, crowd: int = CROWD) -> DataFrame:
+    """Every user's recommendations at each `depth`, made without the trails that lead back to them.
+
+    A user's own favourites thus have no part in their list, and can serve to test it.
+    """
+    hubs, (linked, scores) = _network(graph, crowd), materialize_all(_linked(graph), _scores(graph))
+
+    def at_depth(depth: int) -> DataFrame:
+        lists = _recommend(hubs, linked, scores, k, depth, blind=True)
+        return materialize(lists.select(F.lit(depth).alias("depth"), "*"))
+
+    return union_all(concurrently(scores.sparkSession, *(partial(at_depth, depth) for depth in set(depths))))
+
+
+def evaluate_depths(graph: Graph, lists: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """For each depth of `blind_recommendations`, whom they serve and how often they hold the user's own favourite."""
+    favourites = graph.users.selectExpr("user_id", "ep_fav AS episode_id")
+    favourites, test_users = counted(lookup(favourites, graph.episodes.select("episode_id"), "episode_id", "left_semi"))
+    all_depths = lists.sparkSession.range(1).select(F.explode(F.lit(list(depths))).alias("depth"))
+    reciprocal_ranks = F.sum(F.when(F.col("hit"), 1 / F.col("place")).otherwise(0))
+    return (
+        flagged(lists, favourites, "hit")
+        .unionByName(all_depths, allowMissingColumns=True)
+        .groupBy("depth")
+        .agg(
+            F.count_if(F.col("place") == 1).alias("users_served"),
+            F.count("place").alias("recommendations"),
+            F.count_distinct("episode_id").alias("episodes_offered"),
+            F.lit(test_users).cast("bigint").alias("test_users"),
+            F.count_if("hit").alias("hits"),
+            F.try_divide(reciprocal_ranks, F.lit(test_users)).alias("mean_reciprocal_rank"),
         )
-        for reached, offers in routes
-    )
-    candidates = lookup(favourites, linked, linked.columns, "left_semi").distinct()
-    return top_k_per_group(lookup(candidates, scores, "episode_id"), ["user_id"], _best_first(), k).select(
-        "user_id", "place", "topic_id", "topic_trails", "episode_id", "title", "score"
     )
 
 
@@ -75,10 +89,10 @@ def favourite_episode_scores(
     )
 
 
-def episodes_for_friends_topic(graph: Graph, k: int = 5) -> DataFrame:
+def episodes_for_friends_topic(graph: Graph, k: int = 5, user_ids: Sequence[int] | None = None) -> DataFrame:
     """For each user, the first `k` links of the topic that their direct friends like most."""
     offers = top_k_per_group(graph.topic_links.select("topic_id", "episode_id"), ["topic_id"], ["episode_id"], k)
-    return lookup(friend_top_topic(graph), lookup(offers, graph.episodes, "episode_id"), "topic_id").select(
+    return lookup(friend_top_topic(graph, user_ids), lookup(offers, graph.episodes, "episode_id"), "topic_id").select(
         "user_id", "place", "topic_id", "episode_id", "title"
     )
 
@@ -95,6 +109,63 @@ def episodes_for_global_topic(graph: Graph, k: int = 5) -> DataFrame:
     )
 
 
+def _recommend(
+    hubs: Hubs,
+    linked: DataFrame,
+    scores: DataFrame,
+    k: int,
+    depth: int,
+    user_ids: Sequence[int] | None = None,
+    blind: bool = False,
+) -> DataFrame:
+    """With `blind`, a user's own topic may lose its lead and their own episode may go, so one more of each is kept."""
+    near, votes = circles(hubs.ordinary, depth, "topic_id", user_ids)
+    # Wherever a walk leads, a trail leads too, so the step to the favourites needn't care about repeated edges.
+    routes = [(near, _favourites(hubs.ordinary.withColumnRenamed("src", "via"), "via"), ["via"])]
+    if hubs.count:
+        arrivals = materialize(leaving(hubs.arrivals(depth - 1), user_ids))
+        votes = hubs.with_front_runners(votes, arrivals, depth, "topic_id", leaders=1 + blind)
+        ends = lookup(hubs.surroundings(depth, "dst"), hubs.edges.select("dst", "episode_id").distinct(), "dst")
+        liked = lookup(_favourites(ends, "hub", "radius"), scores, "episode_id").join(linked, "episode_id")
+        keys = ["hub", "radius", "topic_id"]
+        best_liked = top_k_per_group(liked, keys, _best_first(), k + blind).select(*keys, "episode_id", "only_fan")
+        routes.append((arrivals.withColumn("radius", depth - F.col("hops")), best_liked, keys))
+    if blind:
+        votes = _without_own_votes(votes, hubs.edges, depth)
+
+    topics = top_k_per_group(votes.dropna(), ["src"], [F.desc("trails"), "topic_id"], 1).drop("place")
+    favourites = union_all(
+        lookup(lookup(reached, topics, "src"), offers, keys)
+        .where("NOT only_fan <=> src" if blind else "true")
+        .selectExpr("src AS user_id", "topic_id", "trails AS topic_trails", "episode_id")
+        for reached, offers, keys in routes
+    )
+    candidates = lookup(favourites, linked, linked.columns, "left_semi").distinct()
+    return top_k_per_group(lookup(candidates, scores, "episode_id"), ["user_id"], _best_first(), k).select(
+        "user_id", "place", "topic_id", "topic_trails", "episode_id", "title", "score"
+    )
+
+
+def _favourites(ends: DataFrame, *keys: str) -> DataFrame:
+    """For each key the distinct favourite episodes of its users (dst), each with its `only_fan` if it has just one."""
+    return ends.groupBy(*keys, "episode_id").agg(F.when(F.min("dst") == F.max("dst"), F.min("dst")).alias("only_fan"))
+
+
+def _without_own_votes(votes: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
+    own_topics = edges.selectExpr("dst AS src", "topic_id").distinct()
+    own_votes = closed_trails(edges, depth).toDF("src", "own").join(own_topics, "src")
+    others = votes.join(own_votes, ["src", "topic_id"], "left").selectExpr("src", "topic_id", "trails - nvl(own, 0)")
+    return others.toDF("src", "topic_id", "trails").where("trails > 0")
+
+
+def _network(graph: Graph, crowd: int) -> Hubs:
+    return Hubs.of(materialize(friend_edges(graph, topic_id="topico_fav", episode_id="ep_fav")), crowd)
+
+
+def _linked(graph: Graph) -> DataFrame:
+    return graph.topic_links.select("episode_id", "topic_id").distinct()
+
+
 def _scores(graph: Graph) -> DataFrame:
     """An episode's score is its audience in millions, plus one for a full ten rating points."""
     return graph.episodes.selectExpr("episode_id", "title", "viewers + ranking DIV 10 AS score")

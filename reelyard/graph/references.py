@@ -16,11 +16,14 @@ from reelyard.operators import reach
 from reelyard.operators.components import cyclic_components, named_groups
 from reelyard.operators.concurrency import concurrently
 from reelyard.operators.edges import Edges, is_bundle
-from reelyard.operators.joins import CROWD, flagged, lookup, union_all
+from reelyard.operators.joins import CROWD, flagged, lookup, only, union_all
 from reelyard.operators.lineage import materialize, measured
 from reelyard.operators.pagerank import pagerank
+from reelyard.operators.pair_paths import shortest_paths_between
 from reelyard.operators.ranking import top_k
 
+ROUTES = ("references", "any")
+
 
 def reference_lists(graph: Graph) -> DataFrame:
     """Each reference with the episodes that it happened in and that mention it, as ascending lists."""
@@ -31,9 +34,9 @@ def reference_lists(graph: Graph) -> DataFrame:
     return rows.drop("reference_id")
 
 
-def reference_details(graph: Graph) -> DataFrame:
+def reference_details(graph: Graph, episode_ids: Sequence[int] | None = None) -> DataFrame:
     """One row per episode, reference that it mentions, and episode in which that reference happened."""
-    routes = _routes_with_text(graph)
+    routes = only(_routes_with_text(graph), "episode_id", episode_ids)
     return _describe(routes, graph, "other_id").select(
         "episode_id", "reference_text", "other_id", "season", "number", "title"
     )
@@ -68,11 +71,9 @@ def episodes_without_references(graph: Graph) -> DataFrame:
     )
 
 
-def prerequisite_distances(graph: Graph, episode_ids: DataFrame | None = None) -> DataFrame:
+def prerequisite_distances(graph: Graph, episode_ids: DataFrame | None = None, crowd: int = CROWD) -> DataFrame:
     """(episode_id, prerequisite_id, hops) for all that can be reached along links, from all or the given episodes."""
-    links = graph.reference_links.selectExpr("episode_id AS src", "other_id AS dst")
-    starts = None if episode_ids is None else episode_ids.toDF("src")
-    return reach.shortest_distances(links, starts).toDF("episode_id", "prerequisite_id", "hops")
+    return reach.shortest_distances(_links(graph, crowd), episode_ids).toDF("episode_id", "prerequisite_id", "hops")
 
 
 def episode_prerequisites(graph: Graph, episode_ids: Sequence[int] | None = None) -> DataFrame:
@@ -92,33 +93,41 @@ def shortest_connection_paths(graph: Graph, target_id: int, crowd: int = CROWD)
 
     Nodes are written as label and key, such as 'Episode:12' or 'Person:Ada'.
     """
-    episodes = materialize(graph.episodes.select("episode_id", "season"))
-    next_episodes, next_seasons, links = concurrently(
-        episodes.sparkSession,
-        lambda: timeline.chain(episodes, "episode_id", "next_id"),
-        lambda: timeline.chain(episodes.select("season").dropna().distinct(), "season", "next_season"),
-        lambda: _links(graph, crowd).renamed(partial(_node, "Episode")),
-    )
-    about = lookup(graph.mentions.unionByName(graph.happened_in), graph.references, "reference_id")
-    around_episodes = [
-        (next_episodes, _node("Episode", "next_id")),
-        (episodes.dropna(), _node("Season", "season")),
-        (graph.appearances, _node("Character", "character_name")),
-        (graph.topic_links, _node("Topic", "topic_id")),
-        (graph.directed.unionByName(graph.wrote), _node("Person", "person")),
-        (about, _node("Reference", "reference_text")),
-    ]
-    pairs = [rows.select(_node("Episode", "episode_id"), other) for rows, other in around_episodes]
-    pairs.append(next_seasons.select(_node("Season", "season"), _node("Season", "next_season")))
-    edges = links.plus(union_all(rows.toDF("src", "dst") for rows in pairs))
-    target = episodes.where(F.col("episode_id") == target_id).select(_node("Episode", "episode_id").alias("node"))
+    target = _episode_nodes(graph).where(F.col("node") == target_id).select(_node("Episode", "node").alias("node"))
     return (
-        reach.shortest_paths_to(edges, target, directed=False)
+        reach.shortest_paths_to(_story_edges(graph, crowd), target, directed=False)
         .where((F.col("hops") > 0) & F.col("node").startswith("Episode:"))
-        .select(F.substring_index("node", ":", -1).try_cast("bigint").alias("episode_id"), "hops", "path")
+        .select(_episode_id("node").alias("episode_id"), "hops", "path")
     )
 
 
+def pair_paths(graph: Graph, pairs: DataFrame, routes: Sequence[str] = ROUTES, crowd: int = CROWD) -> DataFrame:
+    """A shortest path by each route for the distinct `pairs` (from_id, to_id) of two different episodes.
+
+    The route 'references' follows links in their direction; 'any' takes all edges of the story, either way. Nodes are
+    written as in `shortest_connection_paths`. Where there is no path, `hops` and `path` are null.
+    """
+    if not routes or not set(routes) <= set(ROUTES):
+        raise ValueError(f"the routes must be among {ROUTES}")
+    known = _episode_nodes(graph)
+    pairs = pairs.select("from_id", "to_id").where("from_id != to_id").distinct()
+    pairs = lookup(lookup(pairs, known.toDF("from_id"), "from_id"), known.toDF("to_id"), "to_id")
+    pairs = materialize(pairs.select(_node("Episode", "from_id").alias("src"), _node("Episode", "to_id").alias("dst")))
+
+    def search(route: str) -> DataFrame:
+        directed = route == "references"
+        edges = _links(graph, crowd).renamed(partial(_node, "Episode")) if directed else _story_edges(graph, crowd)
+        return shortest_paths_between(edges, pairs, directed, crowd).select(
+            _episode_id("src").alias("from_id"),
+            _episode_id("dst").alias("to_id"),
+            F.lit(route).alias("route"),
+            (F.array_size("path") - 1).alias("hops"),
+            "path",
+        )
+
+    return union_all(concurrently(pairs.sparkSession, *(partial(search, route) for route in dict.fromkeys(routes))))
+
+
 def longest_prerequisite_chains(graph: Graph, crowd: int = CROWD) -> DataFrame:
     """The length and first step of the longest chain of links to ever smaller ids behind every episode."""
     nodes = _episode_nodes(graph)
@@ -154,6 +163,28 @@ def _links(graph: Graph, crowd: int) -> Edges:
     )
 
 
+def _story_edges(graph: Graph, crowd: int) -> Edges:
+    episodes = materialize(graph.episodes.select("episode_id", "season"))
+    next_episodes, next_seasons, links = concurrently(
+        episodes.sparkSession,
+        lambda: timeline.chain(episodes, "episode_id", "next_id"),
+        lambda: timeline.chain(episodes.select("season").dropna().distinct(), "season", "next_season"),
+        lambda: _links(graph, crowd).renamed(partial(_node, "Episode")),
+    )
+    about = lookup(graph.mentions.unionByName(graph.happened_in), graph.references, "reference_id")
+    around_episodes = [
+        (next_episodes, _node("Episode", "next_id")),
+        (episodes.dropna(), _node("Season", "season")),
+        (graph.appearances, _node("Character", "character_name")),
+        (graph.topic_links, _node("Topic", "topic_id")),
+        (graph.directed.unionByName(graph.wrote), _node("Person", "person")),
+        (about, _node("Reference", "reference_text")),
+    ]
+    pairs = [rows.select(_node("Episode", "episode_id"), other) for rows, other in around_episodes]
+    pairs.append(next_seasons.select(_node("Season", "season"), _node("Season", "next_season")))
+    return links.plus(union_all(rows.toDF("src", "dst") for rows in pairs))
+
+
 def _routes_with_text(graph: Graph) -> DataFrame:
     return reference_routes(graph.mentions, graph.happened_in.join(graph.references, "reference_id"))
 
@@ -166,3 +197,7 @@ def _describe(rows: DataFrame, graph: Graph, id_column: str) -> DataFrame:
 
 def _node(label: str, key: str) -> Column:
     return F.concat(F.lit(f"{label}:"), F.col(key).cast("string"))
+
+
+def _episode_id(node: str) -> Column:
+    return F.substring_index(node, ":", -1).try_cast("bigint")

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.edges import Edges
 from reelyard.operators.joins import broadcast_if_small, lookup, union_all
 from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.reach import shortest_distances
@@ -90,7 +91,7 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
         edges = cut.where("label != root").select("src", "dst")
 
     mutual = (
-        shortest_distances(union_all(small_parts))
+        shortest_distances(Edges(union_all(small_parts)))
         .groupBy(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
         .count()
         .where("count = 2 OR node = label")

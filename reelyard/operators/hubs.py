@@ -58,11 +58,14 @@ class Hubs:
             .agg(F.sum("trails").alias("trails"))
         )
 
-    def with_front_runners(self, ordinary_counts: DataFrame, arrivals: DataFrame, radius: int, by: str) -> DataFrame:
+    def with_front_runners(
+        self, ordinary_counts: DataFrame, arrivals: DataFrame, radius: int, by: str, leaders: int = 1
+    ) -> DataFrame:
         """Add the trails through hubs to counts (src, `by`, trails) over ordinary edges, as far as the top one needs.
 
         Sources with the same arrivals get the same from the hubs. So the value with the most trails is one that the
-        source reaches by ordinary edges too, or else the first in that shared count. The radius is at most three.
+        source reaches by ordinary edges too, or else one of the `leaders` in that shared count. The radius is at most
+        three.
         """
         stakes = [arrivals.selectExpr("src", "hub", f"{radius} - hops AS radius", "ways")]
         beyond = [self.surroundings(radius, by)]
@@ -84,7 +87,7 @@ class Hubs:
             .where("shared > 0")
         )
         reached_anyway = ordinary_counts.join(kinds, "src", "left").join(shared, ["kind", by], "left")
-        first_shared = lookup(kinds, top_k_per_group(shared, ["kind"], [F.desc("shared"), by], 1), "kind")
+        first_shared = lookup(kinds, top_k_per_group(shared, ["kind"], [F.desc("shared"), by], leaders), "kind")
         return reached_anyway.selectExpr("src", by, "trails + coalesce(shared, 0) AS trails").union(
             first_shared.select("src", by, "shared")
         )

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.edges import Edges
 from reelyard.operators.joins import broadcast_if_small, lookup, union_all
-from reelyard.operators.lineage import counted, materialize, measured
+from reelyard.operators.lineage import GrowingTable, counted, materialize, measured
 
 # A frontier is thin if it has at most this many pairs per edge.
 THIN_FRONTIER = 2
 
-# From starts that own at least this share of the edges, it pays to search from all nodes.
-MANY_STARTS = 0.1
-
 # A search rewrites its older levels as one table when it has this many, which keeps its plans small.
 LEVELS_PER_MERGE = 16
 
@@ -24,35 +21,40 @@ LEVELS_PER_MERGE = 16
 SKETCH_BITS = 12
 
 
-def shortest_distances(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """The fewest `hops`, at least one, for every pair (src, dst) that a path connects, from all or some `starts` (src).
+def shortest_distances(edges: Edges, starts: DataFrame | None = None) -> DataFrame:
+    """The fewest `hops`, at least one, for every pair (src, dst) that a path connects, from all or some `starts`.
 
-    Each step extends the farthest pairs known so far. While those are few they are extended by all known pairs,
-    which doubles the depth, so a long chain takes a logarithmic number of steps. A wide frontier, on which that
-    join would blow up, advances by single edges, as does a search from few starts. Edges must be distinct.
+    Each step extends the farthest pairs known so far, and writes just the pairs that are new. In a search from all
+    nodes, a thin frontier is extended by all known pairs, which doubles the depth, so a long chain takes a logarithmic
+    number of steps. A wide frontier, on which that join would blow up, advances by single edges. So does a search from
+    given starts, which touches nothing that they don't reach.
     """
-    links, link_count = counted(edges.selectExpr("src", "dst", "1 AS hops"))
-    known, frontier_size = (links, link_count) if starts is None else counted(lookup(links, starts, "src", "left_semi"))
-    if starts is not None and frontier_size >= MANY_STARTS * link_count:
-        return lookup(shortest_distances(links), starts, "src", "left_semi")
-    depth = 1
-    for step in count(1):
-        if not frontier_size:
-            return known
-        doubles = starts is None and frontier_size <= THIN_FRONTIER * link_count
-        further = (
-            known.where(F.col("hops") == depth)
-            .toDF("src", "via", "so_far")
-            .join((known if doubles else links).toDF("via", "dst", "hops"), "via")
-            .selectExpr("src", "dst", "so_far + hops AS hops")
+    if starts is None:
+        first = edges.written_out().selectExpr("dst AS node", "1 AS value", "src AS origin")
+    else:
+        first = edges.carry(starts.toDF("node").selectExpr("node", "1 AS value", "node AS origin"), F.min).distinct()
+    known = GrowingTable(first.sparkSession)
+    frontier, size = known.add(first)
+    link_count, depth = size, 1
+    while size:
+        everything, origins = known.read(), frontier.select("origin").distinct()
+        doubles = starts is None and size <= THIN_FRONTIER * link_count and not edges.bundles
+        if doubles:
+            further = frontier.toDF("via", "so_far", "origin").join(everything.toDF("node", "value", "via"), "via")
+        else:
+            further = edges.carry(frontier, F.min).withColumn("value", F.lit(1))
+        met_before = lookup(everything, broadcast_if_small(origins, size), "origin", "left_semi")
+        frontier, size = known.add(
+            further.groupBy("node", "origin")
+            .agg((F.min("value") + depth).alias("value"))
+            .join(met_before, ["node", "origin"], "left_anti")
+            .select("node", "value", "origin")
         )
         depth += depth if doubles else 1
-        known, seen = measured(
-            known.unionByName(further).groupBy("src", "dst").agg(F.min("hops").alias("hops")),
-            step,
-            frontier=F.count_if(F.col("hops") == depth),
-        )
-        frontier_size = seen["frontier"]
+        if doubles and size:
+            frontier = frontier.where(F.col("value") == depth)
+            size = frontier.count()
+    return known.read().selectExpr("origin AS src", "node AS dst", "value AS hops")
 
 
 def shortest_paths_to(edges: Edges, targets: DataFrame, directed: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import lookup, union_all
+from reelyard.operators.joins import lookup, only, union_all
 from reelyard.operators.lineage import materialize
 
 LONGEST_COUNTED = 3
@@ -21,7 +21,7 @@ def leaving(rows: DataFrame, starts: Starts) -> DataFrame:
     """The rows whose `src` is one of the starts."""
     if isinstance(starts, DataFrame):
         return rows.join(starts, "src", "left_semi")
-    return rows if starts is None else rows.where(F.col("src").isin(list(starts)))
+    return only(rows, "src", starts)
 
 
 def list_trails(edges: DataFrame, shortest: int, longest: int, starts: Starts = None) -> DataFrame:
@@ -61,7 +61,7 @@ def count_trails(edges: DataFrame, lengths: Sequence[int], by: str = "dst", star
         ends = edges.select(F.col("dst").alias("end"), by).distinct()
         listed = list_trails(edges, hops, hops, starts).selectExpr("src", "dst AS end")
         terms.append(_single(lookup(listed, ends, "end"), hops, by))
-    return terms[0] if max(lengths) == 1 else _total(union_all(terms))
+    return terms[0] if max(lengths) == 1 and by == "dst" else _total(union_all(terms))
 
 
 def circles(edges: DataFrame, radius: int, by: str, starts: Starts = None) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +81,31 @@ def circles(edges: DataFrame, radius: int, by: str, starts: Starts = None) -> tu
     return near.selectExpr("src", "dst AS via"), _total(union_all([_one_hop_further(near, edges, by), *repeats]))
 
 
+def closed_trails(edges: DataFrame, radius: int) -> DataFrame:
+    """The number of `trails` of 1 to `radius` edges, three at most, that lead from each `src` back to it."""
+    edges = edges.select("src", "dst")
+    loops, between = edges.where("src = dst").select("src"), edges.where("src != dst")
+    mutual = between.join(between.toDF("dst", "src"), ["src", "dst"], "left_semi")
+    starts = [loops, mutual.select("src")][:radius]
+    if radius == LONGEST_COUNTED:
+        # There and back with a loop: its owner can take it first or last, their partner only in the middle.
+        starts.append(mutual.join(loops, "src", "left_semi").selectExpr("explode(array(src, src, dst)) AS src"))
+        starts.append(_triangles(between).selectExpr("explode(array(src, via, dst)) AS src"))
+    return union_all(starts).groupBy("src").agg(F.count("*").alias("trails"))
+
+
+def _triangles(edges: DataFrame) -> DataFrame:
+    """Each cycle src > via > dst > src once, found from its corner of least degree, so no hub's edges are paired."""
+    degrees = edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
+    ranked = materialize(
+        lookup(lookup(edges, degrees.toDF("src", "src_degree"), "src"), degrees.toDF("dst", "dst_degree"), "dst")
+        .selectExpr("src", "dst", "struct(src_degree, src) < struct(dst_degree, dst) AS rises")
+    )
+    down, up = (ranked.where(test).drop("rises") for test in ("NOT rises", "rises"))
+    corners = down.toDF("src", "via").join(up.toDF("via", "dst"), "via")
+    return corners.join(edges.toDF("dst", "src"), ["src", "dst"], "left_semi")
+
+
 def _single(rows: DataFrame, hops: int, by: str, sign: int = 1) -> DataFrame:
     return rows.selectExpr("src", f"{hops} AS hops", by, f"{sign}L AS trails")
 

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelyard.graph import catalogue, references, stored, timeline, topics
+from reelyard.graph import catalogue, friends, references, stored, timeline, topics
+from reelyard.operators.joins import only
 from reelyard.operators.lineage import materialize
 from reelyard.plans.folders import open_graph, open_output
 
@@ -37,9 +39,12 @@ def episode_waits(spark: SparkSession, input_dir: str, output_dir: str | None =
     return waits
 
 
-def next_episodes(spark: SparkSession, input_dir: str, nearest: int = 0, farthest: int = 5) -> DataFrame:
+def next_episodes(
+    spark: SparkSession, input_dir: str, nearest: int = 0, farthest: int = 5, episode_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Build an up-next list for every episode: itself and the five that follow."""
-    return timeline.next_episodes(open_graph(spark, input_dir).episodes, nearest, farthest)
+    lists = timeline.next_episodes(open_graph(spark, input_dir).episodes, nearest, farthest)
+    return only(lists, "episode_id", episode_ids)
 
 
 def longest_wait(spark: SparkSession, input_dir: str, distances: Sequence[int] = (1, 5)) -> DataFrame:
@@ -96,9 +101,9 @@ def costar_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalogue.costar_coverage(open_graph(spark, input_dir))
 
 
-def reference_details(spark: SparkSession, input_dir: str) -> DataFrame:
+def reference_details(spark: SparkSession, input_dir: str, episode_ids: Sequence[int] | None = None) -> DataFrame:
     """List for every episode each event that it mentions and where that event happened."""
-    return references.reference_details(open_graph(spark, input_dir))
+    return references.reference_details(open_graph(spark, input_dir), episode_ids)
 
 
 def derive_reference_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,6 +138,28 @@ def shortest_connection_path(spark: SparkSession, input_dir: str, target_id: int
     return references.shortest_connection_paths(open_graph(spark, input_dir), target_id)
 
 
+def episode_pair_paths(
+    spark: SparkSession,
+    input_dir: str,
+    pair: Sequence[int] | None = None,
+    pairs_path: str | None = None,
+    routes: Sequence[str] = references.ROUTES,
+) -> DataFrame:
+    """Find shortest paths between pairs of episodes, along 'references' and over 'any' kind of edge.
+
+    Give one `pair` of ids, or at `pairs_path` a Parquet table with the columns `from_id` and `to_id`. Without either,
+    the pairs lead from each user's favourite episode to each friend's.
+    """
+    graph = open_graph(spark, input_dir)
+    if pair is None:
+        pairs = spark.read.parquet(pairs_path) if pairs_path else friends.favourite_pairs(graph)
+    elif len(pair) == 2 and not pairs_path:
+        pairs = spark.range(1).select(*map(F.lit, pair)).toDF("from_id", "to_id")
+    else:
+        raise ValueError("give either one pair of two ids or a table of pairs")
+    return references.pair_paths(graph, pairs, routes)
+
+
 def longest_prerequisite_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the longest chain of earlier prerequisites behind every episode."""
     return references.longest_prerequisite_chains(open_graph(spark, input_dir))

@@ -7,25 +7,49 @@ they are given `user_ids`.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelyard.graph import friends, recommendations, suggestions
+from reelyard.operators.joins import only
 from reelyard.plans.folders import open_graph, open_output
 from reelyard.sources.warehouse import Table
 
 RECOMMENDATIONS = Table("episode_recommendations", key=("user_id", "place"))
+TRIAL_RECOMMENDATIONS = Table("recommendations_by_depth", key=("depth", "user_id", "place"))
 
 
 def recommend_episodes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, user_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    user_ids: Sequence[int] | None = None,
+    k: int = 5,
+    depth: int = 3,
 ) -> DataFrame:
     """Recommend five episodes to every user from the favourites of friends up to three steps away.
 
-    The stored recommendations are replaced by those of this run.
+    The stored recommendations of the users who were served are replaced by those of this run.
     """
     warehouse = open_output(spark, output_dir)
-    recommended = recommendations.recommend_episodes(open_graph(spark, input_dir), user_ids=user_ids)
+    recommended = recommendations.recommend_episodes(open_graph(spark, input_dir), k, depth, user_ids)
+    if user_ids is not None and RECOMMENDATIONS in warehouse:
+        others = warehouse.read(RECOMMENDATIONS).where(~F.col("user_id").isin(list(user_ids)))
+        recommended = recommended.unionByName(others)
     warehouse.commit(replace={RECOMMENDATIONS: recommended})
-    return warehouse.read(RECOMMENDATIONS)
+    return only(warehouse.read(RECOMMENDATIONS), "user_id", user_ids)
+
+
+def evaluate_recommendation_depths(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, depths: Sequence[int] = (1, 2, 3), k: int = 5
+) -> DataFrame:
+    """Measure at each friendship depth how many users get recommendations and how often these find their favourite.
+
+    A user's own favourites have no part in their list. The lists of all depths are stored.
+    """
+    graph = open_graph(spark, input_dir)
+    lists = recommendations.blind_recommendations(graph, depths, k)
+    open_output(spark, output_dir).commit(replace={TRIAL_RECOMMENDATIONS: lists})
+    return recommendations.evaluate_depths(graph, lists, depths)
 
 
 def catch_up_lists(spark: SparkSession, input_dir: str, user_ids: Sequence[int] | None = None) -> DataFrame:
@@ -33,9 +57,11 @@ def catch_up_lists(spark: SparkSession, input_dir: str, user_ids: Sequence[int]
     return recommendations.catch_up_lists(open_graph(spark, input_dir), user_ids)
 
 
-def episodes_for_friends_topic(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
+def episodes_for_friends_topic(
+    spark: SparkSession, input_dir: str, k: int = 5, user_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Offer every user five episodes on the topic that their direct friends like most."""
-    return recommendations.episodes_for_friends_topic(open_graph(spark, input_dir), k)
+    return recommendations.episodes_for_friends_topic(open_graph(spark, input_dir), k, user_ids)
 
 
 def episodes_for_global_topic(spark: SparkSession, input_dir: str, k: int = 5) -> DataFrame:
@@ -64,14 +90,14 @@ def suggest_new_friends(
     return suggestions.suggest_new_friends(open_graph(spark, input_dir), k, user_ids)
 
 
-def friend_top_topic(spark: SparkSession, input_dir: str) -> DataFrame:
+def friend_top_topic(spark: SparkSession, input_dir: str, user_ids: Sequence[int] | None = None) -> DataFrame:
     """Find the topic that is most popular among each user's direct friends."""
-    return friends.friend_top_topic(open_graph(spark, input_dir))
+    return friends.friend_top_topic(open_graph(spark, input_dir), user_ids)
 
 
-def friend_topic_lists(spark: SparkSession, input_dir: str) -> DataFrame:
+def friend_topic_lists(spark: SparkSession, input_dir: str, user_ids: Sequence[int] | None = None) -> DataFrame:
     """Give every user the list of their friends and of those friends' favourite topics, beside their own."""
-    return friends.friend_topic_lists(open_graph(spark, input_dir))
+    return friends.friend_topic_lists(open_graph(spark, input_dir), user_ids)
 
 
 def friend_topic_pairs(spark: SparkSession, input_dir: str) -> DataFrame:

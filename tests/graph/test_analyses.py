@@ -10,9 +10,10 @@ from reelyard.definitions import definitions, with_terms
 from reelyard.graph import catalogue, recommendations, references, suggestions, topics
 from reelyard.plans import episodes, viewers
 from reelyard.plans.folders import open_graph
-from tests.support.graphs import both_ways, distances_from, modularity, power_iteration, successors
+from reelyard.sources.warehouse import Warehouse
+from tests.support.graphs import all_distances, both_ways, distances_from, modularity, power_iteration, successors
 from tests.support.odd_tables import network_around_hubs
-from tests.support.tables import assert_matches_sql, bag, database, write_tables
+from tests.support.tables import assert_matches_sql, bag, database, frame, write_tables
 
 STORY_EDGES = """
     SELECT 'Episode:' || episode_id, other FROM (
@@ -148,6 +149,11 @@ def test_going_around_crowds_changes_nothing(spark, odd_dir, name, analysis, cro
         ("friend_trails", "user_id"),
         ("topic_weights_by_depth", "user_id"),
         ("favourite_episode_scores", "user_id"),
+        ("friend_top_topic", "user_id"),
+        ("friend_topic_lists", "user_id"),
+        ("episodes_for_friends_topic", "user_id"),
+        ("next_episodes", "episode_id"),
+        ("reference_details", "episode_id"),
         ("episode_prerequisites", "episode_id"),
         ("similar_episodes", "episode_id"),
         ("weighted_similar_episodes", "episode_id"),
@@ -157,3 +163,57 @@ def test_asking_about_a_few_gives_their_rows_of_the_whole_result(spark, odd_dir,
     ids = (3, 4, 5, 6, 404)
     result = jobs()[name](spark, odd_dir, **{f"{key}s": ids})
     assert_matches_sql(result, odd_dir, f"FROM ({definitions()[name]}) WHERE {key} IN {ids}")
+
+
+@pytest.mark.parametrize("name", ["topic_weights_by_depth", "favourite_episode_scores"])
+@pytest.mark.parametrize("depth", [1, 2])
+def test_one_depth_gives_its_rows_of_the_whole_result(spark, odd_dir, name, depth):
+    result = jobs()[name](spark, odd_dir, depths=[depth])
+    assert_matches_sql(result, odd_dir, f"FROM ({definitions()[name]}) WHERE hops = {depth}")
+
+
+def test_recommending_anew_for_a_few_leaves_the_lists_of_the_others(spark, odd_dir, tmp_path):
+    before = viewers.recommend_episodes(spark, odd_dir, tmp_path).collect()
+    few = tuple(sorted({row.user_id for row in before})[::2])
+    anew = viewers.recommend_episodes(spark, odd_dir, tmp_path, user_ids=few, k=1, depth=1)
+    shallow = definitions()["recommend_episodes"].replace("hops <= 3", "hops <= 1")
+    assert_matches_sql(anew, odd_dir, f"FROM ({shallow}) WHERE place = 1 AND user_id IN {few}")
+    others = bag(row for row in before if row.user_id not in few)
+    assert bag(Warehouse(spark, tmp_path).read("episode_recommendations")) == others + bag(anew)
+
+
+@pytest.mark.parametrize(("users", "friendships", "crowd"), [(5, 14, 2), (40, 130, 6)])
+def test_own_favourites_are_left_out_beyond_hubs_too(spark, odd_rows, tmp_path, users, friendships, crowd):
+    network = network_around_hubs(users, friendships, seed=users, favourites="123456")
+    folder = write_tables(tmp_path / "in", **odd_rows | network)
+    report = viewers.evaluate_recommendation_depths(spark, folder, tmp_path / "out", k=2)
+    assert_matches_sql(report, folder, definitions()["evaluate_recommendation_depths"].replace("<= 5", "<= 2"))
+    around_hubs = recommendations.blind_recommendations(open_graph(spark, folder), (1, 2, 3), 2, crowd)
+    assert bag(around_hubs) == bag(Warehouse(spark, tmp_path / "out").read("recommendations_by_depth"))
+
+
+def test_paths_between_the_favourites_of_friends(spark, odd_dir):
+    favourites = """
+        SELECT a.ep_fav, b.ep_fav FROM friendships JOIN users a ON a.user_id = src JOIN users b ON b.user_id = dst
+        SEMI JOIN episodes x ON x.episode_id = a.ep_fav SEMI JOIN episodes y ON y.episode_id = b.ep_fav
+        WHERE a.ep_fav <> b.ep_fav
+    """
+    links = fetch(odd_dir, "SELECT 'Episode:' || src, 'Episode:' || dst FROM links")
+    edges = {"references": links, "any": both_ways(fetch(odd_dir, STORY_EDGES))}
+    distances = {route: all_distances(usable) for route, usable in edges.items()}
+    rows = episodes.episode_pair_paths(spark, odd_dir).collect()
+    expected = [(*pair, route) for pair in fetch(odd_dir, favourites) for route in edges]
+    assert expected and bag(row[:3] for row in rows) == bag(expected)
+    for from_id, to_id, route, hops, path in rows:
+        ends = f"Episode:{from_id}", f"Episode:{to_id}"
+        assert hops == distances[route].get(ends) == (path and len(path) - 1)
+        assert not path or ((path[0], path[-1]) == ends and set(pairwise(path)) <= edges[route])
+
+
+def test_a_path_for_one_pair_or_a_table_of_pairs(spark, tmp_path):
+    rows = {"episode_rows": [(n, str(n)) for n in range(4)], "reference_rows": [(1, "a", "2", "3"), (2, "b", "0", "2")]}
+    folder = write_tables(tmp_path / "in", **rows)
+    frame(spark, [(3, 0), (3, 0), (3, 3), (3, 404)], "from_id BIGINT, to_id BIGINT").write.parquet(f"{tmp_path}/pairs")
+    for given in ({"pair": (3, 0)}, {"pairs_path": f"{tmp_path}/pairs"}):
+        found = episodes.episode_pair_paths(spark, folder, routes=["references"], **given)
+        assert bag(found) == bag([(3, 0, "references", 2, ["Episode:3", "Episode:2", "Episode:0"])])

@@ -7,6 +7,7 @@ import pytest
 
 from reelyard.operators.edges import Edges
 from reelyard.operators.pagerank import pagerank
+from reelyard.operators.pair_paths import shortest_paths_between
 from reelyard.operators.reach import estimate_reach, longest_descents, shortest_distances, shortest_paths_to
 from tests.support.graphs import all_distances, both_ways, distances_from, power_iteration, random_edges, successors
 from tests.support.tables import bag, edge_frame, frame
@@ -35,7 +36,10 @@ def linked(spark, request):
     "edges", [random_edges(1, 40, 55), random_edges(2, 60, 400), RING], ids=["thin", "dense", "ring"]
 )
 def test_distances_between_all_connected_pairs(spark, edges):
-    assert bag(shortest_distances(edge_frame(spark, edges))) == bag((*k, n) for k, n in all_distances(edges).items())
+    found = shortest_distances(Edges(edge_frame(spark, edges)))
+    assert bag(found) == bag((*pair, hops) for pair, hops in all_distances(edges).items())
+    steps = {file.rpartition("/")[0] for file in found.inputFiles()}
+    assert len(steps) < 20
 
 
 @pytest.mark.parametrize("how_many", [1, 12])
@@ -43,7 +47,32 @@ def test_distances_from_given_starts(spark, how_many):
     edges = random_edges(3, 30, 60)
     starts = sorted({src for src, _ in edges})[:how_many]
     expected = [(*pair, hops) for pair, hops in all_distances(edges).items() if pair[0] in starts]
-    assert bag(shortest_distances(edge_frame(spark, edges), node_frame(spark, starts).toDF("src"))) == bag(expected)
+    assert bag(shortest_distances(Edges(edge_frame(spark, edges)), node_frame(spark, starts))) == bag(expected)
+
+
+@pytest.mark.parametrize("starts", [None, range(0, 12)])
+def test_distances_through_groups(spark, linked, starts):
+    _, pairs, edges = linked
+    expected = [(*pair, hops) for pair, hops in all_distances(pairs).items() if starts is None or pair[0] in starts]
+    assert bag(shortest_distances(edges, starts and node_frame(spark, starts))) == bag(expected)
+
+
+def test_a_search_from_one_node_does_not_pair_out_a_group_that_is_hot_on_both_sides(spark):
+    members = spark.range(100_000).selectExpr("id", "0 AS via")
+    edges = Edges.through(members.toDF("src", "via"), members.toDF("dst", "via"))
+    assert bag(shortest_distances(edges, node_frame(spark, [5])).groupBy("hops").count()) == bag([(1, 100_000)])
+
+
+@pytest.mark.parametrize("directed", [True, False])
+def test_paths_between_pairs_through_and_around_landmarks(spark, linked, directed):
+    nodes, pairs, edges = linked
+    usable = pairs if directed else both_ways(pairs)
+    wanted, distances = {(a, b) for a in nodes for b in nodes if a != b}, all_distances(usable)
+    found = shortest_paths_between(edges, edge_frame(spark, wanted), directed, crowd=3).collect()
+    lengths = [(row.src, row.dst, row.path and len(row.path) - 1) for row in found]
+    assert bag(lengths) == bag((*pair, distances.get(pair)) for pair in wanted)
+    for row in (row for row in found if row.path):
+        assert (row.path[0], row.path[-1]) == (row.src, row.dst) and set(pairwise(row.path)) <= usable
 
 
 @pytest.mark.parametrize("directed", [True, False])

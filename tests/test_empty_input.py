@@ -7,10 +7,13 @@ import pytest
 from reelyard.cli import jobs
 from tests.support.side_by_side import run_selected
 
+CSV_JOBS = {"load_viewer_graph", "load_story_graph", "inspect_csv_delivery"}
 PARQUET_JOBS = [
-    name for name, job in jobs().items() if not {"inbox_dir", "separator"} & set(inspect.signature(job).parameters)
+    name
+    for name, job in jobs().items()
+    if name not in CSV_JOBS and "inbox_dir" not in inspect.signature(job).parameters
 ]
-ROWS_ABOUT_NOTHING = {"catalogue_size": 1, "profile_source_files": 33}
+ROWS_ABOUT_NOTHING = {"catalogue_size": 1, "profile_source_files": 33, "evaluate_recommendation_depths": 3}
 
 
 @pytest.fixture(scope="module")

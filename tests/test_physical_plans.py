@@ -2,10 +2,13 @@
 
 import re
 
+import pytest
+
+from reelyard.graph import references
 from reelyard.graph.recommendations import recommend_episodes
 from reelyard.plans import store_reports
 from reelyard.plans.folders import open_graph
-from tests.support.tables import executed_plan
+from tests.support.tables import SMALL_PARTITIONS, executed_plan, settings, write_tables
 
 
 def test_the_month_and_the_age_are_tested_in_the_file_scan(spark, odd_dir):
@@ -24,3 +27,12 @@ def test_recommendations_are_cut_short_ahead_of_the_shuffle(spark, odd_dir, as_o
     plan = executed_plan(recommend_episodes(open_graph(spark, odd_dir)))
     assert "row_number(), 5, Partial" in plan and "row_number(), 1, Partial" in plan
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("analysis", [references.reference_details, references.described_links])
+def test_the_mentions_of_a_hot_reference_are_split_between_tasks(spark, as_on_a_cluster, tmp_path, analysis):
+    mentions = [(n, "hot" if n % 10 else str(n), "1", str(n)) for n in range(4000)]
+    folder = write_tables(tmp_path, episode_rows=[(n, str(n)) for n in range(4000)], reference_rows=mentions)
+    with settings(spark, SMALL_PARTITIONS):
+        plan = executed_plan(analysis(open_graph(spark, folder)))
+    assert re.search(r"Join\(skew=true\).*\nLeft keys \[1\]: \[reference_id", plan)
