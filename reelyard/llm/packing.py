@@ -120,6 +120,7 @@ def _fill_bins(counts: Mapping[int, int], capacity: int, longest_first: bool) ->
 
 
 def _places(plan: Plan) -> Iterator[tuple[int, ...]]:
+    """A row per pattern and length. Each pattern all but uses up a length, so their number is bounded by capacity."""
     dealt, first_bin = Counter(), 0
     for pattern, bins in plan:
         offset = 0

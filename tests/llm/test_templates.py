@@ -25,7 +25,7 @@ LONE_PAGES = [
         "Head\nBody\na\nb",
     ),
     (
-        "<article><p>Short.</p></article><div id=readerComments><article><p>A far longer comment than that.</article></div>",
+        "<article><p>Short.</p></article><div id=readerComments><article><p>A far longer comment.</article></div>",
         "Short.",
     ),
     (
@@ -33,11 +33,13 @@ LONE_PAGES = [
         "Head\nAll is in a form.",
     ),
     (
-        "<div class=x><h1>Head</h1><div class=y>Lead</div><div class=z><p>The longer body.</div><div class=w>Rest</div></div>",
+        "<div class=x><h1>Head</h1><div class=y>Lead</div>"
+        "<div class=z><p>The longer body.</div><div class=w>Rest</div></div>",
         "Head\nLead\nThe longer body.",
     ),
     (
-        "<main><p>See <a href=/x>this long link</a><span hidden>no</span><ul><li><a href=/y>More stories</a></ul></main>",
+        "<main><p>See <a href=/x>this long link</a>"
+        "<span hidden>no</span><ul><li><a href=/y>More stories</a></ul></main>",
         "See this long link",
     ),
     ("<p>cut off <a href=\"/x", "cut off"),
