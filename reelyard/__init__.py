@@ -1,3 +1,3 @@
 """Spark jobs for a film store and for a graph of TV episodes and their viewers."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
