@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from reelyard.llm.tasks import bounds_of
 from reelyard.llm.words import Words
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 350_000
 LONGEST_CACHED_WORD = 64
 
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))

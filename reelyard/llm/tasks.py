@@ -23,6 +23,9 @@ from reelyard.sources.files import Folder
 
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 2048
+# Spark's own batches are ten times larger, and are held once in the JVM and twice in the Python worker.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 7 << 20
 
 Columns = Sequence[Any]
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
@@ -32,11 +35,13 @@ def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Give `function` the batches of each task. It yields batches as sequences of the columns in `ddl`."""
-    schema = _prepare(rows.sparkSession, ddl)
+    _prepare(rows.sparkSession)
+    schema = _schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(chain.from_iterable(map(_bounded, batches))):
             yield _as_batch(columns, schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 
@@ -48,7 +53,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns],
 
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from another, batch by batch, while the rest of the row stays in the JVM."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def run(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in _bounded(batch)])
@@ -58,7 +63,8 @@ def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result_
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """Turn each group into the columns in `ddl`. The caller must have bounded the size of the groups."""
-    schema = _prepare(rows.sparkSession, ddl)
+    _prepare(rows.sparkSession)
+    schema = _schema(ddl)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_as_batch(function(group), schema)])
@@ -70,7 +76,8 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], function: Callable[[pa.Table, pa.Table], Columns], ddl: str
 ) -> DataFrame:
     """Turn the two groups of each key that both sides have into the columns in `ddl`. Groups must be bounded."""
-    schema = _prepare(left.sparkSession, ddl)
+    _prepare(left.sparkSession)
+    schema = _schema(ddl)
 
     def run(first: pa.Table, second: pa.Table) -> pa.Table:
         columns = function(first, second) if first.num_rows and second.num_rows else []
@@ -88,7 +95,7 @@ def columns_of(rows: Iterable[tuple]) -> Columns:
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A table of rows that are already in memory, marked for broadcast."""
-    batch = _as_batch(columns_of(rows), to_arrow_schema(StructType.fromDDL(ddl)))
+    batch = _as_batch(columns_of(rows), _schema(ddl))
     return F.broadcast(spark.createDataFrame(pa.Table.from_batches([batch])))
 
 
@@ -123,11 +130,16 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(whole or [[] for _ in schema], schema=schema)
 
 
-def _prepare(spark: SparkSession, ddl: str) -> pa.Schema:
-    _ship_library(spark.sparkContext)
+def _schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def _prepare(spark: SparkSession) -> None:
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library whether or not it is installed there."""
