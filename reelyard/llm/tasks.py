@@ -7,6 +7,7 @@ from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import chain
+from threading import Lock
 from typing import Any, TypeVar
 
 import numpy as np
@@ -30,6 +31,8 @@ TRANSFER_BYTES = 7 << 20
 Columns = Sequence[Any]
 Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
+_shipping = Lock()
+
 
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
@@ -135,7 +138,8 @@ def _schema(ddl: str) -> pa.Schema:
 
 
 def _prepare(spark: SparkSession) -> None:
-    _ship_library(spark.sparkContext)
+    with _shipping:
+        _ship_library(spark.sparkContext)
     if spark.conf.get(TRANSFER_SETTING, None) is None:
         spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
