@@ -44,7 +44,7 @@ def map_tasks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(chain.from_iterable(map(_bounded, batches))):
             yield _as_batch(columns, schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
@@ -58,8 +58,10 @@ def map_column(values: Column, function: Callable[[pa.Array], pa.Array], result_
     """A column computed from another, batch by batch, while the rest of the row stays in the JVM."""
     _prepare(SparkSession.active())
 
-    def run(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _bounded(batch)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([function(part) for part in _bounded(batch)])
+        _release_memory()
 
     return F.arrow_udf(run, result_type)(values)
 
@@ -70,7 +72,7 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns
     schema = _schema(ddl)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(function(group), schema)])
+        return _group_result(function(group), schema)
 
     return spread(rows, key).groupBy(key).applyInArrow(run, ddl)
 
@@ -83,8 +85,7 @@ def map_cogroups(
     schema = _schema(ddl)
 
     def run(first: pa.Table, second: pa.Table) -> pa.Table:
-        columns = function(first, second) if first.num_rows and second.num_rows else []
-        return pa.Table.from_batches([_as_batch(columns, schema)])
+        return _group_result(function(first, second) if first.num_rows and second.num_rows else [], schema)
 
     # Naming the columns anew keeps the two sides apart where they derive from one table.
     first, second = (spread(side, *keys).toDF(*side.columns).groupBy(*keys) for side in (left, right))
@@ -133,6 +134,17 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(whole or [[] for _ in schema], schema=schema)
 
 
+def _group_result(columns: Columns, schema: pa.Schema) -> pa.Table:
+    _release_memory()
+    return pa.Table.from_batches([_as_batch(columns, schema)])
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both Arrow's allocator and numpy's would keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
