@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.tasks import Columns, bounds_of, list_column, map_column, map_groups, matrix_of, small_table
 from reelyard.operators.lineage import stored
-from reelyard.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 
@@ -59,9 +58,9 @@ class LanguageModel:
     def fit(
         cls, docs: DataFrame, per_language: int = 1000, families: Mapping[str, Iterable[str]] = FAMILIES
     ) -> "LanguageModel":
-        """Learn from the `text` and `lang` of at most `per_language` rows of each language, drawn by `doc_id`.
+        """Learn from the `text` and `lang` of about `per_language` rows of each language at most, drawn by hash.
 
-        Rows without a language, labelled `und` or without a letter teach nothing. A repeated row counts each time.
+        Rows without a language, labelled `und` or without a letter teach nothing. A repeated row counts once.
         A language that `families` doesn't list is a family of its own. Every machine is trained in a task of its own.
         """
         sample = stored(_sample(docs, per_language))
@@ -75,7 +74,7 @@ class LanguageModel:
         entries = small_table(
             docs.sparkSession, _entries(contests, per_language), "contest INT, lang STRING, sign INT, quota INT"
         )
-        examples = sample.join(entries, "lang").where("place <= quota")
+        examples = sample.join(entries, "lang").where("place < quota")
         trained = map_groups(examples, "contest", _train, "contest INT, weights BINARY").collect()
         return cls(learned, {contests[row.contest]: np.frombuffer(row.weights, "<f4") for row in trained})
 
@@ -141,18 +140,20 @@ def support_vector_weights(signed: np.ndarray, cost: float = ERROR_COST) -> np.n
 
 
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """Find each language's last draw from the ids alone, so that only the texts that were drawn are shuffled."""
-    drawn = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"), F.xxhash64("doc_id").alias("draw"))
-    drawn = drawn.where(F.col("lang") != UNDETERMINED)
-    firsts = top_k_per_group(drawn.drop("text"), ["lang"], ["draw"], per_language)
-    last_draws = firsts.groupBy("lang").agg(F.max("draw")).take(MOST_LANGUAGES + 1)
-    if len(last_draws) > MOST_LANGUAGES:
+    """Each row draws a `place` below its language's number of rows, so about one row has each place."""
+    labelled = docs.selectExpr("doc_id", "string(lang)", "string(text)").where(F.col("lang") != UNDETERMINED)
+    counts = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-    chosen = drawn.join(small_table(docs.sparkSession, last_draws, "lang STRING, last_draw BIGINT"), "lang")
-    chosen = chosen.where(F.when(F.col("draw") <= F.col("last_draw"), F.col("text").rlike(r"\p{L}")))
     features = map_column(F.col("text"), lambda texts: list_column(trigram_features(texts)), "ARRAY<FLOAT>")
-    chosen = top_k_per_group(chosen, ["lang"], ["draw", "text"], per_language)
-    return chosen.select("lang", "place", features.alias("features"))
+    return (
+        labelled.join(small_table(docs.sparkSession, counts, "lang STRING, rows BIGINT"), "lang")
+        .withColumn("draw", F.xxhash64("doc_id", "text"))
+        .withColumn("place", F.pmod("draw", "rows"))
+        .where(F.when(F.col("place") < per_language, F.col("text").rlike(r"\p{L}")))
+        .dropDuplicates(["lang", "draw"])
+        .select("lang", "draw", "place", features.alias("features"))
+    )
 
 
 def _singles(family: Side) -> list[Side]:
@@ -166,7 +167,7 @@ def _entries(contests: list[tuple[Side, Side]], per_side: int) -> Iterator[tuple
 
 
 def _train(examples: pa.Table) -> Columns:
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
+    examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
     signed = matrix_of(examples["features"], FEATURES, np.float32)
     signed *= examples["sign"].to_numpy()[:, None]
     return examples["contest"][:1], [support_vector_weights(signed).astype("<f4").tobytes()]
