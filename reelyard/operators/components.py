@@ -11,13 +11,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.edges import Edges
 from reelyard.operators.joins import broadcast_if_small, lookup, union_all
 from reelyard.operators.lineage import counted, materialize, measured
-from reelyard.operators.reach import shortest_distances
 
-# A part with at most this many edges has a closure of a few million pairs at worst.
-SMALL_PART_EDGES = 2000
+# The most edges that a task searches at once.
+SMALL_PART_EDGES = 20_000
 
 Priority = Callable[[str], Column]
 
@@ -69,7 +67,7 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
     """A `label` for each `node` on a cycle, shared by exactly the nodes that it reaches and is reached from.
 
     Nodes on one cycle agree on the first-ranked node that reaches them, so that label cuts the graph into parts.
-    A small part is solved by its transitive closure. In a large one, those who can reach the label's node in turn
+    A small part is solved by one depth-first search. In a large one, those who can reach the label's node in turn
     form a component, and the rest is cut again. Edges must be distinct and should be materialized.
     """
     loops = edges.where("src = dst").selectExpr("src AS node", "src AS label")
@@ -81,7 +79,7 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
         parts = _within_labels(edges, _first_ancestors(edges, priority))
         sizes = parts.groupBy("label").agg((F.count("*") > small_part_edges).alias("large"))
         parts, seen = measured(lookup(parts, sizes, "label"), step, large_edges=F.count_if("large"))
-        small_parts.append(parts.where("NOT large").select("src", "dst"))
+        small_parts.append(parts.where("NOT large").select("label", "src", "dst"))
         if not seen["large_edges"]:
             break
         large = parts.where("large").selectExpr("src", "dst", "label AS root")
@@ -90,16 +88,57 @@ def cyclic_components(edges: DataFrame, small_part_edges: int = SMALL_PART_EDGES
         components.append(cut.where("label = root").selectExpr("src AS node", "label"))
         edges = cut.where("label != root").select("src", "dst")
 
-    mutual = (
-        shortest_distances(Edges(union_all(small_parts)))
-        .groupBy(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
-        .count()
-        .where("count = 2 OR node = label")
-    )
-    found = union_all([mutual.drop("count"), *components]).groupBy("node").agg(F.min("label").alias("shared"))
+    components.append(_cycles_within(union_all(small_parts)))
+    found = union_all(components).groupBy("node").agg(F.min("label").alias("shared"))
     return found.join(loops, "node", "full").selectExpr("node", "coalesce(shared, label) AS label")
 
 
+def _cycles_within(parts: DataFrame) -> DataFrame:
+    """The strong components of several nodes within parts (label, src, dst), by path-based depth-first search.
+
+    The functions are local, so that executors get them with the task and need not have this library.
+    """
+
+    def components(onward):
+        # `place` is a node's position among those still `pending`, which `cuts` divide into runs known to be cyclic.
+        place, pending, cuts, calls = {}, [], [], [(None, iter(onward))]
+        while calls:
+            node, others = calls[-1]
+            for other in others:
+                if other not in place:
+                    place[other] = len(pending)
+                    cuts.append(len(pending))
+                    pending.append(other)
+                    calls.append((other, iter(onward.get(other, ()))))
+                    break
+                while place[other] is not None and cuts[-1] > place[other]:
+                    cuts.pop()
+            else:
+                calls.pop()
+                if calls and cuts[-1] == place[node]:
+                    members = pending[cuts[-1] :]
+                    del pending[cuts.pop() :]
+                    place.update(dict.fromkeys(members))
+                    yield members
+
+    def search(batches):
+        from itertools import groupby
+
+        import pyarrow
+
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, edges in groupby(rows, key=lambda row: row[0]):
+            onward = {src: [row[2] for row in its_rows] for src, its_rows in groupby(edges, key=lambda row: row[1])}
+            labels = {}
+            for members in components(onward):
+                if len(members) > 1:
+                    labels.update(dict.fromkeys(members, min(members)))
+            if labels:
+                yield pyarrow.record_batch({"node": list(labels), "label": list(labels.values())})
+
+    return parts.repartition("label").sortWithinPartitions("label", "src").mapInArrow(search, "node LONG, label LONG")
+
+
 def _first_ancestors(edges: DataFrame, priority: Priority) -> DataFrame:
     """Label each node with the first-ranked one among itself and those that reach it.
 
