@@ -10,7 +10,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from reelyard.operators.lineage import fresh_folder
+from reelyard.operators.lineage import fresh_folder, temporary_steps
 from reelyard.plans import episodes, graph_loads, predictions, purchases, store_reports, streams, viewers
 from reelyard.session import build_session
 
@@ -46,11 +46,12 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
     if "output_dir" in arguments and not arguments["output_dir"]:
         arguments["output_dir"] = fresh_folder(spark, "trial")
         print(f"No --output-dir was given: this is a trial run into {arguments['output_dir']}", file=sys.stderr)
-    result = jobs(modules)[name](spark, **arguments)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(truncate=60)
+    with temporary_steps(spark):
+        result = jobs(modules)[name](spark, **arguments)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(truncate=60)
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:

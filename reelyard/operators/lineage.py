@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import count
 from typing import Any
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators.concurrency import concurrently
+from reelyard.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STEPS_PROPERTY = "reelyard.steps.dir"
 STEPS_PER_TABLE = 4
 
 _folder_lock = threading.Lock()
@@ -41,9 +44,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the intermediate tables stored within it. Results must be written out by then.
+
+    This covers the calling thread and the actions that it starts `concurrently`, and no other job in the session.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(STEPS_PROPERTY)
+    with Folder(spark, shared_folder(spark)).temporary("steps") as folder:
+        context.setLocalProperty(STEPS_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(STEPS_PROPERTY, outer)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns as a table, and remove the tables that it needed on the way."""
+    path = _step_folder(spark)
+    with temporary_steps(spark):
+        return _written(compute(), path)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to a new shared table and return that. It is compact, and readers pay only for their columns."""
-    return _written(rows, fresh_folder(rows.sparkSession, "step"))
+    return _written(rows, _step_folder(rows.sparkSession))
 
 
 def materialize(rows: DataFrame, step: int = 0) -> DataFrame:
@@ -84,7 +110,7 @@ class GrowingTable:
     """A shared table to which the steps of a loop add rows. Each row is written once, and reading all is one scan."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._path = spark, fresh_folder(spark, "steps")
+        self._spark, self._path = spark, _step_folder(spark)
         self._steps, self._schema = count(), None
         self.row_count = 0
 
@@ -101,6 +127,11 @@ class GrowingTable:
         return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
 
 
+def _step_folder(spark: SparkSession) -> str:
+    parent = spark.sparkContext.getLocalProperty(STEPS_PROPERTY) or shared_folder(spark)
+    return f"{parent}/step-{uuid.uuid4().hex}"
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,8 @@
 """File details and small files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,16 @@ class Folder:
     def read_text(self, name: str) -> str:
         return self.read_head(name, 2**31 - 1).decode()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new folder within this one, give its address, and afterwards remove it with all that it holds."""
+        path = self._as_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            self._system.delete(path, True)
+
     def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
         draft = self._as_path(self._path, f"_draft-{uuid.uuid4().hex}")

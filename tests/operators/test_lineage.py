@@ -1,9 +1,21 @@
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.operators.lineage import CHECKPOINT_SETTING, STEPS_PER_TABLE, measured, shared_folder
+from reelyard.operators.concurrency import concurrently
+from reelyard.operators.lineage import (
+    CHECKPOINT_SETTING,
+    STEPS_PER_TABLE,
+    GrowingTable,
+    measured,
+    shared_folder,
+    stored,
+    stored_result,
+    temporary_steps,
+)
 
 
 def cluster_session(checkpoint_setting):
@@ -28,3 +40,33 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_measured_rows_are_the_very_rows_that_were_stored(spark, step):
     rows, seen = measured(spark.range(100).selectExpr("uuid() AS token"), step, last=F.max("token"), total=F.count("*"))
     assert (seen["last"], seen["total"]) == (rows.agg(F.max("token")).first()[0], 100)
+
+
+def step_folders(spark):
+    return set(Path(shared_folder(spark)).glob("step*"))
+
+
+def test_only_the_result_of_a_computation_stays(spark):
+    def compute():
+        grown = GrowingTable(spark)
+        first, _ = concurrently(spark, lambda: stored(spark.range(3)), lambda: grown.add(earlier))
+        return first.union(grown.read())
+
+    earlier = stored(spark.range(2))
+    before = step_folders(spark)
+    result = stored_result(spark, compute)
+    assert (len(step_folders(spark) - before), result.count(), earlier.count()) == (1, 5, 2)
+
+
+def test_nested_steps_are_removed_after_a_failure_too(spark):
+    before = step_folders(spark)
+    with pytest.raises(InterruptedError), temporary_steps(spark):
+        stored(stored_result(spark, lambda: stored(spark.range(3))))
+        raise InterruptedError
+    assert step_folders(spark) == before
+
+
+def test_the_steps_of_another_job_stay(spark):
+    with temporary_steps(spark), ThreadPoolExecutor(1) as pool:
+        theirs = pool.submit(stored, spark.range(3)).result()
+    assert theirs.count() == 3
