@@ -53,8 +53,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """For each `host` of pages (`host`, `html`), the `roles` of its template's tokens and its article's `slot`.
 
-    `copies` tells that the slot's text is mostly the same on all pages, so that it is content rather than template.
-    Only frequent tokens have a role, which bounds a template by a fixed multiple of its host's average page.
+    A much-copied article forms a class too. So `copied` lists the classes that have more prose in the slot than varies
+    there on their pages; their texts are content. Only frequent tokens have a role, which bounds a template by a fixed
+    multiple of its host's average page.
     """
     columns = "host STRING, tokens ARRAY<LONG>, kinds ARRAY<TINYINT>, prose ARRAY<INT>"
     skeletons = map_batches(pages.where("host != '' AND html != ''").select("host", "html"), _skeletons, columns)
@@ -63,14 +64,20 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     valid = _valid_classes(skeletons.join(_by_host(classes), "host"))
     templates = _by_host(classes.join(valid, ["host", "signature"]))
 
-    columns = "host STRING, slot LONG, varying LONG, fixed LONG"
+    columns = "host STRING, slot LONG, signature LONG, varying LONG, fixed LONG"
     heaviest = (
         map_batches(skeletons.join(templates, "host"), _weigh_slots, columns)
-        .groupBy("host", "slot")
+        .groupBy("host", "slot", "signature")
         .agg(F.sum("varying").alias("varying"), F.sum("fixed").alias("fixed"))
+        .groupBy("host", "slot")
+        .agg(
+            F.max("varying").alias("varying"),
+            F.sum("fixed").alias("fixed"),
+            F.collect_list(F.when(F.col("fixed") > F.col("varying"), F.col("signature"))).alias("copied"),
+        )
         .groupBy("host")
-        .agg(F.max(F.struct("varying", "fixed", "slot")).alias("main"))
-        .selectExpr("host", "main.slot", "main.fixed > main.varying AS copies")
+        .agg(F.max(F.struct("varying", "fixed", "slot", "copied")).alias("main"))
+        .select("host", "main.slot", "main.copied")
     )
     return _sized(heaviest.join(templates, "host"))
 
@@ -188,8 +195,8 @@ def _orderings(page: Page, template: Template) -> dict[int, int | None]:
     return {role.signature: hash(tuple(order)) if role in sound else None for role, order in orders.items()}
 
 
-def _article(page: Page, template: Template, slot: int | None, copies: bool) -> str:
-    fixed = {} if copies else template
+def _article(page: Page, template: Template, slot: int | None, copied: list[int] | None) -> str:
+    fixed = {token for token, role in template.items() if role.signature not in copied} if copied else template
     boxes = sorted(_boxes(page, template), key=lambda box: box.start)
     if all(box.slot != slot for box in boxes):
         slot = max(boxes, key=lambda box: sum(page.prose[at] for at in box.own if page.tokens[at] not in fixed)).slot
@@ -234,16 +241,24 @@ def _class_orders(batch: pa.RecordBatch) -> Columns:
 
 
 def _weigh_slots(batch: pa.RecordBatch) -> Columns:
-    """Prose by host and slot, varying and fixed. All boxes that the template doesn't know count as the slot null."""
-    weights = defaultdict(lambda: [0, 0])
+    """By host, slot and class, the prose that varies on the class's pages, and the class's own.
+
+    All boxes that the template doesn't know count as the slot null, and the class null stands for all pages.
+    """
+    varying, fixed = Counter(), Counter()
     for host, page, template in _stored_pages(batch):
+        prose = Counter()
         for box in _boxes(page, template):
             for at in box.own:
-                weights[host, box.slot if box.in_template else None][page.tokens[at] in template] += page.prose[at]
-    return columns_of((*key, *weight) for key, weight in weights.items())
+                role = template.get(page.tokens[at])
+                prose[box.slot if box.in_template else None, role.signature if role else None] += page.prose[at]
+        for (slot, signature), characters in prose.items():
+            varying[host, slot, signature] += prose[slot, None]
+            fixed[host, slot, signature] += 0 if signature is None else characters
+    return columns_of((*key, varying[key], fixed[key]) for key in varying)
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
     pages = map(read_page, batch["html"].to_pylist())
-    texts = map(_article, pages, _templates(batch), batch["slot"].to_pylist(), batch["copies"].to_pylist())
+    texts = map(_article, pages, _templates(batch), batch["slot"].to_pylist(), batch["copied"].to_pylist())
     return batch["page_id"], batch["url"], list(texts)

@@ -85,7 +85,29 @@ def page_in_any_order(rng, n):
     return f"<article>{paragraphs(article)}</article>", article
 
 
-SITES = [unmarked_page, nameless_page, page_with_a_common_line, near_copy, page_in_any_order]
+def often_reprinted(rng, n, reprints=4):
+    """One story, the only one with a quotation, fills many pages, so its tag and texts look like template."""
+    article = [" ".join(["A story that is printed time and again."] * 9), "As a witness put it."]
+    markup = f"<p>{article[0]}<blockquote>{article[1]}</blockquote>"
+    if n >= reprints:
+        article = [prose(rng, 30) for _ in range(1 + n % 2)]
+        markup = paragraphs(article)
+    return f"<article>{markup}<h6>Thanks for reading!</h6></article>", article
+
+
+def mostly_reprinted(rng, n):
+    return often_reprinted(rng, n, reprints=9)
+
+
+SITES = [
+    unmarked_page,
+    nameless_page,
+    page_with_a_common_line,
+    near_copy,
+    page_in_any_order,
+    often_reprinted,
+    mostly_reprinted,
+]
 
 
 @pytest.fixture(scope="module")
