@@ -1,15 +1,16 @@
 """An exact Jaccard join of shingle sets, by prefix filtering with length, positional and suffix filters (PPJoin+).
 
-Sets meet only in the buckets of the tokens in their rare-first prefixes, and equal sets take part as one. What is
-wanted is the groups that links connect, so a pair that is connected already needs no look. The join therefore has two
-rounds. First each set is compared with the most central one of each of its buckets, which connects a crowd of near
-copies at linear cost. Then every pair that shares a bucket and is still unconnected is compared, so no link between
-groups is missed. No pair is verified twice.
+Sets meet only in the buckets of the tokens in their rare-first prefixes, and equal sets take part as one.
+`similar_pairs` lists every link. Where only the groups that links connect are wanted, a pair that is connected already
+needs no look, and the join has two rounds. First each set is compared with the most central one of each of its buckets,
+which connects a crowd of near copies at linear cost. Then every pair that shares a bucket and is still unconnected is
+compared, so no link between groups is missed. Either way, no pair is verified twice.
 """
 
 from fractions import Fraction
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,49 @@ def similar_groups(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> Da
     )
 
 
+class SimilarPairs(NamedTuple):
+    """A join's result, in which a `set_id` stands for all documents with the same shingles.
+
+    `members` has each row's `doc_id`, `n_shingles` and `set_id`. `links` has each pair of different sets once, as
+    `set_id` and the greater `other_set_id`, with their `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def per_document(self) -> DataFrame:
+        """The members, each with `n_links`: the number of other rows that it is linked with, its copies included."""
+        in_sets = self.members.where("set_id IS NOT NULL")
+        sizes = in_sets.groupBy("set_id").agg(F.count("*").alias("rows"))
+        ends = self.links.selectExpr("stack(2, set_id, other_set_id, other_set_id, set_id) AS (set_id, other)")
+        counts = (
+            lookup(ends, sizes.toDF("other", "rows"), "other")
+            .select("set_id", "rows")
+            .union(sizes)
+            .groupBy("set_id")
+            .agg((F.sum("rows") - 1).alias("n_links"))
+        )
+        alone = self.members.where("set_id IS NULL").withColumn("n_links", F.lit(0))
+        return alone.unionByName(lookup(in_sets, counts, "set_id"))
+
+
+def similar_pairs(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link behind `similar_groups`, which also says what becomes of odd rows.
+
+    A row whose `set_id` is null has neither a copy nor a link. Exact copies cost nothing, but different texts that are
+    all alike have a link for each pair of them; to deduplicate, the groups are enough and stay linear.
+    """
+    ratio = _ratio(size, threshold)
+    rows = stored(ordered_sets(docs, size, ratio))
+    sets, postings = _index(rows.where("node IS NOT NULL"))
+    meetings = _unconnected(stored(postings).withColumn("label", F.col("node")), ratio)
+    links = _verified(_candidates(meetings, ratio), sets, ratio).where("linked")
+    return SimilarPairs(
+        rows.selectExpr("doc_id", "n_shingles", "node AS set_id"),
+        stored(links.selectExpr("src AS set_id", "dst AS other_set_id", "similarity")),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row, unchanged, of each group that `similar_groups` finds: that with the smallest id, null last.
 
@@ -82,11 +126,15 @@ def least_difference(x: np.ndarray, y: np.ndarray, depth: int = SUFFIX_DEPTH) ->
     return below + least_difference(x[cut + found :], y[middle + 1 :], depth - 1) + 1 - found
 
 
-def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Each row with the `label` of its group, which is null if its set is too unlike all others to be in one."""
+def _ratio(size: int, threshold: float) -> Fraction:
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Each row with the `label` of its group, which is null if its set is too unlike all others to be in one."""
+    ratio = _ratio(size, threshold)
     sets = stored(ordered_sets(docs, size, ratio))
     joinable = sets.where("node IS NOT NULL")
     labelled = _labelled(joinable, _labels(joinable, ratio))
@@ -94,11 +142,15 @@ def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     return rows.select("doc_id", "text_hash", "n_shingles", "label")
 
 
-def _labels(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    sets = stored(sets.selectExpr("node", "n_shingles AS size", "unique", "prefix", "shared").dropDuplicates(["node"]))
-    postings = sets.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
-        "token", "unique + place AS position", "size", "node"
-    )
+def _index(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets of the rows, and a posting for each token of their prefixes."""
+    sets = stored(rows.selectExpr("node", "n_shingles AS size", "unique", "prefix", "shared").dropDuplicates(["node"]))
+    postings = sets.select("*", F.posexplode("prefix").alias("place", "token"))
+    return sets, postings.selectExpr("token", "unique + place AS position", "size", "node")
+
+
+def _labels(rows: DataFrame, ratio: Fraction) -> DataFrame:
+    sets, postings = _index(rows)
     # The set with the fewest rarer tokens is the one that the others are most likely variants of.
     buckets = postings.groupBy("token").agg(F.min(_entry()).alias("a"), F.count("*").alias("sets")).where("sets > 1")
     postings = stored(lookup(postings, buckets.drop("sets"), "token"))
@@ -182,15 +234,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     for end in ("src", "dst"):
         pairs = pairs.join(sets.toDF(end, f"{end}_size", f"{end}_shared"), end)
     columns = pairs.select("src", "dst", "token", "src_size", "dst_size", "src_shared", "dst_shared")
-    return map_batches(columns, partial(_verify, ratio=ratio), "src LONG, dst LONG, linked BOOLEAN")
+    verdicts = map_batches(columns, partial(_verify, ratio=ratio), "src LONG, dst LONG, similarity DOUBLE")
+    return verdicts.withColumn("linked", F.col("similarity").isNotNull())
 
 
 def _verify(batch: pa.RecordBatch, ratio: Fraction) -> Columns:
-    share_needed, linked = ratio / (1 + ratio), []
+    """Each pair with its similarity, or None if that falls short."""
+    share_needed, similarities = ratio / (1 + ratio), []
     for token, x_size, y_size, *shared in zip(*(column.to_pylist() for column in batch.columns[2:])):
         x, y = (np.frombuffer(tokens, "<i8") for tokens in shared)
         needed = ceil(share_needed * (x_size + y_size))
         i, j = int(x.searchsorted(token, "right")), int(y.searchsorted(token, "right"))
         possible = min(i, j) + (len(x) - i + len(y) - j - least_difference(x[i:], y[j:])) // 2
-        linked.append(possible >= needed and len(np.intersect1d(x, y, assume_unique=True)) >= needed)
-    return batch["src"], batch["dst"], linked
+        overlap = len(np.intersect1d(x, y, assume_unique=True)) if possible >= needed else 0
+        similarities.append(overlap / (x_size + y_size - overlap) if overlap >= needed else None)
+    return batch["src"], batch["dst"], similarities

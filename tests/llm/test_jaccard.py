@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies
 
 from reelyard.llm import jaccard, jobs, shingles
 from reelyard.llm.definitions import definition
-from reelyard.llm.jaccard import drop_near_duplicates, least_difference, similar_groups
+from reelyard.llm.jaccard import drop_near_duplicates, least_difference, similar_groups, similar_pairs
 from tests.llm.corpora import ODD_TEXTS, fetch, prose, table, words_of
 from tests.support.graphs import both_ways, distances_from, successors
 from tests.support.tables import bag
@@ -16,14 +16,18 @@ from tests.support.tables import bag
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(rows, size, percent):
+def sets_and_links(rows, size, percent):
     def shingle_set(text):
         words = words_of((text or "").translate(LOWER_CASE))
         return {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))}
 
     sets = [shingle_set(row[1]) for row in rows]
     pairs = combinations(enumerate(sets), 2)
-    links = [(m, n) for (m, a), (n, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
+    return sets, [(m, n) for (m, a), (n, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
+
+
+def brute_force(rows, size, percent):
+    sets, links = sets_and_links(rows, size, percent)
     onward = successors(both_ways(links))
     groups = ({rows[m][0] for m in (n, *distances_from(onward, n))} - {None} for n in range(len(rows)))
     return [(row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, groups)]
@@ -58,6 +62,24 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, monkeypatch, size, p
     assert bag(found) == bag(brute_force(rows, size, percent))
 
 
+def test_pairs_equal_those_from_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 7)
+    rows = [(n, text) for n, (_, text) in enumerate(drifting_texts(3))]
+    sets, links = sets_and_links(rows, 2, 80)
+    found = similar_pairs(table(spark, "documents", rows), 2, 0.8)
+    set_of = {row.doc_id: row.set_id for row in found.members.collect()}
+    expected = {(*sorted([set_of[m], set_of[n]]), len(sets[m] & sets[n]) / len(sets[m] | sets[n])) for m, n in links}
+    assert all((first == second) == (similarity == 1) for first, second, similarity in expected)
+    assert bag(found.links) == bag(link for link in expected if link[2] < 1)
+
+
+@pytest.mark.parametrize("rows", [drifting_texts(5), []], ids=["odd rows", "no rows"])
+def test_links_are_counted_for_every_row(spark, rows):
+    _, links = sets_and_links(rows, 3, 80)
+    found = similar_pairs(table(spark, "documents", rows), 3, 0.8).per_document().select("doc_id", "n_links")
+    assert bag(found) == bag((row[0], sum(n in link for link in links)) for n, row in enumerate(rows))
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     def text(name, words):
         return " ".join(f"{name}{n}" for n in range(words + 3))
