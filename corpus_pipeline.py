@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before kept, and the i
 documents with their columns unchanged, and every stage turns no rows into no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from reelyard.llm.language import LanguageModel
 from reelyard.llm.mixing import mix, prose_share
 from reelyard.llm.packing import pack
 from reelyard.llm.quality import QualityModel, text_statistics
-from reelyard.operators.lineage import stored
+from reelyard.operators.lineage import stored_result
 
 # A confidence of one half is a dead heat between two languages.
 CLEAR_LANGUAGE = 0.55
@@ -59,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, handing each one's result to the next as a Parquet table."""
+    """Apply the stages to the folder's `documents`, handing each one's result to the next as a Parquet table.
+
+    The tables that a stage needs on the way are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
