@@ -114,13 +114,13 @@ class GrowingTable:
         self._steps, self._schema = count(), None
         self.row_count = 0
 
-    def add(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Write the rows, and return them without their lineage, with their count."""
+    def add(self, rows: DataFrame, returning: str = "true") -> tuple[DataFrame, int]:
+        """Write the rows, and return those that meet a condition, without their lineage and with their count."""
         write = partial(_written, path=f"{self._path}/{next(self._steps)}")
-        rows, seen = _observed(rows, write, {"rows": F.count("*")})
+        rows, seen = _observed(rows, write, {"rows": F.count("*"), "returned": F.count_if(F.expr(returning))})
         self._schema = rows.schema
         self.row_count += seen["rows"]
-        return rows, seen["rows"]
+        return rows.where(returning), seen["returned"]
 
     def read(self) -> DataFrame:
         """All rows added so far."""

@@ -44,16 +44,15 @@ def shortest_distances(edges: Edges, starts: DataFrame | None = None) -> DataFra
         else:
             further = edges.carry(frontier, F.min).withColumn("value", F.lit(1))
         met_before = lookup(everything, broadcast_if_small(origins, size), "origin", "left_semi")
+        next_depth = 2 * depth if doubles else depth + 1
         frontier, size = known.add(
             further.groupBy("node", "origin")
             .agg((F.min("value") + depth).alias("value"))
             .join(met_before, ["node", "origin"], "left_anti")
-            .select("node", "value", "origin")
+            .select("node", "value", "origin"),
+            returning=f"value = {next_depth}",
         )
-        depth += depth if doubles else 1
-        if doubles and size:
-            frontier = frontier.where(F.col("value") == depth)
-            size = frontier.count()
+        depth = next_depth
     return known.read().selectExpr("origin AS src", "node AS dst", "value AS hops")
 
 
