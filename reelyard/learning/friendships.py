@@ -1,23 +1,30 @@
 """Link prediction: whom a user is likely to befriend among those they don't name yet.
 
 Two users are *close* if the one is named by the other, or if they are two steps apart either way. Close pairs are
-judged by their ties and both profiles. A hub, who names and is named by a crowd, brings nobody closer. Those whom it
-names, and all users at large, are judged by their following alone. That order is the same for everyone, so it is worked
-out once, and each user reads only as far down as it takes to pass their own friends and fill their list.
+judged by their ties and both profiles, however many friends the user between them has. All users at large are judged by
+their following alone. That order is the same for everyone, so it is worked out once, and each user reads only as far
+down as it takes to pass their own friends and fill their list.
+
+The pairs through a hub, who names and is named by a crowd, are not written out. Users with the same hubs and the same
+profile rank those beyond the hubs alike, so they share one list in the same way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.learning.linear import fit_probability
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import CROWD, flagged, lookup, union_all
-from reelyard.operators.lineage import counted, materialize
+from reelyard.operators.joins import CROWD, flagged, lookup, spread, task_count, union_all
+from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.ranking import numbered, top_k_per_group
 
 # One friendship in this many is set aside for the model to learn from.
 LESSON_SHARE = 5
+LEAST_TEACHERS = 100
+# A longer list is scored by several tasks.
+BLOCK_ROWS = 500
 
+TRAITS = ("nationality", "age", "topico_fav", "ep_fav")
 PAIR_FEATURES = (
     "ln(1 + onward)",
     "ln(1 + backward)",
@@ -28,7 +35,7 @@ PAIR_FEATURES = (
     "int(nvl(me.topico_fav = them.topico_fav, false))",
     "nvl(ln(1 + abs(me.ep_fav - them.ep_fav)), 5)",
 )
-FEATURES = ("close", "beyond_hub", "ln(1 + them.followers)", *(f"if(close, {feature}, 0)" for feature in PAIR_FEATURES))
+FEATURES = ("close", "ln(1 + them.followers)", *(f"if(close, {feature}, 0)" for feature in PAIR_FEATURES))
 
 
 def predict_friendships(
@@ -38,26 +45,43 @@ def predict_friendships(
     training_users: int = 200_000,
     follow_backs: int = 1,
     crowd: int = CROWD,
+    training_walks: int = 10_000_000,
 ) -> DataFrame:
     """Each user's `k` likeliest new friends, given the profiles and the friendships (src, dst).
 
     Some friendships are set aside, and a logistic regression learns to tell them from the other candidates by what
-    remains of the network. It learns from the candidates of about `training_users` users at most, and then scores
-    those of all. Users already know who names them, so only the best `follow_backs` of these go ahead of strangers.
+    remains of the network. It learns from all candidates of about `training_users` users at most; of fewer, down to
+    `LEAST_TEACHERS`, if these have more than `training_walks` two-step walks. It then scores the candidates of all
+    users. Users already know who names them, so only the best `follow_backs` of these go ahead of strangers.
+
+    `crowd` decides only which work is shared, and has no effect on the result.
     """
     (users, user_count), edges = concurrently(
         users.sparkSession,
-        lambda: counted(users.select("user_id", "nationality", "age", "topico_fav", "ep_fav")),
+        lambda: counted(users.select("user_id", *TRAITS)),
         lambda: materialize(edges.where("src != dst")),
     )
-    is_lesson = F.pmod(F.xxhash64("src", "dst"), F.lit(LESSON_SHARE)) == 0
-    teaches = F.pmod(F.xxhash64("src"), F.lit(max(user_count, 1))) < training_users
 
     def fit() -> Column:
-        training = flagged(_candidates(users, edges.where(~is_lesson), teaches, k, crowd), edges, "befriended")
-        return fit_probability(training, list(map(F.expr, FEATURES)), F.col("befriended"))
-
-    chance, candidates = concurrently(users.sparkSession, fit, lambda: _candidates(users, edges, F.lit(True), k, crowd))
+        known = edges.where(F.pmod(F.xxhash64("src", "dst"), F.lit(LESSON_SHARE)) != 0)
+        profiles, seen = measured(_profiles(users, known), walks=F.sum(2.0 * F.col("friends") * F.col("followers")))
+        affordable = max(user_count * training_walks / (seen["walks"] or 1), LEAST_TEACHERS)
+        teaches = F.pmod(F.xxhash64("src"), F.lit(max(user_count, 1))) < min(training_users, affordable)
+        close = _close_pairs(_steps(known, "src", "via").where(teaches), known, teaches)
+        training = flagged(_candidates(close, known, profiles, teaches, k), edges, "befriended")
+        # Candidates that are alike in everything teach as one row, weighted by their number.
+        alike = training.groupBy(*training.drop("src", "dst").columns).count()
+        return fit_probability(alike, list(map(F.expr, FEATURES)), F.col("befriended"), F.col("count").cast("double"))
+
+    is_hub, everyone = F.least("friends", "followers") > crowd, F.lit(True)
+    chance, (profiles, seen) = concurrently(
+        users.sparkSession, fit, lambda: measured(_profiles(users, edges), hubs=F.count_if(is_hub))
+    )
+    hubs, first_steps = profiles.where(is_hub).selectExpr("user_id AS via"), _steps(edges, "src", "via")
+    close = _close_pairs(first_steps.join(hubs, "via", "left_anti"), edges, everyone)
+    if seen["hubs"]:
+        close = _with_hub_ties(materialize(close), first_steps.join(hubs, "via"), edges, profiles, chance, k)
+    candidates = _candidates(close, edges, profiles, everyone, k)
     scored = candidates.groupBy("src", "dst").agg(F.max(chance).alias("chance"), F.max("names_me").alias("names_me"))
     best_first = [F.desc("chance"), "dst"]
     scored = top_k_per_group(scored, ["src", "names_me"], best_first, k, "nth")
@@ -67,58 +91,130 @@ def predict_friendships(
     )
 
 
-def _candidates(users: DataFrame, edges: DataFrame, wanted: Column, k: int, crowd: int) -> DataFrame:
-    """Pairs (src, dst) of a `wanted` user and one they don't name, with the profiles `me` and `them`."""
+def _profiles(users: DataFrame, edges: DataFrame) -> DataFrame:
     degrees = (
         edges.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (user_id, names, is_named)")
         .groupBy("user_id")
         .agg(F.sum("names").alias("friends"), F.sum("is_named").alias("followers"))
     )
-    profiles = materialize(users.join(degrees, "user_id", "left").fillna({"friends": 0, "followers": 0}))
-    hubs = profiles.where(F.least("friends", "followers") > crowd).selectExpr("user_id AS via")
-    pairs = _close_pairs(edges, hubs, wanted).unionByName(_far_pairs(edges, hubs, profiles, wanted, k), True)
-    profiles = profiles.select("user_id", F.struct(*profiles.drop("user_id").columns))
+    return users.join(degrees, "user_id", "left").fillna({"friends": 0, "followers": 0})
+
+
+def _with_me(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    return lookup(rows, profiles.select("user_id", F.struct(*TRAITS)).toDF("src", "me"), "src")
+
+
+def _with_them(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    them = F.struct(*TRAITS, "friends", "followers")
+    return lookup(rows, profiles.select("user_id", them).toDF("dst", "them"), "dst")
+
+
+def _candidates(close: DataFrame, edges: DataFrame, profiles: DataFrame, wanted: Column, k: int) -> DataFrame:
+    """Pairs (src, dst) of a `wanted` user and one they don't name, with the profiles `me` and `them`."""
     return (
-        pairs.fillna({"close": False, "beyond_hub": False, "names_me": 0})
+        close.unionByName(_far_pairs(profiles, wanted, k), True)
+        .fillna({"close": False, "names_me": 0})
         .where("src != dst")
         .join(edges, ["src", "dst"], "left_anti")
-        .transform(lookup, profiles.toDF("src", "me"), "src")
-        .transform(lookup, profiles.toDF("dst", "them"), "dst")
+        .transform(_with_me, profiles)
+        .transform(_with_them, profiles)
     )
 
 
-def _close_pairs(edges: DataFrame, hubs: DataFrame, wanted: Column) -> DataFrame:
-    def two_steps(first: DataFrame, second: DataFrame) -> DataFrame:
-        return first.where(wanted).join(hubs, "via", "left_anti").join(second, "via")
+def _steps(edges: DataFrame, start: str, end: str) -> DataFrame:
+    """Each friendship as two steps, whose `tie` says whether they go along it or against it."""
+    return edges.selectExpr(f"stack(2, 'onward', src, dst, 'backward', dst, src) AS (tie, {start}, {end})")
 
-    ties = {
-        "onward": two_steps(edges.toDF("src", "via"), edges.toDF("via", "dst")),
-        "backward": two_steps(edges.toDF("via", "src"), edges.toDF("dst", "via")),
-        "names_me": edges.toDF("dst", "src").where(wanted),
-    }
-    return (
-        union_all(rows.select("src", "dst", F.lit(kind).alias("kind")) for kind, rows in ties.items())
-        .groupBy("src", "dst")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ties), F.lit(True).alias("close"))
+
+def _count_ties(ties: DataFrame, owner: str) -> DataFrame:
+    counts = (F.count_if(F.col("tie") == tie).alias(tie) for tie in ("onward", "backward", "names_me"))
+    return ties.groupBy(owner, "dst").agg(*counts, F.lit(True).alias("close"))
+
+
+def _close_pairs(first_steps: DataFrame, edges: DataFrame, wanted: Column) -> DataFrame:
+    two_steps = first_steps.join(_steps(edges, "via", "dst"), ["tie", "via"]).drop("via")
+    followers = edges.selectExpr("'names_me' AS tie", "dst AS src", "src AS dst").where(wanted)
+    return _count_ties(two_steps.unionByName(followers), "src")
+
+
+def _with_hub_ties(
+    close: DataFrame, to_hubs: DataFrame, edges: DataFrame, profiles: DataFrame, chance: Column, k: int
+) -> DataFrame:
+    """Add the ties through hubs to the `close` pairs, and the pairs tied by hubs alone that can be among the best `k`.
+
+    Users with the same steps to hubs form a `circle`, whose ties are counted once.
+    """
+    steps = F.sort_array(F.collect_list(F.struct("tie", "via"))).alias("steps")
+    members = materialize(to_hubs.groupBy("src").agg(steps))
+    circles = members.groupBy("steps").agg(F.min("src").alias("circle"))
+    members = lookup(members, circles, "steps").drop("steps")
+    beyond = circles.select("circle", F.inline("steps")).join(_steps(edges, "via", "dst"), ["tie", "via"])
+    shared = materialize(_count_ties(beyond, "circle"))
+
+    more = shared.selectExpr("circle", "dst", "struct(onward, backward) AS more")
+    tied_anyway = (
+        lookup(close, members, "src", "left")
+        .join(more, ["circle", "dst"], "left")
+        .withColumns({tie: F.expr(f"{tie} + nvl(more.{tie}, 0)") for tie in ("onward", "backward")})
     )
 
+    # On the shared list a user may have to pass themselves, their friends and those they have other ties to.
+    passed = union_all(pairs.select("src") for pairs in (close, edges, members))
+    depths = passed.groupBy("src").agg((F.count("*") + k).alias("depth"))
+    readers = materialize(_with_me(members.join(depths, "src"), profiles))
+    lists = readers.groupBy("circle", "me").agg(F.min("src").alias("list"), F.max("depth").alias("depth"))
+    front_runners = (
+        lookup(readers, lists.drop("depth"), ["circle", "me"])
+        .select("src", "list", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+        .join(_list_heads(lists, _with_them(shared, profiles), chance), ["list", "rank"])
+        .join(close, ["src", "dst"], "left_anti")
+    )
+    return union_all(pairs.select(*close.columns) for pairs in (tied_anyway, front_runners))
 
-def _far_pairs(edges: DataFrame, hubs: DataFrame, profiles: DataFrame, wanted: Column, k: int) -> DataFrame:
-    """The heads of the lists that a user reads: that of all users, and that of each hub whom they name."""
-    everyone = profiles.selectExpr("user_id", "false AS beyond_hub", "0L AS via")
-    lists = ["beyond_hub", "via"]
 
-    def with_hubs(*ends: str) -> DataFrame:
-        at_hubs = edges.toDF(*ends).join(hubs, "via", "left_semi").withColumn("beyond_hub", F.lit(True))
-        return lookup(everyone.unionByName(at_hubs), profiles.select("user_id", "friends", "followers"), "user_id")
+def _list_heads(lists: DataFrame, shared: DataFrame, chance: Column) -> DataFrame:
+    """For each `list` (circle, me, depth), the `depth` likeliest of all who are tied to its circle, with their `rank`.
 
-    listed = numbered(with_hubs("via", "user_id"), [F.desc("followers"), "user_id"], "rank", keys=lists)
+    Whoever is beaten by `depth` people of a sample is not among the best of all, and is dropped ahead of the sort.
+    """
+    blocks = F.least(F.ceil(F.count("*") / BLOCK_ROWS), F.lit(task_count(lists.sparkSession)))
+    sizes = shared.groupBy("circle").agg(F.count("*").alias("size"), blocks.alias("blocks"))
+    lists = materialize(lookup(lists, sizes, "circle"))
+    # People with equal features have equal chances, so they come up by their id.
+    offers = numbered(shared, ["dst"], "nth", keys=["circle", "onward", "backward", "them"])
+    needs = lists.groupBy("circle", "blocks").agg(F.max("depth").alias("deepest"))
+    offers = materialize(
+        lookup(offers, needs, "circle")
+        .where("nth <= deepest")
+        .withColumn("block", F.pmod(F.xxhash64("dst"), "blocks"))
+        .drop("blocks", "deepest")
+    )
+    standing, block = F.struct((-chance).alias("doubt"), "dst"), ["circle", "block"]
+
+    def ranked(asking: DataFrame, kept: Column) -> DataFrame:
+        asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return (
+            spread(asking, *block)
+            .join(spread(offers, *block), block)
+            .where((F.col("nth") <= F.col("depth")) & kept)
+            .select("list", "depth", "dst", "onward", "backward", "names_me", "close", standing.alias("standing"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("list").orderBy("standing")))
+        )
+
+    sample = ranked(lists, F.expr("pmod(xxhash64(list, dst), size) < sqrt(size * depth)"))
+    bars = sample.where("rank = depth").selectExpr("list", "standing AS bar")
+    in_reach = F.col("bar").isNull() | (standing <= F.col("bar"))
+    return ranked(materialize(lists.join(bars, "list", "left")), in_reach).where("rank <= depth")
+
+
+def _far_pairs(profiles: DataFrame, wanted: Column, k: int) -> DataFrame:
+    """The head of the list of all users, as far as each `wanted` user reads it."""
+    listed = numbered(profiles.selectExpr("user_id AS dst", "followers"), [F.desc("followers"), "dst"], "rank")
     ranks = F.explode(F.sequence(F.lit(1), F.col("friends") + 1 + k))
     return (
-        with_hubs("user_id", "via")
-        .withColumnRenamed("user_id", "src")
+        profiles.withColumnRenamed("user_id", "src")
         .where(wanted)
-        .select("src", *lists, ranks.alias("rank"))
-        .join(listed, [*lists, "rank"])
-        .selectExpr("src", "user_id AS dst", "beyond_hub")
+        .select("src", ranks.alias("rank"))
+        .join(listed, "rank")
+        .select("src", "dst")
     )

@@ -18,9 +18,11 @@ def fit_amount(training: DataFrame, features: Sequence[Column], label: Column, w
     return _fit(training, features, label, F.lit(1.0) if weight is None else weight, "gaussian")
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_probability(
+    training: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
+) -> Column:
     """An expression for the probability of a boolean label, by logistic regression; null without training rows."""
-    return _fit(training, features, label, F.lit(1.0), "binomial")
+    return _fit(training, features, label, F.lit(1.0) if weight is None else weight, "binomial")
 
 
 def _fit(training: DataFrame, features: Sequence[Column], label: Column, weight: Column, family: str) -> Column:

@@ -173,6 +173,16 @@ def test_a_user_who_names_and_is_named_by_everyone_does_not_pair_them_all(spark)
     assert {len(others) for user, others in lists.items() if user} == {4} and lists[0] == [1]
 
 
+def test_suggestions_do_not_depend_on_who_counts_as_a_hub(spark):
+    rng, ids = random.Random(0), range(240)
+    profiles = [(n, "ABC"[n % 3], rng.choice([20, 20, 35, None]), n % 4, rng.choice([1, 1, 9])) for n in ids]
+    pairs = {(n, (n + 12 * rng.randrange(1, 20)) % 240) for n in ids for _ in range(2)}
+    pairs |= {pair for hub in (0, 1) for n in ids for pair in ((hub, n), (n, hub)) if rng.random() < 0.7 - hub / 2}
+    users = spark.createDataFrame(profiles, "user_id LONG, nationality STRING, age LONG, topico_fav LONG, ep_fav LONG")
+    edges = spark.createDataFrame(sorted(pairs), "src LONG, dst LONG")
+    assert bag(predict_friendships(users, edges, crowd=4)) == bag(predict_friendships(users, edges, crowd=len(ids)))
+
+
 def test_hidden_friendships_do_not_affect_the_suggestions(spark, odd_rows, odd_dir, tmp_path):
     known = "SELECT edge, src::VARCHAR, dst::VARCHAR FROM friendships WHERE (src + dst) % 5 <> 0"
     rows = database(odd_dir).sql(with_terms(known, "graph")).fetchall()
