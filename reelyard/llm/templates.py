@@ -5,12 +5,16 @@ Tokens that share a frequent vector form a class. A class is valid if its tokens
 other classes, and the valid classes are the template. Its boxes leave slots for what differs from page to page, and
 the slot that holds most of a host's prose is the article.
 
+A host may have any number of layouts. The pages of each share a class, however small a part of the host they are. A
+page that doesn't use its host's slot takes the one with the most prose on the pages of such a class.
+
 Vectors are never gathered: they are compared by signatures that Spark adds up, so no task sees a host's pages together.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +28,8 @@ from reelyard.operators.joins import broadcast_if_small, lookup
 from reelyard.operators.lineage import measured, stored
 
 LEAST_PAGES = 3
-LEAST_SHARE = 0.1
+# A class on this share of a host's pages is sent to all of them, a rarer one to its own. The result is the same.
+COMMON_SHARE = 0.1
 # The share of its pages on which a class must be ordered and nested.
 AGREEMENT = 0.9
 ROLE_BYTES = 48
@@ -37,53 +42,60 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     breaks. Within the article's slot, the template's own texts and what the author marked as an aside are left out.
 
-    A page that no template covers, because its URL is null, its host has few pages or its layout is unusual, is treated
+    A page that no template covers, because its URL is null or fewer than three pages share its layout, is treated
     as its own template; a tie for most prose goes to the first slot. Null or empty html gives an empty text. Every row
     is returned, and pages that are copies of each other keep their text. Other columns are ignored, and no rows give
     no rows.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     pages = pages.selectExpr("page_id", "string(url)", "string(html)").withColumn("host", host_of(F.col("url")))
-    texts = map_batches(
-        pages.join(deduce_templates(pages), "host", "left"), _extract, f"page_id {id_type}, url STRING, text STRING"
-    )
+    pages = with_templates(pages.withColumn("digest", F.xxhash64("html")))
+    texts = map_batches(pages, _extract, f"page_id {id_type}, url STRING, text STRING")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """For each `host` of pages (`host`, `html`), the `roles` of its template's tokens and its article's `slot`.
+def with_templates(pages: DataFrame) -> DataFrame:
+    """Add to pages (`host`, `html` and its `digest`) their `common` and `rare` classes and their host's `slot`.
 
-    A much-copied article forms a class too. So `copied` lists the classes that have more prose in the slot than varies
-    there on their pages; their texts are content. Only frequent tokens have a role, which bounds a template by a fixed
-    multiple of its host's average page.
+    Each class names the `slot` with the most prose on its own pages. A much-copied article forms a class too. So
+    `copied_in` lists the slots where a class has more prose than varies on its pages; there its texts are content.
     """
-    columns = "host STRING, tokens ARRAY<LONG>, kinds ARRAY<TINYINT>, prose ARRAY<INT>"
-    skeletons = map_batches(pages.where("host != '' AND html != ''").select("host", "html"), _skeletons, columns)
+    columns = "host STRING, digest LONG, tokens ARRAY<LONG>, kinds ARRAY<TINYINT>, prose ARRAY<INT>"
+    skeletons = map_batches(pages.where("host != '' AND html != ''")["host", "digest", "html"], _skeletons, columns)
     skeletons = stored(skeletons.withColumn("page", F.monotonically_increasing_id()))
-    classes = stored(_frequent_classes(skeletons))
-    valid = _valid_classes(skeletons.join(_by_host(classes), "host"))
-    templates = _by_host(classes.join(valid, ["host", "signature"]))
+    key, classes = ["host", "signature"], stored(_frequent_classes(skeletons))
+    # A page has all tokens of a class or none, so any one of them finds the class's pages.
+    marks = classes.where("NOT is_common").selectExpr(*key, "members[0].token AS token")
+    tokens = skeletons.select("host", "digest", F.explode(F.array_distinct("tokens")).alias("token"))
+    holders = stored(tokens.join(_sized(marks), ["host", "token"]).select(*key, "digest").distinct())
+
+    def with_classes(rows: DataFrame, known: DataFrame) -> DataFrame:
+        gathered = F.collect_list(F.struct(*known.drop("host", "is_common").columns))
+        common = known.where("is_common").groupBy("host").agg(gathered.alias("common"))
+        rare = holders.join(known, key).groupBy("host", "digest").agg(gathered.alias("rare"))
+        rows = rows.join(_sized(common, "common"), "host", "left")
+        return rows.join(_sized(rare, "rare"), ["host", "digest"], "left")
+
+    classed = "common IS NOT NULL OR rare IS NOT NULL"
+    valid = stored(classes.join(_valid_classes(with_classes(skeletons, classes).where(classed)), key, "left_semi"))
 
     columns = "host STRING, slot LONG, signature LONG, varying LONG, fixed LONG"
-    heaviest = (
-        map_batches(skeletons.join(templates, "host"), _weigh_slots, columns)
-        .groupBy("host", "slot", "signature")
+    heaviest = stored(
+        map_batches(with_classes(skeletons, valid).where(classed), _weigh_slots, columns)
+        .groupBy(*key, "slot")
         .agg(F.sum("varying").alias("varying"), F.sum("fixed").alias("fixed"))
-        .groupBy("host", "slot")
+        .groupBy(*key)
         .agg(
-            F.max("varying").alias("varying"),
-            F.sum("fixed").alias("fixed"),
-            F.collect_list(F.when(F.col("fixed") > F.col("varying"), F.col("signature"))).alias("copied"),
+            F.max(F.struct("varying", "fixed", "slot"))["slot"].alias("slot"),
+            F.expr("collect_list(slot) FILTER (WHERE signature IS NOT NULL AND fixed > varying) AS copied_in"),
         )
-        .groupBy("host")
-        .agg(F.max(F.struct("varying", "fixed", "slot", "copied")).alias("main"))
-        .select("host", "main.slot", "main.copied")
     )
-    return _sized(heaviest.join(templates, "host"))
+    slots = heaviest.where("signature IS NULL").select("host", "slot")
+    return with_classes(pages.join(_sized(slots), "host", "left"), valid.join(heaviest, key))
 
 
 def _frequent_classes(skeletons: DataFrame) -> DataFrame:
-    """The `signature` of each frequent token's class, for the classes with a tag and at least one more token.
+    """The `members` of each class with a tag and at least one more token, and the number of its pages, its `support`.
 
     A `steady` token occurs equally often on all pages that have it. Its first, second and further occurrences each
     play a role of their own, so it is classed as if it occurred once.
@@ -102,14 +114,14 @@ def _frequent_classes(skeletons: DataFrame) -> DataFrame:
         F.when(steady, presence).otherwise(vector).alias("signature"),
     )
     hosts = skeletons.groupBy("host").agg(F.count("*").alias("pages"))
-    return (
-        lookup(tokens.where(F.col("support") >= LEAST_PAGES), hosts, "host")
-        .where(F.col("support") >= LEAST_SHARE * F.col("pages"))
-        .groupBy("host", "signature")
+    classes = (
+        tokens.where(F.col("support") >= LEAST_PAGES)
+        .groupBy("host", "signature", "support")
         .agg(F.collect_list(F.struct("token", "steady")).alias("members"), F.min("kind").alias("kind"))
         .where(f"size(members) > 1 AND kind < {Kind.TEXT}")
-        .select("host", "signature", F.inline("members"))
     )
+    is_common = F.col("support") >= COMMON_SHARE * F.col("pages")
+    return lookup(classes, hosts, "host").withColumn("is_common", is_common).drop("kind", "pages")
 
 
 def _valid_classes(skeletons: DataFrame) -> DataFrame:
@@ -123,14 +135,11 @@ def _valid_classes(skeletons: DataFrame) -> DataFrame:
     )
 
 
-def _by_host(classes: DataFrame) -> DataFrame:
-    return _sized(classes.groupBy("host").agg(F.collect_list(F.struct("token", "signature", "steady")).alias("roles")))
-
-
-def _sized(templates: DataFrame) -> DataFrame:
-    size = F.coalesce(F.sum(F.octet_length("host") + F.size("roles") * ROLE_BYTES), F.lit(0))
-    templates, seen = measured(templates, row_count=F.count("*"), text_bytes=size)
-    return broadcast_if_small(templates, **seen)
+def _sized(rows: DataFrame, classes: str | None = None) -> DataFrame:
+    roles = F.expr(f"aggregate({classes}, 0, (sum, class) -> sum + size(class.members))") if classes else 0
+    size = F.coalesce(F.sum(F.octet_length("host") + roles * ROLE_BYTES), F.lit(0))
+    rows, seen = measured(rows, row_count=F.count("*"), text_bytes=size)
+    return broadcast_if_small(rows, **seen)
 
 
 class _Role(NamedTuple):
@@ -138,6 +147,14 @@ class _Role(NamedTuple):
     steady: bool
 
 
+class _Class(NamedTuple):
+    signature: int
+    support: int
+    members: list[dict]
+    slot: int | None = None
+    copied_in: Sequence[int] = ()
+
+
 Template = dict[int, _Role]
 
 
@@ -195,12 +212,39 @@ def _orderings(page: Page, template: Template) -> dict[int, int | None]:
     return {role.signature: hash(tuple(order)) if role in sound else None for role, order in orders.items()}
 
 
-def _article(page: Page, template: Template, slot: int | None, copied: list[int] | None) -> str:
-    fixed = {token for token, role in template.items() if role.signature not in copied} if copied else template
-    boxes = sorted(_boxes(page, template), key=lambda box: box.start)
-    if all(box.slot != slot for box in boxes):
-        slot = max(boxes, key=lambda box: sum(page.prose[at] for at in box.own if page.tokens[at] not in fixed)).slot
-    boxes = [box for box in boxes if box.slot == slot]
+def _article_boxes(page: Page, template: Template, slots: list[int | None]) -> list[_Box]:
+    """The boxes of the first slot that the page writes in, else of the first it has, else of its own heaviest one."""
+
+    def varying(places: Iterable[int]) -> int:
+        return sum(page.prose[at] for at in places if page.tokens[at] not in template)
+
+    def written_in(found: list[_Box]) -> bool:
+        if any(varying(box.own) for box in found):
+            return True
+        # Prose of which nothing varies is a copy; prose that varies only further in belongs to another layout's slots.
+        inside = [at for box in found for at in range(box.start, box.end) if page.prose[at]]
+        return bool(inside) and not varying(inside)
+
+    boxes, by_slot = sorted(_boxes(page, template), key=lambda box: box.start), defaultdict(list)
+    for box in boxes:
+        by_slot[box.slot if box.in_template else None].append(box)
+    slots = [slot for slot in dict.fromkeys(slots) if slot in by_slot]
+    slot = max(slots, key=lambda slot: written_in(by_slot[slot]), default=None)
+    if slot is None:
+        slot = max(boxes, key=lambda box: varying(box.own)).slot
+    return [box for box in boxes if box.slot == slot]
+
+
+def _article(page: Page, classes: list[_Class], host_slot: int | None) -> str:
+    classes = sorted(_on_page(page, classes), key=lambda known: (-known.support, known.signature))
+    boxes = _article_boxes(page, _template(classes), [host_slot, *(known.slot for known in classes)])
+    fixed = _template(known for known in classes if boxes[0].slot not in known.copied_in)
+    inside = {page.tokens[at] for box in boxes for at in range(box.start, box.end) if page.prose[at]}
+    if inside <= fixed.keys():
+        # All that a slot holds beyond its own layout's texts is then a copied article in a box of its own.
+        owners = (known.support for known in classes if page.tokens[boxes[0].start] in _template([known]))
+        layout_pages = next(owners, 0)
+        fixed = fixed.keys() & _template(known for known in classes if known.support >= layout_pages)
 
     def content(start: int, end: int) -> list[int]:
         texts = (at for at in range(start, end) if page.kinds[at] in (Kind.TEXT, Kind.HEADLINE))
@@ -215,23 +259,33 @@ def _article(page: Page, template: Template, slot: int | None, copied: list[int]
     return "\n".join(page.texts[at] for at in places)
 
 
-def _templates(batch: pa.RecordBatch) -> Iterator[Template]:
-    known = {}
-    for host, roles in zip(batch["host"].to_pylist(), batch["roles"]):
-        if host not in known:
-            known[host] = {role["token"]: _Role(role["signature"], role["steady"]) for role in roles.as_py() or ()}
-        yield known[host]
+def _classes(batch: pa.RecordBatch) -> Iterator[list[_Class]]:
+    by_host = {}
+    for host, common, rare in zip(batch["host"].to_pylist(), batch["common"], batch["rare"]):
+        if host not in by_host:
+            by_host[host] = [_Class(**fields) for fields in common.as_py() or ()]
+        yield by_host[host] + [_Class(**fields) for fields in rare.as_py() or ()]
+
+
+def _on_page(page: Page, classes: list[_Class]) -> list[_Class]:
+    tokens = set(page.tokens)
+    return [known for known in classes if known.members[0]["token"] in tokens]
+
+
+def _template(classes: Iterable[_Class]) -> Template:
+    return {member["token"]: _Role(known.signature, member["steady"]) for known in classes for member in known.members}
 
 
 def _stored_pages(batch: pa.RecordBatch) -> Iterator[tuple[str, Page, Template]]:
     parts = (batch[name].to_numpy(zero_copy_only=False) for name in ("tokens", "kinds", "prose"))
     pages = (Page(tokens.tolist(), kinds.tolist(), prose.tolist()) for tokens, kinds, prose in zip(*parts))
-    return zip(batch["host"].to_pylist(), pages, _templates(batch))
+    for host, page, classes in zip(batch["host"].to_pylist(), pages, _classes(batch)):
+        yield host, page, _template(_on_page(page, classes))
 
 
 def _skeletons(batch: pa.RecordBatch) -> Columns:
-    pages = zip(batch["host"].to_pylist(), map(read_page, batch["html"].to_pylist()))
-    return columns_of((host, page.tokens, page.kinds, page.prose) for host, page in pages)
+    pages = zip(batch["host"].to_pylist(), batch["digest"].to_pylist(), map(read_page, batch["html"].to_pylist()))
+    return columns_of((host, digest, page.tokens, page.kinds, page.prose) for host, digest, page in pages)
 
 
 def _class_orders(batch: pa.RecordBatch) -> Columns:
@@ -243,22 +297,27 @@ def _class_orders(batch: pa.RecordBatch) -> Columns:
 def _weigh_slots(batch: pa.RecordBatch) -> Columns:
     """By host, slot and class, the prose that varies on the class's pages, and the class's own.
 
-    All boxes that the template doesn't know count as the slot null, and the class null stands for all pages.
+    All boxes that the template doesn't know count as the slot null, and the class null stands for all classes.
     """
     varying, fixed = Counter(), Counter()
     for host, page, template in _stored_pages(batch):
+        if not template:
+            continue
         prose = Counter()
         for box in _boxes(page, template):
             for at in box.own:
                 role = template.get(page.tokens[at])
                 prose[box.slot if box.in_template else None, role.signature if role else None] += page.prose[at]
-        for (slot, signature), characters in prose.items():
+        signatures = {None, *(role.signature for role in template.values())}
+        for slot, signature in product([slot for slot, signature in prose if signature is None], signatures):
             varying[host, slot, signature] += prose[slot, None]
-            fixed[host, slot, signature] += 0 if signature is None else characters
-    return columns_of((*key, varying[key], fixed[key]) for key in varying)
+        for (slot, signature), characters in prose.items():
+            if signature is not None:
+                fixed[host, slot, signature] += characters
+                fixed[host, slot, None] += characters
+    return columns_of((*key, varying[key], fixed[key]) for key in varying + fixed)
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
     pages = map(read_page, batch["html"].to_pylist())
-    texts = map(_article, pages, _templates(batch), batch["slot"].to_pylist(), batch["copied"].to_pylist())
-    return batch["page_id"], batch["url"], list(texts)
+    return batch["page_id"], batch["url"], list(map(_article, pages, _classes(batch), batch["slot"].to_pylist()))

@@ -130,6 +130,27 @@ def test_the_article_and_nothing_else_is_found(extracted, host):
     assert found == expected
 
 
+def test_every_layout_of_a_host_has_its_own_template_and_slot(spark):
+    def layout(number, count, frame="{}"):
+        made = (unmarked_page(rng, n) for n in range(count))
+        return [(frame.format(markup.replace("class=k", f"class=v{number}k")), article) for markup, article in made]
+
+    # All pages are made up for the test.
+    rng, frame = random.Random(0), "<div class=top>Our motto.</div><div class=all>{}</div>"
+    plain = [(frame.format(f"<p>{text}"), [text]) for text in (prose(rng, 40) for _ in range(228))]
+    story = frame.format("<div class=wire><p>One story, printed thrice.</div>")
+    reprints = [(f"{story}<div class=tip>Tip {n}</div>", ["One story, printed thrice."]) for n in range(3)]
+    hosts = {
+        "twentieth": layout(0, 228) + layout(1, 12),
+        "framed": plain + layout(1, 12, frame) + reprints,
+        "many": [page for number in range(20) for page in layout(number, 12, frame)],
+    }
+    pages = {f"http://{host}.test/{n}": page for host, made in hosts.items() for n, page in enumerate(made)}
+    rows = [(1, url, f"<html><body>{markup}") for url, (markup, _) in pages.items()]
+    found = {row.url: row.text for row in extract_main_text(table(spark, "pages", rows)).collect()}
+    assert [url for url, (_, article) in pages.items() if found[url] != "\n".join(article)] == []
+
+
 def test_rows_without_id_or_url_and_exact_copies_keep_their_text(spark, as_on_a_cluster):
     rows = [(None, None, "<p>é😀"), *[(1, "http://a.test/", "<p>é😀")] * 5, (2, "no host", "<p>é😀")]
     assert bag(extract_main_text(table(spark, "pages", rows))) == bag((*row[:2], "é😀", 2) for row in rows)
