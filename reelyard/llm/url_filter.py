@@ -37,8 +37,9 @@ class Rule:
 class Propagation:
     """A seed starts with a score of 1, and every host passes on `damping` of what it gets, in equal parts.
 
-    That goes on until no host gets as much as `tolerance` in a step. A host is blocked if its distrust exceeds its
-    trust by `threshold` or more.
+    That goes on until all hosts together get less than `tolerance` of either score in a step, so that no score falls
+    short by more than ``tolerance * damping / (1 - damping)``. A host is blocked if its distrust exceeds its trust by
+    `threshold` or more.
     """
 
     damping: float = 0.85
@@ -93,15 +94,16 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propa
     degrees = edges.groupBy(*node).agg((propagation.damping / F.count("*")).alias("share"))
     shares = stored(lookup(edges, degrees, node))
     arrivals = seeds.select(*node, F.lit(1.0).alias("score"), F.lit(1.0).alias("wave"))
+    under_way = {verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("wave"))) for verdict in (ALLOW, BLOCK)}
     for step in count(1):
         state, seen = measured(
             arrivals.groupBy(*node).agg(F.sum("score").alias("score"), F.sum("wave").alias("wave")),
             step,
-            highest_wave=F.max("wave"),
+            **under_way,
             row_count=F.count("*"),
             text_bytes=F.sum(F.octet_length("host")),
         )
-        if (seen["highest_wave"] or 0) < propagation.tolerance:
+        if all((seen[verdict] or 0) < propagation.tolerance for verdict in under_way):
             return state.drop("wave")
         waves = broadcast_if_small(state.where("wave > 0"), seen["row_count"], seen["text_bytes"])
         passed_on = shares.join(waves, node).selectExpr("verdict", "dst", "wave * share", "wave * share")

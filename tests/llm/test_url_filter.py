@@ -71,3 +71,11 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark, as_on_a_clust
         shares = 0.5 * edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         solved = np.linalg.solve(np.eye(len(hosts)) - shares.T, [float(host.endswith(seed)) for host in hosts])
         assert all(row[column] == pytest.approx(solved[hosts.index(row.host)], abs=0.002) for row in judged)
+
+
+def test_distrust_that_is_spread_thinly_over_a_farm_adds_up_again(spark):
+    farms = [f"http://farm{n}/" for n in range(200)]
+    rows = [(n, farm, "<a href=http://bad/>") for n, farm in enumerate(farms)]
+    rows.append((200, "http://feeder/", "".join(f"<a href={farm}>" for farm in farms)))
+    feeder = judge_urls(table(spark, "pages", rows), [Rule(BLOCK, "bad")]).where("host = 'feeder'").first()
+    assert (feeder.verdict, feeder.distrust) == (BLOCK, pytest.approx(0.85**2))
