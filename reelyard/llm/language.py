@@ -2,12 +2,15 @@
 
 Each step is a round of one-versus-one contests, and each contest is decided by a linear support vector machine over
 hashed byte trigrams. Close relatives are thus told apart by machines that saw nothing but the two of them.
+
+A step with more sides than a round holds is played in heats: first between groups of sides, then within the group that
+won. So the number of machines grows in line with the number of languages.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,7 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
-MOST_LANGUAGES = 100
+ROUND_SIDES = 16
 FEATURE_BITS = 12
 FEATURES = 1 << FEATURE_BITS
 ERROR_COST = 10.0
@@ -43,7 +46,7 @@ CONFIDENCE_SLOPE = 4.0
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 
-# The languages on one side of a contest: a whole family, or a single one.
+# The languages on one side of a contest: a heat, a whole family, or a single one.
 Side = tuple[str, ...]
 
 
@@ -62,18 +65,19 @@ class LanguageModel:
 
         Rows without a language, labelled `und` or without a letter teach nothing. A repeated row counts once.
         A language that `families` doesn't list is a family of its own. Every machine is trained in a task of its own.
+        There may be any number of languages.
         """
         sample = stored(_sample(docs, per_language))
         family_of = {code: family for family, codes in families.items() for code in codes}
         members = defaultdict(list)
-        for (language,) in sorted(sample.select("lang").distinct().collect()):
+        first_places = dict(sample.groupBy("lang").agg(F.min("place")).collect())
+        for language in sorted(first_places):
             members[family_of.get(language, language)].append(language)
         learned = list(map(tuple, members.values()))
 
-        contests = [pair for sides in (learned, *map(_singles, learned)) for pair in combinations(sides, 2)]
-        entries = small_table(
-            docs.sparkSession, _entries(contests, per_language), "contest INT, lang STRING, sign INT, quota INT"
-        )
+        contests = [pair for sides in (learned, *map(_singles, learned)) for pair in _contests(sides)]
+        columns = "contest INT, lang STRING, sign INT, quota INT"
+        entries = small_table(docs.sparkSession, _entries(contests, per_language, first_places), columns)
         examples = sample.join(entries, "lang").where("place < quota")
         trained = map_groups(examples, "contest", _train, "contest INT, weights BINARY").collect()
         return cls(learned, {contests[row.contest]: np.frombuffer(row.weights, "<f4") for row in trained})
@@ -100,6 +104,18 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang", "score"])
 
     def _winners(self, features: np.ndarray, sides: list[Side]) -> tuple[np.ndarray, np.ndarray]:
+        """The side that won within the heat that won, and the margin of its closest contest on the way."""
+        heats = _heats(sides)
+        best_heat, margins = self._round(features, list(map(_joined, heats)))
+        winners = bounds_of(list(map(len, heats)))[best_heat]
+        for number, heat in enumerate(heats):
+            if len(heat) > 1 and (rows := best_heat == number).any():
+                winner, margin = self._winners(features[rows], heat)
+                winners[rows] += winner
+                margins[rows] = np.minimum(margins[rows], margin)
+        return winners, margins
+
+    def _round(self, features: np.ndarray, sides: list[Side]) -> tuple[np.ndarray, np.ndarray]:
         """The side whose worst contest went best, which is the one that won all if any did, and that margin."""
         worst = np.full((len(sides), len(features)), np.inf)
         for first, second in combinations(range(len(sides)), 2):
@@ -142,9 +158,7 @@ def support_vector_weights(signed: np.ndarray, cost: float = ERROR_COST) -> np.n
 def _sample(docs: DataFrame, per_language: int) -> DataFrame:
     """Each row draws a `place` below its language's number of rows, so about one row has each place."""
     labelled = docs.selectExpr("doc_id", "string(lang)", "string(text)").where(F.col("lang") != UNDETERMINED)
-    counts = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    counts = labelled.groupBy("lang").count().collect()
     features = map_column(F.col("text"), lambda texts: list_column(trigram_features(texts)), "ARRAY<FLOAT>")
     return (
         labelled.join(small_table(docs.sparkSession, counts, "lang STRING, rows BIGINT"), "lang")
@@ -160,10 +174,31 @@ def _singles(family: Side) -> list[Side]:
     return [(language,) for language in family]
 
 
-def _entries(contests: list[tuple[Side, Side]], per_side: int) -> Iterator[tuple[int, str, int, int]]:
+def _joined(sides: list[Side]) -> Side:
+    return tuple(chain.from_iterable(sides))
+
+
+def _heats(sides: list[Side]) -> list[list[Side]]:
+    """The sides in at most `ROUND_SIDES` runs of about equal length; each on its own if there are no more."""
+    count = min(len(sides), ROUND_SIDES)
+    return [sides[number * len(sides) // count : (number + 1) * len(sides) // count] for number in range(count)]
+
+
+def _contests(sides: list[Side]) -> Iterator[tuple[Side, Side]]:
+    if len(sides) > 1:
+        heats = _heats(sides)
+        yield from combinations(map(_joined, heats), 2)
+        yield from chain.from_iterable(map(_contests, heats))
+
+
+def _entries(
+    contests: list[tuple[Side, Side]], per_side: int, first_places: Mapping[str, int]
+) -> Iterator[tuple[int, str, int, int]]:
+    """The languages of a side share its rows equally, and each enters at least one."""
     for number, sides in enumerate(contests):
         for sign, side in zip((1, -1), sides):
-            yield from ((number, language, sign, -(-per_side // len(side))) for language in side)
+            share = -(-per_side // len(side))
+            yield from ((number, language, sign, max(share, first_places[language] + 1)) for language in side)
 
 
 def _train(examples: pa.Table) -> Columns:

@@ -56,6 +56,16 @@ def test_with_no_language_or_one(spark, rows, expected):
     assert identify(spark, LanguageModel.fit(table(spark, "documents", rows)), "word") == [expected]
 
 
+def test_any_number_of_languages_is_learned_with_few_machines_each(spark):
+    # The stray labels and their words are made up for the test.
+    rng = random.Random(0)
+    strays = [(1000 + n, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz  ", k=200)), f"q{n}") for n in range(120)]
+    model = LanguageModel.fit(table(spark, "documents", labelled(20) + strays))
+    rows = labelled(5) + strays
+    assert [lang for lang, _ in identify(spark, model, *(row[1] for row in rows))] == [row[2] for row in rows]
+    assert len(model.machines) < 8 * len(strays)
+
+
 def test_the_solver_reaches_the_optimum_on_overlapping_classes():
     signed = np.random.default_rng(0).normal(0.2, 0.4, (200, 5))
 
