@@ -4,16 +4,19 @@ In each of many bands, products are grouped by two MinHashes of all their buyers
 with the square of the Jaccard similarity of their buyers as the chance. A customer's purchases are counted per group,
 and each group passes its count on to all its members. So every purchase takes part, however far it lies from the
 others, and no customer's purchases are ever paired up.
+
+What a purchase passes on travels to its customer as one list. The lists are opened, summed and cut to the best few
+within one task, so the many candidates that don't make it are never shuffled.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.concurrency import concurrently
-from reelyard.operators.joins import lookup, spread, union_all
-from reelyard.operators.lineage import counted, materialize
+from reelyard.operators.joins import CROWD, broadcast_if_small, lookup, spread, union_all
+from reelyard.operators.lineage import stored, stored_and_measured
 from reelyard.operators.ranking import numbered, top_k_per_group
 
 # The bands are computed in blocks, each narrow enough for Spark to compile.
@@ -23,73 +26,151 @@ BANDS_PER_BLOCK = 16
 # Scores are whole multiples of 1/SCORE_UNIT, so that their sums and ties don't depend on the order of adding.
 SCORE_UNIT = 10**9
 
+# The members of a group of up to this size list each other. A larger group is passed on once per customer.
+LISTED_GROUP = 64
+
+# The buyers of a product that has more than this many are hashed by several tasks.
+BUYERS_PER_TASK = 10_000
+
 
 def recommend_products(
-    order_lines: DataFrame, customers: DataFrame, products: DataFrame, before: date, k: int = 5
+    order_lines: DataFrame, customers: DataFrame, products: DataFrame, before: date, k: int = 5, crowd: int = CROWD
 ) -> DataFrame:
-    """For each known customer with a purchase before the day, the `k` best products that they hadn't bought."""
-    bought = (
+    """For each known customer with a purchase before the day, the `k` best products that they hadn't bought.
+
+    The candidates of a customer who owns more than `crowd` products are scored in several shares, to the same result.
+    """
+    bought = stored(
         order_lines.where(F.col("orderdate") < before)
         .select("customerid", "prod_id")
         .distinct()
         .join(products, "prod_id", "left_semi")
-        .join(customers, "customerid", "left_semi")
     )
-    owned, purchases = counted(numbered(bought, ["prod_id"], "nth", keys=["customerid"]))
+    sizes, seen = stored_and_measured(
+        bought.groupBy("customerid").agg(F.count("*").alias("size")).join(customers, "customerid", "left_semi"),
+        purchases=F.sum("size"),
+    )
+    owned, purchases = stored(lookup(bought, sizes, "customerid")), seen["purchases"] or 0
+    buyers = stored(owned.groupBy("prod_id").count())
     members, popular = concurrently(
         owned.sparkSession,
-        lambda: materialize(product_groups(owned)),
-        lambda: _popularity(owned, products, purchases),
+        lambda: stored(product_groups(owned, buyers, purchases)),
+        lambda: stored(_popularity(buyers, products, purchases)),
     )
-    interests = owned.join(members, "prod_id").groupBy("customerid", "group").agg(F.sum("weight").alias("score"))
-    # Whoever owns n products lacks k of the n + k most popular ones, so every list can be filled.
-    ranks = F.when(F.col("nth") == 1, F.sequence(F.col("nth"), F.col("nth") + k)).otherwise(F.array(F.col("nth") + k))
-    offers = [
-        interests.join(members, "group"),
-        owned.select("customerid", F.explode(ranks).alias("rank")).join(popular, "rank"),
-        owned.withColumn("score", F.lit(None).cast("bigint")),
-    ]
+    related, seen = stored_and_measured(_related(members, buyers), offers=F.sum(F.col("count") * F.size("offers")))
+    offers = _offers(owned, sizes, related.drop("count"), members.where("NOT listed"), popular, k, crowd)
     scored = (
-        union_all(rows.select("customerid", "prod_id", "score") for rows in offers)
-        .groupBy("customerid", "prod_id")
+        spread(offers, "customerid", "share", expected_rows=(seen["offers"] or 0) + purchases)
+        .select("customerid", "share", "scores", F.posexplode("offers").alias("nth", "prod_id"))
+        .withColumn("score", F.get("scores", "nth"))
+        .groupBy("customerid", "share", "prod_id")
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
         .where("NOT owned")
     )
-    return top_k_per_group(scored, ["customerid"], [F.desc("score"), "prod_id"], k).select(
-        "customerid", "place", "prod_id"
-    )
+    order = [F.desc("score"), "prod_id"]
+    best_of_shares = top_k_per_group(scored, ["customerid", "share"], order, k).drop("place")
+    return top_k_per_group(best_of_shares, ["customerid"], order, k).select("customerid", "place", "prod_id")
+
 
+def product_groups(owned: DataFrame, buyers: DataFrame, purchases: int) -> DataFrame:
+    """The model: the members (group, prod_id, weight, listed) of all groups.
 
-def product_groups(owned: DataFrame) -> DataFrame:
-    """The model: the members (group, prod_id, weight) of all groups, from distinct (customerid, prod_id).
+    `owned` has the distinct purchases (customerid, prod_id), each with the `size` of its buyer's collection, and
+    `buyers` has their `count` per product.
 
     A buyer weighs the less the more they own, so that one who buys everything doesn't make everything related.
     Groups that come out alike in several bands are merged, and weigh as many times more.
     """
-    sizes = owned.groupBy("customerid").agg(F.count("*").alias("size"))
     draw = "min(-size * ln((shiftrightunsigned(xxhash64(customerid, block, {}), 12) + 0.5D) / pow(2, 52)))"
     bands = [f"xxhash64({draw.format(2 * band)}, {draw.format(2 * band + 1)})" for band in range(BANDS_PER_BLOCK)]
-    members = materialize(
-        spread(lookup(owned, sizes, "customerid"), "prod_id", "nth")
-        .withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
-        .groupBy("prod_id", "block")
-        .agg(F.expr(f"array({', '.join(bands)}) AS groups"))
-        .select("prod_id", F.explode("groups").alias("group"))
+
+    def groups_of(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
+            .groupBy("prod_id", "block")
+            .agg(F.expr(f"array({', '.join(bands)}) AS groups"))
+            .select("prod_id", F.explode("groups").alias("group"))
+        )
+
+    # Partial minima are far larger than the purchases behind them, so only a best seller's leave their task.
+    best_sellers = buyers.where(F.col("count") > BUYERS_PER_TASK).select("prod_id")
+    best_sellers = broadcast_if_small(best_sellers, purchases // BUYERS_PER_TASK)
+    by_product = [
+        spread(owned.join(best_sellers, "prod_id", "left_anti"), "prod_id", expected_rows=purchases * BLOCKS),
+        spread(owned.join(best_sellers, "prod_id", "left_semi"), "prod_id", "customerid"),
+    ]
+    group, memberships = Window.partitionBy("group"), buyers.count() * BLOCKS * BANDS_PER_BLOCK
+    members = stored(
+        spread(union_all(map(groups_of, by_product)), "group", expected_rows=memberships)
+        .withColumns({"size": F.count("*").over(group), "content": F.bit_xor(F.xxhash64("prod_id")).over(group)})
+        .where("size > 1")
     )
+    weight = f"bigint(bands / sqrt(size) * {SCORE_UNIT // (BLOCKS * BANDS_PER_BLOCK)})"
     weights = (
-        members.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("prod_id")).alias("content"))
-        .where("size > 1")
-        .groupBy("size", "content")
-        .agg(F.min("group").alias("group"), F.count("*").alias("bands"))
-        .selectExpr("group", f"bigint(bands / sqrt(size) * {SCORE_UNIT // (BLOCKS * BANDS_PER_BLOCK)}) AS weight")
+        members.groupBy("size", "content")
+        .agg(F.min("group").alias("group"), F.expr("count(*) DIV size AS bands"))
+        .selectExpr("group", f"{weight} AS weight", f"size <= {LISTED_GROUP} AS listed")
     )
-    return members.join(weights, "group")
+    return members.select("group", "prod_id").join(weights, "group")
 
 
-def _popularity(owned: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
-    """All products (rank, prod_id, score) by their number of buyers, scored by their share of all purchases."""
-    buyers = products.select("prod_id").join(owned.groupBy("prod_id").count(), "prod_id", "left").fillna(0)
-    return numbered(buyers, [F.desc("count"), "prod_id"], "rank").selectExpr(
-        "rank", "prod_id", f"bigint(count / {purchases or 1} * {SCORE_UNIT}) AS score"
+def _popularity(buyers: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
+    """All products (rank, offer, score) by their number of buyers, scored by their share of all purchases."""
+    counts = products.select("prod_id").join(buyers, "prod_id", "left").fillna(0)
+    return numbered(counts, [F.desc("count"), "prod_id"], "rank").selectExpr(
+        "rank", "prod_id AS offer", f"bigint(count / {purchases or 1} * {SCORE_UNIT}) AS score"
     )
+
+
+def _related(members: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each bought product with the list of those in its listed groups. It is on that list itself, without a score."""
+    groups = members.where("listed").groupBy("group", "weight").agg(F.collect_list("prod_id").alias("offers"))
+    itself = buyers.selectExpr("prod_id", "array(prod_id) AS offers", "0L AS weight")
+    pairs = (
+        groups.selectExpr("explode(offers) AS prod_id", "offers", "weight")
+        .unionByName(itself)
+        .repartition("prod_id")
+        .withColumn("offer", F.explode("offers"))
+        .groupBy("prod_id", "offer")
+        .agg(F.expr("sum(if(offer = prod_id, null, weight)) AS score"))
+    )
+    return _as_lists(pairs, "prod_id").join(buyers, "prod_id")
+
+
+def _offers(
+    owned: DataFrame, sizes: DataFrame, related: DataFrame, unlisted: DataFrame, popular: DataFrame, k: int, crowd: int
+) -> DataFrame:
+    """All that speaks for a product, as lists (customerid, share, offers, scores). A null score marks one owned."""
+    few = F.col("size") <= crowd
+
+    def most_popular(owners: DataFrame) -> DataFrame:
+        """Whoever owns n products lacks k of the n + k most popular ones, so every list can be filled."""
+        runs = owners.withColumn("first", F.expr(f"explode(sequence(1L, size + {k}, {CROWD}))"))
+        ranks = F.expr(f"explode(sequence(first, least(first + {CROWD - 1}, size + {k})))")
+        return runs.withColumn("rank", ranks).join(popular, "rank")
+
+    fillers = _as_lists(most_popular(sizes.where(few).select("size").distinct()), "size")
+    lists = [
+        owned.where(few).join(related, "prod_id"),
+        sizes.join(broadcast_if_small(fillers, crowd * (crowd + k)), "size"),
+    ]
+    interests = (
+        owned.join(unlisted, "prod_id").groupBy("customerid", "size", "group").agg(F.sum("weight").alias("score"))
+    )
+    entries = F.inline(F.arrays_zip("offers", "scores")).alias("offer", "score")
+    singles = [
+        owned.where(~few).join(related, "prod_id").select("customerid", "size", entries),
+        most_popular(sizes.where(~few)),
+        interests.join(unlisted.selectExpr("group", "prod_id AS offer"), "group"),
+    ]
+    share = f"int(pmod(xxhash64(offer), ceil(size / {max(crowd, 1)}))) AS share"
+    return union_all(
+        [rows.selectExpr("customerid", "0 AS share", "offers", "scores") for rows in lists]
+        + [rows.selectExpr("customerid", share, "array(offer) AS offers", "array(score) AS scores") for rows in singles]
+    )
+
+
+def _as_lists(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's rows (offer, score) as two arrays. Equal scores lie side by side, where they compress well."""
+    entries = F.sort_array(F.collect_list(F.struct("score", "offer"))).alias("entries")
+    return rows.groupBy(key).agg(entries).selectExpr(key, "entries.offer AS offers", "entries.score AS scores")

@@ -12,6 +12,9 @@ FIELD_BYTES = 16
 # A key with more rows than this on both sides of a join is never paired out.
 CROWD = 500
 
+# A task can group and sort this many short rows in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts that may have a hot key to a table that was just aggregated by that key.
@@ -52,9 +55,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows over all cores ahead of a step that multiplies them, however few they still are."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: str, expected_rows: int = 0) -> DataFrame:
+    """Partition rows over all cores ahead of a step that multiplies them, however few they still are.
+
+    Given the `expected_rows` of that step, there are as many more tasks as keep each of them small.
+    """
+    return rows.repartition(max(task_count(rows.sparkSession), expected_rows // ROWS_PER_TASK), *keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
