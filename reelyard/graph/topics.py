@@ -60,7 +60,7 @@ def weighted_similar_episodes(
     entry = F.struct("label", _weight(episode_count).alias("weight"))
     per_topic = F.struct("feature", F.array_repeat(entry, F.col("matches")).alias("entries"))
     return (
-        _shared_topics(top_overlaps(probes, targets, k, crowd), probes, targets, labels)
+        _with_matches(top_overlaps(probes, targets, k, crowd, by_feature=True), probes, labels)
         .groupBy("probe", "place", "target", "score")
         .agg(F.flatten(F.sort_array(F.collect_list(per_topic))["entries"]).alias("topics"))
         .join(titles, "target")
@@ -91,7 +91,7 @@ def similar_titles(
     targets = materialize(titled.groupBy(F.col("own").alias("target"), "feature").agg(F.sum("links").alias("count")))
     per_topic = F.when(F.col("label").isNotNull(), F.array_repeat("label", F.col("matches")))
     return (
-        _shared_topics(top_overlaps(probes, targets, k, crowd), probes, targets, labels)
+        _with_matches(top_overlaps(probes, targets, k, crowd, by_feature=True), probes, labels)
         .groupBy("probe", "place", "target", "score")
         .agg(F.sort_array(F.flatten(F.collect_list(per_topic))).alias("topics"))
         .join(names.withColumnRenamed("own", "target"), "target")
@@ -113,12 +113,7 @@ def _link_counts(graph: Graph) -> DataFrame:
     return graph.topic_links.groupBy("episode_id", "topic_id").count().toDF("probe", "feature", "links")
 
 
-def _shared_topics(winners: DataFrame, probes: DataFrame, targets: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per winning pair and topic on which it has `matches`. Only the winners get their topics spelled out."""
-    return (
-        winners.join(probes, "probe")
-        .join(targets, ["target", "feature"])
-        .withColumn("matches", F.expr("int(links * (count - int(target = own)))"))
-        .where("matches > 0")
-        .join(labels, "feature")
-    )
+def _with_matches(shared: DataFrame, probes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to each topic that a winning pair shares its label, and the number of the pair's `matches` on it."""
+    labelled = probes.join(labels, "feature")
+    return shared.join(labelled, ["probe", "feature"]).withColumn("matches", F.expr("int(links * count)"))

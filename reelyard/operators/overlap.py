@@ -3,71 +3,104 @@
 A feature with few holders is joined directly, which gives each holder a bounded number of pairs. For crowded features
 only the profile matters, that is, which of them one has and how often. Targets that look alike to a probe tie on
 score, ties go to the smaller id, and so only the first few of each kind can ever make a top list.
+
+The holders of a feature travel to a probe as one list. Its pairs are made, scored and cut to the best few within one
+task, so only the winners are ever shuffled as pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import CROWD, broadcast_if_small, lookup, spread, union_all
-from reelyard.operators.lineage import materialize, materialize_all, measured
+from reelyard.operators.lineage import materialize, materialize_all, measured, stored
 from reelyard.operators.ranking import top_k_per_group
 
 # A profile with up to this many features has few enough subsets to list them all.
 SHORT_PROFILE = 6
 
+PROFILE_MATCH = "STRUCT<score: BIGINT, shared: ARRAY<STRUCT<feature: BIGINT, count: BIGINT>>>"
+
 
-def top_overlaps(probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+def top_overlaps(
+    probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD, by_feature: bool = False
+) -> DataFrame:
     """For each probe the `k` best targets that share a feature with it, as (probe, target, score, place).
 
     `probes` is (probe, feature, weight, own) and `targets` is (target, feature, count), all BIGINT, with one row
     per id and feature. A score sums weight * count over the shared features; weights may be negative. `own` is the
     target that the probe is itself part of, where every count is one less. Both inputs should be materialized.
+
+    With `by_feature`, a pair has a row for each shared `feature`, with the `count` that went into its score.
     """
-    own_scores = (
+    probes = probes.select("probe", "feature", "weight", "own")
+    own_offers = (
         probes.withColumnRenamed("own", "target")
         .join(targets.where("count > 1"), ["target", "feature"])
-        .selectExpr("probe", "target", "weight * (count - 1) AS part", "0L AS crowded_part")
+        .selectExpr("probe", "feature", "weight", "array(target) AS targets", "array(count - 1) AS counts")
+    )
+    features, seen = measured(
+        _features(probes, targets, crowd),
+        crowded=F.count_if("crowded"),
+        pairs=F.expr(f"sum(probes * if(crowded, least(targets, {k + 1}), targets))"),
     )
-    special, seen = measured(_special_features(probes, targets, crowd), crowded=F.count_if("crowded"))
     if seen["crowded"]:
-        parts = _parts_around_crowds(probes, targets, special, k, crowd)
+        offers = _offers_around_crowds(probes, targets, features, k, crowd)
     else:
-        parts = _direct_parts(probes, targets, F.lit(0))
-    scores = (
-        parts.unionByName(own_scores)
-        .groupBy("probe", "target")
-        .agg((F.sum("part") + F.max("crowded_part")).alias("score"))
+        no_profiles = F.lit(None).cast(f"ARRAY<{PROFILE_MATCH}>")
+        offers = _direct_offers(probes, targets, features).withColumn("profiles", no_profiles)
+    offers = offers.unionByName(own_offers, allowMissingColumns=True)
+    pair = Window.partitionBy("probe", "target")
+    score = F.sum(F.col("weight") * F.col("count")).over(pair) + F.coalesce(F.col("profile.score"), F.lit(0))
+    winners = (
+        spread(offers, "probe", expected_rows=seen["pairs"] or 0)
+        .select("*", F.posexplode("targets").alias("nth", "target"))
+        .where("NOT target <=> own")
+        .selectExpr("probe", "target", "feature", "weight", "counts[nth] AS count", "profiles[nth] AS profile")
+        .withColumn("score", score)
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("probe").orderBy(F.desc("score"), "target")))
+        .where(F.col("place") <= k)
     )
-    return top_k_per_group(scores, ["probe"], [F.desc("score"), "target"], k)
+    columns = ["probe", "target", "score", "place"]
+    if not by_feature:
+        return winners.select(*columns).distinct()
+    shared = F.expr("inline(array_append(coalesce(profile.shared, array()), struct(feature, count)))")
+    return winners.select(*columns, shared).where("feature IS NOT NULL").distinct()
 
 
-def _special_features(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
-    """The features that go into profiles: crowded ones, and harmful ones, whose sharing can lower a score."""
+def _features(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
+    """The probes' features. Profiles are made of the crowded ones, and of harmful ones, which can lower a score."""
     return (
         union_all([probes.selectExpr("feature", "weight"), targets.selectExpr("feature", "bigint(null) AS weight")])
         .groupBy("feature")
         .agg(
-            (F.greatest(F.count("weight"), F.count_if(F.col("weight").isNull())) > crowd).alias("crowded"),
+            F.count("weight").alias("probes"),
+            F.count_if(F.col("weight").isNull()).alias("targets"),
             (F.min("weight") < 0).alias("harmful"),
         )
-        .where("harmful IS NOT NULL AND (crowded OR harmful)")
+        .where("probes > 0")
+        .withColumn("crowded", F.greatest("probes", "targets") > crowd)
     )
 
 
-def _direct_parts(probes: DataFrame, targets: DataFrame, crowded_part: Column) -> DataFrame:
-    return (
-        spread(probes, "feature")
-        .join(targets, "feature")
-        .where("target != own")
-        .select("probe", "target", F.expr("weight * count AS part"), crowded_part.alias("crowded_part"))
+def _direct_offers(probes: DataFrame, targets: DataFrame, features: DataFrame) -> DataFrame:
+    """Add to each probe's feature the `targets` that hold it, their `counts` and, if given, the profile each `has`."""
+    names = {"target": "targets", "count": "counts"}
+    fields = targets.drop("feature").columns
+    holders = (
+        targets.join(features, "feature", "left_semi")
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("holders"))
+        .select("feature", *(F.col("holders")[field].alias(names.get(field, field)) for field in fields))
     )
+    return probes.join(holders, "feature")
 
 
-def _parts_around_crowds(probes: DataFrame, targets: DataFrame, special: DataFrame, k: int, crowd: int) -> DataFrame:
+def _offers_around_crowds(probes: DataFrame, targets: DataFrame, features: DataFrame, k: int, crowd: int) -> DataFrame:
     """All pairs that share an ordinary feature, and each probe's best targets by profile alone.
 
     Ordinary features only add to a score, so a target outside both sets is beaten by `k` others.
     """
+    special = stored(features.where("crowded OR harmful").select("feature", "harmful"))
 
     def profiles(rows: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
         entries = F.sort_array(F.collect_list(F.struct("feature", amount, "harmful")))
@@ -76,16 +109,20 @@ def _parts_around_crowds(probes: DataFrame, targets: DataFrame, special: DataFra
     wants, has = materialize_all(
         profiles(probes, ["probe", "own"], "weight", "wants"), profiles(targets, ["target"], "count", "has")
     )
-    direct = _direct_parts(
+    direct = _direct_offers(
         probes.join(special, "feature", "left_anti").join(wants.drop("own"), "probe", "left"),
         targets.join(special, "feature", "left_anti").join(has, "target", "left"),
-        F.coalesce(_profile_score(), F.lit(0)),
-    )
+        features,
+    ).withColumn("profiles", F.when(F.col("wants").isNotNull(), F.transform("has", _profile_match)))
     kinds = materialize(wants.groupBy("wants").agg(F.min("probe").alias("profile")))
     # One more than k, since the probe's own target may be among them.
-    best = _best_by_profile(kinds, has, k + 1)
-    by_profile = lookup(wants.join(kinds, "wants"), best, "profile").where("target != own")
-    return direct.unionByName(by_profile.selectExpr("probe", "target", "0L AS part", "crowded_part"))
+    best = _best_by_profile(kinds, has, k + 1).join(has, "target")
+    by_profile = (
+        lookup(wants.join(kinds, "wants"), best, "profile")
+        .withColumn("profiles", F.array(_profile_match(F.col("has"))))
+        .selectExpr("probe", "own", "0L AS weight", "array(target) AS targets", "array(0L) AS counts", "profiles")
+    )
+    return direct.drop("wants", "has").unionByName(by_profile, allowMissingColumns=True)
 
 
 def _best_by_profile(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
@@ -132,7 +169,7 @@ def _by_subset(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     return (
         spread(_with_subsets(probes, "wants"), "shared")
         .join(leaders, "shared")
-        .select("profile", "targets", _profile_score().alias("crowded_part"))
+        .select("profile", "targets", _profile_score(F.col("has")).alias("crowded_part"))
         .withColumn("target", F.explode("targets"))
         .groupBy("profile", "target")
         .agg(F.max("crowded_part").alias("crowded_part"))
@@ -146,11 +183,18 @@ def _with_subsets(rows: DataFrame, profile: str) -> DataFrame:
     return rows.withColumn("mask", masks).withColumn("shared", shared).drop("mask")
 
 
-def _profile_score() -> Column:
+def _profile_match(has: Column) -> Column:
+    """The `score` of a target's profile for the probe's, `wants`, and the entries behind it (`shared`)."""
+    wanted = F.filter(has, lambda entry: F.array_contains(F.col("wants")["feature"], entry["feature"]))
+    shared = F.transform(wanted, lambda entry: entry.dropFields("harmful"))
+    return F.struct(_profile_score(has).alias("score"), shared.alias("shared"))
+
+
+def _profile_score(has: Column) -> Column:
     """The part of a score that comes from the profiles `wants` and `has`; null if either is."""
 
     def add_feature(total: Column, wanted: Column) -> Column:
-        position = F.array_position(F.col("has")["feature"], wanted["feature"]).cast("int")
-        return total + wanted["weight"] * F.coalesce(F.get("has", position - 1)["count"], F.lit(0))
+        position = F.array_position(has["feature"], wanted["feature"]).cast("int")
+        return total + wanted["weight"] * F.coalesce(F.get(has, position - 1)["count"], F.lit(0))
 
-    return F.when(F.col("has").isNotNull(), F.aggregate("wants", F.lit(0).cast("bigint"), add_feature))
+    return F.when(has.isNotNull(), F.aggregate("wants", F.lit(0).cast("bigint"), add_feature))
