@@ -3,12 +3,13 @@
 Edges must be distinct. They are read several times and should be materialized.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import lookup, only, union_all
+from reelyard.operators.joins import lookup, only, spread, union_all
 from reelyard.operators.lineage import materialize
 
 LONGEST_COUNTED = 3
@@ -51,17 +52,7 @@ def count_trails(edges: DataFrame, lengths: Sequence[int], by: str = "dst", star
     `by` is a column of `edges` that describes `dst`. Up to three hops no trail is listed: counts are multiplied hop
     by hop, and the few shapes of walk that repeat an edge are subtracted again.
     """
-    first = leaving(edges, starts)
-    terms = [_single(first, 1, by)] if 1 in lengths else []
-    if multiplied := [hops for hops in lengths if 1 < hops <= LONGEST_COUNTED]:
-        shorter = count_trails(edges, [hops - 1 for hops in multiplied], starts=starts)
-        terms.append(_one_hop_further(shorter.withColumn("hops", F.col("hops") + 1), edges, by))
-        terms += [_single(_repeating(first, edges, hops), hops, by, -1) for hops in multiplied]
-    for hops in (hops for hops in lengths if hops > LONGEST_COUNTED):
-        ends = edges.select(F.col("dst").alias("end"), by).distinct()
-        listed = list_trails(edges, hops, hops, starts).selectExpr("src", "dst AS end")
-        terms.append(_single(lookup(listed, ends, "end"), hops, by))
-    return terms[0] if max(lengths) == 1 and by == "dst" else _total(union_all(terms))
+    return _counted(edges, lengths, by, starts, _walk_counts(edges, max(lengths), by, starts))
 
 
 def circles(edges: DataFrame, radius: int, by: str, starts: Starts = None) -> tuple[DataFrame, DataFrame]:
@@ -72,13 +63,14 @@ def circles(edges: DataFrame, radius: int, by: str, starts: Starts = None) -> tu
     """
     if not 1 <= radius <= LONGEST_COUNTED:
         raise ValueError(f"the radius must be from 1 to {LONGEST_COUNTED}, not {radius}")
-    first = leaving(edges, starts)
+    first, walks = leaving(edges, starts), _walk_counts(edges, radius, by, starts)
     inner = [first.selectExpr("src", "src AS dst", "1 AS trails").distinct()]
     if radius > 1:
-        inner.append(count_trails(edges, range(1, radius), starts=starts).drop("hops"))
+        inner.append(_counted(edges, range(1, radius), "dst", starts, walks).drop("hops"))
     near = materialize(union_all(inner))
     repeats = (_single(_repeating(first, edges, hops), hops, by, -1).drop("hops") for hops in range(2, radius + 1))
-    return near.selectExpr("src", "dst AS via"), _total(union_all([_one_hop_further(near, edges, by), *repeats]))
+    terms = union_all([_one_hop_further(near, edges, by), *repeats])
+    return near.selectExpr("src", "dst AS via"), _total(terms, sum(walks[hops, by] for hops in range(1, radius + 1)))
 
 
 def closed_trails(edges: DataFrame, radius: int) -> DataFrame:
@@ -106,6 +98,42 @@ def _triangles(edges: DataFrame) -> DataFrame:
     return corners.join(edges.toDF("dst", "src"), ["src", "dst"], "left_semi")
 
 
+def _counted(edges: DataFrame, lengths: Sequence[int], by: str, starts: Starts, walks: Counter) -> DataFrame:
+    first = leaving(edges, starts)
+    terms = [_single(first, 1, by)] if 1 in lengths else []
+    if multiplied := [hops for hops in lengths if 1 < hops <= LONGEST_COUNTED]:
+        shorter = _counted(edges, [hops - 1 for hops in multiplied], "dst", starts, walks)
+        terms.append(_one_hop_further(shorter.withColumn("hops", F.col("hops") + 1), edges, by))
+        terms += [_single(_repeating(first, edges, hops), hops, by, -1) for hops in multiplied]
+    for hops in (hops for hops in lengths if hops > LONGEST_COUNTED):
+        ends = edges.select(F.col("dst").alias("end"), by).distinct()
+        listed = list_trails(edges, hops, hops, starts).selectExpr("src", "dst AS end")
+        terms.append(_single(lookup(listed, ends, "end"), hops, by))
+    if max(lengths) == 1 and by == "dst":
+        return terms[0]
+    return _total(union_all(terms), sum(walks[hops, by] for hops in lengths))
+
+
+def _walk_counts(edges: DataFrame, longest: int, by: str, starts: Starts) -> Counter:
+    """From degrees alone, the most rows to add up for each length that is multiplied out, as {(hops, column): rows}."""
+    walks = Counter()
+    if longest < 2:
+        return walks
+    ends = [leaving(edges, starts).groupBy("dst").count().toDF("src", "ways")]
+    for _ in range(2, min(longest, LONGEST_COUNTED)):
+        ends.append(lookup(edges, ends[-1], "src").groupBy("dst").agg(F.sum("ways")).toDF("src", "ways"))
+    onward = edges.groupBy("src").agg(F.count("*").alias("nodes"), F.count_distinct(F.struct(by)).alias("kinds"))
+    totals = (
+        union_all(rows.withColumn("hops", F.lit(hops)) for hops, rows in enumerate(ends, 2))
+        .join(onward, "src")
+        .groupBy("hops")
+        .agg(F.expr("sum(ways * nodes)"), F.expr("sum(ways * kinds)"))
+    )
+    for hops, by_node, by_kind in totals.collect():
+        walks[hops, "dst"], walks[hops, by] = by_node, by_kind
+    return walks
+
+
 def _single(rows: DataFrame, hops: int, by: str, sign: int = 1) -> DataFrame:
     return rows.selectExpr("src", f"{hops} AS hops", by, f"{sign}L AS trails")
 
@@ -118,9 +146,11 @@ def _one_hop_further(counts: DataFrame, edges: DataFrame, by: str) -> DataFrame:
     return walks.withColumn("trails", F.col("trails") * F.col("count")).drop("via", "count")
 
 
-def _total(terms: DataFrame) -> DataFrame:
+def _total(terms: DataFrame, expected_rows: int) -> DataFrame:
+    """Add up the terms in tasks of a bounded size. The tasks that multiplied them out only pass them on."""
     keys = terms.drop("trails").columns
-    return terms.groupBy(*keys).agg(F.sum("trails").alias("trails")).where(F.col("trails") > 0)
+    totals = spread(terms, *keys, expected_rows=expected_rows).groupBy(*keys).agg(F.sum("trails").alias("trails"))
+    return totals.where(F.col("trails") > 0)
 
 
 def _repeating(first: DataFrame, edges: DataFrame, hops: int) -> DataFrame:

@@ -3,9 +3,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelyard.operators import joins
 from reelyard.operators.trails import circles, count_trails, list_trails
 from tests.support.graphs import all_distances, all_trails, random_edges
 from tests.support.tables import bag, edge_frame
+from tests.support.work import work_done
 
 
 def test_a_trail_may_revisit_a_node_but_not_an_edge(spark):
@@ -36,3 +38,11 @@ def test_circles_by_a_property_of_the_end_from_given_starts(spark, radius):
 def test_circles_too_wide_to_count_are_refused(spark):
     with pytest.raises(ValueError, match="radius"):
         circles(edge_frame(spark, []), 4, "dst")
+
+
+def test_more_trails_are_added_up_by_more_tasks(spark, as_on_a_cluster, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4000)
+    edges = edge_frame(spark, {(node, (4 * node + nth) % 2000) for node in range(2000) for nth in range(4)})
+    with work_done(spark, tmp_path) as work:
+        assert count_trails(edges, [2, 3]).count() > 150_000
+    assert work.most_rows_in_a_task < 10_000
