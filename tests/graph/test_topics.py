@@ -28,3 +28,10 @@ def test_the_closest_episodes_are_found_without_shuffling_all_pairs(spark, three
         found = episodes.weighted_similar_episodes(spark, three_topics).collect()
     assert bag(row[:3] for row in found) == bag(first_ten_of_the_same_topic())
     assert work.shuffled_rows < EPISODES * PER_TOPIC / 4
+
+
+def test_the_closest_titles_are_found_without_shuffling_all_pairs(spark, three_topics, tmp_path):
+    with work_done(spark, tmp_path) as work:
+        found = episodes.similar_episodes(spark, three_topics).collect()
+    assert bag((*row[:2], int(row.other_title)) for row in found) == bag(first_ten_of_the_same_topic())
+    assert work.shuffled_rows < EPISODES * PER_TOPIC / 4
