@@ -1,4 +1,8 @@
-"""Profiling the source files, and finding the records that a load can't use."""
+"""Profiling the source files, and finding the records that a load can't use.
+
+Both sides of every join here grow with the delivery, and Spark's estimates of them, which come from compressed files,
+are far too low. So the joins name their method, and neither records nor ids are ever collected for a broadcast.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +61,7 @@ def record_outcomes(graph: RecordGraph) -> DataFrame:
         firsts = sound.groupBy("key").agg(F.min("row_no").alias("first"), F.min_by("rest", "row_no").alias("original"))
         outcome = F.when(F.col("row_no") == F.col("first"), FIRST).when(F.col("rest") == F.col("original"), COPY)
         found = [
-            lookup(sound, firsts, "key").withColumn("reason", outcome.otherwise(CONFLICT)),
+            lookup(sound, firsts.hint("merge"), "key").withColumn("reason", outcome.otherwise(CONFLICT)),
             rows.where("reason IS NOT NULL"),
         ]
         described = F.lit(table), "row_no", "reason", F.array(*RECORD_COLUMNS[table])
@@ -123,7 +127,8 @@ def _judged(graph: RecordGraph) -> dict[str, DataFrame]:
         rows, reason = graph.records[table], F.when(_lacks_a_value(table), BAD_KEY)
         for column, kind in NEEDED[table].items():
             if kind in known:
-                rows = flagged(rows.withColumn("_id", to_int(column)), known[kind].toDF("_id"), f"known_{column}")
+                ids = known[kind].toDF("_id").hint("shuffle_hash")
+                rows = flagged(rows.withColumn("_id", to_int(column)), ids, f"known_{column}")
                 reason = reason.when(~F.col(f"known_{column}"), DANGLING)
         return rows.select("row_no", *RECORD_COLUMNS[table], reason.alias("reason"))
 
