@@ -17,7 +17,7 @@ from reelyard.operators.components import cyclic_components, named_groups
 from reelyard.operators.concurrency import concurrently
 from reelyard.operators.edges import Edges, is_bundle
 from reelyard.operators.joins import CROWD, flagged, lookup, only, union_all
-from reelyard.operators.lineage import materialize, measured
+from reelyard.operators.lineage import materialize, materialize_all, measured
 from reelyard.operators.pagerank import pagerank
 from reelyard.operators.pair_paths import shortest_paths_between
 from reelyard.operators.ranking import top_k
@@ -94,9 +94,10 @@ def shortest_connection_paths(graph: Graph, target_id: int, crowd: int = CROWD)
     Nodes are written as label and key, such as 'Episode:12' or 'Person:Ada'.
     """
     target = _episode_nodes(graph).where(F.col("node") == target_id).select(_node("Episode", "node").alias("node"))
+    edges = _story_edges(graph, *_reference_edges(graph, crowd))
     return (
-        reach.shortest_paths_to(_story_edges(graph, crowd), target, directed=False)
-        .where((F.col("hops") > 0) & F.col("node").startswith("Episode:"))
+        reach.shortest_paths_to(edges, target, directed=False, wanted=F.col("node").startswith("Episode:"))
+        .where("hops > 0")
         .select(_episode_id("node").alias("episode_id"), "hops", "path")
     )
 
@@ -113,10 +114,11 @@ def pair_paths(graph: Graph, pairs: DataFrame, routes: Sequence[str] = ROUTES, c
     pairs = pairs.select("from_id", "to_id").where("from_id != to_id").distinct()
     pairs = lookup(lookup(pairs, known.toDF("from_id"), "from_id"), known.toDF("to_id"), "to_id")
     pairs = materialize(pairs.select(_node("Episode", "from_id").alias("src"), _node("Episode", "to_id").alias("dst")))
+    links, references = _reference_edges(graph, crowd)
 
     def search(route: str) -> DataFrame:
         directed = route == "references"
-        edges = _links(graph, crowd).renamed(partial(_node, "Episode")) if directed else _story_edges(graph, crowd)
+        edges = links if directed else _story_edges(graph, links, references)
         return shortest_paths_between(edges, pairs, directed, crowd).select(
             _episode_id("src").alias("from_id"),
             _episode_id("dst").alias("to_id"),
@@ -156,22 +158,32 @@ def _episode_nodes(graph: Graph) -> DataFrame:
 
 
 def _links(graph: Graph, crowd: int) -> Edges:
+    return _links_through(graph.mentions, graph.happened_in, crowd)
+
+
+def _links_through(mentions: DataFrame, happened_in: DataFrame, crowd: int) -> Edges:
     return Edges.through(
-        graph.mentions.selectExpr("episode_id AS src", "reference_id AS via"),
-        graph.happened_in.selectExpr("reference_id AS via", "episode_id AS dst"),
+        mentions.selectExpr("episode_id AS src", "reference_id AS via"),
+        happened_in.selectExpr("reference_id AS via", "episode_id AS dst"),
         crowd,
     )
 
 
-def _story_edges(graph: Graph, crowd: int) -> Edges:
+def _reference_edges(graph: Graph, crowd: int) -> tuple[Edges, DataFrame]:
+    """The links between named episodes, and all that joins a reference to an episode, from one pass over each."""
+    mentions, happened_in = materialize_all(graph.mentions, graph.happened_in)
+    links = _links_through(mentions, happened_in, crowd).renamed(partial(_node, "Episode"))
+    return links, mentions.unionByName(happened_in)
+
+
+def _story_edges(graph: Graph, links: Edges, references: DataFrame) -> Edges:
     episodes = materialize(graph.episodes.select("episode_id", "season"))
-    next_episodes, next_seasons, links = concurrently(
+    next_episodes, next_seasons = concurrently(
         episodes.sparkSession,
         lambda: timeline.chain(episodes, "episode_id", "next_id"),
         lambda: timeline.chain(episodes.select("season").dropna().distinct(), "season", "next_season"),
-        lambda: _links(graph, crowd).renamed(partial(_node, "Episode")),
     )
-    about = lookup(graph.mentions.unionByName(graph.happened_in), graph.references, "reference_id")
+    about = lookup(references, graph.references, "reference_id")
     around_episodes = [
         (next_episodes, _node("Episode", "next_id")),
         (episodes.dropna(), _node("Season", "season")),

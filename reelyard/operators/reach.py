@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.adjacency import Adjacency, NodeNumbers, has_names
 from reelyard.operators.edges import Edges
 from reelyard.operators.joins import broadcast_if_small, lookup, union_all
 from reelyard.operators.lineage import GrowingTable, counted, materialize, measured
@@ -56,12 +57,28 @@ def shortest_distances(edges: Edges, starts: DataFrame | None = None) -> DataFra
     return known.read().selectExpr("origin AS src", "node AS dst", "value AS hops")
 
 
-def shortest_paths_to(edges: Edges, targets: DataFrame, directed: bool = True) -> DataFrame:
+def shortest_paths_to(
+    edges: Edges, targets: DataFrame, directed: bool = True, wanted: Column | None = None
+) -> DataFrame:
     """For each `node` that can reach one of the `targets` (node), the fewest `hops` and the least such `path`.
 
-    A breadth-first search outward from the targets, so that one search serves all nodes.
+    A breadth-first search outward from the targets, so that one search serves all nodes. Named nodes are searched as
+    numbers, and only the paths that are returned get their names back: those whose `node` is `wanted`, or all.
     """
-    backward = edges.reversed() if directed else edges.both_ways()
+    if has_names(edges):
+        targets = targets.selectExpr("node AS dst").distinct()
+        numbers = NodeNumbers.of(edges, targets)
+        found = shortest_paths_to(numbers.in_edges(edges), numbers.in_rows(targets).toDF("node"), directed)
+        if wanted is not None:
+            chosen = numbers.table.withColumnRenamed("name", "node").where(wanted).selectExpr("number AS node")
+            found = found.join(chosen, "node", "left_semi")
+        return numbers.named_paths(found).selectExpr("path[0] AS node", "hops", "path")
+    with Adjacency.of(edges.reversed() if directed else edges.both_ways()) as backward:
+        found = _paths_to(backward, targets, directed)
+    return found if wanted is None else found.where(wanted)
+
+
+def _paths_to(backward: Adjacency, targets: DataFrame, directed: bool) -> DataFrame:
     levels = [_Level.of(targets.selectExpr("node", "array(node) AS path"))]
     for step in count(1):
         frontier = levels[-1]
@@ -72,7 +89,7 @@ def shortest_paths_to(edges: Edges, targets: DataFrame, directed: bool = True) -
         # Where edges go both ways, a level's neighbours that were met before lie in it or in the level before it.
         visited = _Level.merged(levels if directed else levels[-2:])
         reached = (
-            backward.carry(frontier.for_join(), F.min)
+            backward.carry(frontier.for_join())
             .join(visited.for_join().select("node"), "node", "left_anti")
             .groupBy("node")
             .agg(F.array_prepend(F.min("value"), F.col("node")).alias("path"))
