@@ -1,117 +1,256 @@
 """Shortest paths between many given pairs of nodes.
 
-All pairs are searched from both ends at once, and pairs with an end in common share that end's search. A node with a
-crowd of neighbours would be expanded anew by every search that meets it. So the few busiest nodes are made landmarks:
-one search from each gives every pair its best path through them, and the pairs' own searches go around them and only
-look for something shorter.
+All pairs are searched from both ends at once, and pairs with an end in common share that end's search. A hub, a node
+with a crowd of neighbours, would be expanded anew by every search that meets it. So searches stop at hubs, and all that
+meet one at the same depth go on as members of a single search from it, however many hubs there are.
+
+The busiest node is also made a landmark: one search from it gives every pair its best path through it, and the pairs'
+own searches go around it and only look for something shorter.
 """
 
+from contextlib import ExitStack
 from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.adjacency import Adjacency, NodeNumbers, has_names
 from reelyard.operators.concurrency import concurrently
 from reelyard.operators.edges import Edges
-from reelyard.operators.joins import CROWD, broadcast_if_small, lookup
-from reelyard.operators.lineage import GrowingTable, counted
+from reelyard.operators.joins import CROWD, broadcast_if_small, lookup, spread, union_all
+from reelyard.operators.lineage import GrowingTable, counted, materialize, measured, stored, stored_and_measured
+
+# For so few pairs, a search of the whole graph from a landmark costs more than it saves.
+FEW_PAIRS = 4
 
-LANDMARKS = 4
+# A search is known by the node that it began at and the depth at which it did.
+SEARCH = ["origin", "start"]
 
 
 def shortest_paths_between(edges: Edges, pairs: DataFrame, directed: bool = True, crowd: int = CROWD) -> DataFrame:
     """Add to distinct `pairs` of different nodes (src, dst) a `path` with the fewest edges; null if there is none."""
-    forward = edges if directed else edges.both_ways()
-    backward = edges.reversed() if directed else forward
-    pairs, pair_count = counted(pairs)
-    landmarks = _busiest(edges, crowd) if pair_count > LANDMARKS else []
-    known = pairs.withColumn("path", F.when(F.lit(False), F.array("src")))
-    if landmarks:
-        known = _through_landmarks(pairs, landmarks, [backward, forward] if directed else [forward])
-    known, _ = counted(known)
-
-    found = GrowingTable(pairs.sparkSession)
-    unsettled, left = counted(known.where(~F.col("src").isin(landmarks) & ~F.col("dst").isin(landmarks) & _may_beat(1)))
-    searches = {"src": _Search(forward, unsettled.select("src")), "dst": _Search(backward, unsettled.select("dst"))}
+    if has_names(edges):
+        numbers = NodeNumbers.of(edges, pairs)
+        found = shortest_paths_between(numbers.in_edges(edges), numbers.in_rows(pairs), directed, crowd)
+        found = found.selectExpr("src", "dst", "path IS NOT NULL AS connected", "nvl(path, array(src, dst)) AS path")
+        return numbers.named_paths(found).selectExpr(
+            "path[0] AS src", "element_at(path, -1) AS dst", "if(connected, path, null) AS path"
+        )
+    with ExitStack() as prepared:
+        ways = [edges, edges.reversed()] if directed else [edges.both_ways()]
+        directions = [prepared.enter_context(Adjacency.of(way, crowd)) for way in ways]
+        pairs, pair_count = counted(pairs)
+        landmarks = _busiest(directions) if pair_count > FEW_PAIRS else []
+        known = pairs.withColumn("path", F.when(F.lit(False), F.array("src")))
+        if landmarks:
+            known = _through_landmark(pairs, landmarks[0], directions)
+        return _shortened(materialize(known), directions, landmarks, crowd)
+
+
+def _shortened(known: DataFrame, directions: list[Adjacency], landmarks: list[int], crowd: int) -> DataFrame:
+    """The `known` pairs, each with a shorter path around the landmarks in place of its own if there is one."""
+    found = GrowingTable(known.sparkSession)
+    apart = known.where(~F.col("src").isin(landmarks) & ~F.col("dst").isin(landmarks))
+    unsettled, left = counted(apart.selectExpr("src", "dst", "array_size(path) - 1 AS hops").where(_may_beat(1)))
+    searches = {
+        "src": _Searches(directions[0], unsettled.select("src"), crowd),
+        "dst": _Searches(directions[-1], unsettled.select("dst"), crowd),
+    }
     for hops in count(1):
         if not left:
             break
         end = "src" if hops % 2 else "dst"
         roots = broadcast_if_small(unsettled.select(end).toDF("root"), left)
         searches[end].advance(~F.col("node").isin(landmarks), roots)
-        met, _ = found.add(_meetings(unsettled, searches, end))
-        going_on = searches[end].frontier.select("root").distinct().toDF(end)
-        unsettled = unsettled.where(_may_beat(hops + 1)).join(met, ["src", "dst"], "left_anti")
-        unsettled, left = counted(lookup(unsettled, going_on, end, "left_semi"), hops)
+        going_on = f"meeting IS NULL AND {_may_beat(hops + 1)}"
+        unsettled, left = found.add(_meetings(unsettled.drop("meeting"), searches), returning=going_on)
     if not found.row_count:
         return known
-    return known.join(found.read(), ["src", "dst"], "left_anti").unionByName(found.read())
+    met = found.read().where("meeting IS NOT NULL").select("src", "dst", "meeting.*")
+    for end, side in searches.items():
+        met = side.with_path(met, f"{end}_lead")
+    met = met.select("src", "dst", _spliced(F.col("src_lead"), F.reverse("dst_lead")).alias("shorter"))
+    return known.join(met, ["src", "dst"], "left").selectExpr("src", "dst", "coalesce(shorter, path) AS path")
+
+
+class _Searches:
+    """Breadth-first searches in step with each other, from many roots and from the hubs that these meet.
 
+    The `frontier` has the `node`s that each search last reached and a `value`: their path from its origin. A `wide`
+    search is shared out among tasks. `members` gives each `root` its searches, with the path that `lead`s to their
+    origin, the `size` of their frontier and, unless they are wide, its `nodes` in the order of their paths.
+    """
 
-class _Search:
-    """Breadth-first searches from many roots. The `frontier` has the `node`s last reached and a `value`: their path."""
+    def __init__(self, adjacency: Adjacency, roots: DataFrame, crowd: int):
+        self._adjacency, self._crowd, self.depth = adjacency, crowd, 0
+        self._reached = GrowingTable(roots.sparkSession)
+        first = _at_origin(roots.toDF("origin").distinct().withColumn("start", F.lit(0)))
+        self.frontier, _ = self._reached.add(first)
+        self.members = self.frontier.selectExpr(
+            "node AS root", *SEARCH, "value AS lead", "1L AS size", "array(node) AS nodes"
+        )
+        self.any_wide = False
+
+    def advance(self, allowed: Column, roots: DataFrame) -> None:
+        """Take the searches of these `roots` one edge further, and drop all others."""
+        members, senders = self.members.drop("nodes").join(roots, "root", "left_semi"), self.frontier
+        if self.depth and self._adjacency.hub_edges:
+            members = materialize(members.unionByName(self._joining(members)))
+            begun = _at_origin(members.where(F.col("start") == self.depth).select(*SEARCH).distinct())
+            senders = senders.join(self._adjacency.hubs, "node", "left_anti").unionByName(begun)
+        self.frontier, _ = self._reached.add(self._further(senders, members).where(allowed))
+        paths = F.sort_array(F.collect_list(F.when(~F.col("wide"), F.col("value"))))
+        nodes = F.when(~F.bool_or("wide"), F.transform(paths, lambda path: F.element_at(path, -1)))
+        sizes = self.frontier.groupBy(*SEARCH).agg(F.count("*").alias("size"), nodes.alias("nodes"))
+        self.members, seen = stored_and_measured(
+            lookup(members.drop("size"), sizes, SEARCH, "left"), wide=F.expr("count_if(size > 0 AND nodes IS NULL)")
+        )
+        self.any_wide = seen["wide"] > 0
+        self.depth += 1
+
+    def with_path(self, meetings: DataFrame, lead: str) -> DataFrame:
+        """Extend a column of paths that end at a search's origin to the `node` that this search reached.
+
+        Only extensions by two edges or more need to be looked up.
+        """
+        extension = F.coalesce("value", F.array_distinct(F.array("origin", "node")))
+        return (
+            meetings.withColumns({"origin": F.element_at(lead, -1), "start": F.array_size(lead) - 1})
+            .join(self._reached.read().where("array_size(value) > 2"), ["node", *SEARCH], "left")
+            .withColumn(lead, _spliced(F.col(lead), extension))
+            .select(*meetings.columns)
+        )
 
-    def __init__(self, edges: Edges, roots: DataFrame):
-        self._edges, self.reached = edges, GrowingTable(roots.sparkSession)
-        start = roots.toDF("root").distinct().selectExpr("root AS node", "array(root) AS value", "root")
-        self.frontier, self.size = self.reached.add(start)
+    def _joining(self, members: DataFrame) -> DataFrame:
+        """The roots that have just met a hub for the first time, as members of the search that now begins there."""
+        at_hubs = self.frontier.join(self._adjacency.hubs, "node", "left_semi")
+        return (
+            members.join(at_hubs, SEARCH)
+            .groupBy("root", F.col("node").alias("origin"))
+            .agg(F.min(_spliced(F.col("lead"), F.col("value"))).alias("lead"))
+            .join(members, ["root", "origin"], "left_anti")
+            .withColumns({"start": F.lit(self.depth), "size": F.lit(1)})
+        )
 
-    def advance(self, allowed: Column, roots: DataFrame | None = None) -> None:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if roots is None else rows.join(roots, "root", "left_semi").select(*rows.columns)
+    def _further(self, senders: DataFrame, members: DataFrame) -> DataFrame:
+        """The next frontier of the members' searches.
 
-        self.frontier, self.size = self.reached.add(
-            self._edges.carry(wanted(self.frontier), F.min)
-            .where(allowed)
-            .groupBy("node", "root")
-            .agg(F.array_append(F.min("value"), F.col("node")).alias("value"))
-            .join(wanted(self.reached.read()), ["node", "root"], "left_anti")
-            .select("node", "value", "root")
+        A narrow search gets whole lists of neighbours and weeds out the repeats within one task. One that may reach
+        too many nodes for that, or that began at a hub, is wide.
+        """
+        adjacency = self._adjacency
+        live, seen = measured(
+            members.where("size > 0").select(*SEARCH, "size").distinct(), searches=F.count("*"), nodes=F.sum("size")
+        )
+        wide = (F.col("size") > self._crowd) | (F.col("start") > 0) | F.lit(bool(adjacency.crowded.bundles))
+        live = broadcast_if_small(live.select(*SEARCH, wide.alias("wide")), seen["searches"])
+        senders = senders.drop("wide").join(live, SEARCH).select("node", "value", *SEARCH, "wide")
+        batches = F.expr("if(wide, transform(neighbours, neighbour -> array(neighbour)), array(neighbours))")
+        alone = {"nodes": F.array("node")}
+        arrivals = [
+            senders.join(adjacency.lists, "node").withColumn("nodes", F.explode(batches)),
+            adjacency.crowded.carry(senders, F.min).withColumns(alone | {"wide": F.lit(True)}),
+            self._reached.read().drop("wide").join(live, SEARCH).withColumns(alone | {"value": F.lit(None)}),
+        ]
+        arrivals = union_all(
+            rows.selectExpr(*SEARCH, "if(wide, nodes[0], null) AS share", "nodes", "value") for rows in arrivals
         )
+        expected_rows = (seen["nodes"] or 0) * adjacency.fan_out + adjacency.hub_edges + self._reached.row_count
+        return (
+            spread(arrivals, *SEARCH, "share", expected_rows=expected_rows)
+            .select(F.explode("nodes").alias("node"), "value", *SEARCH, "share")
+            .groupBy(*SEARCH, "node", "share")
+            .agg(F.min("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("met_before"))
+            .where("NOT met_before AND node != origin")
+            .selectExpr("node", "array_append(value, node) AS value", *SEARCH, "share IS NOT NULL AS wide")
+        )
+
 
+def _at_origin(searches: DataFrame) -> DataFrame:
+    return searches.selectExpr("origin AS node", "array(origin) AS value", *SEARCH, "false AS wide")
 
-def _busiest(edges: Edges, crowd: int) -> list:
-    degrees = edges.direct.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
-    return [row.node for row in degrees.where(F.col("count") > crowd).orderBy(F.desc("count"), "node").take(LANDMARKS)]
 
+def _busiest(directions: list[Adjacency]) -> list[int]:
+    """The hub with the most edges, if there is any."""
+    degrees = union_all(adjacency.crowded.direct for adjacency in directions).groupBy("src").count()
+    return [row.src for row in degrees.orderBy(F.desc("count"), "src").take(1)]
 
-def _through_landmarks(pairs: DataFrame, landmarks: list, directions: list[Edges]) -> DataFrame:
+
+def _through_landmark(pairs: DataFrame, landmark: int, directions: list[Adjacency]) -> DataFrame:
     spark = pairs.sparkSession
-    roots = spark.range(1).select(F.explode(F.lit(landmarks))).select(F.col("col").cast(pairs.schema["src"].dataType))
-
-    def all_paths(edges: Edges) -> DataFrame:
-        search = _Search(edges, roots)
-        while search.size:
-            search.advance(F.lit(True))
-        return search.reached.read()
-
-    trees = concurrently(spark, *(partial(all_paths, edges) for edges in directions))
-    detours = (
-        pairs.join(trees[0].toDF("src", "inward", "root"), "src")
-        .join(trees[-1].toDF("dst", "outward", "root"), ["dst", "root"])
-        .select("src", "dst", _spliced(F.reverse("inward"), F.col("outward")))
-    )
-    shortest = F.min(F.struct(F.size("path"), "path"))["path"]
-    return pairs.join(detours.groupBy("src", "dst").agg(shortest.alias("path")), ["src", "dst"], "left")
+    root = F.lit(landmark).cast(pairs.schema["src"].dataType)
 
+    def all_paths(adjacency: Adjacency) -> DataFrame:
+        reached = GrowingTable(spark)
+        frontier, size = reached.add(spark.range(1).select(root, F.array(root)).toDF("node", "value"))
+        while size:
+            frontier, size = reached.add(
+                adjacency.carry(frontier)
+                .groupBy("node")
+                .agg(F.array_append(F.min("value"), F.col("node")).alias("value"))
+                .join(reached.read(), "node", "left_anti")
+            )
+        return reached.read()
 
-def _meetings(pairs: DataFrame, searches: dict[str, _Search], advanced: str) -> DataFrame:
-    """A path for each pair whose two frontiers share a node. Only the older frontier is spelt out per pair."""
-    (older,) = searches.keys() - {advanced}
+    trees = concurrently(spark, *(partial(all_paths, adjacency) for adjacency in directions))
     return (
-        pairs.select("src", "dst")
-        .join(searches[older].frontier.toDF("node", f"from_{older}", older), older)
-        .join(searches[advanced].frontier.toDF("node", f"from_{advanced}", advanced), ["node", advanced])
-        .select("src", "dst", _spliced(F.col("from_src"), F.reverse("from_dst")))
-        .groupBy("src", "dst")
-        .agg(F.min("path").alias("path"))
+        pairs.join(trees[-1].toDF("src", "inward"), "src", "left")
+        .join(trees[0].toDF("dst", "outward"), "dst", "left")
+        .select("src", "dst", _spliced(F.reverse("inward"), F.col("outward")).alias("path"))
+    )
+
+
+def _meetings(pairs: DataFrame, searches: dict[str, _Searches]) -> DataFrame:
+    """The pairs that still have a search at either end, each with a `meeting` if two such frontiers share a node."""
+    keys = pairs.columns
+    # The nodes of the side that is joined first travel with each pair, so that is the side that has gone less far.
+    for end, side in sorted(searches.items(), key=lambda item: item[1].depth):
+        columns = (f"{name} AS {end}_{name}" for name in (*SEARCH, "lead", "size", "nodes"))
+        pairs = pairs.join(side.members.where("size > 0").selectExpr(f"root AS {end}", *columns), end)
+    shared = [pairs.withColumn("node", F.get(F.array_intersect("src_nodes", "dst_nodes"), 0))]
+    if any(side.any_wide for side in searches.values()):
+        kept = {f"{end}_nodes": F.when(F.col("wide"), F.col(f"{end}_nodes")) for end in searches}
+        pairs = stored(shared[0].withColumn("wide", F.expr("src_nodes IS NULL OR dst_nodes IS NULL")).withColumns(kept))
+        shared = [pairs, _wide_meetings(pairs.where("wide").drop("node"), searches)]
+    meeting = F.when(F.col("node").isNotNull(), F.struct("src_lead", "node", "dst_lead")).alias("meeting")
+    meetings = union_all(rows.select(*keys, meeting) for rows in shared)
+    return meetings.groupBy(*keys).agg(F.min("meeting").alias("meeting"))
+
+
+def _wide_meetings(pairs: DataFrame, searches: dict[str, _Searches]) -> DataFrame:
+    """Of pairs of searches of which at least one is wide, those whose frontiers share a `node`.
+
+    Two searches are compared once for all their members. The narrow frontier is spelt out for that, or the smaller.
+    """
+    both = [f"{end}_{name}" for end in searches for name in SEARCH]
+    frontiers = union_all(
+        side.frontier.where("wide").select("node", *SEARCH, F.lit(end == "src").alias("forward"))
+        for end, side in searches.items()
+    )
+    facing = {name: F.expr(f"if(forward, src_{name}, dst_{name})") for name in SEARCH}
+    compared = pairs.selectExpr(
+        *both,
+        "src_nodes IS NOT NULL OR dst_nodes IS NULL AND src_size <= dst_size AS forward",
+        "coalesce(src_nodes, dst_nodes) AS nodes",
+    ).distinct()
+    spelt = [
+        compared.withColumn("node", F.explode("nodes")),
+        compared.where("nodes IS NULL").withColumns(facing).join(frontiers, [*SEARCH, "forward"]),
+    ]
+    shared = (
+        union_all(rows.selectExpr(*both, "node", "NOT forward AS forward") for rows in spelt)
+        .withColumns(facing)
+        .join(frontiers, ["node", *SEARCH, "forward"])
+        .groupBy(*both)
+        .agg(F.min("node").alias("node"))
     )
+    return lookup(pairs, shared, both)
 
 
-def _may_beat(hops: int) -> Column:
-    return F.col("path").isNull() | (F.size("path") - 1 > hops)
+def _may_beat(hops: int) -> str:
+    return f"(hops IS NULL OR hops > {hops})"
 
 
 def _spliced(first: Column, second: Column) -> Column:
-    return F.concat(first, F.slice(second, 2, F.size(second))).alias("path")
+    return F.concat(first, F.slice(second, 2, F.array_size(second)))
