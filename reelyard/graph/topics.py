@@ -1,6 +1,6 @@
 """Topics, and the episodes that resemble each other by them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -57,13 +57,14 @@ def weighted_similar_episodes(
         )
     )
     targets = links.toDF("target", "feature", "count")
-    entry = F.struct("label", _weight(episode_count).alias("weight"))
-    per_topic = F.struct("feature", F.array_repeat(entry, F.col("matches")).alias("entries"))
+
+    def entry(topic: Column) -> Column:
+        return F.struct(topic["label"].alias("label"), _weight(episode_count, topic["times"]).alias("weight"))
+
     return (
-        _with_matches(top_overlaps(probes, targets, k, crowd, by_feature=True), probes, labels)
-        .groupBy("probe", "place", "target", "score")
-        .agg(F.flatten(F.sort_array(F.collect_list(per_topic))["entries"]).alias("topics"))
-        .join(titles, "target")
+        top_overlaps(probes, targets, k, crowd, labels)
+        .withColumn("topics", _per_match(entry))
+        .transform(_with_titles, titles)
         .select(
             F.col("probe").alias("episode_id"),
             "place",
@@ -89,12 +90,10 @@ def similar_titles(
     titled = materialize(links.join(lookup(episodes, names, "name").drop("name"), "probe"))
     probes = only(titled, "probe", episode_ids).withColumn("weight", F.col("links"))
     targets = materialize(titled.groupBy(F.col("own").alias("target"), "feature").agg(F.sum("links").alias("count")))
-    per_topic = F.when(F.col("label").isNotNull(), F.array_repeat("label", F.col("matches")))
     return (
-        _with_matches(top_overlaps(probes, targets, k, crowd, by_feature=True), probes, labels)
-        .groupBy("probe", "place", "target", "score")
-        .agg(F.sort_array(F.flatten(F.collect_list(per_topic))).alias("topics"))
-        .join(names.withColumnRenamed("own", "target"), "target")
+        top_overlaps(probes, targets, k, crowd, labels)
+        .withColumn("topics", F.sort_array(F.array_compact(_per_match(lambda topic: topic["label"]))))
+        .transform(_with_titles, names.withColumnRenamed("own", "target"))
         .selectExpr("probe AS episode_id", "place", "name.title AS other_title", "score AS times", "topics")
     )
 
@@ -105,15 +104,23 @@ def similar_episode_pairs(graph: Graph, threshold: Fraction = Fraction(1, 2)) ->
     return similar_sets(members, threshold).toDF("episode_id", "other_id", "shared_topics", "similarity")
 
 
-def _weight(episode_count: int) -> Column:
-    return 1 - F.try_divide("times", F.lit(episode_count))
+def _weight(episode_count: int, times: Column | str = "times") -> Column:
+    return 1 - F.try_divide(times, F.lit(episode_count))
 
 
 def _link_counts(graph: Graph) -> DataFrame:
     return graph.topic_links.groupBy("episode_id", "topic_id").count().toDF("probe", "feature", "links")
 
 
-def _with_matches(shared: DataFrame, probes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to each topic that a winning pair shares its label, and the number of the pair's `matches` on it."""
-    labelled = probes.join(labels, "feature")
-    return shared.join(labelled, ["probe", "feature"]).withColumn("matches", F.expr("int(links * count)"))
+def _per_match(entry: Callable[[Column], Column]) -> Column:
+    """The entry for each topic that a pair has `shared`, once for each of the pair's matches on it."""
+
+    def repeated(topic: Column) -> Column:
+        return F.array_repeat(entry(topic), (topic["links"] * topic["count"]).cast("int"))
+
+    return F.flatten(F.transform("shared", repeated))
+
+
+def _with_titles(winners: DataFrame, titles: DataFrame) -> DataFrame:
+    """A hash join lets the winners, which are many and wide, pass without being sorted and spilled."""
+    return winners.join(titles.hint("shuffle_hash"), "target")

@@ -4,25 +4,31 @@ A feature with few holders is joined directly, which gives each holder a bounded
 only the profile matters, that is, which of them one has and how often. Targets that look alike to a probe tie on
 score, ties go to the smaller id, and so only the first few of each kind can ever make a top list.
 
-The holders of a feature travel to a probe as one list. Its pairs are made, scored and cut to the best few within one
-task, so only the winners are ever shuffled as pairs.
+Probes that need the same longest list of holders form a team, and each list travels to a team once. There the pairs
+are made, scored, cut to the best few and described, all within one task, so no pair is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import CROWD, broadcast_if_small, lookup, spread, union_all
-from reelyard.operators.lineage import materialize, materialize_all, measured, stored
+from reelyard.operators.joins import CROWD, ROWS_PER_TASK, broadcast_if_small, lookup, spread, union_all
+from reelyard.operators.lineage import counted, materialize, measured
 from reelyard.operators.ranking import top_k_per_group
 
 # A profile with up to this many features has few enough subsets to list them all.
 SHORT_PROFILE = 6
 
-PROFILE_MATCH = "STRUCT<score: BIGINT, shared: ARRAY<STRUCT<feature: BIGINT, count: BIGINT>>>"
+# A team with more pairs than this is split, so that a task has several teams and the tasks come out even.
+PAIRS_PER_TEAM = ROWS_PER_TASK // 10
+
+# About this many entries of a list take the memory of one row.
+ENTRIES_PER_ROW = 8
+
+HOLDER_PROFILES = "ARRAY<ARRAY<STRUCT<feature: BIGINT, count: BIGINT, harmful: BOOLEAN>>>"
 
 
 def top_overlaps(
-    probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD, by_feature: bool = False
+    probes: DataFrame, targets: DataFrame, k: int, crowd: int = CROWD, details: DataFrame | None = None
 ) -> DataFrame:
     """For each probe the `k` best targets that share a feature with it, as (probe, target, score, place).
 
@@ -30,41 +36,72 @@ def top_overlaps(
     per id and feature. A score sums weight * count over the shared features; weights may be negative. `own` is the
     target that the probe is itself part of, where every count is one less. Both inputs should be materialized.
 
-    With `by_feature`, a pair has a row for each shared `feature`, with the `count` that went into its score.
+    Given `details`, a table with one row per `feature`, a pair also lists what is `shared`, by ascending feature. An
+    entry has the `feature`, its details, any further columns of `probes` and the `count` that went into the score.
     """
-    probes = probes.select("probe", "feature", "weight", "own")
-    own_offers = (
-        probes.withColumnRenamed("own", "target")
-        .join(targets.where("count > 1"), ["target", "feature"])
-        .selectExpr("probe", "feature", "weight", "array(target) AS targets", "array(count - 1) AS counts")
-    )
     features, seen = measured(
         _features(probes, targets, crowd),
         crowded=F.count_if("crowded"),
         pairs=F.expr(f"sum(probes * if(crowded, least(targets, {k + 1}), targets))"),
     )
+    pairs = seen["pairs"] or 0
+    further = probes.drop("probe", "feature", "weight", "own").columns
+    member = F.struct("probe", "own", "weight", "wants", *further)
     if seen["crowded"]:
-        offers = _offers_around_crowds(probes, targets, features, k, crowd)
+        offers = _offers_around_crowds(probes, targets, features, details, member, pairs, k)
     else:
-        no_profiles = F.lit(None).cast(f"ARRAY<{PROFILE_MATCH}>")
-        offers = _direct_offers(probes, targets, features).withColumn("profiles", no_profiles)
-    offers = offers.unionByName(own_offers, allowMissingColumns=True)
-    pair = Window.partitionBy("probe", "target")
+        teams = _in_teams(probes, features, pairs, special=F.lit(False))
+        offers = _direct_offers(teams, targets, features, details, member, pairs)
+        offers = offers.withColumn("has", F.lit(None).cast(HOLDER_PROFILES))
+    note = F.struct("feature", *([] if details is None else details.drop("feature").columns + further))
+    winners = _winners(spread(offers, "team", expected_rows=pairs), note, k)
+    # With `team` among the keys, each of the remaining steps stays in the task that found the winners.
+    pair = ["probe", "target", "score", "place", "team"]
+    if details is None:
+        return winners.where("place > 0").select(*pair).distinct().drop("team")
+    shared = F.expr("inline(array_append(coalesce(profile.shared, array()), struct(feature, count)))")
+    return (
+        winners.select(*pair, "note", shared)
+        .where("feature IS NOT NULL")
+        .distinct()
+        .withColumn("note", F.first("note", ignorenulls=True).over(Window.partitionBy("probe", "feature", "team")))
+        .where("place > 0")
+        .groupBy(*pair)
+        .agg(F.sort_array(F.collect_list(F.struct("note.*", "count"))).alias("shared"))
+        .drop("team")
+    )
+
+
+def _winners(offers: DataFrame, note: Column, k: int) -> DataFrame:
+    """The rows of each probe's `k` best pairs, one per offer, and at place 0 a row with the `note` on each feature.
+
+    Notes have rows of their own, without a target, so that their text isn't copied into all the pairs that lose.
+    """
+    own = F.coalesce(F.col("target") == F.col("own"), F.lit(False))
+    count = F.get("counts", "nth") - own.cast("bigint")
+    pair = Window.partitionBy("probe", "target", "team")
     score = F.sum(F.col("weight") * F.col("count")).over(pair) + F.coalesce(F.col("profile.score"), F.lit(0))
-    winners = (
-        spread(offers, "probe", expected_rows=seen["pairs"] or 0)
-        .select("*", F.posexplode("targets").alias("nth", "target"))
-        .where("NOT target <=> own")
-        .selectExpr("probe", "target", "feature", "weight", "counts[nth] AS count", "profiles[nth] AS profile")
+    best_first = Window.partitionBy("probe", "team").orderBy(F.desc_nulls_first("score"), "target")
+    return (
+        offers.select("*", F.inline("members"))
+        .withColumn("profiles", F.when(F.col("wants").isNotNull(), F.transform("has", _profile_match)))
+        .select("*", F.expr("posexplode(array_append(coalesce(targets, array()), bigint(null))) AS (nth, target)"))
+        .where(~own | (count > 0))
+        .select(
+            "team",
+            "probe",
+            "target",
+            "feature",
+            "weight",
+            count.alias("count"),
+            F.when(~own, F.get("profiles", "nth")).alias("profile"),
+            F.when(F.col("target").isNull(), note).alias("note"),
+        )
         .withColumn("score", score)
-        .withColumn("place", F.dense_rank().over(Window.partitionBy("probe").orderBy(F.desc("score"), "target")))
-        .where(F.col("place") <= k)
+        .withColumn("place", F.dense_rank().over(best_first))
+        .where(F.col("place") <= k + 1)
+        .withColumn("place", F.col("place") - 1)
     )
-    columns = ["probe", "target", "score", "place"]
-    if not by_feature:
-        return winners.select(*columns).distinct()
-    shared = F.expr("inline(array_append(coalesce(profile.shared, array()), struct(feature, count)))")
-    return winners.select(*columns, shared).where("feature IS NOT NULL").distinct()
 
 
 def _features(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
@@ -82,8 +119,31 @@ def _features(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
     )
 
 
-def _direct_offers(probes: DataFrame, targets: DataFrame, features: DataFrame) -> DataFrame:
-    """Add to each probe's feature the `targets` that hold it, their `counts` and, if given, the profile each `has`."""
+def _in_teams(probes: DataFrame, features: DataFrame, pairs: int, special: Column) -> DataFrame:
+    """Add each probe's `team` and, if it has special features, the profile that it `wants`.
+
+    Teams decide only where the work is done and how often a list is sent; any teams give the same result.
+    """
+    sizes = features.select("feature", "harmful", F.when(~special, F.greatest("probes", "targets")).alias("size"))
+    ordinary, probe = F.col("size").isNotNull(), Window.partitionBy("probe")
+    longest = F.max(F.when(ordinary, F.struct("size", "feature"))).over(probe)
+    parts = F.floor(F.sum("size").over(probe) * longest["size"] / PAIRS_PER_TEAM) + 1
+    team = F.hash(longest["feature"], F.coalesce(F.pmod(F.hash("probe"), parts), F.col("probe")))
+    wants = F.sort_array(F.collect_list(F.when(~ordinary, F.struct("feature", "weight", "harmful"))).over(probe))
+    return (
+        spread(lookup(probes, sizes, "feature"), "probe", expected_rows=pairs // ENTRIES_PER_ROW)
+        .select(*probes.columns, team.alias("team"), wants.alias("wants"))
+        .withColumn("wants", F.when(F.size("wants") > 0, F.col("wants")))
+    )
+
+
+def _direct_offers(
+    teams: DataFrame, targets: DataFrame, features: DataFrame, details: DataFrame | None, member: Column, pairs: int
+) -> DataFrame:
+    """For each team and feature the `members` and the `targets` that hold it.
+
+    The targets come with their `counts` and, if given, the profile that each `has`.
+    """
     names = {"target": "targets", "count": "counts"}
     fields = targets.drop("feature").columns
     holders = (
@@ -92,37 +152,63 @@ def _direct_offers(probes: DataFrame, targets: DataFrame, features: DataFrame) -
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("holders"))
         .select("feature", *(F.col("holders")[field].alias(names.get(field, field)) for field in fields))
     )
-    return probes.join(holders, "feature")
+    return (
+        spread(teams, "feature", expected_rows=pairs // ENTRIES_PER_ROW)
+        .groupBy("feature", "team")
+        .agg(F.collect_list(member).alias("members"))
+        .join(_with_details(holders, details), "feature")
+    )
 
 
-def _offers_around_crowds(probes: DataFrame, targets: DataFrame, features: DataFrame, k: int, crowd: int) -> DataFrame:
-    """All pairs that share an ordinary feature, and each probe's best targets by profile alone.
+def _offers_around_crowds(
+    probes: DataFrame,
+    targets: DataFrame,
+    features: DataFrame,
+    details: DataFrame | None,
+    member: Column,
+    pairs: int,
+    k: int,
+) -> DataFrame:
+    """All pairs that share an ordinary feature, each probe's own target, and its best targets by profile alone.
 
-    Ordinary features only add to a score, so a target outside both sets is beaten by `k` others.
+    Ordinary features only add to a score, so a target outside these sets is beaten by `k` others.
     """
-    special = stored(features.where("crowded OR harmful").select("feature", "harmful"))
-
-    def profiles(rows: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct("feature", amount, "harmful")))
-        return rows.join(special, "feature").groupBy(*keys).agg(entries.alias(name))
-
-    wants, has = materialize_all(
-        profiles(probes, ["probe", "own"], "weight", "wants"), profiles(targets, ["target"], "count", "has")
+    is_special = F.col("crowded") | F.col("harmful")
+    special = broadcast_if_small(*counted(features.where(is_special).select("feature", "harmful")))
+    held = targets.join(special, "feature")
+    has, seen = measured(
+        held.groupBy("target").agg(F.sort_array(F.collect_list(F.struct("feature", "count", "harmful"))).alias("has")),
+        entries=F.sum(F.size("has")),
+    )
+    teams = materialize(_in_teams(probes, features, pairs, is_special))
+    # An entry of a profile is about as large as two rows of two numbers.
+    profiled = targets.join(broadcast_if_small(has, 2 * (seen["entries"] or 0)), "target", "left")
+    ordinary = (rows.join(special, "feature", "left_anti") for rows in (teams, profiled))
+    direct = _direct_offers(*ordinary, features, details, member, pairs).withColumn(
+        "has", F.when(F.exists("members", lambda one: one["wants"].isNotNull()), F.col("has"))
     )
-    direct = _direct_offers(
-        probes.join(special, "feature", "left_anti").join(wants.drop("own"), "probe", "left"),
-        targets.join(special, "feature", "left_anti").join(has, "target", "left"),
-        features,
-    ).withColumn("profiles", F.when(F.col("wants").isNotNull(), F.transform("has", _profile_match)))
+    wanted = materialize(teams.join(special, "feature", "left_semi"))
+    own = held.where("count > 1").selectExpr(
+        "target AS own", "feature", "array(target) AS targets", "array(count) AS counts"
+    )
+    own_offers = _with_details(wanted.drop("wants").join(own, ["own", "feature"], "left"), details)
+    wants = wanted.select("probe", "own", "team", "wants").distinct()
     kinds = materialize(wants.groupBy("wants").agg(F.min("probe").alias("profile")))
     # One more than k, since the probe's own target may be among them.
-    best = _best_by_profile(kinds, has, k + 1).join(has, "target")
-    by_profile = (
-        lookup(wants.join(kinds, "wants"), best, "profile")
-        .withColumn("profiles", F.array(_profile_match(F.col("has"))))
-        .selectExpr("probe", "own", "0L AS weight", "array(target) AS targets", "array(0L) AS counts", "profiles")
+    best = (
+        _best_by_profile(kinds, has, k + 1)
+        .join(has, "target")
+        .groupBy("profile")
+        .agg(F.collect_list(F.struct("target", F.lit(0).cast("bigint").alias("count"), "has")).alias("best"))
+        .selectExpr("profile", "0L AS weight", "best.target AS targets", "best.count AS counts", "best.has AS has")
     )
-    return direct.drop("wants", "has").unionByName(by_profile, allowMissingColumns=True)
+    by_profile = lookup(wants.join(kinds, "wants"), best, "profile")
+    single = own_offers.unionByName(by_profile, allowMissingColumns=True).withColumn("members", F.array(member))
+    return direct.unionByName(single.select(*direct.columns))
+
+
+def _with_details(rows: DataFrame, details: DataFrame | None) -> DataFrame:
+    return rows if details is None else lookup(rows, details, "feature", "left")
 
 
 def _best_by_profile(probes: DataFrame, targets: DataFrame, k: int) -> DataFrame:

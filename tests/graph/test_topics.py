@@ -35,3 +35,14 @@ def test_the_closest_titles_are_found_without_shuffling_all_pairs(spark, three_t
         found = episodes.similar_episodes(spark, three_topics).collect()
     assert bag((*row[:2], int(row.other_title)) for row in found) == bag(first_ten_of_the_same_topic())
     assert work.shuffled_rows < EPISODES * PER_TOPIC / 4
+
+
+@pytest.mark.parametrize("job", [episodes.similar_episodes, episodes.weighted_similar_episodes])
+def test_each_winner_is_shuffled_only_once(spark, as_on_a_cluster, three_topics, tmp_path_factory, job):
+    shuffled = {}
+    for k in (1, 21):
+        with work_done(spark, tmp_path_factory.mktemp("work")) as work:
+            found = job(spark, three_topics, k).collect()
+        assert [len(row.topics) for row in found] == [1] * EPISODES * k
+        shuffled[k] = work.shuffled_rows
+    assert shuffled[21] - shuffled[1] < 1.1 * EPISODES * 20

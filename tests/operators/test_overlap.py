@@ -8,7 +8,8 @@ from reelyard.operators import overlap
 from reelyard.operators.overlap import top_overlaps
 from reelyard.operators.sets import similar_sets, union_sizes
 from tests.support.one_by_one import leaders
-from tests.support.tables import bag, frame
+from tests.support.tables import bag, frame, settings
+from tests.support.work import work_done
 
 
 def random_sets(rng, count, elements, largest):
@@ -50,6 +51,17 @@ def test_a_feature_that_everyone_has_is_not_paired_out(spark):
     assert bag(winners.groupBy("target").count()) == bag([(0, 99_999), (1, 1)])
 
 
+def test_a_list_of_holders_is_not_sent_to_each_of_its_probes(spark, tmp_path):
+    ids = sorted(random.Random(7).sample(range(2**62), 500))
+    holders = frame(spark, [(who, 0, 1) for who in ids], "target BIGINT, feature BIGINT, count BIGINT")
+    probes = holders.selectExpr("*", "target").toDF("probe", "feature", "weight", "own")
+    # Among few tasks, compression would hide the copies.
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}), work_done(spark, tmp_path) as work:
+        winners = top_overlaps(probes, holders, 1).collect()
+    assert bag(winners) == bag((who, ids[who == ids[0]], 1, 1) for who in ids)
+    assert work.shuffled_bytes < len(ids) ** 2
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_equal_comparing_all_pairs(spark, as_on_a_cluster, threshold):
     sets = random_sets(random.Random(5), 150, 200, 14)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 @dataclass
 class Work:
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     most_rows_in_a_task: int = 0
     collected_bytes: int = 0
 
@@ -35,5 +36,6 @@ def work_done(spark, folder):
         tasks = [json.loads(line).get("Task Metrics") for line in events if '"SparkListenerTaskEnd"' in line]
     for task in filter(None, tasks):
         work.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         work.most_rows_in_a_task = max(work.most_rows_in_a_task, task["Shuffle Read Metrics"]["Total Records Read"])
         work.collected_bytes += task["Result Size"]
